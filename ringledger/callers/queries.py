@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.callers import identity, sketches, subjects
+from ringledger.callers import identity, repeats, sketches, subjects
+from ringledger.session import run_together
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.warehouse import Warehouse
 
@@ -39,3 +40,10 @@ def subject_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which misspelt, reworded or free-text subjects of either platform mean the same."""
     inputs = Inputs(spark, data_dir)
     return subjects.group_subjects(inputs.calls.select("custom1").union(inputs.legacy_calls.select("custom1")))
+
+
+def missed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more repeat contacts show once subjects and a customer's addresses are grouped."""
+    calls = Inputs(spark, data_dir).calls
+    groupings = run_together(spark, lambda: identity.identity_groups(calls), lambda: subjects.group_subjects(calls))
+    return repeats.missed_repeats(calls, *groupings)

@@ -67,11 +67,12 @@ def frequent_callers(calls: DataFrame, share: float = 0.001) -> DataFrame:
         .select("from_phone", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(from_phone, {tracked}) AS sketch"), F.expr("count(*) AS total"))
+        # Unlike a global aggregate, which would fail on having no sketch, this gives no row for no input.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
     )
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (from_phone, records)")
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (from_phone, records)")
         .where(F.col("records") >= 0.75 * share * F.col("total"))
         .drop("total")
     )

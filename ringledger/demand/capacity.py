@@ -9,7 +9,7 @@ from ringledger.deliveries import current_calls, current_inbound_calls
 from ringledger.functions.calls import at_least_zero, report_time, total_seconds
 from ringledger.functions.dispositions import LOST_IN_MENU, SELF_SERVED, ended_with
 from ringledger.functions.erlang import operators_needed
-from ringledger.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, hour_of, second_index, time_of_second
+from ringledger.functions.time import SECONDS_PER_DAY, SECONDS_PER_HOUR, day_of, hour_of, second_index, time_of_second
 from ringledger.rules import DEFAULT_RULES, Rules
 
 
@@ -48,20 +48,49 @@ def peak_concurrency(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def staffing_requirement(
-    calls: DataFrame, target_level: float = 0.8, target_seconds: float = 20, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Per tenant and hour, the operators needed to answer the target share of calls in time, by Erlang C."""
+def _staffed_hours(calls: DataFrame, target_level: float, target_seconds: float, rules: Rules) -> DataFrame:
+    talked = F.col("talk_time") > 0
     handling = total_seconds("talk_time", at_least_zero("hold_time"), at_least_zero("acw_time"))
-    loads = (
+    in_time = talked & (total_seconds("queue_time", "pending_time") <= target_seconds)
+    need = operators_needed(F.col("erlangs"), F.col("mean_handle"), target_level, target_seconds)
+    return (
         current_inbound_calls(calls)
         .where((F.col("media_type") == "VOICE") & ~ended_with(LOST_IN_MENU + SELF_SERVED))
         .groupBy("tenant_name", hour_of(report_time(rules)).alias("hour_start"))
-        .agg(F.count("*").alias("offered"), F.avg(F.when(F.col("talk_time") > 0, handling)).alias("mean_handle"))
+        .agg(
+            F.count("*").alias("offered"),
+            F.avg(F.when(talked, handling)).alias("mean_handle"),
+            F.count_distinct(F.when(talked, F.col("callee_login_id"))).alias("operators_seen"),
+            F.count_if(in_time).alias("answered_in_time"),
+        )
         .where("mean_handle IS NOT NULL")
         .withColumn("erlangs", F.col("offered") * F.col("mean_handle") / SECONDS_PER_HOUR)
+        .withColumn("need", need)
+        .selectExpr("*", "int(need.operators) AS operators", "need.service_level")
     )
-    need = operators_needed(F.col("erlangs"), F.col("mean_handle"), target_level, target_seconds)
-    return loads.withColumn("need", need).selectExpr(
-        *loads.columns, "int(need.operators) AS operators", "need.service_level"
+
+
+def staffing_requirement(
+    calls: DataFrame, target_level: float = 0.8, target_seconds: float = 20, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per tenant and hour, the operators needed to answer the target share of calls in time, by Erlang C."""
+    hours = _staffed_hours(calls, target_level, target_seconds, rules)
+    return hours.select("tenant_name", "hour_start", "offered", "mean_handle", "erlangs", "operators", "service_level")
+
+
+def staffing_gaps(
+    calls: DataFrame, target_level: float = 0.8, target_seconds: float = 20, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per tenant, weekday (1 is Monday) and hour of day, the operators needed against those who took calls."""
+    weekday, hour = F.weekday(day_of("hour_start")) + 1, F.hour("hour_start")
+    return (
+        _staffed_hours(calls, target_level, target_seconds, rules)
+        .groupBy("tenant_name", weekday.alias("weekday"), hour.alias("hour_of_day"))
+        .agg(
+            F.expr("count(*) AS hours"),
+            F.expr("count_if(operators_seen < operators) AS hours_short"),
+            F.expr("avg(operators) AS mean_needed"),
+            F.expr("avg(operators_seen) AS mean_seen"),
+            F.expr("sum(answered_in_time) / sum(offered) AS reached_level"),
+        )
     )

@@ -43,3 +43,8 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def staffing_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many operators each hour's voice traffic needed to answer 80% of calls within 20 seconds."""
     return capacity.staffing_requirement(Inputs(spark, data_dir).calls)
+
+
+def staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the week in which fewer operators took calls than the traffic needed."""
+    return capacity.staffing_gaps(Inputs(spark, data_dir).calls)

@@ -25,11 +25,13 @@ LOST_WAITING = LOST_IN_QUEUE + LOST_RINGING + BUSY
 COUNTED = ANSWERED + LOST_IN_MENU + LOST_WAITING + SELF_SERVED + UNREPLIED + SYSTEM
 KNOWN = COUNTED + CALLBACK + CONFERENCE
 
+END_CODE = "coalesce(disposition, 'UNDEFINED')"
+
 
 def ended_with_sql(codes: Iterable[str]) -> str:
-    """SQL for "the record ended with one of ``codes``". Never null: a missing code is UNDEFINED."""
+    """SQL for "the record ended with one of ``codes``", which is never null."""
     listed = ", ".join(f"'{code}'" for code in codes)
-    return f"coalesce(disposition, 'UNDEFINED') IN ({listed})"
+    return f"{END_CODE} IN ({listed})"
 
 
 def ended_with(codes: Iterable[str]) -> Column:

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.functions.calls import is_customer_contact
 from ringledger.legacy import episodes, first_contact, grid, report
 from ringledger.legacy.report import ReportScope
+from ringledger.mart.flags import DISPOSITION_FLAGS, TIMING_FLAGS
 from ringledger.operators.ranking import sort_report
 from ringledger.sources.inputs import Inputs
 
@@ -29,6 +31,14 @@ def legacy_rollup(spark: SparkSession, data_dir: str, scope: ReportScope = STAND
     return report.legacy_rollup(Inputs(spark, data_dir).legacy_calls, scope)
 
 
+def legacy_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inbound and outbound record with the row flags that the stand-alone report adds up."""
+    flagged = report.with_legacy_flags(Inputs(spark, data_dir).legacy_calls.where(is_customer_contact()))
+    return flagged.select(
+        "call_id", "client", "call_type", *DISPOSITION_FLAGS, *TIMING_FLAGS, "flag_subject", "service_time"
+    )
+
+
 def first_contact_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each contact that the caller did not repeat on the same subject within 24 hours."""
     return first_contact.first_contact_flags(Inputs(spark, data_dir).legacy_calls)

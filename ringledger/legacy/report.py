@@ -18,6 +18,7 @@ from ringledger.functions.time import calendar_parts, month_name, timestamp
 from ringledger.legacy.first_contact import ISSUE_KEY, RESOLUTION_MEASURES, with_first_contact_flag
 from ringledger.mart import metrics as m
 from ringledger.mart.flags import with_flags
+from ringledger.mart.layout import Formula, Traffic, unpivot
 from ringledger.mart.rollup import TRAFFIC_MEASURES, sum_measures
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.schemas import STAGE_TIMES
@@ -33,16 +34,22 @@ _MEASURES = {
     **RESOLUTION_MEASURES,
 }
 
-_HANDLED = f"media_type = 'VOICE' OR {m.IN_EMAIL} OR {m.IN_CHAT}"
+_HANDLED = m.IN_LIVE | m.IN_EMAIL | m.OUT_VOICE
+
+
+def _named(kinds: Traffic, label: str) -> dict[Traffic, str]:
+    return {kinds: label, m.EVERYWHERE: "NONAME"}
+
+
 FORMULAS = (
-    m.Formula(1, m.SERVICE, {m.INBOUND: "SL"}, denominator=m.ELIGIBLE),
-    m.Formula(2, m.SERVICE, {m.INBOUND: "SL_PLAN"}),
-    m.Formula(3, m.SERVICE, {m.IN_NOT_EMAIL: "LCR"}, m.LOST_AFTER_WAITING, m.ELIGIBLE),
-    m.Formula(4, m.SERVICE, {}),
-    m.Formula(5, m.SERVICE, {m.IN_VOICE: "FCR"}),
-    m.Formula(6, m.TIMING, {_HANDLED: "AHT"}, m.HANDLING_SECONDS, "flag_answer"),
-    m.Formula(7, m.TIMING, {_HANDLED: "AHT_PLAN"}),
-    m.Formula(8, m.TIMING, {m.IN_VOICE: "AWT"}, m.WAITING_SECONDS, m.OFFERED),
+    Formula(1, m.SERVICE, _named(m.INBOUND, "SL"), denominator=m.ELIGIBLE),
+    Formula(2, m.SERVICE, _named(m.INBOUND, "SL_PLAN")),
+    Formula(3, m.SERVICE, _named(m.IN_NOT_EMAIL, "LCR"), m.LOST_AFTER_WAITING, m.ELIGIBLE),
+    Formula(4, m.SERVICE, {m.EVERYWHERE: None}),
+    Formula(5, m.SERVICE, _named(m.IN_VOICE, "FCR")),
+    Formula(6, m.TIMING, _named(_HANDLED, "AHT"), m.HANDLING_SECONDS, "flag_answer"),
+    Formula(7, m.TIMING, _named(_HANDLED, "AHT_PLAN")),
+    Formula(8, m.TIMING, _named(m.IN_VOICE, "AWT"), m.WAITING_SECONDS, m.OFFERED),
 )
 
 
@@ -93,4 +100,4 @@ def legacy_report(legacy_calls: DataFrame, scope: ReportScope, rules: Rules = DE
     rollup = legacy_rollup(legacy_calls, scope, rules).withColumns(calendar_parts("dt_d"))
     calendar = ("dt_d", "dt_year", "dt_quarter", "month_name", "dt_day", "dt_hour")
     values = ("metric_type", "metric_name", "chisl", "znam", "CAST(metric_order AS STRING) AS metric_order")
-    return m.unpivot(rollup, FORMULAS, unlabelled="'NONAME'").selectExpr(*calendar, *_GROUP_COLUMNS, *values)
+    return unpivot(rollup, FORMULAS).selectExpr(*calendar, *_GROUP_COLUMNS, *values)

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.functions.calls import call_direction, is_customer_contact, operator_id, report_time, service_key
+from ringledger.functions.calls import call_direction, is_inbound, is_outbound, operator_id, report_time, service_key
 from ringledger.functions.time import day_of, seconds, timestamp
 from ringledger.rules import DEFAULT_RULES, Rules
 
@@ -89,7 +89,7 @@ def enrich_calls(calls: DataFrame, dictionary: DataFrame, rules: Rules = DEFAULT
 
 def customer_contacts(calls: DataFrame, dictionary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The enriched inbound and outbound records, which are all that the mart reports on."""
-    return enrich_calls(calls, dictionary, rules).where(is_customer_contact())
+    return enrich_calls(calls.where(is_inbound() | is_outbound()), dictionary, rules)
 
 
 def attach_targets(contacts: DataFrame, targets: DataFrame) -> DataFrame:

@@ -7,30 +7,42 @@ and is judged by how far its times show that it got. The conferenced chats of th
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import dispositions as codes
 from ringledger.functions.calls import total_seconds
-from ringledger.functions.dispositions import ended_with, ended_with_sql
+from ringledger.functions.dispositions import END_CODE, ended_with
 from ringledger.rules import DEFAULT_RULES, Rules
 
-_SYSTEM = ended_with_sql(codes.SYSTEM)
+# A record's end code is looked up once and held as one bit, so that each flag is a mask test
+# instead of a series of text comparisons. An unknown code has no bit.
+_BITS = {code: 1 << position for position, code in enumerate(codes.KNOWN)}
+_ENDING = " ".join([f"CASE {END_CODE}", *(f"WHEN '{code}' THEN {bit}" for code, bit in _BITS.items()), "ELSE 0 END"])
+
+
+def _ended(with_codes: Iterable[str]) -> str:
+    return f"(_ending & {sum(_BITS[code] for code in with_codes)}) > 0"
+
+
+_SYSTEM = _ended(codes.SYSTEM)
 _SILENT = f"({_SYSTEM} OR _counted_chat) AND talk_time = 0"
 
 DISPOSITION_FLAGS = {
-    "flag_new_disposition": f"NOT {ended_with_sql(codes.KNOWN)}",
-    "flag_callback": ended_with_sql(codes.CALLBACK),
-    "flag_conferenc": ended_with_sql(codes.CONFERENCE),
-    "call_all": f"{ended_with_sql(codes.COUNTED)} OR _counted_chat",
-    "flag_answer": ended_with_sql(codes.ANSWERED),
-    "flag_answer_ivr": ended_with_sql(codes.SELF_SERVED),
-    "flag_not_reply": ended_with_sql(codes.UNREPLIED),
-    "flag_lost_ivr": ended_with_sql(codes.LOST_IN_MENU),
-    "flag_lost_que": ended_with_sql(codes.LOST_IN_QUEUE),
-    "flag_lost_ring": ended_with_sql(codes.LOST_RINGING),
-    "flag_not_reach": ended_with_sql(codes.BUSY),
-    "flag_transfer": ended_with_sql(codes.PASSED_ON),
+    "flag_new_disposition": f"NOT {_ended(codes.KNOWN)}",
+    "flag_callback": _ended(codes.CALLBACK),
+    "flag_conferenc": _ended(codes.CONFERENCE),
+    "call_all": f"{_ended(codes.COUNTED)} OR _counted_chat",
+    "flag_answer": _ended(codes.ANSWERED),
+    "flag_answer_ivr": _ended(codes.SELF_SERVED),
+    "flag_not_reply": _ended(codes.UNREPLIED),
+    "flag_lost_ivr": _ended(codes.LOST_IN_MENU),
+    "flag_lost_que": _ended(codes.LOST_IN_QUEUE),
+    "flag_lost_ring": _ended(codes.LOST_RINGING),
+    "flag_not_reach": _ended(codes.BUSY),
+    "flag_transfer": _ended(codes.PASSED_ON),
     "flag_disconnect": _SYSTEM,
 }
 
@@ -41,12 +53,12 @@ TIMING_FLAGS = {
     "flag_no_talk_no_ring_with_que": f"{_SILENT} AND pending_time = 0 AND queue_time > 0",
     "flag_no_talk_with_ring": f"{_SILENT} AND pending_time > 0",
     "flag_no_talk_with_que_short": f"{_SILENT} AND _short_wait AND wait_time > 0",
-    "flag_lost_que_short": f"_short_wait AND {ended_with_sql(codes.LOST_WAITING)}",
+    "flag_lost_que_short": f"_short_wait AND {_ended(codes.LOST_WAITING)}",
     "flag_out_autodial": (
-        "call_type = 'out' AND caller_login_id IS NULL AND talk_time = 0"
-        f" AND {ended_with_sql(codes.LOST_IN_MENU + codes.SYSTEM)}"
+        f"{_ended(codes.LOST_IN_MENU + codes.SYSTEM)}"
+        " AND talk_time = 0 AND caller_login_id IS NULL AND call_type = 'out'"
     ),
-    "flag_out_manual_call": "call_type = 'out' AND caller_login_id IS NOT NULL",
+    "flag_out_manual_call": "caller_login_id IS NOT NULL AND call_type = 'out'",
 }
 
 
@@ -54,15 +66,10 @@ def with_flags(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``wait_time`` and every flag as 1 or 0. A test on a missing value fails."""
     wait = total_seconds("queue_time", "pending_time")
     is_listed_chat = (F.col("media_type") == "CHAT") & F.col("client").isin(*rules.chat_clients)
-    flags = {**DISPOSITION_FLAGS, **TIMING_FLAGS}
-    return (
-        contacts.withColumns(
-            {
-                "wait_time": wait,
-                "_short_wait": wait < rules.short_abandon_seconds,
-                "_counted_chat": ended_with(codes.CONFERENCE) & is_listed_chat,
-            }
-        )
-        .selectExpr("*", *(f"IF({condition}, 1, 0) AS {name}" for name, condition in flags.items()))
-        .drop("_short_wait", "_counted_chat")
-    )
+    helpers = {
+        "_ending": F.expr(_ENDING),
+        "_short_wait": wait < rules.short_abandon_seconds,
+        "_counted_chat": ended_with(codes.CONFERENCE) & is_listed_chat,
+    }
+    flags = (f"IF({condition}, 1, 0) AS {name}" for name, condition in (DISPOSITION_FLAGS | TIMING_FLAGS).items())
+    return contacts.withColumns({"wait_time": wait, **helpers}).selectExpr("*", *flags).drop(*helpers)

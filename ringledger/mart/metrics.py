@@ -6,14 +6,14 @@ any rows first and divide afterwards. Plain counts have no denominator.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.time import day_of, midnight, two_digits
+from ringledger.mart.layout import METRIC_COLUMNS, OTHER_MEDIUM, Formula, traffic, unpivot
 from ringledger.mart.rollup import ADDITIVE_MEASURES, GROUP_COLUMNS, hourly_rollup
 from ringledger.operators.ranking import sort_report
 from ringledger.rules import DEFAULT_RULES, Rules
@@ -51,46 +51,22 @@ def metric_range(first: Metric, last: Metric) -> tuple[Metric, ...]:
     return tuple(metric for metric in Metric if first <= metric <= last)
 
 
-@dataclass(frozen=True)
-class Formula:
-    """How one metric follows from a group's measures, in SQL.
-
-    ``labels`` maps a condition on the group's direction and medium to the name shown there.
-    """
-
-    order: int
-    kind: str
-    labels: Mapping[str, str]
-    numerator: str = "NULL"
-    denominator: str = "NULL"
-
-    def as_struct(self, unlabelled: str = "NULL") -> str:
-        """The metric's row; ``unlabelled`` is its name where none of the conditions holds."""
-        cases = " ".join(f"WHEN {condition} THEN '{label}'" for condition, label in self.labels.items())
-        name = f"CASE {cases} ELSE {unlabelled} END" if cases else "CAST(NULL AS STRING)"
-        return (
-            f"struct({self.order:d} AS metric_order, '{self.kind}' AS metric_type, {name} AS metric_name,"
-            f" CAST({self.numerator} AS DECIMAL(38, 6)) AS chisl,"
-            f" CAST({self.denominator} AS DECIMAL(38, 6)) AS znam)"
-        )
-
-
 # The values of metric_type.
 SERVICE = "СЕРВИСНАЯ МЕТРИКА"
 TIMING = "ТАЙМИНГ"
 QUANTITY = "КОЛИЧЕСТВЕННАЯ МЕТРИКА"
 
-EVERYWHERE = "TRUE"
-INBOUND = "call_type = 'in'"
-LIVE = "media_type IN ('VOICE', 'CHAT')"
-EMAIL = "media_type = 'EMAIL'"
-IN_VOICE = f"{INBOUND} AND media_type = 'VOICE'"
-IN_CHAT = f"{INBOUND} AND media_type = 'CHAT'"
-IN_EMAIL = f"{INBOUND} AND {EMAIL}"
-IN_LIVE = f"{INBOUND} AND {LIVE}"
-IN_NOT_EMAIL = f"{INBOUND} AND NOT {EMAIL}"
-OUT_VOICE = "call_type = 'out' AND media_type = 'VOICE'"
-OUT_EMAIL = f"call_type = 'out' AND {EMAIL}"
+EVERYWHERE = traffic()
+INBOUND = traffic("in")
+IN_VOICE = traffic("in", "VOICE")
+IN_CHAT = traffic("in", "CHAT")
+IN_EMAIL = traffic("in", "EMAIL")
+IN_LIVE = IN_VOICE | IN_CHAT
+IN_NOT_EMAIL = IN_LIVE | traffic("in", OTHER_MEDIUM)
+OUT_VOICE = traffic("out", "VOICE")
+OUT_EMAIL = traffic("out", "EMAIL")
+LIVE = traffic(medium="VOICE") | traffic(medium="CHAT")
+EMAIL = traffic(medium="EMAIL")
 
 # Contacts that no operator could have taken: they ended in the menu or were given up at once.
 SET_ASIDE = "(flag_lost_ivr + flag_answer_ivr + flag_lost_que_short)"
@@ -105,20 +81,20 @@ def _count(order: Metric, measure: str, labels: Mapping[str, str]) -> Formula:
     return Formula(order, QUANTITY, labels, measure)
 
 
-def _mean_target(target: str, divisor: int = 1) -> tuple[str, str]:
-    total = f"{target}_chisl" if divisor == 1 else f"{target}_chisl / {divisor}"
+def _mean_target(target: str, in_percent: bool = False) -> tuple[str, str]:
+    total = f"{target}_chisl * 0.01" if in_percent else f"{target}_chisl"
     return total, f"nullif({target}_znam, 0)"
 
 
 def formulas(rules: Rules = DEFAULT_RULES) -> tuple[Formula, ...]:
     """All metrics. The labels are what dashboards filter on and must stay byte for byte."""
     sl_base = ELIGIBLE if rules.subtract_set_aside else f"call_all + {SET_ASIDE}"
-    handling = f"IF({EMAIL}, talk_time + acw_time, {HANDLING_SECONDS})"
+    handling = f"IF(media_type = 'EMAIL', talk_time + acw_time, {HANDLING_SECONDS})"
     return (
         Formula(Metric.SL, SERVICE, {INBOUND: "SL,факт"}, "flag_sl", sl_base),
-        Formula(Metric.SL_PLAN, SERVICE, {INBOUND: "SL,план"}, *_mean_target("sl_perc", 100)),
+        Formula(Metric.SL_PLAN, SERVICE, {INBOUND: "SL,план"}, *_mean_target("sl_perc", in_percent=True)),
         Formula(Metric.LCR, SERVICE, {IN_NOT_EMAIL: "LCR,факт"}, LOST_AFTER_WAITING, ELIGIBLE),
-        Formula(Metric.LCR_PLAN, SERVICE, {IN_NOT_EMAIL: "LCR,план"}, *_mean_target("lcr_perc", 100)),
+        Formula(Metric.LCR_PLAN, SERVICE, {IN_NOT_EMAIL: "LCR,план"}, *_mean_target("lcr_perc", in_percent=True)),
         Formula(Metric.AHT, TIMING, {EVERYWHERE: "AHT,факт"}, handling, "flag_answer"),
         Formula(Metric.AHT_PLAN, TIMING, {EVERYWHERE: "AHT,план"}, *_mean_target("aht_sec")),
         Formula(Metric.AWT, TIMING, {IN_LIVE: "AWT,факт"}, WAITING_SECONDS, OFFERED),
@@ -167,23 +143,13 @@ def formulas(rules: Rules = DEFAULT_RULES) -> tuple[Formula, ...]:
     )
 
 
-def unpivot(measures: DataFrame, selected: Iterable[Formula], unlabelled: str = "NULL") -> DataFrame:
-    """Repeat each row of measures once per formula, adding the five metric columns, in one pass."""
-    structs = ", ".join(formula.as_struct(unlabelled) for formula in selected)
-    return measures.selectExpr("*", f"inline(array({structs}))")
-
-
 def metric_rows(
     rollup: DataFrame, rules: Rules = DEFAULT_RULES, metrics: Collection[Metric] = tuple(Metric)
 ) -> DataFrame:
     """Mart rows from an hourly rollup: one per group and metric that has a label there."""
     selected = [formula for formula in formulas(rules) if formula.order in metrics]
     dated = rollup.withColumns({"dt_d": midnight(day_of("dt_h")), "dt_n_h": F.hour("dt_h")})
-    return (
-        unpivot(dated, selected)
-        .where("metric_name IS NOT NULL")
-        .select("dt_d", "dt_n_h", *GROUP_COLUMNS, "metric_order", "metric_type", "metric_name", "chisl", "znam")
-    )
+    return unpivot(dated, selected).select("dt_d", "dt_n_h", *GROUP_COLUMNS, *METRIC_COLUMNS)
 
 
 def build_mart(

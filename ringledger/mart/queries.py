@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.mart import enrichment, flags, metrics, rollup
+from ringledger.mart import enrichment, flags, metrics, rollup, storage
 from ringledger.mart.metrics import Metric
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.warehouse import Warehouse
@@ -22,10 +22,8 @@ def _printed_metrics(inputs: Inputs, first: Metric, last: Metric) -> DataFrame:
 
 def metric_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the hourly KPI mart from all interaction records, store it and return what is stored."""
-    inputs = Inputs(spark, data_dir)
-    rows = metrics.build_mart(inputs.calls, inputs.dictionary, inputs.targets)
-    mart = Warehouse.at(spark, warehouse_dir).mart().open()
-    return (mart.rewrite(rows) if mart.partitions() else mart.append(rows)).read()
+    inputs, mart = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir).mart()
+    return storage.load_mart(mart, inputs.calls, inputs.dictionary, inputs.targets).read()
 
 
 def mart_report(spark: SparkSession, data_dir: str) -> DataFrame:

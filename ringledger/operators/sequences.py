@@ -105,10 +105,6 @@ class SequenceWindow:
         completed = {name: F.coalesce(F.lead(value).over(self._within(_SLICE)), name)}
         return result.unionByName(self._complete(sliced, carried, completed))
 
-    def with_previous(self, rows: DataFrame, columns: Sequence[str], name: str = "previous") -> DataFrame:
-        """Add the struct ``name`` with the ``columns`` of the row before; null on the first row."""
-        return self.reversed().with_next(rows, columns, name)
-
     def with_preceding(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add each named aggregate over all earlier rows of the sequence, the row itself excluded."""
 

@@ -27,4 +27,4 @@ def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> PartitionedT
     stored = table.read().selectExpr("call_id", "start_time AS stored_start", "loaded_at AS stored_load")
     changes = checkpoint(latest.join(stored, "call_id", "left").where("stored_load IS NULL OR loaded_at > stored_load"))
     superseded = changes.where("stored_load IS NOT NULL").selectExpr("call_id", "stored_start AS start_time")
-    return table.merge(changes, ["call_id"], superseded)
+    return table.merge(changes, superseded, ["call_id"])

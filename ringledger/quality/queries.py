@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringledger.quality import coverage, lateness, validation
+from ringledger.quality import coverage, lateness, redelivery, validation
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.warehouse import Warehouse
 
@@ -40,6 +40,17 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_arrival_profile(Inputs(spark, data_dir).calls)
 
 
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns later deliveries correct, for how many calls and after how long."""
+    return redelivery.correction_profile(Inputs(spark, data_dir).calls)
+
+
+def volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the mart counts more contacts than took place: redeliveries and overlapping dimensions."""
+    inputs = Inputs(spark, data_dir)
+    return redelivery.volume_bridge(inputs.calls, inputs.dictionary, inputs.targets)
+
+
 def mart_drift(
     spark: SparkSession, data_dir: str, built_at: datetime = datetime(2022, 1, 26), cutoff: date = date(2022, 1, 24)
 ) -> DataFrame:

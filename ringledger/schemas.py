@@ -12,8 +12,6 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
-BYTES = T.BinaryType()
-DATE = T.DateType()
 TIME = T.TimestampNTZType()
 PERCENT = T.DecimalType(5, 2)
 AMOUNT = T.DecimalType(38, 6)

@@ -33,11 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply ``settings`` inside the block and put the earlier values back afterwards.
+
+    A value that is already in force is left alone, so overlapping blocks cannot make it permanent.
+    """
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():

@@ -35,6 +35,8 @@ _PUBLISHED = "_PUBLISHED"
 
 # Opening one file per partition outweighs a small write's bytes, so keep such writes parallel.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# By default Spark lists each folder in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,8 @@ class ParquetTable:
         return f"{self.path.rstrip('/')}__staged"
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        with session_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(self.path, mode)
@@ -109,10 +112,14 @@ class PartitionedTable(ParquetTable):
 
     Partitions are named by their first day. Lists of them are the only data that leaves the
     executors, and the calendar bounds their length.
+
+    Writes ``rebalance`` their rows, which gathers a partition into few files yet splits one that is
+    too large for a task. A writer that has already done so can turn that off.
     """
 
     time_column: str
     period: Literal["day", "month"] = "day"
+    rebalance: bool = True
 
     def partitions(self) -> set[Partition]:
         """The partitions on storage."""
@@ -149,20 +156,26 @@ class PartitionedTable(ParquetTable):
     def rewrite(self, rows: DataFrame) -> Self:
         return self.replace_partitions(rows, self.partitions())
 
-    def merge(self, added: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> Self:
-        """Store ``added`` in place of the ``removed`` rows, rewriting only the partitions of the two.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Self:
+        """Store ``rows`` in place of those with the same ``key``, which must determine the partition.
 
-        ``removed`` holds the key and the stored time of the rows to take out. It defaults to
-        ``added``, which makes this an upsert for keys that never change partition. Both frames
-        are read twice, so they should be checkpointed or cached.
+        The rows are read more than once, so they should be checkpointed or cached.
         """
-        if removed is None:
-            removed, times = added, added
-        else:
-            times = added.select(self.time_column).union(removed.select(self.time_column))
-        touched = self.partitions_of(times)
-        if not touched:
-            return self
+        touched = self.partitions_of(rows)
+        if touched.isdisjoint(self.partitions()):
+            return self.overwrite_partitions(rows)
+        return self._exchange(rows, rows, key, touched)
+
+    def merge(self, added: DataFrame, removed: DataFrame, key: Sequence[str]) -> Self:
+        """Store ``added`` in place of ``removed``, all or nothing, rewriting only the partitions of the two.
+
+        ``removed`` holds the key and the stored time of the rows to take out. Both frames are read
+        more than once, so they should be checkpointed or cached.
+        """
+        touched = self.partitions_of(added.select(self.time_column).union(removed.select(self.time_column)))
+        return self._exchange(added, removed, key, touched) if touched else self
+
+    def _exchange(self, added: DataFrame, removed: DataFrame, key: Sequence[str], touched: set[Partition]) -> Self:
         kept = join_null_safe(self.read(touched), removed.select(*key), key, "left_anti")
         return self.replace_partitions(kept.unionByName(conform(added, self.schema)), touched)
 
@@ -173,10 +186,11 @@ class PartitionedTable(ParquetTable):
         return f"{self.period}={partition or _NULL_PARTITION}"
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gathers a partition into few files, yet splits one too large for a task.
-        clustered = rows.withColumn(self.period, self._partition()).hint("rebalance", self.period)
+        rows = rows.withColumn(self.period, self._partition())
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.period)
         with session_settings(rows.sparkSession, _PARALLEL_WRITE):
-            clustered.write.options(**options).parquet(self.path, mode, partitionBy=self.period)
+            rows.write.options(**options).parquet(self.path, mode, partitionBy=self.period)
 
     def _swap_in(self, staged: DataFrame, replaced_folders: list[str]) -> None:
         occupied = {self._folder(partition) for partition in self.partitions()}.intersection(replaced_folders)

@@ -29,7 +29,7 @@ def mart_upkeep(
     """
     mart = warehouse.mart()
     totals = hourly_rollup(calls, dictionary, targets, rules, ADDITIVE_MEASURES)
-    return StreamJob(totals, mart, lambda changed, _: mart.merge(metric_rows(changed, rules), schemas.MART_KEY))
+    return StreamJob(totals, mart, lambda changed, _: mart.upsert(metric_rows(changed, rules), schemas.MART_KEY))
 
 
 def queue_alerts(calls: DataFrame, warehouse: Warehouse, least_lost: int = 3, one_in: int = 5) -> StreamJob:
@@ -50,7 +50,7 @@ def queue_alerts(calls: DataFrame, warehouse: Warehouse, least_lost: int = 3, on
         .withColumn("alert", (lost >= least_lost) & (lost * one_in > F.col("records")))
     )
     table = warehouse.partitioned("queue_windows", windows.schema, "window_start", "month")
-    return StreamJob(windows, table, lambda changed, _: table.merge(changed, ["tenant_name", "window_start"]))
+    return StreamJob(windows, table, lambda changed, _: table.upsert(changed, ["tenant_name", "window_start"]))
 
 
 def run_watch(events: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -60,6 +60,6 @@ def run_watch(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     def upsert(changed: DataFrame, _: int) -> None:
         # A late start event can move a run to another month, so its stored row has to be found.
         with cached(table.read().join(changed, "process_key", "left_semi")) as outdated:
-            table.merge(changed, ["process_key"], outdated)
+            table.merge(changed, outdated, ["process_key"])
 
     return StreamJob(script_run_log(events), table, upsert)

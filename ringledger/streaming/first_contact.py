@@ -36,6 +36,6 @@ def first_contact_verdicts(legacy_calls: DataFrame, warehouse: Warehouse, rules:
         with cached(related.select(*_CONTACT).union(batch).distinct()) as contacts:
             judged = with_first_contact_flag(contacts, rules).where(falls_on("start_time", revised_days))
             with cached(judged) as verdicts:
-                table.merge(verdicts, ["call_id"])
+                table.upsert(verdicts, ["call_id"])
 
     return StreamJob(timed_contacts(legacy_calls).where("custom1 IS NOT NULL").select(*_CONTACT), table, revise)

@@ -23,4 +23,4 @@ def call_ingest(calls: DataFrame, warehouse: Warehouse) -> StreamJob:
         stored = table.read(table.partitions_of(batch))
         table.append(batch.distinct().join(stored, _DELIVERY_KEY, "left_anti"))
 
-    return StreamJob(calls, table, append_unseen)
+    return StreamJob(calls, table, append_unseen, cache_batches=False)

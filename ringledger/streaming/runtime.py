@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -48,12 +48,14 @@ class StreamJob:
     """A stream of ``changes`` and the way in which a batch of them is applied to ``table``.
 
     After a stop Spark hands over the last batch again, with the same number. ``apply`` must leave
-    the table as if it had been given once.
+    the table as if it had been given once. It reads the batch several times, so that is cached
+    unless it is a plain scan, which is cheaper to repeat.
     """
 
     changes: DataFrame
     table: PartitionedTable
     apply: Callable[[DataFrame, int], object]
+    cache_batches: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the stored progress, and run at an interval such as '1 minute' or until caught up."""
@@ -73,5 +75,5 @@ class StreamJob:
         return self.table
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
+        with cached(batch) if self.cache_batches else nullcontext(batch) as rows:
             self.apply(rows, batch_id)

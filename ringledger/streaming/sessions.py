@@ -72,7 +72,7 @@ def operator_sessions(calls: DataFrame, warehouse: Warehouse, gap_minutes: int =
             return
         with cached(_extend_sessions(stored, _pieces(batch, gap_minutes), gap_minutes)) as changed:
             absorbed = changed.select("operator_id", F.explode("absorbs").alias("first_start"))
-            table.merge(changed.withColumn("last_batch", F.lit(batch_id)), ["operator_id", "first_start"], absorbed)
+            table.merge(changed.withColumn("last_batch", F.lit(batch_id)), absorbed, ["operator_id", "first_start"])
 
     taken = calls.select(operator_id().alias("operator_id"), "start_time", "talk_time")
     return StreamJob(taken.dropna(subset=["operator_id", "start_time"]), table, extend)

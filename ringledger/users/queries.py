@@ -9,7 +9,7 @@ from ringledger import schemas
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.tables import ParquetTable
 from ringledger.sources.warehouse import Warehouse
-from ringledger.users import ingest, samples, summary
+from ringledger.users import duplicates, ingest, samples, summary
 
 
 def _stored_users(inputs: Inputs, warehouse: Warehouse) -> ParquetTable:
@@ -22,6 +22,11 @@ def users_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.users_with_products(inputs.users, inputs.products)
 
 
+def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People entered again under another id, who count twice in every summary."""
+    return duplicates.duplicate_users(Inputs(spark, data_dir).users)
+
+
 def users_products_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export users and products as CSV, join the files, and report mean age and income by sex."""
     inputs = Inputs(spark, data_dir)

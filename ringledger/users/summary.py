@@ -35,7 +35,7 @@ def mean_by(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 
 
 def _show(name: str, rows: DataFrame) -> DataFrame:
-    log.debug("%s begins with %s", name, preview(rows).collect())
+    log.info("%s begins with %s", name, preview(rows).collect())
     return rows
 
 

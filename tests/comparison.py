@@ -32,7 +32,8 @@ def _sorted(table: pa.Table) -> pa.Table:
 def _same_values(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     both_null = pc.and_(left.is_null(), right.is_null()).to_numpy()
     if pa.types.is_floating(left.type):
-        return both_null | np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12)
+        close = np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+        return close & pc.equal(left.is_null(), right.is_null()).to_numpy()
     return both_null | pc.equal(left, right).fill_null(False).to_numpy()
 
 
