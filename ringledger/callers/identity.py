@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_inbound
 from ringledger.operators.graphs import connected_components
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 # What the switch writes when a caller withholds their number.
 WITHHELD = ("", "anonymous")
@@ -20,29 +20,29 @@ def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> Dat
     to nobody. The addresses of an interaction are linked to its first one instead of to each other,
     which connects the same groups with one edge per address.
     """
-    sightings = (
+    sightings = materialise(
         calls.where(is_inbound() & ~F.col("from_phone").isin(*WITHHELD))
         .selectExpr("from_phone AS address", "global_interaction_id AS interaction")
         .distinct()
     )
-    personal = checkpoint(
+    personal = materialise(
         sightings.groupBy("address")
         .agg(F.count("interaction").alias("interactions"))
         .where(F.col("interactions") <= shared_line_interactions)
         .select("address")
     )
     # Few interactions have two addresses, so finding those first keeps everything after small.
-    mixed = (
+    mixed = materialise(
         sightings.groupBy("interaction")
-        .agg(F.expr("min(address) < max(address) AS mixed"))
+        .agg(F.expr("count(*) > 1 AS mixed"))
         .where("mixed AND interaction IS NOT NULL")
     )
-    links = checkpoint(sightings.join(mixed, "interaction", "left_semi").join(personal, "address", "left_semi"))
-    hubs = links.groupBy("interaction").agg(F.min("address").alias("dst"))
+    links = materialise(sightings.join(mixed, "interaction", "left_semi").join(personal, "address", "left_semi"))
+    hubs = materialise(links.groupBy("interaction").agg(F.min("address").alias("dst")))
     members = connected_components(links.join(hubs, "interaction").selectExpr("address AS src", "dst"))
 
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = members.join(groups, "component").withColumnRenamed("node", "address")
+    grouped = members.join(materialise(groups), "component").withColumnRenamed("node", "address")
     return personal.join(grouped, "address", "left").selectExpr(
         "address", "coalesce(group_id, address) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

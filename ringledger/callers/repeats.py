@@ -11,7 +11,7 @@ from ringledger.functions.time import hours, month_of
 from ringledger.operators.ranking import first_per_group
 from ringledger.operators.sequences import SequenceWindow
 from ringledger.rules import DEFAULT_RULES, Rules
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import checkpoint, materialise
 
 # Ever wider ways of saying "the same caller on the same subject".
 _MATCHINGS = {
@@ -33,8 +33,8 @@ def missed_repeats(
     contacts = checkpoint(
         first_per_group(legs, ["global_interaction_id", "alone"], CALL_ORDER)
         .selectExpr(*CALL_ORDER, "tenant_name", "from_phone AS address", "custom1 AS subject")
-        .join(identities.select("address", "group_id"), "address")
-        .join(subject_groups.select("subject", "subject_group"), "subject")
+        .join(materialise(identities.select("address", "group_id")), "address")
+        .join(materialise(subject_groups.select("subject", "subject_group")), "subject")
     )
     variants = ", ".join(f"'{name}', {caller}, {issue}" for name, (caller, issue) in _MATCHINGS.items())
     keyed = contacts.selectExpr(

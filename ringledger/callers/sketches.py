@@ -11,7 +11,7 @@ from ringledger.functions.calls import is_inbound, report_time
 from ringledger.functions.time import day_of, month_of
 from ringledger.operators.sequences import number_rows
 from ringledger.rules import DEFAULT_RULES, Rules
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 # Base-2 logarithms of the sketch sizes. HyperLogLog: 16 KB, standard error 0.8%. Theta: about
 # 1 MB, exact up to 65,536 callers and within 0.4% of the union beyond.
@@ -84,7 +84,7 @@ def shared_callers(calls: DataFrame) -> DataFrame:
     The result has a row per pair of tenants, but callers are never paired: each tenant is reduced
     to one Theta sketch, and only those meet.
     """
-    sketches = checkpoint(
+    sketches = materialise(
         _known_callers(calls)
         .where("tenant_name IS NOT NULL")
         .groupBy("tenant_name")
@@ -94,14 +94,13 @@ def shared_callers(calls: DataFrame) -> DataFrame:
     later = tenants.where("position > 1").selectExpr(
         "tenant_name AS tenant_b", "explode(sequence(1L, position - 1)) AS position"
     )
+    pairs = later.join(tenants.withColumnRenamed("tenant_name", "tenant_a"), "position")
+    either = F.theta_sketch_estimate("a") + F.theta_sketch_estimate("b") - F.col("shared_callers")
+    # The pairs are few bytes but much work, so they are spread out by hand.
     return (
-        later.join(tenants.withColumnRenamed("tenant_name", "tenant_a"), "position")
+        pairs.repartition(calls.sparkSession.sparkContext.defaultParallelism, "tenant_a", "tenant_b")
         .join(sketches.toDF("tenant_a", "a"), "tenant_a")
         .join(sketches.toDF("tenant_b", "b"), "tenant_b")
-        .select(
-            "tenant_a",
-            "tenant_b",
-            F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_LOG_SIZE)).alias("either_callers"),
-            F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared_callers"),
-        )
+        .withColumn("shared_callers", F.theta_sketch_estimate(F.theta_intersection("a", "b")))
+        .select("tenant_a", "tenant_b", either.alias("either_callers"), "shared_callers")
     )

@@ -13,7 +13,7 @@ from ringledger.functions.time import month_of
 from ringledger.operators.joins import join_null_safe
 from ringledger.operators.ranking import first_per_group, top_per_group
 from ringledger.rules import DEFAULT_RULES, Rules
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 # Words that can be misspelt. Short words differ by one letter anyway, and tokens with digits or
 # of no natural length are codes; those are compared exactly.
@@ -33,7 +33,7 @@ def subject_mix(calls: DataFrame, places: int = 10, rules: Rules = DEFAULT_RULES
         .groupBy(*period, fold_case_and_spacing("custom1").alias("subject"))
         .agg(F.sum("count").alias("calls"))
     )
-    counted = checkpoint(counted).where("subject <> ''")
+    counted = materialise(counted).where("subject <> ''")
     totals = counted.groupBy(*period).agg(F.sum("calls").alias("total"))
     leading = top_per_group(counted, period, [F.desc("calls"), "subject"], places)
     return join_null_safe(leading, totals, period).select(
@@ -69,7 +69,7 @@ def _with_corrected_words(spellings: DataFrame) -> DataFrame:
     used = identified.select("digest", "records", F.explode(F.array_distinct(words("subject"))).alias("word"))
     corrections = spelling_corrections(used.groupBy("word").agg(F.sum("records").alias("records")))
     terms = (
-        used.join(corrections, "word", "left")
+        used.join(materialise(corrections), "word", "left")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.coalesce("correction", "word"))).alias("terms"))
     )
@@ -106,13 +106,15 @@ def group_subjects(subjects: DataFrame, topic_share: float = 0.001) -> DataFrame
         spelling) and its ``relation`` to that: 'canonical', 'variant' or 'mention'.
     """
     counted = subjects.where("custom1 IS NOT NULL").groupBy("custom1").count().toDF("subject", "records")
-    spellings = checkpoint(_with_corrected_words(checkpoint(counted)))
-    wordings = spellings.groupBy("wording").agg(
-        F.any_value("terms").alias("terms"),
-        F.sum("records").alias("records"),
-        F.expr("min(struct(-records AS fewer, subject)).subject AS label"),
+    spellings = materialise(_with_corrected_words(materialise(counted)))
+    wordings = materialise(
+        spellings.groupBy("wording").agg(
+            F.any_value("terms").alias("terms"),
+            F.sum("records").alias("records"),
+            F.expr("min(struct(-records AS fewer, subject)).subject AS label"),
+        )
     )
-    is_topic = F.col("records") >= topic_share * (spellings.agg(F.sum("records")).first()[0] or 0)
+    is_topic = F.col("records") >= topic_share * (wordings.agg(F.sum("records")).first()[0] or 0)
     mentions = _mentioned_topics(wordings.where(~is_topic), wordings.where(is_topic))
     return spellings.join(wordings.select("wording", "label").join(mentions, "wording", "left"), "wording").selectExpr(
         "subject",

@@ -130,7 +130,7 @@ def _run(arguments: Arguments) -> None:
     if arguments.parquet:
         result.write.parquet(arguments.parquet)
     elif arguments.csv:
-        write_csv(result, arguments.csv, mode="errorifexists")
+        write_csv(result, arguments.csv)
     else:
         result.show()
 

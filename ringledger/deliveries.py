@@ -6,24 +6,36 @@ corrections. The mart counts every delivery; most other jobs want each call once
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_inbound
 from ringledger.operators.ranking import first_per_group
 
+# Rows that agree in these are exact copies.
+DELIVERY_KEY = ("call_id", "loaded_at")
 # Start times are whole seconds and often tie; the id makes the order total.
 CALL_ORDER = ("start_time", "call_id")
 
 
-def current_calls(calls: DataFrame) -> DataFrame:
-    """Each call as it was last delivered. Filter afterwards: a correction can change any column."""
-    return first_per_group(calls, ["call_id"], [F.desc("loaded_at")])
+def current_calls(calls: DataFrame, *conditions: Column | str) -> DataFrame:
+    """Each call as it was last delivered, if that delivery meets all ``conditions``.
+
+    A correction can change any column, so deliveries cannot be filtered beforehand. One that fails
+    the conditions only has to outrank older ones, though, and crosses the network without its values.
+    """
+    tests = (F.expr(condition) if isinstance(condition, str) else condition for condition in conditions)
+    values = (name if name in DELIVERY_KEY else f"IF(_wanted, `{name}`, NULL) AS `{name}`" for name in calls.columns)
+    slim = calls.withColumn("_wanted", reduce(and_, tests, F.lit(True))).selectExpr("_wanted", *values)
+    return first_per_group(slim, ["call_id"], [F.desc("loaded_at")]).where("_wanted").drop("_wanted")
 
 
-def current_inbound_calls(calls: DataFrame) -> DataFrame:
-    """The current calls that came from a customer at a known time."""
-    return current_calls(calls).where(is_inbound()).where("start_time IS NOT NULL")
+def current_inbound_calls(calls: DataFrame, *conditions: Column | str) -> DataFrame:
+    """The :func:`current_calls` that came from a customer at a known time."""
+    return current_calls(calls, is_inbound(), "start_time IS NOT NULL", *conditions)
 
 
 def first_deliveries(calls: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def peak_concurrency(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     on its own over at most 3,601 rows, however many calls it had. A call that claims to have
     lasted over a day was never hung up and holds no real line.
     """
+    holds_a_line = F.col("duration").between(1, SECONDS_PER_DAY)
     spans = (
-        current_calls(calls)
-        .where(f"media_type = 'VOICE' AND start_time IS NOT NULL AND duration BETWEEN 1 AND {SECONDS_PER_DAY}")
+        current_calls(calls, "media_type = 'VOICE' AND start_time IS NOT NULL", holds_a_line)
         .withColumn("begins", second_index(report_time(rules)))
         .selectExpr("tenant_name", "begins", "begins + duration AS ends")
     )
@@ -54,8 +54,7 @@ def _staffed_hours(calls: DataFrame, target_level: float, target_seconds: float,
     in_time = talked & (total_seconds("queue_time", "pending_time") <= target_seconds)
     need = operators_needed(F.col("erlangs"), F.col("mean_handle"), target_level, target_seconds)
     return (
-        current_inbound_calls(calls)
-        .where((F.col("media_type") == "VOICE") & ~ended_with(LOST_IN_MENU + SELF_SERVED))
+        current_inbound_calls(calls, "media_type = 'VOICE'", ~ended_with(LOST_IN_MENU + SELF_SERVED))
         .groupBy("tenant_name", hour_of(report_time(rules)).alias("hour_start"))
         .agg(
             F.count("*").alias("offered"),

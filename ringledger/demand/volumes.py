@@ -16,8 +16,7 @@ from ringledger.rules import DEFAULT_RULES, Rules
 def hourly_volumes(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Inbound ``calls`` per named tenant and report ``hour`` index. Silent hours have no row."""
     return (
-        current_inbound_calls(calls)
-        .where("tenant_name IS NOT NULL")
+        current_inbound_calls(calls, "tenant_name IS NOT NULL")
         .groupBy("tenant_name", hour_index(report_time(rules)).alias("hour"))
         .agg(F.count("*").alias("calls"))
     )

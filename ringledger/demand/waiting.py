@@ -24,8 +24,7 @@ def wait_percentiles(
     """Exact weekly percentiles of the wait before a conversation; each is a wait that occurred."""
     group = ("tenant_name", "media_type", "week_start")
     histogram = (
-        current_inbound_calls(calls)
-        .where("talk_time > 0 AND queue_time >= 0 AND pending_time >= 0")
+        current_inbound_calls(calls, "talk_time > 0 AND queue_time >= 0 AND pending_time >= 0")
         .withColumn("week_start", week_of(report_time(rules)))
         .groupBy(*group, total_seconds("queue_time", "pending_time").alias("wait"))
         .count()
@@ -48,9 +47,7 @@ def patience_curve(calls: DataFrame) -> DataFrame:
     """
     group = ("tenant_name", "media_type")
     histogram = (
-        current_calls(calls)
-        .where(is_inbound())
-        .where("media_type IN ('VOICE', 'CHAT') AND queue_time > 0")
+        current_calls(calls, is_inbound(), "media_type IN ('VOICE', 'CHAT') AND queue_time > 0")
         .groupBy(*group, F.col("queue_time").alias("waited"))
         .agg(F.count("*").alias("left_queue"), F.count_if(ended_with(LOST_IN_QUEUE)).alias("gave_up"))
     )

@@ -45,7 +45,7 @@ def callback_fulfilment(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     role = F.col("role")
     backwards = SequenceWindow.fit(events(calls), [INTERACTION], _EVENT_ORDER).reversed()
     swept = backwards.with_preceding(
-        events(current_calls(calls)),
+        events(current_calls(calls, is_request | is_outbound())),
         later_attempts=Running.total((role == _ANSWER).cast("int")),
         next_attempt=Running.least(F.when(role == _ANSWER, F.col("at"))),
         next_talk=Running.least(F.when((role == _ANSWER) & (F.col("talk_time") > 0), F.col("at"))),
@@ -75,11 +75,11 @@ def lost_call_recovery(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     def events(rows: DataFrame) -> DataFrame:
         roles = ((_ANSWER, got_through, start), (_QUESTION, ended_with(LOST_WAITING), start))
-        return _events(rows.where(is_inbound()), *roles).select(*caller, *_EVENT_ORDER, "call_id")
+        return _events(rows, *roles).select(*caller, *_EVENT_ORDER, "call_id")
 
-    backwards = SequenceWindow.fit(events(calls), caller, _EVENT_ORDER).reversed()
+    backwards = SequenceWindow.fit(events(calls.where(is_inbound())), caller, _EVENT_ORDER).reversed()
     conversation = F.when(F.col("role") == _ANSWER, F.struct("at", "call_id"))
-    swept = backwards.with_preceding(events(current_calls(calls)), next=Running.least(conversation))
+    swept = backwards.with_preceding(events(current_calls(calls, is_inbound())), next=Running.least(conversation))
     recovery = F.when(F.col("next.at") <= F.col("at") + hours(rules.repeat_hours), F.col("next"))
     return swept.where(F.col("role") == _QUESTION).select(
         "call_id",

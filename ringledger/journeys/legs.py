@@ -10,7 +10,7 @@ from ringledger.functions import dispositions as codes
 from ringledger.functions.calls import is_inbound, is_outbound, or_zero, service_key, total_seconds
 from ringledger.functions.dispositions import ended_with
 from ringledger.functions.ratios import ratio
-from ringledger.operators.sequences import SequenceWindow
+from ringledger.operators.sequences import SLICE, SequenceWindow
 
 INTERACTION = "global_interaction_id"
 
@@ -19,7 +19,7 @@ def ordered_legs(calls: DataFrame, selected: Column, *columns: Column | str) ->
     """The ``selected`` current legs that have a time and an interaction, and the window that orders them."""
     usable = selected & F.col("start_time").isNotNull() & F.col(INTERACTION).isNotNull()
     window = SequenceWindow.fit(calls.where(usable), [INTERACTION], CALL_ORDER)
-    return window, current_calls(calls).where(usable).select(INTERACTION, *CALL_ORDER, *columns)
+    return window, current_calls(calls, usable).select(INTERACTION, *CALL_ORDER, *columns)
 
 
 def _join_parts(parts: DataFrame, *keys: str) -> DataFrame:
@@ -50,8 +50,9 @@ def interaction_journeys(calls: DataFrame) -> DataFrame:
         total_seconds(or_zero("queue_time"), or_zero("pending_time")).alias("wait_seconds"),
         or_zero("talk_time").alias("talk_seconds"),
     )
-    if window.slices:
-        parts = _join_parts(window.with_slice(parts, "slice"), INTERACTION, "slice")
+    parts, sliced = window.split(parts)
+    if sliced is not None:
+        parts = parts.unionByName(_join_parts(sliced, INTERACTION, SLICE), allowMissingColumns=True)
     # Nearly every interaction is down to a row or two, so combining before the shuffle saves nothing.
     return _join_parts(parts.repartition(INTERACTION), INTERACTION).selectExpr(
         INTERACTION,

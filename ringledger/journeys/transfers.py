@@ -9,7 +9,7 @@ from ringledger.functions.calls import is_inbound
 from ringledger.functions.dispositions import LOST_WAITING, PASSED_ON, ended_with
 from ringledger.journeys.legs import ordered_legs
 from ringledger.operators.equations import solve_fixed_point
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 
 def _legs_with_next(calls: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def transfer_final_loss(calls: DataFrame) -> DataFrame:
 
     The services form an absorbing Markov chain whose steps are counted from consecutive legs.
     """
-    steps = checkpoint(
+    steps = materialise(
         _legs_with_next(calls)
         .groupBy(F.col("service").alias("node"), F.col("next.service").alias("source"))
         .agg(F.count("*").alias("taken"), F.count_if("lost").alias("lost"))

@@ -6,6 +6,7 @@ metrics blank, and prints 'NONAME' instead of dropping a metric that does not ap
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -79,25 +80,33 @@ def with_legacy_flags(contacts: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def legacy_rollup(legacy_calls: DataFrame, scope: ReportScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The report's 27 measures per start time (``dt_d``), names, medium and direction."""
-    contacts = (
+def _contacts_in_scope(legacy_calls: DataFrame, scope: ReportScope) -> DataFrame:
+    return (
         legacy_calls.where(is_customer_contact() & scope.contains())
         .withColumnsRenamed(_REPORT_NAMES)
         .select(*CALL_ORDER, *ISSUE_KEY, *_GROUP_COLUMNS, *_MEASURED_COLUMNS)
     )
+
+
+def _per_start_time(contacts: DataFrame, measures: Mapping[str, str], rules: Rules) -> DataFrame:
+    keys = [F.col("start_time").alias("dt_d"), *_GROUP_COLUMNS]
+    summed = sum_measures(with_legacy_flags(contacts, rules), keys, measures)
+    return summed.withColumn("month_name", month_name("dt_d"))
+
+
+def legacy_rollup(legacy_calls: DataFrame, scope: ReportScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The report's 27 measures per start time (``dt_d``), names, medium and direction."""
+    contacts = _contacts_in_scope(legacy_calls, scope)
     # Resolution is only counted where there is a subject, so the rest skips the window's shuffle.
     judged = with_first_contact_flag(contacts.where("custom1 IS NOT NULL"), rules).unionByName(
         contacts.where("custom1 IS NULL"), allowMissingColumns=True
     )
-    keys = [F.col("start_time").alias("dt_d"), *_GROUP_COLUMNS]
-    summed = sum_measures(with_legacy_flags(judged, rules), keys, _MEASURES)
-    return summed.select("dt_d", month_name("dt_d").alias("month_name"), *_GROUP_COLUMNS, *_MEASURES)
+    return _per_start_time(judged, _MEASURES, rules).select("dt_d", "month_name", *_GROUP_COLUMNS, *_MEASURES)
 
 
 def legacy_report(legacy_calls: DataFrame, scope: ReportScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Eight metric rows for every row of :func:`legacy_rollup`."""
-    rollup = legacy_rollup(legacy_calls, scope, rules).withColumns(calendar_parts("dt_d"))
+    """Eight metric rows for every row of :func:`legacy_rollup`. FCR is printed blank, so it is not computed."""
+    rollup = _per_start_time(_contacts_in_scope(legacy_calls, scope), TRAFFIC_MEASURES, rules)
     calendar = ("dt_d", "dt_year", "dt_quarter", "month_name", "dt_day", "dt_hour")
     values = ("metric_type", "metric_name", "chisl", "znam", "CAST(metric_order AS STRING) AS metric_order")
-    return unpivot(rollup, FORMULAS).selectExpr(*calendar, *_GROUP_COLUMNS, *values)
+    return unpivot(rollup.withColumns(calendar_parts("dt_d")), FORMULAS).selectExpr(*calendar, *_GROUP_COLUMNS, *values)

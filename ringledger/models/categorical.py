@@ -21,7 +21,7 @@ from ringledger.session import run_together
 from ringledger.sources.frames import literal_rows
 from ringledger.sources.tables import ParquetTable
 from ringledger.sources.warehouse import Warehouse
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import checkpoint, materialise
 
 _FOLDS = 5
 _EFFECTS = columns(feature=TEXT, level=LONG, effect=DOUBLE)
@@ -43,7 +43,7 @@ class CategoricalModel:
     """How to train a model and where it is kept.
 
     Attributes:
-        name: The model's folder in a warehouse.
+        name: What the model's two folders in a warehouse are named after.
         features: Columns made by :func:`category`.
         family: 'binomial' for a chance, 'gaussian' for an amount.
         smoothing: A level with this many examples gets half of its observed effect.
@@ -66,7 +66,8 @@ class CategoricalModel:
         fold = F.pmod(F.xxhash64(identifier), F.lit(_FOLDS)).alias("fold")
         examples = examples.select(*self.features, fold, label.cast("double").alias("label"))
         total, count = examples.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
-        effects = checkpoint(self._measure_effects(examples, (total + sum(self.anchors)) / (count + len(self.anchors))))
+        overall_mean = (total + sum(self.anchors)) / (count + len(self.anchors))
+        effects = materialise(self._measure_effects(examples, overall_mean))
 
         anchors = literal_rows(warehouse.spark, columns(label=DOUBLE), [{"label": value} for value in self.anchors])
         held_out = effects.selectExpr("feature", "level", "fold", "effect_without_fold AS effect")
@@ -114,7 +115,7 @@ class CategoricalModel:
         return rows.withColumn("features", array_to_vector(F.array(*map(F.zeroifnull, names)))).drop(*names)
 
     def _effects_table(self, warehouse: Warehouse) -> ParquetTable:
-        return warehouse.table(f"{self.name}/effects", _EFFECTS)
+        return warehouse.table(f"{self.name}_effects", _EFFECTS)
 
     def _weights_path(self, warehouse: Warehouse) -> str:
-        return warehouse.path(f"{self.name}/weights")
+        return warehouse.path(f"{self.name}_weights")

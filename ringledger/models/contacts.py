@@ -43,8 +43,7 @@ def abandon_risk(calls: DataFrame, warehouse: Warehouse, train_before: date, rul
     """The ``risk``, known on arrival, that each later call or chat is given up in the queue."""
     arrival = report_time(rules)
     queued = checkpoint(
-        current_inbound_calls(calls)
-        .where("media_type IN ('VOICE', 'CHAT')")
+        current_inbound_calls(calls, "media_type IN ('VOICE', 'CHAT')")
         .select(
             "call_id",
             (F.col("start_time") < timestamp(train_before)).alias("training"),
@@ -68,8 +67,7 @@ def handle_time(calls: DataFrame, warehouse: Warehouse, train_before: date) -> D
     everyone's target. What comes back is thus a typical time rather than a mean.
     """
     handled = checkpoint(
-        current_inbound_calls(calls)
-        .where("talk_time > 0 AND hold_time >= 0 AND acw_time >= 0")
+        current_inbound_calls(calls, "talk_time > 0 AND hold_time >= 0 AND acw_time >= 0")
         .select(
             "call_id",
             (F.col("start_time") < timestamp(train_before)).alias("training"),

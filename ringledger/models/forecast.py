@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.time import HOURS_PER_WEEK, first_hour_index, time_of_hour
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 # A tenant's own pattern gets half the weight once it rests on this many expected calls.
 _EVIDENCE_PER_HOUR = 15
@@ -43,7 +43,7 @@ def forecast_week(volumes: DataFrame, week_start: date, history_weeks: int = 7)
     """
     start = first_hour_index(week_start)
     first = start - history_weeks * HOURS_PER_WEEK
-    volumes = checkpoint(volumes.where(F.col("hour").between(first, start + HOURS_PER_WEEK - 1)))
+    volumes = materialise(volumes.where(F.col("hour").between(first, start + HOURS_PER_WEEK - 1)))
     history = volumes.where(F.col("hour") < start)
 
     centre = _centre_volumes(history, first, history_weeks)

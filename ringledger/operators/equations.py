@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 # Substituting may make this many products per term of the original system, or a fixed number
 # where that is more. The work of a pass therefore stays in proportion to the input.
 _PRODUCTS_PER_TERM = 128
 _FREE_PRODUCTS = 2_000_000
 
-_SWEEPS_PER_CHECKPOINT = 6
+_SWEEPS_PER_PASS = 6
 _MAX_PASSES = 500
 
 
@@ -31,20 +31,23 @@ def _substitute(terms: DataFrame, definitions: DataFrame) -> DataFrame:
     return products.union(constants).groupBy("node", "source").agg(*sums)
 
 
-def _measure(terms: DataFrame) -> Row:
-    """The number of ``terms``, the ``products`` of substituting them into themselves, the last ``change``."""
-    mentions = terms.selectExpr(
-        "stack(2, node, 1L, 0L, source, 0L, 1L) AS (unknown, defines, uses)",
-        "IF(source IS NULL, try_divide(gain, weight), 0d) AS change",
+def _store(terms: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Write the terms, noting on the way their ``count``, ``unknowns`` and the last relative ``change``."""
+    noted = Observation()
+    observed = terms.observe(
+        noted,
+        F.expr("count(*) AS count"),
+        F.expr("approx_count_distinct(node) AS unknowns"),
+        F.expr("zeroifnull(max(IF(source IS NULL, try_divide(gain, weight), 0d))) AS change"),
     )
-    per_unknown = mentions.groupBy("unknown").agg(
-        F.expr("sum(defines) AS defines"), F.expr("sum(uses) AS uses"), F.expr("max(change) AS change")
-    )
-    return per_unknown.selectExpr(
-        "zeroifnull(sum(defines)) AS terms",
-        "zeroifnull(sum(double(defines) * uses)) AS products",
-        "zeroifnull(max(change)) AS change",
-    ).first()
+    return materialise(observed), noted.get
+
+
+def _substitution_size(terms: DataFrame) -> float:
+    """The number of products that substituting the terms into themselves would make."""
+    mentions = terms.selectExpr("stack(2, node, 1d, 0d, source, 0d, 1d) AS (unknown, defines, uses)")
+    per_unknown = mentions.groupBy("unknown").agg(F.expr("sum(defines) * sum(uses) AS products"))
+    return per_unknown.agg(F.sum("products")).first()[0]
 
 
 def _values(terms: DataFrame) -> DataFrame:
@@ -56,9 +59,9 @@ def _sweep(terms: DataFrame, tolerance: float) -> DataFrame:
     known = terms.where("source IS NULL")
     for _ in range(_MAX_PASSES):
         before = known.selectExpr("node", "weight AS before")
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
+        for _ in range(_SWEEPS_PER_PASS):
             known = _substitute(terms, known)
-        known = checkpoint(known)
+        known = materialise(known)
         moving = F.col("weight") - F.zeroifnull("before") > tolerance * F.col("weight")
         if known.join(before, "node", "left").where(moving).isEmpty():
             return _values(known)
@@ -86,15 +89,14 @@ def solve_fixed_point(
     stated = weights.selectExpr("node", "source", "double(weight) AS weight").unionByName(
         constants.where("value > 0").selectExpr("node", "double(value) AS weight"), allowMissingColumns=True
     )
-    terms = checkpoint(stated.withColumn("gain", F.col("weight")))
-    size = _measure(terms)
+    terms, size = _store(stated.withColumn("gain", F.col("weight")))
     if max_products is None:
-        max_products = max(_FREE_PRODUCTS, _PRODUCTS_PER_TERM * size.terms)
+        max_products = max(_FREE_PRODUCTS, _PRODUCTS_PER_TERM * size["count"])
     for _ in range(_MAX_PASSES):
-        if size.products == 0 or size.change <= tolerance:
+        if size["change"] <= tolerance:
             return _values(terms)
-        if size.products > max_products:
+        could_be_large = size["count"] * size["unknowns"] > max_products
+        if could_be_large and _substitution_size(terms) > max_products:
             return _sweep(terms, tolerance)
-        terms = checkpoint(_substitute(terms, terms))
-        size = _measure(terms)
+        terms, size = _store(_substitute(terms, terms))
     raise NoConvergenceError(f"no fixed point after {_MAX_PASSES} passes")

@@ -1,6 +1,6 @@
 """Graph algorithms over an edge list with the columns ``src`` and ``dst``.
 
-Each pass is a join and an aggregation followed by a checkpoint in the shared folder, and the
+Each pass is a join and an aggregation written to a table in the shared folder, and the
 number of passes grows with the logarithm of the longest path.
 """
 
@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.equations import solve_fixed_point
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import materialise
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -21,27 +21,32 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
 
 
+def _priority(node: str, seed: int) -> Column:
+    # Every other pass uses the nodes' own order, which settles at once a star around a least node.
+    return F.xxhash64(node, F.lit(seed)) if seed % 2 else F.col(node)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with ``component``: some node that stands for its group.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour, itself included, with the least hash, which shrinks any graph by a constant share.
     """
-    remaining = checkpoint(edges.where("src <> dst").select("src", "dst"))
+    remaining = materialise(edges.where("src <> dst").select("src", "dst"))
     merges = []
     for seed in itertools.count():
         if remaining.isEmpty():
             break
-        keeps_src = F.xxhash64("src", F.lit(seed)) <= F.xxhash64("dst", F.lit(seed))
+        keeps_src = _priority("src", seed) <= _priority("dst", seed)
         offers = remaining.select(
             F.explode(F.array("src", "dst")).alias("node"),
             F.when(keeps_src, F.col("src")).otherwise(F.col("dst")).alias("offer"),
         )
-        best = F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component")
-        merge = checkpoint(offers.groupBy("node").agg(best))
+        best = F.min_by("offer", _priority("offer", seed)).alias("component")
+        merge = materialise(offers.groupBy("node").agg(best))
         merges.append(merge)
         contracted = _renamed(_renamed(remaining, "src", merge), "dst", merge).where("src <> dst")
-        remaining = checkpoint(contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+        remaining = materialise(contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
 
     # Later merges are the small ones, so composing from the last keeps most joins small.
     labels = merges.pop() if merges else remaining.toDF("node", "component")
@@ -56,14 +61,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all paths up to some length are known, every longer one up to twice that begins with a
     shortest path of exactly that length. Only those are extended, which avoids pairing all paths.
     """
-    paths = checkpoint(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
+    paths = materialise(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
     reach = 1
     while True:
         longest = paths.where(F.col("hops") == reach).selectExpr("src AS origin", "dst AS src")
         if longest.isEmpty():
             return paths
         extended = longest.join(paths, "src").selectExpr("origin AS src", "dst", f"hops + {reach} AS hops")
-        paths = checkpoint(paths.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+        paths = materialise(paths.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
         reach *= 2
 
 
@@ -74,9 +79,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     outgoing edges holds is shared evenly among all. That only scales every score alike, so it is
     left out of the equations and restored by making the scores sum to 1.
     """
-    edges = checkpoint(edges)
+    edges = materialise(edges)
     ends = edges.selectExpr("stack(2, src, weight, 0 * weight, dst, 0 * weight, weight) AS (node, sent, received)")
-    nodes = ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
+    totals = (F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
+    nodes = materialise(ends.groupBy("node").agg(*totals))
     shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
         F.col("dst").alias("node"),
         F.col("src").alias("source"),

@@ -31,7 +31,7 @@ _MAX_SLICE_ROWS = 5_000_000
 _MAX_SLICES = 50_000
 _SAMPLED_ROWS_PER_SLICE = 200
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -94,15 +94,15 @@ class SequenceWindow:
     def with_next(self, rows: DataFrame, columns: Sequence[str], name: str = "next") -> DataFrame:
         """Add the struct ``name`` with the ``columns`` of the following row; null on the last row."""
         value = F.struct(*columns)
-        ordinary, sliced = self._split(rows)
+        ordinary, sliced = self.split(rows)
         result = ordinary.withColumn(name, F.lead(value).over(self._within()))
         if sliced is None:
             return result
 
         head = (F.max_by if self.descending else F.min_by)(value, F.struct(*self.order))
-        heads = sliced.groupBy(*self.keys, _SLICE).agg(head.alias(name))
+        heads = sliced.groupBy(*self.keys, SLICE).agg(head.alias(name))
         carried = heads.withColumn(name, F.lead(name).over(self._across()))
-        completed = {name: F.coalesce(F.lead(value).over(self._within(_SLICE)), name)}
+        completed = {name: F.coalesce(F.lead(value).over(self._within(SLICE)), name)}
         return result.unionByName(self._complete(sliced, carried, completed))
 
     def with_preceding(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
@@ -117,39 +117,29 @@ class SequenceWindow:
                 for name, running in aggregates.items()
             }
 
-        ordinary, sliced = self._split(rows)
+        ordinary, sliced = self.split(rows)
         result = ordinary.withColumns(finished(self._within(), lambda name: F.lit(None)))
         if sliced is None:
             return result
 
-        totals = sliced.groupBy(*self.keys, _SLICE).agg(
+        totals = sliced.groupBy(*self.keys, SLICE).agg(
             *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
         )
         carried = totals.withColumns(
             {name: earlier(running, name, self._across()) for name, running in aggregates.items()}
         )
-        return result.unionByName(self._complete(sliced, carried, finished(self._within(_SLICE), F.col)))
+        return result.unionByName(self._complete(sliced, carried, finished(self._within(SLICE), F.col)))
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``, which numbers the rows of each sequence from 1."""
         return self.with_preceding(rows, **{name: Running.total(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
-    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add ``name``, which never falls along a sequence and cuts it into parts that fit a task."""
-        ordinary, sliced = self._split(rows)
-        result = ordinary.withColumn(name, F.lit(0))
-        return result if sliced is None else result.unionByName(sliced.withColumnRenamed(_SLICE, name))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of large keys if there are any.
 
-    def _sort_order(self) -> list[Column]:
-        return [F.desc(column) if self.descending else F.asc(column) for column in self.order]
-
-    def _within(self, *further_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *further_keys).orderBy(*self._sort_order())
-
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        The latter gain the column :data:`SLICE`, which never falls along a sequence and cuts it
+        into parts that fit a task.
+        """
         if not self.large_key_hashes:
             return rows, None
         keys = ", ".join(f"`{key}`" for key in self.keys)
@@ -158,16 +148,25 @@ class SequenceWindow:
         # bounds differ between evaluations; the checkpoint pins them for the two reads that follow.
         sliced = (
             rows.where(is_large)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(self.slices, *self.keys, *self._sort_order(), _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
+            .withColumn(SLICE, F.spark_partition_id())
+            .repartitionByRange(self.slices, *self.keys, *self._sort_order(), SLICE)
+            .withColumn(SLICE, F.spark_partition_id())
         )
         return rows.where(~is_large), checkpoint(sliced)
 
+    def _sort_order(self) -> list[Column]:
+        return [F.desc(column) if self.descending else F.asc(column) for column in self.order]
+
+    def _within(self, *further_keys: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *further_keys).orderBy(*self._sort_order())
+
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
     def _complete(self, sliced: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
         # One summary per large key and slice: about twice _MAX_SLICES rows at the very most.
-        joined = join_null_safe(sliced, F.broadcast(carried), [*self.keys, _SLICE])
-        return joined.withColumns(columns).drop(_SLICE)
+        joined = join_null_safe(sliced, F.broadcast(carried), [*self.keys, SLICE])
+        return joined.withColumns(columns).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -40,7 +40,7 @@ def unified_call_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def call_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export all interaction records to CSV files and read them back without loss."""
     folder = Warehouse.at(spark, warehouse_dir).path("call_detail_csv")
-    write_csv(Inputs(spark, data_dir).calls, folder)
+    write_csv(Inputs(spark, data_dir).calls, folder, mode="overwrite")
     return read_csv(spark, folder, schemas.CALLS)
 
 

@@ -15,6 +15,7 @@ from ringledger.functions.time import SECONDS_PER_HOUR, month_of, seconds_betwee
 from ringledger.mart.enrichment import attach_targets, customer_contacts
 from ringledger.mart.flags import with_flags
 from ringledger.rules import DEFAULT_RULES, Rules
+from ringledger.sources.workspace import materialise
 
 _CORRECTABLE = tuple(name for name in schemas.CALLS.names if name not in ("call_id", "loaded_at"))
 
@@ -30,7 +31,7 @@ def correction_profile(calls: DataFrame) -> DataFrame:
     changed = ", ".join(f"IF(original.{name} <=> latest.{name}, NULL, '{name}')" for name in _CORRECTABLE)
     hours_taken = seconds_between("original.loaded_at", "latest.loaded_at").cast("double") / SECONDS_PER_HOUR
     return (
-        calls.join(corrected, "call_id", "left_semi")
+        calls.join(materialise(corrected), "call_id", "left_semi")
         .groupBy("call_id")
         .agg(F.min_by(version, "loaded_at").alias("original"), F.max_by(version, "loaded_at").alias("latest"))
         .withColumn("column_name", F.expr(f"explode(array_compact(array({changed})))"))
@@ -51,7 +52,7 @@ def volume_bridge(
     mapped = customer_contacts(calls, dictionary, rules)
     targeted = attach_targets(mapped, targets)
     stages = {
-        "current": current_calls(calls).where(is_counted),
+        "current": current_calls(calls, is_counted),
         "delivered": calls.where(is_counted),
         "mapped": mapped.where(is_counted),
         "targeted": targeted.where(is_counted),

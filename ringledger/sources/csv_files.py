@@ -29,7 +29,7 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write ``rows`` as the CSV files of ``folder``. Null is an empty field and empty text is ``""``."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, mode)
 

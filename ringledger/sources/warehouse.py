@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Literal, Self
 
@@ -28,6 +29,9 @@ class Warehouse:
         return cls(spark, root.rstrip("/") if root else new_run_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
+        """The folder of ``name``. Tables get replaced, so a name must not be able to point elsewhere."""
+        if not re.fullmatch(r"\w+", name):
+            raise ValueError(f"{name!r} is not a table name; use letters, digits and underscores")
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType) -> ParquetTable:

@@ -41,3 +41,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and carry on from there, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table. This is the one for loops and for join sides.
+
+    A checkpoint keeps the estimated size of its plan, which joins multiply from pass to pass until
+    planning alone takes minutes. A table has its true size, so Spark broadcasts it if it is small.
+    If it is not, Spark can split the join's skewed keys, which it cannot do against an aggregation.
+    """
+    folder = new_run_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

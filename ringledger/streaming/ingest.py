@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ringledger import schemas
+from ringledger.deliveries import DELIVERY_KEY
 from ringledger.sources.warehouse import Warehouse
 from ringledger.streaming.runtime import StreamJob
 
-_DELIVERY_KEY = ["call_id", "loaded_at"]
-
 
 def call_ingest(calls: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each delivery of a call to the table ``landed_calls`` once, however often it arrives.
@@ -21,6 +20,6 @@ def call_ingest(calls: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         stored = table.read(table.partitions_of(batch))
-        table.append(batch.distinct().join(stored, _DELIVERY_KEY, "left_anti"))
+        table.append(batch.distinct().join(stored, list(DELIVERY_KEY), "left_anti"))
 
     return StreamJob(calls, table, append_unseen, cache_batches=False)

@@ -40,7 +40,7 @@ def _show(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _through_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    write_csv(rows, warehouse.path(name))
+    write_csv(rows, warehouse.path(name), mode="overwrite")
     text_columns = [field.name for field in rows.schema if field.dataType == StringType()]
     inferred = infer_csv(rows.sparkSession, warehouse.path(name), text_columns)
     # Inference narrows integers and cannot type a column without values.
@@ -54,5 +54,5 @@ def summarise_through_files(users: DataFrame, products: DataFrame, warehouse: Wa
     )
     summary = mean_by(_through_csv(joined, warehouse, "users_with_products_csv"), "sex", ["age", "income"])
     folder = warehouse.path("users_by_sex_csv")
-    write_csv(sort_report(summary, ["sex"]), folder)
+    write_csv(sort_report(summary, ["sex"]), folder, mode="overwrite")
     return _show("users_by_sex_csv", read_csv(users.sparkSession, folder, summary.schema))

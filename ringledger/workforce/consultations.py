@@ -10,10 +10,9 @@ from ringledger.operators.graphs import page_rank
 
 def consult_rank(calls: DataFrame) -> DataFrame:
     """Operators by PageRank over internal calls: high for those consulted by the much consulted."""
+    between_operators = "caller_phone_type = 'INTERNAL' AND callee_phone_type = 'INTERNAL'"
     consultations = (
-        current_calls(calls)
-        .where("caller_phone_type = 'INTERNAL' AND callee_phone_type = 'INTERNAL'")
-        .where("caller_login_id <> callee_login_id")
+        current_calls(calls, between_operators, "caller_login_id <> callee_login_id")
         .groupBy("caller_login_id", "callee_login_id")
         .count()
     )

@@ -10,6 +10,7 @@ from ringledger.functions.time import week_of
 from ringledger.mart.enrichment import enrich_calls
 from ringledger.operators.ranking import top_per_group
 from ringledger.rules import DEFAULT_RULES, Rules
+from ringledger.sources.workspace import checkpoint
 
 
 def monitoring_sample(
@@ -20,9 +21,9 @@ def monitoring_sample(
     The draw orders calls by a hash of their id and the seed, so it can be repeated for an audit.
     """
     group = ["operator_id", "week_start"]
-    eligible = (
-        enrich_calls(current_calls(calls), dictionary, rules)
-        .where("talk_time > 0 AND operator_id IS NOT NULL AND flag_monitoring = 1")
+    eligible = checkpoint(
+        enrich_calls(current_calls(calls, "talk_time > 0"), dictionary, rules)
+        .where("operator_id IS NOT NULL AND flag_monitoring = 1")
         .select("call_id", "operator_id", week_of("start_time_msk").alias("week_start"))
         .distinct()
     )

@@ -73,7 +73,7 @@ def test_graph_algorithms_accept_an_empty_graph(spark):
         assert algorithm(table(spark, EDGES)).collect() == []
 
 
-@pytest.mark.parametrize(("strength", "max_products"), [(0.99, None), (0.1, 0)], ids=["substitution", "sweeps"])
+@pytest.mark.parametrize(("strength", "max_products"), [(0.99999, None), (0.1, 0)], ids=["substitution", "sweeps"])
 def test_both_ways_of_solving_reach_the_fixed_point(spark, strength, max_products):
     weights = [(0, 1, strength), (1, 0, strength), (2, 0, 0.5), (2, 2, 0.05), (3, 4, 0.5), (4, 3, 0.5)]
     matrix = np.zeros((5, 5))

@@ -46,10 +46,10 @@ def test_comparing_marts_tells_missing_surplus_and_changed_apart(spark):
     assert keyed(drift, "dt_n_h", "drift") == {16: "changed", 17: "surplus", 18: "missing"}
 
 
-def test_drift_is_the_difference_of_two_whole_marts(spark, data_dir):
+def test_drift_is_the_difference_of_two_whole_marts(spark, tiny_dir):
     def settled_rows(**filters):
         sql = f"FROM ({Statements()['metric_mart']}) WHERE dt_d IS NULL OR dt_d < DATE '2022-01-24'"
-        found = run_sql(data_dir, sql, **filters).to_pylist()
+        found = run_sql(tiny_dir, sql, **filters).to_pylist()
         return {tuple(row[key] for key in MART_KEY): (row["chisl"], row["znam"]) for row in found}
 
     stored, fresh = settled_rows(call_detail="loaded_at < DATE '2022-01-26'"), settled_rows()
@@ -58,7 +58,7 @@ def test_drift_is_the_difference_of_two_whole_marts(spark, data_dir):
         for key, values in fresh.items()
         if stored.get(key) != values
     }
-    assert expected and bag(queries.mart_drift(spark, data_dir)) == expected
+    assert expected and bag(queries.mart_drift(spark, tiny_dir)) == expected
 
 
 def test_there_is_no_drift_without_late_records(spark):

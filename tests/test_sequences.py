@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ringledger.operators.sequences import Running, SequenceWindow, number_rows
+from ringledger.operators.sequences import SLICE, Running, SequenceWindow, number_rows
 from ringledger.schemas import INT, TEXT, columns
 from tests.rows import bag, table
 
@@ -69,7 +69,7 @@ def test_a_flood_of_identical_rows_is_divided(spark):
     flood = spark.range(0, 4000, numPartitions=16).select(F.lit("same").alias("key"), F.lit(1).alias("at"))
     window = SequenceWindow.fit(flood, ["key"], ["at"])
 
-    assert max(bag(window.with_slice(flood, "slice"), "slice").values()) <= 1000
+    assert max(bag(window.split(flood)[1], SLICE).values()) <= 1000
     assert bag(window.with_next(flood, ["at"]), "next.at") == {(1,): 3999, (None,): 1}
 
 

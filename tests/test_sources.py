@@ -105,26 +105,37 @@ def test_a_change_killed_while_files_are_swapped_is_finished_on_opening(spark, w
     assert stored.open().read().count() == 3
 
 
-def test_csv_gives_back_awkward_text_and_exact_times(spark, tmp_path):
+@pytest.fixture
+def export(warehouse) -> str:
+    return warehouse.path("export")
+
+
+@pytest.mark.parametrize("name", ["", "..", "../inputs", "a/b"])
+def test_a_table_name_cannot_point_out_of_its_folder(warehouse, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        warehouse.mart(name)
+
+
+def test_csv_gives_back_awkward_text_and_exact_times(spark, export):
     schema = columns(first=TEXT, at=TIME, last=TEXT)
     written = [(text, IN_CLOCK_GAP, text) for text in AWKWARD_TEXT] + [(None, None, None)] * 2
-    write_csv(table(spark, schema, ("earlier export",)), str(tmp_path))
-    write_csv(table(spark, schema, *written), str(tmp_path))
-    assert bag(read_csv(spark, str(tmp_path), schema)) == Counter(written)
+    write_csv(table(spark, schema, ("earlier export",)), export)
+    write_csv(table(spark, schema, *written), export, mode="overwrite")
+    assert bag(read_csv(spark, export, schema)) == Counter(written)
 
 
-def test_inference_leaves_declared_text_alone(spark, tmp_path):
+def test_inference_leaves_declared_text_alone(spark, export):
     schema = columns(code=TEXT, count=INT, share=DOUBLE, at=TIME)
-    write_csv(table(spark, schema, ("007", 7, 0.1 + 0.2, IN_CLOCK_GAP)), str(tmp_path))
-    inferred = infer_csv(spark, str(tmp_path), text_columns=["code"])
+    write_csv(table(spark, schema, ("007", 7, 0.1 + 0.2, IN_CLOCK_GAP)), export)
+    inferred = infer_csv(spark, export, text_columns=["code"])
     assert inferred.schema == schema
     assert bag(inferred) == {("007", 7, 0.1 + 0.2, IN_CLOCK_GAP): 1}
 
 
-def test_csv_with_other_columns_is_refused(spark, tmp_path):
-    write_csv(table(spark, columns(a=TEXT, b=TEXT), ("1", "2")), str(tmp_path))
+def test_csv_with_other_columns_is_refused(spark, export):
+    write_csv(table(spark, columns(a=TEXT, b=TEXT), ("1", "2")), export)
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), columns(b=TEXT, a=TEXT)).collect()
+        read_csv(spark, export, columns(b=TEXT, a=TEXT)).collect()
 
 
 def test_database_keeps_values_however_many_connections_read(spark):
