@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ringledger import catalog, schemas
@@ -229,3 +230,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.handler(arguments)
     except UsageError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

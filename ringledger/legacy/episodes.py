@@ -2,53 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.deliveries import CALL_ORDER
-from ringledger.functions.time import hour_index, hours
+from ringledger.functions.time import hours
 from ringledger.legacy.first_contact import ISSUE_KEY, identified_inbound_contacts
+from ringledger.operators.sequences import Running, SequenceWindow
 from ringledger.rules import DEFAULT_RULES, Rules
 
 
 def contact_episodes(legacy_calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per episode of inbound contacts, which shows how many contacts an issue takes.
+    """One row per episode of inbound contacts, which shows how many contacts an issue takes."""
+    delivered = identified_inbound_contacts(legacy_calls)
+    window = SequenceWindow.fit(delivered, ISSUE_KEY, CALL_ORDER)
+    contacts = delivered.select(*ISSUE_KEY, *CALL_ORDER, "media_type", "disposition").distinct()
 
-    Contacts within one stretch of ``repeat_hours`` always chain, so they are summed per stretch
-    and medium first. The window then sees a few rows per day of even the busiest number.
-    """
-    contacts = (
-        identified_inbound_contacts(legacy_calls)
-        .select(*ISSUE_KEY, *CALL_ORDER, "media_type", "disposition")
-        .distinct()
-    )
-    stretch = F.floor(hour_index("start_time") / rules.repeat_hours).alias("stretch")
-    pieces = contacts.groupBy(*ISSUE_KEY, stretch, "media_type").agg(
-        F.min(F.struct(*CALL_ORDER)).alias("head"),
-        F.max(F.struct(*CALL_ORDER, "disposition")).alias("tail"),
-        F.count("*").alias("contacts"),
-    )
-
-    in_order = Window.partitionBy(*ISSUE_KEY).orderBy("head")
-    heard_last = F.max("tail.start_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("head.start_time") <= heard_last + hours(rules.repeat_hours)
+    spaced = window.with_preceding(contacts, heard_last=Running.greatest("start_time"))
+    continues = F.col("start_time") <= F.col("heard_last") + hours(rules.repeat_hours)
+    marked = spaced.withColumn("opens", F.when(continues, 0).otherwise(1))
     return (
-        pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("episode", F.sum("opens").over(in_order))
-        .groupBy(*ISSUE_KEY, "episode")
+        window.with_preceding(marked, opened_before=Running.total("opens"))
+        .groupBy(*ISSUE_KEY, F.expr("opened_before + opens AS episode"))
         .agg(
-            F.min("head").alias("head"),
-            F.max("tail").alias("tail"),
-            F.sum("contacts").alias("contacts"),
-            F.count_distinct("media_type").alias("media"),
-        )
-        .selectExpr(
-            "head.call_id AS first_call_id",
-            *ISSUE_KEY,
-            "head.start_time AS first_start",
-            "tail.start_time AS last_start",
-            "contacts",
-            "media",
-            "tail.disposition AS last_disposition",
+            F.expr("min(IF(opens = 1, call_id, NULL)) AS first_call_id"),
+            F.expr("min(start_time) AS first_start"),
+            F.expr("max(start_time) AS last_start"),
+            F.expr("count(*) AS contacts"),
+            F.expr("count(DISTINCT media_type) AS media"),
+            F.max_by("disposition", F.struct(*CALL_ORDER)).alias("last_disposition"),
         )
+        .select("first_call_id", *ISSUE_KEY, "first_start", "last_start", "contacts", "media", "last_disposition")
     )

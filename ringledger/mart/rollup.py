@@ -18,6 +18,7 @@ from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.schemas import STAGE_TIMES
 
 GROUP_COLUMNS = (*REPORT_NAMES, "media_type", "call_type")
+ROLLUP_KEY = ("dt_h", *GROUP_COLUMNS)
 
 
 def _rows_with_any(*flags: str) -> str:
@@ -80,3 +81,8 @@ def hourly_rollup(
     flagged = with_flags(attach_targets(customer_contacts(calls, dictionary, rules), targets), rules)
     summed = sum_measures(flagged, [hour_index("start_time_msk").alias("dt_h"), *GROUP_COLUMNS], measures)
     return summed.withColumn("dt_h", time_of_hour("dt_h"))
+
+
+def add_rollups(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The additive measures of two sets of records together, from the rollup of each."""
+    return sum_measures(first.unionByName(second), ROLLUP_KEY, {name: f"sum({name})" for name in ADDITIVE_MEASURES})

@@ -12,10 +12,12 @@ from ringledger.functions.calls import at_least_zero, report_time
 from ringledger.functions.ratios import ratio
 from ringledger.functions.time import day_of, hours, timestamp
 from ringledger.mart.days import calls_of_days, report_days
-from ringledger.mart.metrics import build_mart
+from ringledger.mart.metrics import metric_rows
+from ringledger.mart.rollup import ADDITIVE_MEASURES, ROLLUP_KEY, add_rollups, hourly_rollup
 from ringledger.operators.joins import join_null_safe
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.schemas import MART_KEY
+from ringledger.sources.workspace import materialise
 
 
 def late_arrival_profile(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,10 +58,12 @@ def mart_drift(
 ) -> DataFrame:
     """What records loaded since ``built_at`` changed on the days that a refresh from ``cutoff`` skips.
 
-    Only days that received such a record can differ, so no other day is computed.
+    Only days that received such a record are read, and only the hourly groups that did are compared.
     """
     is_late = F.col("loaded_at") >= timestamp(built_at)
     skipped = {day for day in report_days(calls.where(is_late), rules) if day is None or day < cutoff}
     affected = calls_of_days(calls, skipped, rules)
-    stored = build_mart(affected.where(~is_late), dictionary, targets, rules)
-    return compare_marts(stored, build_mart(affected, dictionary, targets, rules))
+    late = materialise(hourly_rollup(affected.where(is_late), dictionary, targets, rules, ADDITIVE_MEASURES))
+    early = hourly_rollup(affected.where(~is_late), dictionary, targets, rules, ADDITIVE_MEASURES)
+    stored = materialise(join_null_safe(early, late.select(*ROLLUP_KEY), ROLLUP_KEY, "left_semi"))
+    return compare_marts(metric_rows(stored, rules), metric_rows(add_rollups(stored, late), rules))

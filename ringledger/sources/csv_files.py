@@ -10,9 +10,9 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from ringledger.session import session_settings
+from ringledger.schemas import TEXT, TIME
 
 _DIALECT = {
     "header": "true",
@@ -46,8 +46,12 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def infer_csv(spark: SparkSession, folder: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read with inferred types, except that ``text_columns`` stay text whatever they look like."""
-    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        inferred = _reader(spark).csv(folder, inferSchema=True).schema
-    fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
-    return read_csv(spark, folder, StructType(fields))
+    """Read with inferred types. Times get no zone, and ``text_columns`` stay text whatever they look like."""
+
+    def settled(field: StructField) -> StructField:
+        if field.name in text_columns:
+            return StructField(field.name, TEXT)
+        return StructField(field.name, TIME) if field.dataType == TimestampType() else field
+
+    inferred = _reader(spark).csv(folder, inferSchema=True).schema
+    return read_csv(spark, folder, StructType([settled(field) for field in inferred]))

@@ -9,6 +9,7 @@ publication that was cut short. Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -62,7 +63,9 @@ class ParquetTable:
         return self._scan(self.path)
 
     def append(self, rows: DataFrame) -> Self:
-        self._write(conform(rows, self.schema), "append")
+        # Under the usual attempt number 0, the commit would sweep in what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
+        self._write(conform(rows, self.schema), "append", **attempt)
         return self
 
     def overwrite(self, rows: DataFrame) -> Self:

@@ -49,3 +49,21 @@ class Warehouse:
     def mart(self, name: str = MART_NAME) -> PartitionedTable:
         """The KPI mart, partitioned by report day."""
         return self.partitioned(name, schemas.MART, "dt_d")
+
+    def register(self, namespace: str, table: ParquetTable) -> str:
+        """Make ``table`` known to Spark SQL, creating ``namespace`` if absent, and return its full name.
+
+        The table is external, so dropping it leaves its files. Register again to pick up new partitions.
+        """
+        home = self.path(f"{namespace}__namespace")
+        name = f"{namespace}.{table.path.rpartition('/')[2]}"
+        layout = f"PARTITIONED BY ({table.period} DATE)" if isinstance(table, PartitionedTable) else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{home}}", home=home)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet {layout} LOCATION {{path}}",
+            path=table.path,
+        )
+        if layout:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+        return name

@@ -20,15 +20,16 @@ def test_times_with_an_offset_become_utc():
     assert cli.utc_time("2024-01-10T15:00+03:00") == cli.utc_time("2024-01-10 12:00") == NOON
 
 
-def test_a_query_takes_typed_parameters_and_never_overwrites_its_output(spark, data_dir, tmp_path):
+def test_a_query_takes_typed_parameters_and_never_overwrites_its_output(spark, data_dir, tmp_path, capsys):
     scope = tmp_path / "scope.json"
     scope.write_text(json.dumps({"first_day": "2021-12-01", "last_day": "2021-12-31", "allowed_clients": ["Tazmuro"]}))
     command = ["run", "legacy_rollup", "--data", data_dir, "--set", f"scope={scope}", "--csv", str(tmp_path / "out")]
     cli.main(command)
 
     assert set(bag(infer_csv(spark, str(tmp_path / "out")), "client", "month_name")) == {("Tazmuro", "ДЕКАБРЬ")}
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(SystemExit, match="1"):
         cli.main(command)
+    assert "PATH_ALREADY_EXISTS" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(

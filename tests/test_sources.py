@@ -61,6 +61,23 @@ def test_a_new_table_is_empty_and_appends_by_name(spark, warehouse):
     assert bag(stored.open(initial=table(spark, NOTES, (9,))).read()) == {(8, NOON, "7"): 1}
 
 
+def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(spark, warehouse):
+    stored = warehouse.table("notes", NOTES).open()
+    table(spark, NOTES, (1,)).write.parquet(f"{stored.path}/_temporary/0/task_20240110_0001_m_000000")
+    assert bag(stored.append(table(spark, NOTES, (1,))).read(), "id") == {(1,): 1}
+
+
+def test_a_registered_table_can_be_queried_by_name(spark, warehouse, notes):
+    name = warehouse.register("reporting", notes)
+    try:
+        notes.append(table(spark, NOTES, (4, after(days=9))))
+        assert warehouse.register("reporting", notes) == name == "reporting.notes"
+        assert bag(spark.sql(f"SELECT id FROM {name} WHERE day > DATE'{DAY}'")) == {(2,): 1, (4,): 1}
+    finally:
+        spark.sql("DROP DATABASE reporting CASCADE")
+    assert notes.read().count() == 4
+
+
 def test_partitions_can_be_read_on_their_own(notes):
     assert notes.partitions() == {DAY, date(2024, 1, 11), None}
     assert set(keyed(notes.read({DAY, None, date(2030, 1, 1)}), "id", "text")) == {1, 3}

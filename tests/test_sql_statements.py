@@ -1,8 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ringledger.catalog import all_queries
+from ringledger.operators.sequences import MIN_SLICE_ROWS
+from ringledger.session import session_settings
 from ringledger.sqlspec import Statements
 from tests.comparison import assert_same_rows, run_sql
 
@@ -10,9 +14,20 @@ STATEMENTS = Statements()
 QUERIES = {name: query for name, query in all_queries().items() if name in STATEMENTS}
 
 
-@pytest.mark.usefixtures("eager_slicing")
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    """The selected queries, with large keys sliced. They run side by side, since each leaves most cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, rough_dir).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with session_settings(spark, {MIN_SLICE_ROWS: "1"}), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement_on_damaged_tables(spark, rough_dir, name):
+def test_query_matches_its_statement_on_damaged_tables(results, rough_dir, name):
     expected = run_sql(rough_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected)
+    assert_same_rows(results[name].result(), expected)
