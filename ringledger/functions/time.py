@@ -16,6 +16,9 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 HOURS_PER_WEEK = 7 * 24
 
+FIRST_FILING_DAY = date(1900, 1, 1)
+LAST_FILING_DAY = date(2200, 1, 1)
+
 # A Monday before every real time, so offsets from it are never negative and division floors.
 _ORIGIN = date(1, 1, 1)
 
@@ -93,10 +96,18 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
-def falls_on(time: str, days: Collection[date]) -> Column:
-    """Whether the column ``time`` lies on one of ``days``."""
-    listed = ", ".join(f"DATE'{day}'" for day in sorted(days))
-    return F.expr(f"CAST(`{time}` AS DATE) IN ({listed})" if days else "FALSE")
+def filing_day(time: Column | str) -> Column:
+    """The day that a row is stored under: its own, held between the first and the last filing day.
+
+    Placeholder times such as the year 1 or 9999 thus get a day that Python's dates can work with.
+    """
+    day, first, last = day_of(time), F.expr(f"DATE'{FIRST_FILING_DAY}'"), F.expr(f"DATE'{LAST_FILING_DAY}'")
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
+def filed_under(time: Column | str, days: Collection[date]) -> Column:
+    """Whether the :func:`filing_day` of ``time`` is one of ``days``."""
+    return filing_day(time).cast("string").isin(*sorted(map(str, days)))
 
 
 def week_of(time: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ def unified_call_history(spark: SparkSession, data_dir: str, warehouse_dir: str
     inputs = Inputs(spark, data_dir)
     rows = history.unified_history(inputs.calls, inputs.dictionary, inputs.legacy_calls)
     table = Warehouse.at(spark, warehouse_dir).partitioned("call_history", rows.schema, "start_time_msk", "month")
-    return table.overwrite(rows).read()
+    # Months are few enough for every task to write to each, which saves shuffling all rows again.
+    return replace(table, rebalance=False).overwrite(rows).read()
 
 
 def call_csv_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -19,8 +19,11 @@ class Inputs:
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read with a declared schema, or as the files describe themselves if there is none."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{table}.parquet"
+        if schema is None:
+            return self.spark.read.parquet(path)
+        # A partitioned dataset would add its folder columns to the declared ones.
+        return self.spark.read.schema(schema).parquet(path).to(schema)
 
     @property
     def calls(self) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringledger.functions.time import day_of, month_of
+from ringledger.functions.time import filing_day, month_of
 from ringledger.operators.joins import join_null_safe
 from ringledger.session import session_settings
 from ringledger.sources import files
@@ -27,7 +27,6 @@ from ringledger.sources.frames import conform, literal_rows
 Partition = date | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PERIODS = {"day": day_of, "month": month_of}
 
 # Notes in the staged folder: the first says that it is complete and which partitions it
 # replaces, the second that the table now holds it.
@@ -183,7 +182,8 @@ class PartitionedTable(ParquetTable):
         return self.replace_partitions(kept.unionByName(conform(added, self.schema)), touched)
 
     def _partition(self) -> Column:
-        return _PERIODS[self.period](self.time_column)
+        day = filing_day(self.time_column)
+        return day if self.period == "day" else month_of(day)
 
     def _folder(self, partition: Partition) -> str:
         return f"{self.period}={partition or _NULL_PARTITION}"

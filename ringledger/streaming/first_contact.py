@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from ringledger.deliveries import CALL_ORDER
-from ringledger.functions.time import falls_on
+from ringledger.functions.time import filed_under
 from ringledger.legacy.first_contact import ISSUE_KEY, timed_contacts, with_first_contact_flag
 from ringledger.operators.joins import join_null_safe
 from ringledger.rules import DEFAULT_RULES, Rules
@@ -34,7 +34,7 @@ def first_contact_verdicts(legacy_calls: DataFrame, warehouse: Warehouse, rules:
         stored = table.read(days_around(revised_days, 0, reach))
         related = join_null_safe(stored, batch.select(*ISSUE_KEY).distinct(), ISSUE_KEY, "left_semi")
         with cached(related.select(*_CONTACT).union(batch).distinct()) as contacts:
-            judged = with_first_contact_flag(contacts, rules).where(falls_on("start_time", revised_days))
+            judged = with_first_contact_flag(contacts, rules).where(filed_under("start_time", revised_days))
             with cached(judged) as verdicts:
                 table.upsert(verdicts, ["call_id"])
 

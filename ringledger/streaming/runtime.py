@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from ringledger.session import session_settings
 from ringledger.sources.tables import PartitionedTable
+from ringledger.sources.workspace import is_single_machine
 
 # State is never evicted, so it belongs on disk and only its changes should be uploaded.
 _STATE_SETTINGS = {
@@ -23,6 +24,13 @@ _STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return _STATE_SETTINGS
+    # A stream's partitions are never coalesced, and each opens a state store in every batch.
+    return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream."""
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
@@ -66,7 +74,8 @@ class StreamJob:
             .foreachBatch(self._apply_batch)
         )
         self.table.open()
-        with session_settings(self.changes.sparkSession, _STATE_SETTINGS):
+        spark = self.changes.sparkSession
+        with session_settings(spark, _stream_settings(spark)):
             return writer.start()
 
     def catch_up(self) -> PartitionedTable:

@@ -11,6 +11,7 @@ from ringledger.schemas import AMOUNT, DOUBLE, INT, LONG, TEXT, TIME, columns
 from ringledger.session import session_settings
 from ringledger.sources import workspace
 from ringledger.sources.csv_files import infer_csv, read_csv, write_csv
+from ringledger.sources.inputs import Inputs
 from ringledger.sources.jdbc import Database
 from ringledger.sources.tables import ParquetTable, PartitionedTable
 from tests.rows import NOON, after, bag, data_files, keyed, table
@@ -53,6 +54,11 @@ def notes(spark, warehouse) -> PartitionedTable:
     return stored.append(table(spark, NOTES, (1, NOON, "a"), (2, after(days=1), "b"), (3, None, "c")))
 
 
+def test_a_partitioned_input_has_just_its_declared_columns(spark, tmp_path):
+    table(spark, NOTES, (1,)).write.parquet(str(tmp_path / "notes.parquet" / "delivery=7"))
+    assert Inputs(spark, str(tmp_path)).read("notes", NOTES).schema == NOTES
+
+
 def test_a_new_table_is_empty_and_appends_by_name(spark, warehouse):
     stored = warehouse.table("notes", NOTES).open()
     assert stored.read().schema == NOTES and stored.read().isEmpty()

@@ -163,6 +163,13 @@ def test_backfill_rewrites_only_the_days_of_new_records(spark, source, warehouse
     assert untouched <= data_files(warehouse.mart().path)
 
 
+def test_placeholder_times_at_both_ends_of_the_calendar_do_not_stop_a_backfill(spark, source, warehouse):
+    source.tables["call_detail"] = rows.calls(spark, {"start_time": datetime.min}, {"start_time": datetime.max})
+    for _ in range(2):
+        days = backfill_mart(source, warehouse.mart(), LAST_RUN)
+    assert bag(warehouse.mart().read(days).selectExpr("year(dt_d)")) == {(1,): 19, (10_000,): 19}
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0)])
 def test_deliveries_merge_in_any_order(spark, warehouse, order):
     moved = {"call_id": 1, "loaded_at": after(days=3), "start_time": after(days=1), "custom1": None}
