@@ -72,6 +72,32 @@ def error_signatures(events: DataFrame) -> DataFrame:
     )
 
 
+def irregular_runs(events: DataFrame) -> DataFrame:
+    """The runs whose events do not add up, with their ``findings``. Folding them into a log hides these."""
+    is_run, is_write = f"type_log = '{SCRIPT}'", f"type_log = '{TABLE}'"
+    starts, ends = f"status = {STARTED}", f"status IN ({FAILED}, {FINISHED})"
+    checks = {
+        "no_start": f"count_if({is_run} AND {starts}) = 0",
+        "several_starts": f"count_if({is_run} AND {starts}) > 1",
+        "several_endings": f"count_if({is_run} AND {ends}) > 1",
+        "ends_before_start": (
+            f"min(event_time) FILTER (WHERE {ends}) < min(event_time) FILTER (WHERE {is_run} AND {starts})"
+        ),
+        "write_left_open": (
+            f"bool_or({is_run} AND {ends}) AND count_if({is_write} AND {starts}) > count_if({is_write} AND {ends})"
+        ),
+    }
+    findings = F.concat_ws(",", *(F.expr(f"IF({check}, '{name}', NULL)") for name, check in checks.items()))
+    return (
+        events.where("process_key IS NOT NULL")
+        .select("seq", "process_key", "id_script", "type_log", "status", "event_time")
+        .distinct()
+        .groupBy("process_key")
+        .agg(F.min("id_script").alias("id_script"), F.count("*").alias("events"), findings.alias("findings"))
+        .where("findings <> ''")
+    )
+
+
 def overdue_runs(script_log: DataFrame, as_of: datetime, limit_minutes: int = RUN_LIMIT_MINUTES) -> DataFrame:
     """The runs still 'open' past the limit at ``as_of`` on the log's clock, and those that were 'slow'."""
     is_open = F.col("id_status_process") == STARTED

@@ -93,6 +93,11 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.error_signatures(Inputs(spark, data_dir).run_events)
 
 
+def irregular_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose audit events are missing, doubled or out of step, so that their log rows mislead."""
+    return health.irregular_runs(Inputs(spark, data_dir).run_events)
+
+
 def downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mart that goes stale, directly or through other marts, when a table changes."""
     return lineage.downstream_tables(Inputs(spark, data_dir).job_configs)

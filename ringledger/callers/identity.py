@@ -6,13 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_inbound
+from ringledger.functions.text import phone_number
 from ringledger.operators.graphs import connected_components
+from ringledger.session import run_together
 from ringledger.sources.workspace import materialise
 
 # What the switch writes when a caller withholds their number.
 WITHHELD = ("", "anonymous")
 
 
+def number_spellings(calls: DataFrame) -> DataFrame:
+    """The inbound numbers that were written in several ways, and so count as several callers."""
+    return (
+        calls.where(is_inbound())
+        .groupBy("from_phone")
+        .count()
+        .groupBy(phone_number("from_phone").alias("number"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("records"),
+            (F.sum("count") - F.max("count")).alias("stray_records"),
+        )
+        .where("number IS NOT NULL AND spellings > 1")
+    )
+
+
 def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> DataFrame:
     """Each personal address with its group: all addresses linked to it by shared interactions.
 
@@ -25,18 +43,21 @@ def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> Dat
         .selectExpr("from_phone AS address", "global_interaction_id AS interaction")
         .distinct()
     )
-    personal = materialise(
+    quiet_addresses = (
         sightings.groupBy("address")
         .agg(F.count("interaction").alias("interactions"))
         .where(F.col("interactions") <= shared_line_interactions)
         .select("address")
     )
     # Few interactions have two addresses, so finding those first keeps everything after small.
-    mixed = materialise(
+    mixed_interactions = (
         sightings.groupBy("interaction")
         .agg(F.expr("count(*) > 1 AS mixed"))
         .where("mixed AND interaction IS NOT NULL")
     )
+    personal, mixed = run_together(
+        calls.sparkSession, lambda: materialise(quiet_addresses), lambda: materialise(mixed_interactions)
+    )
     links = materialise(sightings.join(mixed, "interaction", "left_semi").join(personal, "address", "left_semi"))
     hubs = materialise(links.groupBy("interaction").agg(F.min("address").alias("dst")))
     members = connected_components(links.join(hubs, "interaction").selectExpr("address AS src", "dst"))

@@ -26,6 +26,11 @@ def approx_shared_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.shared_callers(Inputs(spark, data_dir).calls)
 
 
+def number_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telephone numbers that arrive in several spellings and so split one caller into several."""
+    return identity.number_spellings(Inputs(spark, data_dir).calls)
+
+
 def caller_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers, chat handles and email addresses that belong to one customer."""
     return identity.identity_groups(Inputs(spark, data_dir).calls)

@@ -9,13 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.functions.calls import service_key
 from ringledger.functions.dispositions import KNOWN, ended_with
 from ringledger.functions.ratios import ratio
+from ringledger.functions.text import fold_case_and_spacing
+from ringledger.functions.time import timestamp
 from ringledger.mart import enrichment
 from ringledger.operators.intervals import flatten
 from ringledger.operators.joins import join_null_safe
 from ringledger.rules import DEFAULT_RULES, Rules
 
+# Why a record has no dictionary version; the first condition that holds decides.
+_UNMAPPED_CAUSES = {
+    "incomplete_record": "tenant_name IS NULL OR start_time IS NULL",
+    "spelt_differently": "listed_to IS NULL AND has_lookalike",
+    "not_listed": "listed_to IS NULL",
+    "before_first_version": "start_time < listed_from",
+    "after_last_version": "start_time > listed_to",
+    "gap_in_versions": "TRUE",
+}
+
 
 def unknown_dispositions(calls: DataFrame) -> DataFrame:
     """Per tenant, the end codes that the mart does not know and so leaves out of its volumes."""
@@ -36,20 +49,24 @@ def unknown_dispositions(calls: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_coverage(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The services with records that no dictionary version maps, or that several do."""
+def _with_version_count(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     segments = flatten(
         enrichment.service_versions(dictionary),
         enrichment.VERSION_KEY,
         tick=F.expr("INTERVAL 1 MICROSECOND"),
         versions=F.lit(True),
     )
+    return enrichment.join_versions(calls, segments).fillna(0, "versions")
+
+
+def dictionary_coverage(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The services with records that no dictionary version maps, or that several do."""
     return (
-        enrichment.join_versions(calls, segments)
+        _with_version_count(calls, dictionary)
         .groupBy("tenant_name", "service_name")
         .agg(
             F.expr("count(*) AS records"),
-            F.expr("count_if(zeroifnull(versions) = 0) AS unmapped"),
+            F.expr("count_if(versions = 0) AS unmapped"),
             F.expr("count_if(versions > 1) AS multiplied"),
             F.expr("sum(greatest(versions - 1, 0)) AS extra_rows"),
         )
@@ -57,6 +74,31 @@ def dictionary_coverage(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_causes(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each service's unmapped records by what would have to be put right, in the record or the dictionary."""
+    names = (F.col("tenant_name"), service_key())
+    exact, loose = F.array(*names), F.array(*map(fold_case_and_spacing, names))
+    listed = dictionary.groupBy(exact.alias("exact_name")).agg(
+        F.min("date_start").alias("listed_from"),
+        F.max(F.coalesce("date_end", timestamp(enrichment.OPEN_END))).alias("listed_to"),
+    )
+    lookalikes = dictionary.select(loose.alias("loose_name"), F.lit(True).alias("has_lookalike")).distinct()
+    cause = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _UNMAPPED_CAUSES.items())
+    return (
+        _with_version_count(calls, dictionary)
+        .where("versions = 0")
+        .withColumns({"exact_name": exact, "loose_name": loose})
+        .join(listed, "exact_name", "left")
+        .join(lookalikes, "loose_name", "left")
+        .groupBy("tenant_name", "service_name", F.expr(f"CASE {cause} END AS cause"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+        )
+    )
+
+
 def target_coverage(
     calls: DataFrame, dictionary: DataFrame, targets: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

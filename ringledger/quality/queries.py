@@ -29,6 +29,12 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.dictionary_coverage(inputs.calls, inputs.dictionary)
 
 
+def unmapped_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why records are unmapped: a misspelt or missing service, or a gap in its versions."""
+    inputs = Inputs(spark, data_dir)
+    return coverage.unmapped_causes(inputs.calls, inputs.dictionary)
+
+
 def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each client's traffic has no target, several, or only one without an end date."""
     inputs = Inputs(spark, data_dir)

@@ -51,7 +51,7 @@ def user_export_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def load_sample_users(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 200_000, seed: int = 0
 ) -> DataFrame:
-    """Create the users and products tables if absent, load random rows, and return the added users."""
+    """Create the warehouse and its users and products if absent, add random rows, and return the new users."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     warehouse.table("products", schemas.PRODUCTS).open().append(samples.sample_products(spark, seed))
     return samples.append_sample_users(_stored_users(Inputs(spark, data_dir), warehouse), count, seed)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from ringledger.operators.joins import join_null_safe
 from ringledger.operators.ranking import preview, sort_report
+from ringledger.session import run_together
 from ringledger.sources.csv_files import infer_csv, read_csv, write_csv
 from ringledger.sources.frames import conform
 from ringledger.sources.warehouse import Warehouse
@@ -49,9 +50,12 @@ def _through_csv(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
 
 def summarise_through_files(users: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export both tables, join the files, and write and return mean age and income by sex."""
-    joined = users_with_products(
-        _through_csv(users, warehouse, "users_csv"), _through_csv(products, warehouse, "products_csv")
+    exported = run_together(
+        users.sparkSession,
+        lambda: _through_csv(users, warehouse, "users_csv"),
+        lambda: _through_csv(products, warehouse, "products_csv"),
     )
+    joined = users_with_products(*exported)
     summary = mean_by(_through_csv(joined, warehouse, "users_with_products_csv"), "sex", ["age", "income"])
     folder = warehouse.path("users_by_sex_csv")
     write_csv(sort_report(summary, ["sex"]), folder, mode="overwrite")

@@ -60,3 +60,21 @@ def best_k_means_cost(points: np.ndarray, clusters: int, runs: int) -> float:
             centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
         best = min(best, distances.min(axis=1).sum())
     return best
+
+
+def strict_csv_fields(line: str) -> list[str] | None:
+    """A line's fields, read character by character; ``None`` if it has a stray quote."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' if state == "closed" else ""
+            state = "closed" if state == "quoted" else "quoted"
+        elif character == '"' or state == "closed":
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state == "quoted" else "plain"
+    return None if state == "quoted" else fields

@@ -3,13 +3,13 @@ from datetime import date
 import pytest
 
 from ringledger.mart.metrics import Metric, build_mart
-from ringledger.quality import lateness, queries, validation
+from ringledger.quality import coverage, lateness, queries, redelivery, validation
 from ringledger.schemas import MART_KEY
 from ringledger.sources.frames import SchemaMismatchError
 from ringledger.sqlspec import Statements
 from tests import rows
 from tests.comparison import run_sql
-from tests.rows import after, bag, keyed
+from tests.rows import NOON, after, bag, keyed
 
 
 def test_accepted_and_quarantined_records_together_are_the_input(spark, warehouse):
@@ -37,6 +37,28 @@ def test_validation_names_missing_and_mistyped_columns(spark, warehouse):
         validation.validate_calls(calls.withColumn("duration", calls.duration.cast("string")), warehouse)
 
 
+def test_each_cause_of_an_unmapped_record_is_recognised(spark):
+    dictionary = rows.dictionary(
+        spark, {"date_end": after(days=-2)}, {"date_start": after(days=2), "date_end": after(days=4)}
+    )
+    starts = ({"start_time": after(days=days)} for days in (-99, -3, 0, 9))
+    calls = rows.calls(spark, *starts, {"service_name": "SALES "}, {"service_name": None}, {"start_time": None})
+    assert keyed(coverage.unmapped_causes(calls, dictionary), "cause", "service_name", "first_start") == {
+        "before_first_version": ("sales", after(days=-99)),
+        "gap_in_versions": ("sales", NOON),
+        "after_last_version": ("sales", after(days=9)),
+        "spelt_differently": ("SALES ", NOON),
+        "not_listed": (None, NOON),
+        "incomplete_record": ("sales", None),
+    }
+
+
+def test_the_bridge_leads_from_one_call_to_the_volume_of_the_mart(spark):
+    calls = rows.calls(spark, {}, {"call_id": 1, "loaded_at": after(days=99)})
+    bridge = redelivery.volume_bridge(calls, rows.dictionary(spark, {}, {}), rows.targets(spark, {}, {}, {}))
+    assert bag(bridge.drop("tenant_name", "report_month")) == {(1, 1, 2, 8, 0, 12): 1}
+
+
 def test_comparing_marts_tells_missing_surplus_and_changed_apart(spark):
     def mart(*hours):
         calls = rows.calls(spark, *({"start_time": after(hours=hour), "tenant_name": None} for hour in hours))

@@ -1,5 +1,6 @@
 import csv
 import logging
+import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ from ringledger.session import session_settings
 from ringledger.sources.jdbc import Database
 from ringledger.users import ingest, queries, samples, summary
 from ringledger.users.extract import extract_users
+from tests.brute_force import strict_csv_fields
 from tests.rows import NOON, bag, keyed, table
 
 # Made up for the test, most of them corrupted on purpose.
@@ -62,6 +64,18 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, warehouse):
     }
 
 
+def test_random_quoting_is_judged_as_a_state_machine_judges_it(spark):
+    # Made up for the test: sound lines whose name is a random run of quotes, commas and letters.
+    chance = random.Random(4)
+    names = {"".join(chance.choices('a,""', k=chance.randrange(9))) for _ in range(3000)}
+    lines = [f"1,,{name},,,," for name in names]
+    expected = {}
+    for line in lines:
+        fields = strict_csv_fields(line) or []
+        expected[line] = ("shape", None) if len(fields) != 7 else ("ok", fields[2]) if fields[2] else ("missing", None)
+    assert keyed(ingest.parse_user_lines(_lines(spark, *lines)), "line", "verdict", "name") == expected
+
+
 def test_delivered_lines_are_read_as_the_csv_module_reads_them(spark, inputs, data_dir):
     lines = keyed(inputs.user_csv_lines, "line_id", "line")
     parsed = queries.user_csv_ingest(spark, data_dir).collect()
