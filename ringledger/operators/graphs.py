@@ -6,52 +6,49 @@ number of passes grows with the logarithm of the longest path.
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.equations import solve_fixed_point
 from ringledger.sources.workspace import materialise
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``component``, where ``names`` has one."""
-    lookup = names.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+def _renamed(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their ``component``, where ``labels`` has one."""
+    for column in columns:
+        lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+        rows = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows
 
 
-def _priority(node: str, seed: int) -> Column:
-    # Every other pass uses the nodes' own order, which settles at once a star around a least node.
-    return F.xxhash64(node, F.lit(seed)) if seed % 2 else F.col(node)
+def _least_hashed(offers: DataFrame, seed: int) -> DataFrame:
+    """For both ends of each edge, the label with the least hash among all their ``a`` and ``b``."""
+    better = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS offer"
+    per_node = offers.selectExpr("explode(array(src, dst)) AS node", better).groupBy("node")
+    return materialise(per_node.agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with ``component``: some node that stands for its group.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour, itself included, with the least hash, which shrinks any graph by a constant share.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), which shrinks any graph by a
+    constant share per pass. Every node merges into the one with the least hash within two steps,
+    so a star of any size is settled in one pass.
     """
     remaining = materialise(edges.where("src <> dst").select("src", "dst"))
     merges = []
-    for seed in itertools.count():
-        if remaining.isEmpty():
-            break
-        keeps_src = _priority("src", seed) <= _priority("dst", seed)
-        offers = remaining.select(
-            F.explode(F.array("src", "dst")).alias("node"),
-            F.when(keeps_src, F.col("src")).otherwise(F.col("dst")).alias("offer"),
-        )
-        best = F.min_by("offer", _priority("offer", seed)).alias("component")
-        merge = materialise(offers.groupBy("node").agg(best))
-        merges.append(merge)
-        contracted = _renamed(_renamed(remaining, "src", merge), "dst", merge).where("src <> dst")
+    while not remaining.isEmpty():
+        seed = len(merges)
+        offers = remaining.selectExpr("src", "dst", "src AS a", "dst AS b")
+        within_one_step = _least_hashed(offers, seed)
+        merges.append(_least_hashed(_renamed(offers, within_one_step, "a", "b"), seed))
+        contracted = _renamed(remaining, merges[-1], "src", "dst").where("src <> dst")
         remaining = materialise(contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
 
     # Later merges are the small ones, so composing from the last keeps most joins small.
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _renamed(merge, "component", labels)
+        labels = _renamed(merge, labels, "component")
     return labels.select("node", "component")
 
 

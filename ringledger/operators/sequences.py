@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.operators.joins import join_null_safe
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import checkpoint, materialise
 
 # Session setting: a key with fewer rows is never worth slicing.
 MIN_SLICE_ROWS = "spark.ringledger.sequence.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 
 # The most rows that a slice should hold, until that would take more than _MAX_SLICES slices.
-# The latter bounds both the list of large keys and the broadcast slice summaries.
+# The latter bounds both the list of large keys and the number of slice summaries.
 _MAX_SLICE_ROWS = 5_000_000
 _MAX_SLICES = 50_000
 _SAMPLED_ROWS_PER_SLICE = 200
@@ -45,7 +45,7 @@ class Running:
     @classmethod
     def total(cls, value: Column | str) -> Running:
         """The sum, 0 over no rows."""
-        return cls(value, lambda column: F.sum(column), lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return cls(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
     @classmethod
     def greatest(cls, value: Column | str) -> Running:
@@ -164,8 +164,8 @@ class SequenceWindow:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
     def _complete(self, sliced: DataFrame, carried: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        # One summary per large key and slice: about twice _MAX_SLICES rows at the very most.
-        joined = join_null_safe(sliced, F.broadcast(carried), [*self.keys, SLICE])
+        # The summaries are few, but keys can be long text, so their measured size decides on a broadcast.
+        joined = join_null_safe(sliced, materialise(carried), [*self.keys, SLICE])
         return joined.withColumns(columns).drop(SLICE)
 
 
