@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.equations import solve_fixed_point
-from ringledger.sources.workspace import materialise
+from ringledger.sources.workspace import Scratch, materialise
 
 
 def _renamed(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _least_hashed(offers: DataFrame, seed: int) -> DataFrame:
     """For both ends of each edge, the label with the least hash among all their ``a`` and ``b``."""
     better = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS offer"
     per_node = offers.selectExpr("explode(array(src, dst)) AS node", better).groupBy("node")
-    return materialise(per_node.agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component")))
+    return per_node.agg(F.expr(f"min_by(offer, xxhash64(offer, {seed})) AS component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,21 +35,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share per pass. Every node merges into the one with the least hash within two steps,
     so a star of any size is settled in one pass.
     """
-    remaining = materialise(edges.where("src <> dst").select("src", "dst"))
-    merges = []
-    while not remaining.isEmpty():
-        seed = len(merges)
-        offers = remaining.selectExpr("src", "dst", "src AS a", "dst AS b")
-        within_one_step = _least_hashed(offers, seed)
-        merges.append(_least_hashed(_renamed(offers, within_one_step, "a", "b"), seed))
-        contracted = _renamed(remaining, merges[-1], "src", "dst").where("src <> dst")
-        remaining = materialise(contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
-
-    # Later merges are the small ones, so composing from the last keeps most joins small.
-    labels = merges.pop() if merges else remaining.toDF("node", "component")
-    for merge in reversed(merges):
-        labels = _renamed(merge, labels, "component")
-    return labels.select("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        remaining = scratch.table(edges.where("src <> dst").select("src", "dst"))
+        merges = []
+        while not remaining.isEmpty():
+            seed = len(merges)
+            offers = remaining.selectExpr("src", "dst", "src AS a", "dst AS b")
+            one_step = scratch.table(_least_hashed(offers, seed))
+            merges.append(scratch.advance(one_step, _least_hashed(_renamed(offers, one_step, "a", "b"), seed)))
+            contracted = _renamed(remaining, merges[-1], "src", "dst").where("src <> dst")
+            ordered = contracted.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+            remaining = scratch.advance(remaining, ordered.distinct())
+
+        # Later merges are the small ones, so composing from the last keeps most joins small.
+        labels = merges.pop() if merges else remaining.toDF("node", "component")
+        for merge in reversed(merges):
+            labels = _renamed(merge, labels, "component")
+        return materialise(labels.select("node", "component"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -58,15 +60,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Once all paths up to some length are known, every longer one up to twice that begins with a
     shortest path of exactly that length. Only those are extended, which avoids pairing all paths.
     """
-    paths = materialise(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
-    reach = 1
-    while True:
-        longest = paths.where(F.col("hops") == reach).selectExpr("src AS origin", "dst AS src")
-        if longest.isEmpty():
-            return paths
-        extended = longest.join(paths, "src").selectExpr("origin AS src", "dst", f"hops + {reach} AS hops")
-        paths = materialise(paths.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops")))
-        reach *= 2
+    with Scratch(edges.sparkSession) as scratch:
+        paths = scratch.table(edges.select("src", "dst").distinct().withColumn("hops", F.lit(1)))
+        reach = 1
+        while True:
+            longest = paths.where(F.col("hops") == reach).selectExpr("src AS origin", "dst AS src")
+            if longest.isEmpty():
+                return materialise(paths)
+            extended = longest.join(paths, "src").selectExpr("origin AS src", "dst", f"hops + {reach} AS hops")
+            shortest = paths.union(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+            paths = scratch.advance(paths, shortest)
+            reach *= 2
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:

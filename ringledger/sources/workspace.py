@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.sources.files import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -19,14 +21,16 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    A session without that setting gets a new folder in its SQL warehouse, which goes when the
+    application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ringledger-")
+        folder = f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/working-{uuid.uuid4().hex}"
+        file_system, location = locate(spark, folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,13 +47,60 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table. This is the one for loops and for join sides.
 
     A checkpoint keeps the estimated size of its plan, which joins multiply from pass to pass until
     planning alone takes minutes. A table has its true size, so Spark broadcasts it if it is small.
     If it is not, Spark can split the join's skewed keys, which it cannot do against an aggregation.
+
+    The table stays, since the caller's result reads it. Use :class:`Scratch` for any other.
     """
-    folder = new_run_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_run_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """Working tables that are needed only inside a ``with`` block, and are removed at its end.
+
+    It removes nothing but the folders that it named and wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._root = new_run_folder(spark, "scratch")
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._root)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialise`, until the block ends or the table is released."""
+        folder = f"{self._root}/step-{uuid.uuid4().hex}"
+        table = _written(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing reads any more. Whatever :meth:`table` did not return is left alone."""
+        for table, folder in self._tables:
+            if any(table is done for done in tables):
+                self._remove(folder)
+        self._tables = [entry for entry in self._tables if all(entry[0] is not done for done in tables)]
+
+    def advance(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        """One pass of a loop: write ``rows``, then release the ``earlier`` table that they replace."""
+        table = self.table(rows)
+        self.release(earlier)
+        return table
+
+    def _remove(self, folder: str) -> None:
+        file_system, location = locate(self._spark, folder)
+        file_system.delete(location, True)
