@@ -21,12 +21,14 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A session without that setting gets a new folder in its SQL warehouse, which goes when the
-    application ends.
+    Only a single-machine session may lack that setting. It gets a new folder in its SQL warehouse,
+    which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
+        if not is_single_machine(spark):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/working-{uuid.uuid4().hex}"
         file_system, location = locate(spark, folder)
         file_system.mkdirs(location)
