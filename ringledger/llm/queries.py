@@ -1,34 +1,83 @@
-"""The corpus operators with their production settings, over a folder of input tables."""
+"""The corpus operators with their production settings, over a folder of input tables.
+
+The tables are ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html), ``embeddings``
+(vec_id, embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringledger.llm import mixing, simhash
+from ringledger.llm import decontamination, mixing, quality, simhash, warc
+from ringledger.llm.embedding_dedup import embedding_groups
+from ringledger.llm.html_extraction import extract_main_text
 from ringledger.llm.token_counts import count_section_tokens, paragraphs
 from ringledger.llm.token_records import write_token_records
 from ringledger.llm.tokenization import Vocabulary
+from ringledger.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from ringledger.sources.workspace import new_run_folder
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier that the labelled documents teach. One in five is held out, so that it can be measured."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return quality.train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def token_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the token ids of all documents, and read back where each lies and its checksum."""
     docs, folder = read_table(spark, data_dir, "documents"), output_dir or new_run_folder(spark, "tokens")
     return write_token_records(docs, folder, Vocabulary(spark)).read(with_ids=False)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and verdict for the URL of every page."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every document, shared out among its paragraphs."""
     return count_section_tokens(read_table(spark, data_dir, "documents"), paragraphs(F.col("text")), Vocabulary(spark))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and read back each one's record. Fails if any bytes had to be set aside."""
+    folder = output_dir or new_run_folder(spark, "warc")
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records, gaps = warc.salvage_archives(archives, f"{folder}/contents", with_payloads=False)
+    if gap := gaps.first():
+        raise OSError(f"{gap.path} was damaged at byte {gap.offset} right after it was written: {gap.problem}")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group of near duplicates."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
@@ -37,3 +86,16 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the weighted mix of sources takes from every document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), RECIPE)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains items of the benchmark."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_documents(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, the decision, and whether its label was held out."""
+    score = quality_model(spark, data_dir).score().alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))

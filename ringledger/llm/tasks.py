@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringledger.sources import files
 from ringledger.sources.workspace import new_run_folder
@@ -61,6 +62,11 @@ def columns_of(rows: DataFrame, *names: str) -> str:
     return rows.select(*names).schema.toNullable().toDDL()
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -90,7 +90,7 @@ def count_section_tokens(
         for piece in tasks.pieces(batches, "text", ENCODING_BYTES):
             yield _count_piece(piece, encoder, rule)
 
-    given = docs.select("doc_id", F.col("text").cast("string"), sections.cast(_SECTIONS).alias("sections"))
+    given = docs.select("doc_id", tasks.valid_text("text"), sections.cast(_SECTIONS).alias("sections"))
     return tasks.map_batches(given, count, f"{tasks.columns_of(given, 'doc_id')}, {_COUNTS}")
 
 

@@ -70,7 +70,7 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: Vocabulary, en
         yield pa.RecordBatch.from_pylist([row])
 
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text("text"))
     shards = tasks.map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write_shard, _SHARDS)
     with_total_before(shards, [], ["shard"], "n_tokens", "start").write.parquet(f"{folder}/manifest")
     return TokenRecords(spark, folder)
