@@ -65,9 +65,13 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin((np.logaddexp(0, scaled) - targets * scaled).sum(axis=1))])
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, steps: int, seed: int) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, hidden_units: int, steps: int, seed: int, emphasis: np.ndarray | float = 1
+) -> Network:
     """Train with Adam on four rows in five, and fit the temperature on the fifth.
 
+    Each feature is scaled so that its standard deviation is its ``emphasis``.
+
     Labels that do not vary teach nothing. The network then gives every input their smoothed mean,
     which is a half if there are none.
     """
@@ -80,14 +84,15 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, ste
 
     calibrates = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     taught, answers = features[~calibrates].astype(np.float64), labels[~calibrates]
-    network.centre, network.scale = taught.mean(axis=0), taught.std(axis=0) + 1e-3
+    network.centre, network.scale = taught.mean(axis=0), (taught.std(axis=0) + 1e-3) / emphasis
     inputs = (taught - network.centre) / network.scale
     means, squares = ([np.zeros_like(values) for values in network.parameters] for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(len(answers), size=_BATCH_ROWS)
         noisy = inputs[rows] + random.normal(0, _INPUT_NOISE, (_BATCH_ROWS, width))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-        for values, gradient, mean, square in zip(network.parameters, network.gradients(noisy, answers[rows]), means, squares):
+        gradients = network.gradients(noisy, answers[rows])
+        for values, gradient, mean, square in zip(network.parameters, gradients, means, squares):
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SCALE_MOMENTUM) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ringledger.llm import tasks
 from ringledger.llm.lookups import lookup_table
 from ringledger.llm.network import Network, fit_network
-from ringledger.llm.random_indexing import POOLED_DIMENSIONS, pool, word_vectors
+from ringledger.llm.random_indexing import POOLED_EMPHASIS, pool, word_vectors
 from ringledger.llm.tasks import Batches
 
 MAX_TRAINING_ROWS = 50_000
@@ -69,8 +69,9 @@ def train_quality_model(
     taught = taught.select(F.xxhash64("draw", "text").alias("draw"), "label", "text")
     pooled = tasks.map_batches(taught, partial(_pool_texts, vectors), "draw long, label double, features array<float>")
     sample = pooled.orderBy("draw").limit(max_training_rows).toArrow()
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, POOLED_DIMENSIONS)
-    return QualityModel(vectors, fit_network(features, sample["label"].to_numpy(), hidden_units, steps, seed))
+    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(POOLED_EMPHASIS))
+    network = fit_network(features, sample["label"].to_numpy(), hidden_units, steps, seed, POOLED_EMPHASIS)
+    return QualityModel(vectors, network)
 
 
 def _pool_texts(vectors: Broadcast, batches: Batches) -> Batches:

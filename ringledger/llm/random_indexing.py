@@ -23,8 +23,8 @@ from ringledger.llm.tasks import Batches
 
 ROWS = 1 << 15
 DIMENSIONS = 64
-POOLED_DIMENSIONS = 2 * DIMENSIONS + 3
 
+_REACH = 2
 _SIGNS = (1, 1, -1, -1)
 _STRIPES = 512
 _WORDS_PER_STEP = 2048
@@ -34,6 +34,9 @@ _BYTE_KINDS = np.array(
     np.uint8,
 )
 
+# How much each pooled value should count at first. With few labels, the many components would drown the few summaries.
+POOLED_EMPHASIS = np.repeat([1.0, 4.0], [2 * DIMENSIONS, 2 * _REACH + 2])
+
 
 def _word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = tasks.utf8_bytes(texts)
@@ -92,22 +95,29 @@ def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """One row per text: the mean and the standard deviation of its words' vectors, then three summaries.
+    """One row per text: the mean and the standard deviation of its words' vectors, then some summaries.
 
-    The length of the mean and the mean cosine of neighbours show a text that repeats itself. The
-    length of the sum tells it from one that is merely short. A text without words is all zeros.
+    The length of the mean shows a text that repeats itself, and that of the sum tells it from one
+    that is merely short. So do the cosines of each word with the next two: their mean, and the mean
+    of a high power of them, which counts just the close matches. A text without words is all zeros.
     """
     rows, offsets = _word_rows(texts)
     sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-    cosines = np.zeros((len(texts), 1))
+    likeness, echoes = np.zeros((2, len(texts), _REACH))
     for text, (first, end) in enumerate(pairwise(offsets.tolist())):
         for start in range(first, end, _WORDS_PER_STEP):
-            with_next = vectors.take(rows[start : min(start + _WORDS_PER_STEP + 1, end)], axis=0)
+            with_next = vectors.take(rows[start : min(start + _WORDS_PER_STEP + _REACH, end)], axis=0)
             used = with_next[:_WORDS_PER_STEP]
             sums[text] += np.einsum("wd->d", used)
             squares[text] += np.einsum("wd,wd->d", used, used)
-            cosines[text] += np.einsum("wd,wd->", with_next[1:], with_next[:-1])
+            for gap in range(_REACH):
+                later = with_next[gap + 1 :][:_WORDS_PER_STEP]
+                cosines = np.einsum("wd,wd->w", used[: len(later)], later)
+                sharpened = np.square(np.square(cosines))
+                likeness[text, gap] += cosines.sum()
+                echoes[text, gap] += sharpened @ sharpened
     counts = np.maximum(np.diff(offsets), 1)[:, None]
     length = np.linalg.norm(sums, axis=1, keepdims=True)
     spread = np.sqrt(np.maximum(squares / counts - np.square(sums / counts), 0))
-    return np.hstack([sums / counts, spread, length / counts, cosines / counts, np.log1p(length)]).astype(np.float32)
+    summaries = np.hstack([length, likeness, echoes]) / counts
+    return np.hstack([sums / counts, spread, summaries, np.log1p(length)]).astype(np.float32)
