@@ -19,6 +19,9 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = len("WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+# A blank line ends a header. So does a control character, which keeps the search short in binary debris.
+_HEADER_END = re.compile(_BLANK_LINE + rb"|[\x00-\x08\x0e-\x1f]")
+_FIELD_LINE = re.compile(r"[\w!#$%&'*+.^`|~-]+:[^\r\n]*", re.ASCII)
 _MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
@@ -130,8 +133,8 @@ def _read_member(source: _Bytes, offset: int, limit: int) -> tuple[bytearray, in
 def _read_record(source: _Bytes, offset: int, limit: int) -> tuple[Record, int]:
     if not _VERSION_LINE.match(source.read(offset, _START_BYTES)):
         raise _DamageError("no version line")
-    header_end = source.find(re.compile(_BLANK_LINE), offset)
-    if header_end == source.size or header_end - offset > limit:
+    header_end = source.find(_HEADER_END, offset)
+    if source.read(header_end, len(_BLANK_LINE)) != _BLANK_LINE or header_end - offset > limit:
         raise _DamageError("header cut short")
     fields = _parse_fields(source.read(offset, header_end - offset)[_START_BYTES:])
     start, length = header_end + len(_BLANK_LINE), int(fields["content-length"])
@@ -153,9 +156,9 @@ def _read_record(source: _Bytes, offset: int, limit: int) -> tuple[Record, int]:
 def _parse_fields(header: bytes) -> dict[str, str]:
     fields = {}
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n"):
-        name, colon, value = line.partition(":")
+        name, _, value = line.partition(":")
         name = name.lower()
-        if not colon or (name in fields and name in _MANDATORY_FIELDS):
+        if not _FIELD_LINE.fullmatch(line) or (name in fields and name in _MANDATORY_FIELDS):
             raise _DamageError("malformed header")
         fields[name] = value.strip(" \t")
     if not all(map(fields.get, _MANDATORY_FIELDS)) or not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):

@@ -24,6 +24,7 @@ ROOT, TEXT, LINK, GROUP = "#root", "#text", "#link", "#group"
 WITNESSES = 3
 
 _LONGEST_GROUP = 4
+_LONGEST_NAME = 60
 
 
 @dataclass(slots=True, eq=False)
@@ -106,7 +107,8 @@ def expression_of(tokens: list[Token]) -> Term:
             element = path.pop()
             # Boxes without a name are told apart by what they begin with.
             if element.children and element.label.tag in BOXES and not element.label.name:
-                element.label = element.label._replace(name=f">{element.children[0].label.tag}")
+                first = element.children[0].label
+                element.label = element.label._replace(name=f">{first.tag}{first.name}"[:_LONGEST_NAME])
             element.children = _folded(element.children)
             path[-1].children.append(element)
     path[0].children = _folded(path[0].children)
