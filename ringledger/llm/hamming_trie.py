@@ -81,7 +81,7 @@ def _small_pairs(keys: DataFrame, depth: int, budget: int, max_keys: int, scratc
         is_small = F.greatest("keys_a", "keys_b") <= max_keys
         members = keys.join(pairs.where(is_small).selectExpr(*sides), ["trie", "prefix"])
         yield members.selectExpr("trie", f"{depth} AS depth", "a", "b", "key", "node")
-        pairs = pairs.where(~is_small)
+        pairs = pairs.where(~is_small).select("trie", "a", "b")
 
 
 def _pair_starts(rows: pa.Table) -> np.ndarray:

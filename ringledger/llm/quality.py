@@ -30,14 +30,14 @@ class QualityModel:
     network: Network
 
     def score(self, column: str = "text") -> Column:
-        """The probability that a whole text is good. A null text is empty, and empty texts share one score."""
+        """The probability that a whole text is good. A null text, or one without a word, scores 0."""
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for rows in tasks.slices(texts):
                 scores[rows] = self.network.probabilities(pool(self.vectors.value, texts[rows]))
-            return pa.array(scores)
+            return pc.if_else(pc.match_substring_regex(texts, r"[^\x00-\x20]").fill_null(False), scores, 0.0)
 
         return quality_score(tasks.valid_text(column))
 
@@ -57,7 +57,7 @@ def train_quality_model(
 
     A label that is not 0 or 1, or has a null or unknown ``doc_id``, is ignored. Several labels of
     one document count as their mean, and it applies to each row with that id. Without labels of
-    both kinds every text gets the same score, a half if there are none. Other columns are ignored.
+    both kinds all texts with a word get the same score, a half if there are none. Other columns are ignored.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, seed))
     quality = F.col("quality").try_cast("double")
