@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.functions.calls import is_inbound
 from ringledger.functions.dispositions import LOST_WAITING, PASSED_ON, ended_with
 from ringledger.journeys.legs import ordered_legs
-from ringledger.operators.equations import solve_fixed_point
+from ringledger.operators.equations import solve_by_substitution
 from ringledger.sources.workspace import materialise
 
 
@@ -55,7 +55,7 @@ def transfer_final_loss(calls: DataFrame) -> DataFrame:
         F.expr("sum(IF(source IS NULL, lost, 0)) AS lost_here"),
     )
     onward = steps.where("source IS NOT NULL").join(services, "node")
-    losses = solve_fixed_point(
+    losses = solve_by_substitution(
         services.selectExpr("node", "lost_here / legs AS value"),
         onward.selectExpr("node", "source", "taken / legs AS weight"),
     )

@@ -1,28 +1,69 @@
-"""Solving a sparse system ``x = c + W x`` that is held as rows."""
+"""Solving a sparse system ``x = c + W x`` that is held as rows.
+
+There is one method for each kind of system, the same at every size, and each stops on a proven
+bound of its error. Both take ``constants`` with ``node`` and ``value``, and ``weights`` with
+``node``, ``source`` and a ``weight`` that is not negative.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ringledger.sources.workspace import materialise
+from ringledger.sources.workspace import Scratch, materialise
+
+_SWEEPS_PER_PASS = 8
+# The largest double below 1 vanishes long before its 2**64th power. What is left then never will.
+_DOUBLINGS_TO_VANISH = 64
+
 
-# Substituting may make this many products per term of the original system, or a fixed number
-# where that is more. The work of a pass therefore stays in proportion to the input.
-_PRODUCTS_PER_TERM = 128
-_FREE_PRODUCTS = 2_000_000
+class NoSolutionError(ValueError):
+    """A loop of the system passes on all that it gets, so its values grow without end."""
 
-_SWEEPS_PER_PASS = 6
-_MAX_PASSES = 500
+
+def _advance(scratch: Scratch, earlier: DataFrame, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Store one pass, noting on the way the greatest ``measure`` of its rows."""
+    noted = Observation()
+    stored = scratch.advance(earlier, rows.observe(noted, F.zeroifnull(F.max(measure)).alias("greatest")))
+    return stored, noted.get["greatest"]
 
 
-class NoConvergenceError(RuntimeError):
-    """The values were still moving after the greatest number of passes."""
+def solve_by_sweeps(constants: DataFrame, weights: DataFrame, guess: float = 1, tolerance: float = 1e-9) -> DataFrame:
+    """Solve a damped system, in which every source passes on at most a fixed share below 1.
 
+    A sweep sends what the equations still lack along each weight once, so it costs as much as the
+    system is large, whatever its hubs. The damping shrinks that residual at every sweep. Once it is
+    within ``tolerance`` of each node's constant, each value is within ``tolerance`` of its own
+    solution. Every node needs a constant above 0; values start at ``guess`` times that.
 
-def _substitute(terms: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Replace each unknown in ``terms`` by its definition. A null ``source`` marks a constant."""
-    inner = definitions.selectExpr("node AS source", "source AS inner_source", "weight AS inner_weight")
+    Returns ``node`` and ``value``.
+    """
+    with Scratch(constants.sparkSession) as scratch:
+        own = constants.selectExpr("node", "node AS source", "0d AS weight", "double(value) AS own")
+        links = scratch.table(own.union(weights.selectExpr("node", "source", "double(weight)", "NULL")))
+
+        def gathered(state: DataFrame) -> DataFrame:
+            sent = links.join(state.selectExpr("node AS source", "value", "residual"), "source")
+            return sent.groupBy("node").agg(
+                F.expr("max(own) AS constant"),
+                F.expr("sum(IF(own IS NULL, 0, value + residual)) AS value"),
+                F.expr("sum(weight * residual) AS residual"),
+            )
+
+        first = gathered(constants.select("node", F.lit(0.0).alias("value"), (F.col("value") * guess).alias("residual")))
+        stored = state = first.withColumn("residual", F.expr("constant + residual - value"))
+        while True:
+            for _ in range(_SWEEPS_PER_PASS):
+                state = gathered(state)
+            stored, error = _advance(scratch, stored, state, F.expr("abs(residual) / constant"))
+            if error <= tolerance:
+                return materialise(stored.selectExpr("node", "value + residual AS value"))
+            state = stored
+
+
+def _substituted(terms: DataFrame) -> DataFrame:
+    """Replace each unknown by its definition. A null ``source`` marks a constant."""
+    inner = terms.selectExpr("node AS source", "source AS inner_source", "weight AS inner_weight")
     products = terms.join(inner, "source").selectExpr(
         "node", "inner_source AS source", "weight * inner_weight AS weight", "weight * inner_weight AS gain"
     )
@@ -31,72 +72,24 @@ def _substitute(terms: DataFrame, definitions: DataFrame) -> DataFrame:
     return products.union(constants).groupBy("node", "source").agg(*sums)
 
 
-def _store(terms: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Write the terms, noting on the way their ``count``, ``unknowns`` and the last relative ``change``."""
-    noted = Observation()
-    observed = terms.observe(
-        noted,
-        F.expr("count(*) AS count"),
-        F.expr("approx_count_distinct(node) AS unknowns"),
-        F.expr("zeroifnull(max(IF(source IS NULL, try_divide(gain, weight), 0d))) AS change"),
-    )
-    return materialise(observed), noted.get
-
-
-def _substitution_size(terms: DataFrame) -> float:
-    """The number of products that substituting the terms into themselves would make."""
-    mentions = terms.selectExpr("stack(2, node, 1d, 0d, source, 0d, 1d) AS (unknown, defines, uses)")
-    per_unknown = mentions.groupBy("unknown").agg(F.expr("sum(defines) * sum(uses) AS products"))
-    return per_unknown.agg(F.sum("products")).first()[0]
-
-
-def _values(terms: DataFrame) -> DataFrame:
-    return terms.where("source IS NULL").selectExpr("node", "weight AS value")
-
-
-def _sweep(terms: DataFrame, tolerance: float) -> DataFrame:
-    """Put the current values into the equations until they stop moving."""
-    known = terms.where("source IS NULL")
-    for _ in range(_MAX_PASSES):
-        before = known.selectExpr("node", "weight AS before")
-        for _ in range(_SWEEPS_PER_PASS):
-            known = _substitute(terms, known)
-        known = materialise(known)
-        moving = F.col("weight") - F.zeroifnull("before") > tolerance * F.col("weight")
-        if known.join(before, "node", "left").where(moving).isEmpty():
-            return _values(known)
-    raise NoConvergenceError(f"no fixed point after {_MAX_PASSES} passes")
-
-
-def solve_fixed_point(
-    constants: DataFrame, weights: DataFrame, tolerance: float = 1e-8, max_products: float | None = None
-) -> DataFrame:
-    """Solve ``x[node] = constant[node] + sum(weight * x[source])`` for non-negative, converging terms.
-
-    Substituting the system into itself doubles the number of steps accounted for, so a handful of
-    passes replaces hundreds of sweeps. It also fills the system in, so each pass is costed first,
-    and once one would be too large the rest is done by plain sweeps. Either way nothing is dropped.
+def solve_by_substitution(constants: DataFrame, weights: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Solve a system whose loops may pass on nearly all that they get, where sweeps would take for ever.
 
-    Args:
-        constants: ``node`` and ``value``; absent nodes have 0.
-        weights: ``node``, ``source`` and ``weight``.
-        tolerance: Stop when no value grows by more than this share of itself in a pass.
-        max_products: The largest substitution to allow; by default a multiple of the input.
+    Substituting the system into itself doubles the number of steps accounted for. It links every
+    two nodes that a path does, so it suits a system over a dimension, such as services, and not
+    one that grows with the records. If a pass raises no value by more than some share, the error
+    left is about the square of that share. Constants must not be negative; absent ones are 0.
 
-    Returns:
-        ``node`` and ``value`` for the nodes whose value is above 0.
+    Returns ``node`` and ``value`` for the nodes whose value is above 0.
     """
     stated = weights.selectExpr("node", "source", "double(weight) AS weight").unionByName(
         constants.where("value > 0").selectExpr("node", "double(value) AS weight"), allowMissingColumns=True
     )
-    terms, size = _store(stated.withColumn("gain", F.col("weight")))
-    if max_products is None:
-        max_products = max(_FREE_PRODUCTS, _PRODUCTS_PER_TERM * size["count"])
-    for _ in range(_MAX_PASSES):
-        if size["change"] <= tolerance:
-            return _values(terms)
-        could_be_large = size["count"] * size["unknowns"] > max_products
-        if could_be_large and _substitution_size(terms) > max_products:
-            return _sweep(terms, tolerance)
-        terms, size = _store(_substitute(terms, terms))
-    raise NoConvergenceError(f"no fixed point after {_MAX_PASSES} passes")
+    growth = F.expr("IF(source IS NULL, try_divide(gain, weight), 0d)")
+    with Scratch(constants.sparkSession) as scratch:
+        terms = scratch.table(stated)
+        for _ in range(_DOUBLINGS_TO_VANISH):
+            terms, share = _advance(scratch, terms, _substituted(terms), growth)
+            if share**2 <= tolerance:
+                return materialise(terms.where("source IS NULL").selectExpr("node", "weight AS value"))
+    raise NoSolutionError("the weights around some loop multiply to 1 or more")

@@ -1,7 +1,7 @@
 """Graph algorithms over an edge list with the columns ``src`` and ``dst``.
 
-Each pass is a join and an aggregation written to a table in the shared folder, and the
-number of passes grows with the logarithm of the longest path.
+Each pass is a join and an aggregation written to a table in the shared folder. The number of passes
+grows with the logarithm of the longest path, or for PageRank with that of the precision.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.operators.equations import solve_fixed_point
+from ringledger.operators.equations import solve_by_sweeps
 from ringledger.sources.workspace import Scratch, materialise
 
 
@@ -80,15 +80,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     outgoing edges holds is shared evenly among all. That only scales every score alike, so it is
     left out of the equations and restored by making the scores sum to 1.
     """
-    edges = materialise(edges)
-    ends = edges.selectExpr("stack(2, src, weight, 0 * weight, dst, 0 * weight, weight) AS (node, sent, received)")
-    totals = (F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
-    nodes = materialise(ends.groupBy("node").agg(*totals))
-    shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
-        F.col("dst").alias("node"),
-        F.col("src").alias("source"),
-        (damping * F.col("weight") / F.col("out_weight")).alias("weight"),
-    )
-    solved = solve_fixed_point(nodes.select("node", F.lit(1.0).alias("value")), shares)
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(edges)
+        ends = edges.selectExpr("stack(2, src, weight, 0 * weight, dst, 0 * weight, weight) AS (node, sent, received)")
+        totals = (F.sum("sent").alias("out_weight"), F.sum("received").alias("in_weight"))
+        nodes = materialise(ends.groupBy("node").agg(*totals))
+        shares = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"),
+            F.col("src").alias("source"),
+            (damping * F.col("weight") / F.col("out_weight")).alias("weight"),
+        )
+        solved = solve_by_sweeps(nodes.select("node", F.lit(1.0).alias("value")), shares, guess=1 / (1 - damping))
     total = solved.agg(F.sum("value")).first()[0]
     return nodes.join(solved.select("node", (F.col("value") / F.lit(total)).alias("score")), "node")

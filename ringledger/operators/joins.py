@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and joins that stand up to skew."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.sources.workspace import Scratch
+
+# A filter has at most this many words of 64 bits, 16 MB as rows, however many keys it stands for.
+_FILTER_WORDS = 1 << 20
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys`` with null equal to null, keeping one copy of each key."""
@@ -16,3 +21,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``.
+
+    The distinct keys are stored first, because Spark can split a hot key of a join against a table
+    but not of one against an aggregation.
+    """
+    return join_null_safe(rows, scratch.table(others.select(*keys).distinct()), keys, "left_semi")
+
+
+def sift_by_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All the ``rows`` whose ``key`` occurs in ``others`` and a few more, without shuffling ``rows``.
+
+    Each key sets a bit in a filter of bounded size, which is broadcast. Put it before an exact join.
+    """
+    word, bit = f"pmod(xxhash64(`{key}`), {_FILTER_WORDS})", f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))"
+    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows: int, scratch: Scratch) -> DataFrame:
+    """An inner join whose output can be far larger than its input, which Spark's handling of skew does not see.
+
+    A key with many ``left`` rows is dealt into lanes of about ``lane_rows``. Each lane gets all of
+    that key's ``right`` rows, and the lanes are spread over all partitions.
+    """
+    counted = left.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    lanes = scratch.table(counted.where("_lanes > 1"))
+    count, partitions = F.coalesce("_lanes", F.lit(1)), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = left.join(lanes, list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(*left.columns), count))
+    copied = right.join(lanes, list(keys), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt, copied = (side.drop("_lanes").repartition(partitions, *keys, "_lane") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), [*keys, "_lane"]).drop("_lane")

@@ -83,9 +83,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._remove(self._root)
 
+    def new_path(self) -> str:
+        """A free path for a table that the caller writes. It too is removed when the block ends."""
+        return f"{self._root}/step-{uuid.uuid4().hex}"
+
     def table(self, rows: DataFrame) -> DataFrame:
         """:func:`materialise`, until the block ends or the table is released."""
-        folder = f"{self._root}/step-{uuid.uuid4().hex}"
+        folder = self.new_path()
         table = _written(rows, folder)
         self._tables.append((table, folder))
         return table

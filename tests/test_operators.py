@@ -7,13 +7,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ringledger.operators import graphs, intervals
-from ringledger.operators.equations import solve_fixed_point
-from ringledger.operators.joins import join_null_safe
+from ringledger.operators.equations import solve_by_substitution, solve_by_sweeps
+from ringledger.operators.joins import join_in_lanes, join_null_safe, sift_by_keys
 from ringledger.operators.lookups import resolve_ids
 from ringledger.operators.ranking import preview, rank_descending
 from ringledger.schemas import DOUBLE, INT, LONG, TEXT, columns
+from ringledger.session import session_settings
+from ringledger.sources import workspace
 from tests.brute_force import components, page_rank
-from tests.rows import bag, keyed, table
+from tests.rows import bag, data_files, keyed, table
 
 EDGES = columns(src=INT, dst=INT, weight=LONG)
 
@@ -73,20 +75,55 @@ def test_graph_algorithms_accept_an_empty_graph(spark):
         assert algorithm(table(spark, EDGES)).collect() == []
 
 
-@pytest.mark.parametrize(("strength", "max_products"), [(0.99999, None), (0.1, 0)], ids=["substitution", "sweeps"])
-def test_both_ways_of_solving_reach_the_fixed_point(spark, strength, max_products):
-    weights = [(0, 1, strength), (1, 0, strength), (2, 0, 0.5), (2, 2, 0.05), (3, 4, 0.5), (4, 3, 0.5)]
-    matrix = np.zeros((5, 5))
+def _solved(spark, solve, constants: dict, weights: list) -> tuple[dict, dict]:
+    """What ``solve`` makes of a system, and the values above 0 of its direct solution."""
+    matrix = np.eye(1 + max(node for node, _, _ in weights))
     for node, source, weight in weights:
-        matrix[node, source] = weight
-    expected = np.linalg.solve(np.eye(5) - matrix, [0.001, 0, 0, 0, 0])
-
-    solved = solve_fixed_point(
-        table(spark, columns(node=INT, value=DOUBLE), (0, 0.001), (3, 0.0)),
+        matrix[node, source] -= weight
+    direct = np.linalg.solve(matrix, [constants.get(node, 0) for node in range(len(matrix))])
+    solved = solve(
+        table(spark, columns(node=INT, value=DOUBLE), *constants.items()),
         table(spark, columns(node=INT, source=INT, weight=DOUBLE), *weights),
-        max_products=max_products,
     )
-    assert keyed(solved, "node", "value") == pytest.approx(dict(enumerate(expected[:3])), rel=1e-9)
+    return keyed(solved, "node", "value"), {node: value for node, value in enumerate(direct) if value > 0}
+
+
+def test_substitution_solves_a_hub_whose_loops_keep_nearly_everything(spark):
+    spokes = range(5, 45)
+    weights = [(0, 1, 0.49999), (1, 0, 0.99999), (2, 0, 0.5), (2, 2, 0.05), (3, 4, 0.5), (4, 3, 0.5)]
+    weights += [*((0, spoke, 0.5 / len(spokes)) for spoke in spokes), *((spoke, 0, 0.99999) for spoke in spokes)]
+    solved, direct = _solved(spark, solve_by_substitution, {0: 0.00001, 3: 0.0}, weights)
+    assert solved == pytest.approx(direct, rel=1e-9) and 3 not in solved
+
+
+def test_sweeps_meet_their_bound_and_keep_no_table_of_an_earlier_pass(spark, tmp_path, monkeypatch):
+    held, advance = [], workspace.Scratch.advance
+
+    def counting(self, earlier, rows):
+        held.append(len({file.parent for file in data_files(tmp_path)}))
+        return advance(self, earlier, rows)
+
+    monkeypatch.setattr(workspace.Scratch, "advance", counting)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    weights = [(0, 1, 0.5), (1, 0, 0.4), (2, 0, 0.1), (2, 2, 0.05)]
+    solved, direct = _solved(spark, solve_by_sweeps, {0: 1000.0, 1: 0.001, 2: 1.0}, weights)
+
+    assert solved == pytest.approx(direct, rel=1e-9)
+    assert len(held) > 3 and max(held) == 2 and len({file.parent for file in data_files(tmp_path)}) == 1
+
+
+def test_sifting_keeps_every_match_and_little_else(spark):
+    sifted = {row.id for row in sift_by_keys(spark.range(200_000), spark.range(0, 400_000, 100), "id").collect()}
+    assert sifted >= set(range(0, 200_000, 100)) and len(sifted) < 2100
+
+
+def test_lanes_spread_the_pairs_of_one_key_over_tasks(spark):
+    left = spark.range(300).selectExpr("least(id, 2) AS key", "id AS a")
+    right = spark.range(20).selectExpr("least(id, 2) AS key", "id AS b")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}), workspace.Scratch(spark) as scratch:
+        pairs = join_in_lanes(left, right, ["key"], 10, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(pair[:3] for pair in pairs) == bag(left.join(right, "key"))
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 3
 
 
 def test_null_keys_meet_in_a_full_join(spark):
