@@ -48,23 +48,27 @@ def peak_concurrency(calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def _staffed_hours(calls: DataFrame, target_level: float, target_seconds: float, rules: Rules) -> DataFrame:
+def _hourly_traffic(calls: DataFrame, target_seconds: float, rules: Rules) -> DataFrame:
     talked = F.col("talk_time") > 0
     handling = total_seconds("talk_time", at_least_zero("hold_time"), at_least_zero("acw_time"))
     in_time = talked & (total_seconds("queue_time", "pending_time") <= target_seconds)
-    need = operators_needed(F.col("erlangs"), F.col("mean_handle"), target_level, target_seconds)
     return (
         current_inbound_calls(calls, "media_type = 'VOICE'", ~ended_with(LOST_IN_MENU + SELF_SERVED))
         .groupBy("tenant_name", hour_of(report_time(rules)).alias("hour_start"))
         .agg(
             F.count("*").alias("offered"),
+            F.count_if(talked).alias("answered"),
             F.avg(F.when(talked, handling)).alias("mean_handle"),
             F.count_distinct(F.when(talked, F.col("callee_login_id"))).alias("operators_seen"),
             F.count_if(in_time).alias("answered_in_time"),
         )
-        .where("mean_handle IS NOT NULL")
-        .withColumn("erlangs", F.col("offered") * F.col("mean_handle") / SECONDS_PER_HOUR)
-        .withColumn("need", need)
+    )
+
+
+def _with_need(hours: DataFrame, target_level: float, target_seconds: float) -> DataFrame:
+    return (
+        hours.withColumn("erlangs", F.col("offered") * F.col("mean_handle") / SECONDS_PER_HOUR)
+        .withColumn("need", operators_needed(F.col("erlangs"), F.col("mean_handle"), target_level, target_seconds))
         .selectExpr("*", "int(need.operators) AS operators", "need.service_level")
     )
 
@@ -73,17 +77,26 @@ def staffing_requirement(
     calls: DataFrame, target_level: float = 0.8, target_seconds: float = 20, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per tenant and hour, the operators needed to answer the target share of calls in time, by Erlang C."""
-    hours = _staffed_hours(calls, target_level, target_seconds, rules)
+    answered_hours = _hourly_traffic(calls, target_seconds, rules).where("answered > 0")
+    hours = _with_need(answered_hours, target_level, target_seconds)
     return hours.select("tenant_name", "hour_start", "offered", "mean_handle", "erlangs", "operators", "service_level")
 
 
 def staffing_gaps(
     calls: DataFrame, target_level: float = 0.8, target_seconds: float = 20, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per tenant, weekday (1 is Monday) and hour of day, the operators needed against those who took calls."""
+    """Per tenant, weekday (1 is Monday) and hour of day, the operators needed against those who took calls.
+
+    Every hour with a call counts. One in which nobody answered is judged by the tenant's mean
+    handling time, and if the tenant has none either, it needed one operator.
+    """
     weekday, hour = F.weekday(day_of("hour_start")) + 1, F.hour("hour_start")
+    tenant = Window.partitionBy("tenant_name")
+    usual_handle = F.try_divide(F.sum(F.expr("mean_handle * answered")).over(tenant), F.sum("answered").over(tenant))
+    hours = _hourly_traffic(calls, target_seconds, rules).withColumn("mean_handle", F.coalesce("mean_handle", usual_handle))
     return (
-        _staffed_hours(calls, target_level, target_seconds, rules)
+        _with_need(hours, target_level, target_seconds)
+        .fillna(1, "operators")
         .groupBy("tenant_name", weekday.alias("weekday"), hour.alias("hour_of_day"))
         .agg(
             F.expr("count(*) AS hours"),

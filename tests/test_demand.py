@@ -59,6 +59,15 @@ def test_staffing_gaps_compare_need_with_presence_by_hour_of_week(spark):
     assert bag(gaps) == {("t0", 3, 15, 2, 1, 2.5, 1.5, 4 / 13): 1}
 
 
+def test_hours_in_which_nobody_answered_count_as_short(spark):
+    lost = {"disposition": "ABANDONED_QUEUE", "talk_time": 0, "start_time": after(weeks=1)}
+    gaps = capacity.staffing_gaps(rows.calls(spark, {}, *[lost] * 50, lost | {"tenant_name": "silent"}))
+    assert keyed(gaps, "tenant_name", "hours", "hours_short", "mean_needed", "mean_seen", "reached_level") == {
+        "t0": (2, 1, (1 + erlang_staffing(50 * 60 / 3600, 60)[0]) / 2, 0.5, 1 / 51),
+        "silent": (1, 1, 1, 0, 0),
+    }
+
+
 def test_patience_allows_for_answered_callers_and_can_reach_zero(spark):
     gave_up = ({"disposition": "ABANDONED_QUEUE", "queue_time": waited} for waited in (5, 9))
     calls = rows.calls(spark, *gave_up, {"queue_time": 5}, {"queue_time": 8})
