@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_inbound, report_time
 from ringledger.functions.time import day_of, month_of
-from ringledger.operators.sequences import number_rows
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.sources.workspace import materialise
 
@@ -78,11 +77,12 @@ def frequent_callers(calls: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def shared_callers(calls: DataFrame) -> DataFrame:
+def shared_callers(calls: DataFrame, tenants_per_block: int = 32) -> DataFrame:
     """For each two tenants, the estimated callers of either and of both.
 
     The result has a row per pair of tenants, but callers are never paired: each tenant is reduced
-    to one Theta sketch, and only those meet.
+    to one Theta sketch, and only those meet. They travel in blocks, so a sketch is shuffled once
+    per block of partners and not once per partner.
     """
     sketches = materialise(
         _known_callers(calls)
@@ -90,17 +90,22 @@ def shared_callers(calls: DataFrame) -> DataFrame:
         .groupBy("tenant_name")
         .agg(F.theta_sketch_agg(_caller_hash(), _THETA_LOG_SIZE).alias("sketch"))
     )
-    tenants = number_rows(sketches.select("tenant_name"), ["tenant_name"], "position")
-    later = tenants.where("position > 1").selectExpr(
-        "tenant_name AS tenant_b", "explode(sequence(1L, position - 1)) AS position"
-    )
-    pairs = later.join(tenants.withColumnRenamed("tenant_name", "tenant_a"), "position")
-    either = F.theta_sketch_estimate("a") + F.theta_sketch_estimate("b") - F.col("shared_callers")
-    # The pairs are few bytes but much work, so they are spread out by hand.
-    return (
-        pairs.repartition(calls.sparkSession.sparkContext.defaultParallelism, "tenant_a", "tenant_b")
-        .join(sketches.toDF("tenant_a", "a"), "tenant_a")
-        .join(sketches.toDF("tenant_b", "b"), "tenant_b")
-        .withColumn("shared_callers", F.theta_sketch_estimate(F.theta_intersection("a", "b")))
-        .select("tenant_a", "tenant_b", either.alias("either_callers"), "shared_callers")
+    blocks = max(1, math.ceil(sketches.count() / tenants_per_block))
+    # The blocks are few bytes but much work, so they are spread out by hand.
+    partitions = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(own: str, other: str) -> DataFrame:
+        placed = sketches.selectExpr(
+            f"tenant_name AS tenant_{own}",
+            f"sketch AS {own}",
+            f"theta_sketch_estimate(sketch) AS callers_{own}",
+            f"pmod(hash(tenant_name), {blocks}) AS block_{own}",
+        )
+        copied = placed.withColumn(f"block_{other}", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        return copied.repartition(partitions, "block_a", "block_b")
+
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"]).where("tenant_a < tenant_b")
+    shared = pairs.withColumn("shared_callers", F.theta_sketch_estimate(F.theta_intersection("a", "b")))
+    return shared.selectExpr(
+        "tenant_a", "tenant_b", "callers_a + callers_b - shared_callers AS either_callers", "shared_callers"
     )

@@ -13,11 +13,15 @@ from ringledger.functions.time import month_of
 from ringledger.operators.joins import join_null_safe
 from ringledger.operators.ranking import first_per_group, top_per_group
 from ringledger.rules import DEFAULT_RULES, Rules
-from ringledger.sources.workspace import materialise
-
-# Words that can be misspelt. Short words differ by one letter anyway, and tokens with digits or
-# of no natural length are codes; those are compared exactly.
-_CORRECTABLE = r"\A\p{L}{4,40}\z"
+from ringledger.sources.workspace import Scratch, materialise
+
+# Words that can be misspelt. Short words differ by one letter anyway, and tokens with digits are
+# codes; those are compared exactly.
+_CORRECTABLE = r"\A\p{L}{4,}\z"
+# The commonest English and Russian endings, which a rewording changes without changing the word.
+_ENDING = r"(?<=\p{L}{4})(?:l?ations?|ing|ies|l?ed|es|e|y|(?<![su])s|ами|ов|ой|ом|[аеиоуыья])\z"
+# No more different words than this make the name of a topic. More are a note, however often it is pasted.
+_LONGEST_TOPIC = 8
 # A word is taken for a slip only if its near twin is this many times as common.
 _SLIP_RATIO = 5
 
@@ -51,7 +55,8 @@ def spelling_corrections(vocabulary: DataFrame) -> DataFrame:
     remainders = vocabulary.where(F.col("word").rlike(_CORRECTABLE)).selectExpr(
         "word",
         "records",
-        "explode(transform(sequence(0, length(word)), cut -> left(word, cut) || substr(word, cut + 2))) AS remainder",
+        "explode(transform(sequence(0, length(word)), cut -> xxhash64(left(word, cut) || substr(word, cut + 2))))"
+        " AS remainder",
     )
     commonest = remainders.groupBy("remainder").agg(F.expr("max(struct(records, word)) AS twin"))
     return (
@@ -62,64 +67,88 @@ def spelling_corrections(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _with_corrected_words(spellings: DataFrame) -> DataFrame:
-    """Add ``terms``, the sorted set of a subject's words with slips corrected, and its digest ``wording``."""
+def _with_terms(spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``terms``, the stems of a subject's corrected words, and ``wording``, a digest of them with their counts."""
     # A digest stands in for the text, which would otherwise be copied once per word.
-    identified = spellings.withColumn("digest", F.sha2("subject", 256))
-    used = identified.select("digest", "records", F.explode(F.array_distinct(words("subject"))).alias("word"))
+    identified = scratch.table(spellings.withColumn("digest", F.sha2("subject", 256)))
+    used = identified.select("digest", "records", F.explode(words("subject")).alias("word"))
+    used = scratch.table(used.groupBy("digest", "records", "word").count())
     corrections = spelling_corrections(used.groupBy("word").agg(F.sum("records").alias("records")))
-    terms = (
-        used.join(materialise(corrections), "word", "left")
+    counted = (
+        used.join(scratch.table(corrections), "word", "left")
+        .groupBy("digest", F.regexp_replace(F.coalesce("correction", "word"), _ENDING, "").alias("term"))
+        .agg(F.sum("count").alias("count"))
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_set(F.coalesce("correction", "word"))).alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("counts"))
     )
-    wording = F.coalesce(F.sha2(F.array_join("terms", " "), 256), "digest")
-    return identified.join(terms, "digest", "left").withColumn("wording", wording).drop("digest")
+    wording = F.coalesce(F.sha2(F.to_json("counts"), 256), "digest").alias("wording")
+    return identified.join(counted, "digest", "left").select("subject", "records", wording, F.col("counts.term").alias("terms"))
 
 
-def _mentioned_topics(notes: DataFrame, topics: DataFrame) -> DataFrame:
-    """For each wording that has all the terms of a topic, the most specific such ``topic``."""
-    topic_terms = topics.select(
-        F.col("label").alias("topic"), "records", F.size("terms").alias("needed"), F.explode("terms").alias("term")
+def _contained(inner: DataFrame, outer: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of an ``inner`` and an ``outer`` wording that has all of its terms.
+
+    An inner wording meets only the outer ones that have its rarest term.
+    """
+    postings = outer.select(F.col("wording").alias("outer"), F.explode("terms").alias("term"))
+    spread = scratch.table(postings.groupBy("term").count())
+    wanted = inner.select(F.col("wording").alias("inner"), "terms", F.explode("terms").alias("term"))
+    rarest = scratch.table(first_per_group(wanted.join(spread, "term", "left"), ["inner"], ["count", "term"]))
+    candidates = rarest.join(postings, "term").join(outer.selectExpr("wording AS outer", "terms AS present"), "outer")
+    return candidates.where("size(array_except(terms, present)) = 0").select("inner", "outer")
+
+
+def _joined_topics(others: DataFrame, topics: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``topic`` that each other ``wording`` mentions or abridges, if any, with that ``relation``."""
+    named = topics.selectExpr("wording AS topic_wording", "label AS topic", "records", "terms AS topic_terms")
+    mentions = _contained(topics, others, scratch).toDF("topic_wording", "wording").join(named, "topic_wording")
+    mentions = first_per_group(mentions, ["wording"], [F.size("topic_terms").desc(), F.desc("records"), "topic"])
+
+    # A term that many topics share says little about which one is meant.
+    weights = topics.select(F.explode("terms").alias("term")).groupBy("term").agg(F.expr("1 / count(*) AS weight"))
+    shortened = (
+        _contained(others.where(F.size("terms") < _LONGEST_TOPIC), topics, scratch)
+        .toDF("wording", "topic_wording")
+        .join(others.select("wording", "terms"), "wording")
+        .join(named.withColumn("term", F.explode("topic_terms")), "topic_wording")
+        .join(scratch.table(weights), "term")
+        .groupBy("wording", "topic")
+        .agg(F.expr("sum(IF(array_contains(terms, term), weight, 0)) / sum(weight) AS share"))
+        .groupBy("wording")
+        .agg(F.max("topic").alias("topic"), F.expr("count(*) = 1 AND round(max(share), 9) > 0.5 AS is_clear"))
+        .where("is_clear")
     )
-    complete = (
-        notes.select("wording", F.explode("terms").alias("term"))
-        .join(topic_terms, "term")
-        .groupBy("wording", "topic", "records", "needed")
-        .count()
-        .where("count = needed")
+    both = mentions.select("wording", "topic", F.lit("mention").alias("relation")).union(
+        shortened.select("wording", "topic", F.lit("abridged"))
     )
-    best = first_per_group(complete, ["wording"], [F.desc("needed"), F.desc("records"), "topic"])
-    return best.select("wording", "topic")
+    return first_per_group(both, ["wording"], [F.desc("relation")])
 
 
-def group_subjects(subjects: DataFrame, topic_share: float = 0.001) -> DataFrame:
+def group_subjects(subjects: DataFrame, topic_records: int = 10) -> DataFrame:
     """Learn which values of ``custom1`` mean the same, from nothing but the values and their counts.
 
-    Subjects with the same words, once case, punctuation, order and slips of the finger are set
-    aside, are one wording. A wording with at least ``topic_share`` of all records is a topic, so
-    there are never more than ``1 / topic_share`` of them. A rarer wording, such as a free note,
-    joins a topic if it has all of that topic's words, and otherwise stays by itself.
+    Subjects with the same words, once case, punctuation, order, endings and slips of the finger are
+    set aside, are one wording. A short wording with at least ``topic_records`` is a topic. Any other
+    joins the most specific topic whose words it all has. Failing that, it joins the only topic that
+    has all of its words, if those carry most of that topic's weight. Otherwise it stays by itself.
+    Subjects without a word in common never affect each other, however many there are.
 
     Returns:
         Each ``subject`` with its ``records``, its ``subject_group`` (the group's commonest
-        spelling) and its ``relation`` to that: 'canonical', 'variant' or 'mention'.
+        spelling) and its ``relation`` to that: 'canonical', 'variant', 'mention' or 'abridged'.
     """
     counted = subjects.where("custom1 IS NOT NULL").groupBy("custom1").count().toDF("subject", "records")
-    spellings = materialise(_with_corrected_words(materialise(counted)))
-    wordings = materialise(
-        spellings.groupBy("wording").agg(
-            F.any_value("terms").alias("terms"),
-            F.sum("records").alias("records"),
-            F.expr("min(struct(-records AS fewer, subject)).subject AS label"),
+    with Scratch(subjects.sparkSession) as scratch:
+        spellings = scratch.table(_with_terms(counted, scratch))
+        wordings = scratch.table(
+            spellings.groupBy("wording").agg(
+                F.any_value("terms").alias("terms"),
+                F.sum("records").alias("records"),
+                F.expr("min(struct(-records AS fewer, subject)).subject AS label"),
+            )
         )
-    )
-    is_topic = F.col("records") >= topic_share * (wordings.agg(F.sum("records")).first()[0] or 0)
-    mentions = _mentioned_topics(wordings.where(~is_topic), wordings.where(is_topic))
-    return spellings.join(wordings.select("wording", "label").join(mentions, "wording", "left"), "wording").selectExpr(
-        "subject",
-        "records",
-        "coalesce(topic, label) AS subject_group",
-        "CASE WHEN topic IS NOT NULL THEN 'mention' WHEN subject = label THEN 'canonical' ELSE 'variant' END"
-        " AS relation",
-    )
+        is_topic = (F.col("records") >= topic_records) & (F.size("terms") <= _LONGEST_TOPIC)
+        joined = _joined_topics(wordings.where(~is_topic), wordings.where(is_topic), scratch)
+        grouped = spellings.join(wordings.select("wording", "label").join(joined, "wording", "left"), "wording")
+        relation = "coalesce(relation, IF(subject = label, 'canonical', 'variant')) AS relation"
+        return materialise(grouped.selectExpr("subject", "records", "coalesce(topic, label) AS subject_group", relation))

@@ -96,10 +96,39 @@ def test_subjects_are_grouped_by_meaning_but_near_namesakes_are_not(spark):
         "": ("", "canonical"),
     }
     typed = [(subject,) for subject, count in (topics | dict.fromkeys(expected, 1)).items() for _ in range(count)]
-    grouped = subjects.group_subjects(table(spark, columns(custom1=TEXT), *typed, (None,)), topic_share=0.05)
+    grouped = subjects.group_subjects(table(spark, columns(custom1=TEXT), *typed, (None,)))
     assert keyed(grouped, "subject", "subject_group", "relation") == expected | {t: (t, "canonical") for t in topics}
 
 
+def test_labelled_rewordings_and_lookalikes(spark):
+    # The subjects and their true topics are made up for the test.
+    areas, issues = ("Refund", "Online account", "Заявка"), ("status", "cancel", "вопрос", "how to")
+    topics = [f"{area}: {issue}" for area in areas for issue in issues]
+    labelled = {
+        "Refunds: cancellation": "Refund: cancel",
+        "wants both refunds cancelled": "Refund: cancel",
+        "statuses of online accounts": "Online account: status",
+        "Account: status": "Online account: status",
+        "есть вопросы по заявке": "Заявка: вопрос",
+        "how to cancel": None,
+        "Online account": None,
+        "Online account: closure": None,
+        "Parcel: status": None,
+        "call me, call me later": None,
+        "later later call me": None,
+    }
+    grouped = subjects.group_subjects(table(spark, columns(custom1=TEXT), *zip([*topics * 10, *labelled])))
+    expected = {subject: topic or subject for subject, topic in (labelled | dict.fromkeys(topics)).items()}
+    assert keyed(grouped, "subject", "subject_group") == expected
+
+
+@pytest.mark.parametrize("unrelated", [100, 5_000, 100_000])
+def test_a_note_joins_its_topic_beside_any_number_of_unrelated_rows(spark, unrelated):
+    related = table(spark, columns(custom1=TEXT), *[("Refund: status",)] * 20, ("asks about refund status",))
+    grouped = subjects.group_subjects(related.union(spark.range(unrelated).selectExpr("'Other ' || id % 7")))
+    assert keyed(grouped, "subject", "subject_group")["asks about refund status"] == "Refund: status"
+
+
 def test_grouping_gathers_the_stray_spellings_of_delivered_subjects(spark, data_dir):
     grouped = queries.subject_grouping(spark, data_dir).collect()
     common = {row.subject for row in grouped if row.records >= 50}
