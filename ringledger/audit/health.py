@@ -72,28 +72,48 @@ def error_signatures(events: DataFrame) -> DataFrame:
     )
 
 
-def irregular_runs(events: DataFrame) -> DataFrame:
-    """The runs whose events do not add up, with their ``findings``. Folding them into a log hides these."""
+def irregular_runs(events: DataFrame, as_of: datetime, limit_minutes: int = RUN_LIMIT_MINUTES) -> DataFrame:
+    """The runs whose events do not add up, with their ``findings``. Folding them into a log hides these.
+
+    The run itself and each table that it writes should start once and end once. A run is over when
+    it has ended, or when no event lies within ``limit_minutes`` before ``as_of`` on the log's clock.
+    Only then is a missing end a finding.
+    """
     is_run, is_write = f"type_log = '{SCRIPT}'", f"type_log = '{TABLE}'"
     starts, ends = f"status = {STARTED}", f"status IN ({FAILED}, {FINISHED})"
+    table = F.expr(f"IF({is_write}, table_name, NULL) AS table_name")
+    steps = (
+        events.where("process_key IS NOT NULL")
+        .groupBy("seq", "process_key", "id_script", "type_log", table, "status", "event_time")
+        .count()
+        .groupBy("process_key", "type_log", "table_name")
+        .agg(
+            F.expr("min(id_script) AS id_script"),
+            F.expr("count(*) AS events"),
+            F.expr("max(count) AS copies"),
+            F.expr(f"count_if({starts}) AS starts"),
+            F.expr(f"count_if({ends}) AS ends"),
+            F.expr(f"min(event_time) FILTER (WHERE {starts}) AS first_start"),
+            F.expr(f"min(event_time) FILTER (WHERE {ends}) AS first_end"),
+            F.bool_or(F.col("event_time") >= timestamp(as_of) - minutes(limit_minutes)).alias("is_recent"),
+        )
+    )
+    is_silent = "bool_or(is_recent) IS NOT TRUE"
     checks = {
-        "no_start": f"count_if({is_run} AND {starts}) = 0",
-        "several_starts": f"count_if({is_run} AND {starts}) > 1",
-        "several_endings": f"count_if({is_run} AND {ends}) > 1",
-        "ends_before_start": (
-            f"min(event_time) FILTER (WHERE {ends}) < min(event_time) FILTER (WHERE {is_run} AND {starts})"
-        ),
-        "write_left_open": (
-            f"bool_or({is_run} AND {ends}) AND count_if({is_write} AND {starts}) > count_if({is_write} AND {ends})"
-        ),
+        "no_start": f"count_if({is_run} AND starts > 0) = 0",
+        "several_starts": f"bool_or({is_run} AND starts > 1)",
+        "no_end": f"count_if({is_run} AND ends > 0) = 0 AND {is_silent}",
+        "several_endings": f"bool_or({is_run} AND ends > 1)",
+        "ends_before_start": f"min(first_end) < min(first_start) FILTER (WHERE {is_run})",
+        "repeated_event": "max(copies) > 1",
+        "write_not_started": f"bool_or({is_write} AND starts = 0 AND ends > 0)",
+        "write_left_open": f"bool_or({is_write} AND starts > ends) AND (bool_or({is_run} AND ends > 0) OR {is_silent})",
+        "write_ended_again": f"bool_or({is_write} AND ends > greatest(starts, 1))",
     }
     findings = F.concat_ws(",", *(F.expr(f"IF({check}, '{name}', NULL)") for name, check in checks.items()))
     return (
-        events.where("process_key IS NOT NULL")
-        .select("seq", "process_key", "id_script", "type_log", "status", "event_time")
-        .distinct()
-        .groupBy("process_key")
-        .agg(F.min("id_script").alias("id_script"), F.count("*").alias("events"), findings.alias("findings"))
+        steps.groupBy("process_key")
+        .agg(F.min("id_script").alias("id_script"), F.sum("events").alias("events"), findings.alias("findings"))
         .where("findings <> ''")
     )
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.audit import health, lineage, logs, registry
-from ringledger.audit.logs import StoredLogs
+from ringledger.audit.logs import DELIVERED, StoredLogs
 from ringledger.session import run_together
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.warehouse import Warehouse
@@ -48,8 +50,9 @@ def resolve_table_ids(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def script_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return the current log row of each job run."""
-    stored = StoredLogs(Warehouse.at(spark, warehouse_dir))
-    return stored.script_log.overwrite(logs.script_run_log(Inputs(spark, data_dir).run_events)).read()
+    stored = StoredLogs(Warehouse.at(spark, warehouse_dir)).recover()
+    stored.script_log.store(DELIVERED, logs.script_run_log(Inputs(spark, data_dir).run_events))
+    return stored.script_log.read(DELIVERED)
 
 
 def table_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,14 +61,14 @@ def table_run_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     Events with an unknown or ambiguous table are left in the table ``unresolved_table_events``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    events, tables, stored = inputs.run_events, inputs.tables_info, StoredLogs(warehouse)
+    events, tables, stored = inputs.run_events, inputs.tables_info, StoredLogs(warehouse).recover()
     unresolved = logs.resolve_table_ids(events, tables).where("id_table IS NULL")
     run_together(
         spark,
-        lambda: stored.table_log.overwrite(logs.table_run_log(events, tables)),
+        lambda: stored.table_log.store(DELIVERED, logs.table_run_log(events, tables)),
         lambda: warehouse.save("unresolved_table_events", unresolved),
     )
-    return stored.table_log.read().drop("table_name")
+    return stored.table_log.read(DELIVERED).drop("table_name")
 
 
 def error_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -93,9 +96,9 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.error_signatures(Inputs(spark, data_dir).run_events)
 
 
-def irregular_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def irregular_runs(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2022, 1, 31, 1)) -> DataFrame:
     """Runs whose audit events are missing, doubled or out of step, so that their log rows mislead."""
-    return health.irregular_runs(Inputs(spark, data_dir).run_events)
+    return health.irregular_runs(Inputs(spark, data_dir).run_events, as_of)
 
 
 def downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,11 @@ from pyspark.sql import SparkSession
 
 from ringledger import catalog, schemas
 from ringledger.legacy.report import ReportScope
-from ringledger.plans.backfill import backfill_mart
+from ringledger.plans.archive import CallStore
+from ringledger.plans.backfill import backfill_edits, backfill_mart
 from ringledger.plans.corrections import current_calls_table, merge_delivery
+from ringledger.plans.database_mart import DatabaseStore
+from ringledger.plans.named_tables import NamedTables
 from ringledger.plans.refresh import clear_window, refresh_mart
 from ringledger.session import build_session
 from ringledger.sources.csv_files import write_csv
@@ -25,7 +28,7 @@ from ringledger.sources.inputs import Inputs
 from ringledger.sources.jdbc import Database
 from ringledger.sources.warehouse import MART_NAME, Warehouse
 from ringledger.streaming import aggregates, callbacks, first_contact, ingest, sessions
-from ringledger.streaming.runtime import read_landing
+from ringledger.streaming.runtime import ForeignTableError, read_landing
 from ringledger.users.extract import extract_users
 
 Arguments = argparse.Namespace
@@ -110,7 +113,7 @@ def _warehouse(arguments: Arguments) -> Warehouse:
 
 
 def _inputs(arguments: Arguments) -> Inputs:
-    return Inputs(_session(arguments), arguments.data)
+    return Inputs(_session(arguments), arguments.data, day_column=getattr(arguments, "day_column", None))
 
 
 def _list(_: Arguments) -> None:
@@ -140,16 +143,29 @@ def _refresh(arguments: Arguments) -> None:
     """Recompute the mart's trailing days if the source has a new delivery."""
     names = {"script": arguments.script, "table": arguments.table, "mart": arguments.mart, "owner": arguments.owner}
     as_of = arguments.as_of or datetime.now(UTC).replace(tzinfo=None)
-    done = refresh_mart(_inputs(arguments), _warehouse(arguments), as_of=as_of, **names)
+    store = arguments.jdbc and DatabaseStore(Database(_session(arguments), arguments.jdbc))
+    done = refresh_mart(_inputs(arguments), _warehouse(arguments), as_of=as_of, store=store, **names)
     print(f"run {done.process_key} replaced the days from {done.cutoff}" if done else "nothing new; skipped")
 
 
 def _backfill(arguments: Arguments) -> None:
-    """Rebuild the mart days that recently loaded records fall on."""
-    days = backfill_mart(_inputs(arguments), _warehouse(arguments).mart(arguments.mart).open(), arguments.loaded_since)
+    """Rebuild the mart days that recently loaded records, or recent edits to the dimensions, touch."""
+    backfill = backfill_mart if arguments.loaded_since else backfill_edits
+    mart = _warehouse(arguments).mart(arguments.mart).open()
+    days = backfill(_inputs(arguments), mart, arguments.loaded_since or arguments.edited_since)
     print(f"rebuilt {len(days)} days")
 
 
+def _archive(arguments: Arguments) -> None:
+    """Move the records of closed months from a live table to its monthly archive."""
+    CallStore(_warehouse(arguments), arguments.table).archive_before(arguments.first_live_month)
+
+
+def _register(arguments: Arguments) -> None:
+    """Make the mart, users and products known to Spark SQL by name, and show what they hold."""
+    NamedTables(_warehouse(arguments), arguments.namespace).describe().show(n=100)
+
+
 def _clear(arguments: Arguments) -> None:
     """Remove the mart's rows from a day on."""
     clear_window(_warehouse(arguments).mart(arguments.mart).open(), arguments.cutoff)
@@ -183,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of input tables"},
         "--warehouse": {"required": True, "help": "folder of stored tables"},
         "--mart": {"default": MART_NAME},
+        "--day-column": {"help": "the records' partition column, if they are partitioned by their raw start day"},
     }
 
     def command(handler: Callable[[Arguments], None], *options: str) -> argparse.ArgumentParser:
@@ -201,13 +218,23 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--parquet", metavar="NEW_FOLDER")
     output.add_argument("--csv", metavar="NEW_FOLDER")
 
-    refresh = command(_refresh, "--data", "--warehouse", "--mart")
+    refresh = command(_refresh, "--data", "--warehouse", "--mart", "--day-column")
     refresh.add_argument("--as-of", type=utc_time, help="the time to count back from; now by default")
     refresh.add_argument("--script", default="job_call_detail")
     refresh.add_argument("--table", default="call_detail")
     refresh.add_argument("--owner", help="recorded if the script has to be registered")
+    refresh.add_argument("--jdbc", type=json_file, help="JSON file of options, if records and mart are in a database")
+
+    backfill = command(_backfill, "--data", "--warehouse", "--mart", "--day-column")
+    cause = backfill.add_mutually_exclusive_group(required=True)
+    cause.add_argument("--loaded-since", type=utc_time)
+    cause.add_argument("--edited-since", type=utc_time)
+
+    archive = command(_archive, "--warehouse")
+    archive.add_argument("--first-live-month", type=lambda text: date.fromisoformat(f"{text}-01"), required=True)
+    archive.add_argument("--table", default="live_calls")
 
-    command(_backfill, "--data", "--warehouse", "--mart").add_argument("--loaded-since", type=utc_time, required=True)
+    command(_register, "--warehouse").add_argument("--namespace", required=True)
     command(_clear, "--warehouse", "--mart").add_argument("--cutoff", type=date.fromisoformat, required=True)
     command(_merge, "--warehouse").add_argument("delivery", help="Parquet file or folder")
     command(_extract, "--warehouse").add_argument("--jdbc", type=json_file, required=True, help="JSON file of options")
@@ -230,5 +257,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.handler(arguments)
     except UsageError as error:
         parser.error(str(error))
-    except AnalysisException as error:
+    except (AnalysisException, ForeignTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -7,7 +7,7 @@ which moves times that fall into a daylight-saving gap. Nothing here does.
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 HOURS_PER_WEEK = 7 * 24
 
-FIRST_FILING_DAY = date(1900, 1, 1)
-LAST_FILING_DAY = date(2200, 1, 1)
+_EPOCH = date(1970, 1, 1)
+# The calendar repeats after this many years and days.
+_CYCLE_YEARS, _CYCLE_DAYS = 400, 146_097
 
 # A Monday before every real time, so offsets from it are never negative and division floors.
 _ORIGIN = date(1, 1, 1)
@@ -96,18 +97,34 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
-def filing_day(time: Column | str) -> Column:
-    """The day that a row is stored under: its own, held between the first and the last filing day.
+def day_index(time: Column | str) -> Column:
+    """The time's day, counted from 1970. Unlike Python's dates, such numbers reach beyond the years 1 to 9999."""
+    return F.unix_date(day_of(time))
 
-    Placeholder times such as the year 1 or 9999 thus get a day that Python's dates can work with.
-    """
-    day, first, last = day_of(time), F.expr(f"DATE'{FIRST_FILING_DAY}'"), F.expr(f"DATE'{LAST_FILING_DAY}'")
-    return F.when(day < first, first).when(day > last, last).otherwise(day)
 
+def index_of_day(day: date) -> int:
+    """The :func:`day_index` of a date."""
+    return day.toordinal() - _EPOCH.toordinal()
 
-def filed_under(time: Column | str, days: Collection[date]) -> Column:
-    """Whether the :func:`filing_day` of ``time`` is one of ``days``."""
-    return filing_day(time).cast("string").isin(*sorted(map(str, days)))
+
+def day_text(index: int) -> str:
+    """A :func:`day_index` as Spark prints that date."""
+    cycles, rest = divmod(index, _CYCLE_DAYS)
+    day = _EPOCH + timedelta(days=rest)
+    year = day.year + cycles * _CYCLE_YEARS
+    return f"{year:{'04d' if 0 <= year <= date.max.year else '+05d'}}-{day:%m-%d}"
+
+
+def parse_day(text: str) -> int:
+    """The inverse of :func:`day_text`."""
+    year, month, day = map(int, text.rsplit("-", 2))
+    cycles, rest = divmod(year - _EPOCH.year, _CYCLE_YEARS)
+    return index_of_day(date(_EPOCH.year + rest, month, day)) + cycles * _CYCLE_DAYS
+
+
+def falls_on(time: Column | str, days: Collection[int]) -> Column:
+    """Whether the :func:`day_index` of ``time`` is one of ``days``."""
+    return day_index(time).isin(*sorted(days))
 
 
 def week_of(time: Column | str) -> Column:
@@ -133,11 +150,19 @@ def month_name(time: Column | str) -> Column:
 
 
 def calendar_parts(time: Column | str) -> dict[str, Column]:
-    """Year, quarter, day and hour as the text that the reports print."""
+    """Year, quarter, month, day and hour as the text that the reports print."""
     day = day_of(time)
     return {
         "dt_year": F.year(day).cast("string"),
         "dt_quarter": F.quarter(day).cast("string"),
+        "dt_month": two_digits(F.month(day)),
         "dt_day": two_digits(F.dayofmonth(day)),
         "dt_hour": two_digits(F.hour(time)),
     }
+
+
+def year_and_month(time: Column | str) -> dict[str, Column]:
+    """The year as four digits and the month as two, which sort as text."""
+    parts = calendar_parts(time)
+    year = F.when(parts["dt_year"].rlike(r"\A[0-9]{1,3}\z"), F.lpad(parts["dt_year"], 4, "0")).otherwise(parts["dt_year"])
+    return {"dt_year": year, "dt_month": parts["dt_month"]}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.ratios import ratio
@@ -11,6 +11,8 @@ from ringledger.mart.enrichment import REPORT_NAMES
 from ringledger.mart.metrics import SET_ASIDE, Metric
 from ringledger.operators.ranking import top_per_group
 
+EXPLAINED_METRICS = (Metric.SL, Metric.LCR, Metric.AHT, Metric.AWT)
+
 
 def hierarchy_totals(mart: DataFrame) -> DataFrame:
     """Monthly totals of every metric by service, tenant, client and for the whole centre.
@@ -45,6 +47,40 @@ def worst_services(mart: DataFrame, places: int = 3) -> DataFrame:
     return ranked.select("week_start", "client", "place", "tenant", "service", "lost", "eligible", "lcr")
 
 
+def change_drivers(mart: DataFrame) -> DataFrame:
+    """Each service's part of its client's weekly KPI: the week before, at the old rate, and now.
+
+    From ``part_before`` to ``part_at_old_rate`` is the effect of the service's share of the traffic,
+    and from there to ``part_after`` that of its performance. A client's parts add up to its KPI.
+    Each weekly sum also stands in as the next week's past, which takes the place of a self-join.
+    """
+    unit = ("client", "metric_order", "week_start")
+    weekly = (
+        mart.where(F.col("metric_order").isin(*map(int, EXPLAINED_METRICS)))
+        .where("call_type = 'in' AND dt_d IS NOT NULL")
+        .groupBy(*REPORT_NAMES, "metric_order", week_of("dt_d").alias("week"))
+        .agg(*(F.zeroifnull(F.sum(name)).cast("double").alias(name) for name in ("chisl", "znam")))
+    )
+    sums = ("part", "base", "old_part", "old_base")
+    both_roles = f"stack(2, week, chisl, znam, 0d, 0d, week + 7, 0d, 0d, chisl, znam) AS (week_start, {', '.join(sums)})"
+    client = Window.partitionBy(*unit)
+    return (
+        weekly.selectExpr(*REPORT_NAMES, "metric_order", both_roles)
+        .groupBy(*unit, "tenant", "service")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({"total": F.sum("base").over(client), "old_total": F.sum("old_base").over(client)})
+        .where("total > 0 AND old_total > 0")
+        .selectExpr(
+            *unit,
+            "tenant",
+            "service",
+            "old_part / old_total AS part_before",
+            "IF(old_base = 0, part / total, base / total * (old_part / old_base)) AS part_at_old_rate",
+            "part / total AS part_after",
+        )
+    )
+
+
 def service_level_variants(rollup: DataFrame) -> DataFrame:
     """Monthly service level with menu endings and short abandons added to its base, and subtracted."""
     calls, set_aside = F.col("calls"), F.col("set_aside")

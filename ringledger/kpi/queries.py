@@ -51,6 +51,11 @@ def worst_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.worst_services(_mart(spark, data_dir, (Metric.LCR,)))
 
 
+def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services moved a client's KPI from one week to the next, by their traffic or their performance."""
+    return periods.change_drivers(_mart(spark, data_dir, periods.EXPLAINED_METRICS))
+
+
 def service_level_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far service level moves if menu endings and short abandons are subtracted, not added."""
     inputs = Inputs(spark, data_dir)

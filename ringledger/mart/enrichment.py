@@ -73,18 +73,15 @@ def join_periods(contacts: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def _match(calls: DataFrame, dictionary: DataFrame, rules: Rules) -> DataFrame:
+    directed = calls.withColumns({"call_type": call_direction(), "start_time_msk": report_time(rules)})
+    return join_versions(directed, service_versions(dictionary))
+
+
 def enrich_calls(calls: DataFrame, dictionary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every record with its direction, report times, operator and dated service mapping."""
-    start = report_time(rules)
-    described = calls.withColumns(
-        {
-            "call_type": call_direction(),
-            "start_time_msk": start,
-            "end_time_msk": start + seconds("duration"),
-            "operator_id": operator_id(),
-        }
-    )
-    return join_versions(described, service_versions(dictionary))
+    further = {"end_time_msk": report_time(rules) + seconds("duration"), "operator_id": operator_id()}
+    return _match(calls.withColumns(further), dictionary, rules)
 
 
 def customer_contacts(calls: DataFrame, dictionary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -92,6 +89,11 @@ def customer_contacts(calls: DataFrame, dictionary: DataFrame, rules: Rules = DE
     return enrich_calls(calls.where(is_inbound() | is_outbound()), dictionary, rules)
 
 
+def match_contacts(calls: DataFrame, dictionary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`customer_contacts` without end time and operator, for records cut down to what the joins use."""
+    return _match(calls.where(is_inbound() | is_outbound()), dictionary, rules)
+
+
 def attach_targets(contacts: DataFrame, targets: DataFrame) -> DataFrame:
     """Enriched contacts with the service targets that their client had on the report day."""
     return join_periods(contacts, target_periods(targets))

@@ -2,8 +2,9 @@
 
 Each level is replaced by its *effect*: how far the label's mean there lies from the overall mean,
 drawn towards zero where evidence is thin. A generalised linear model then weighs the effects.
-Effects stay in a table and are joined, so neither training nor scoring holds the levels in one
-place, and a level never seen before simply has no effect.
+Effects stay in tables and are joined, so neither training nor scoring holds the levels in one
+place, and a level never seen before simply has no effect. Each feature has a table of its own, so
+one with a handful of levels is broadcast however many the others have.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.schemas import DOUBLE, LONG, TEXT, columns
+from ringledger.schemas import DOUBLE, LONG, TEXT, columns, extended
 from ringledger.session import run_together
 from ringledger.sources.frames import literal_rows
-from ringledger.sources.tables import ParquetTable
+from ringledger.sources.tables import LabelledTable
 from ringledger.sources.warehouse import Warehouse
-from ringledger.sources.workspace import checkpoint, materialise
+from ringledger.sources.workspace import Scratch
 
 _FOLDS = 5
 _EFFECTS = columns(feature=TEXT, level=LONG, effect=DOUBLE)
+_MEASURED_EFFECTS = extended(_EFFECTS, fold=LONG, effect_without_fold=DOUBLE)
 _LINKS: dict[str, Callable[[Column], Column]] = {
     "gaussian": lambda mean: mean,
     "binomial": lambda mean: F.log(mean / (1 - mean)),
@@ -67,23 +69,24 @@ class CategoricalModel:
         examples = examples.select(*self.features, fold, label.cast("double").alias("label"))
         total, count = examples.agg(F.zeroifnull(F.sum("label")), F.count("*")).first()
         overall_mean = (total + sum(self.anchors)) / (count + len(self.anchors))
-        effects = materialise(self._measure_effects(examples, overall_mean))
-
         anchors = literal_rows(warehouse.spark, columns(label=DOUBLE), [{"label": value} for value in self.anchors])
-        held_out = effects.selectExpr("feature", "level", "fold", "effect_without_fold AS effect")
-        encoded = self._encode(examples.unionByName(anchors, allowMissingColumns=True), held_out, ["fold"])
-        regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE)
-        weights = regression.fit(checkpoint(encoded.select("features", "label")))
-        run_together(
-            warehouse.spark,
-            lambda: weights.write().overwrite().save(self._weights_path(warehouse)),
-            lambda: self._effects_table(warehouse).overwrite(effects.dropDuplicates(["feature", "level"])),
-        )
+        with Scratch(warehouse.spark) as scratch:
+            effects = LabelledTable(warehouse.spark, scratch.new_path(), _MEASURED_EFFECTS, "feature")
+            effects.append(self._measure_effects(examples, overall_mean))
+            anchored = examples.unionByName(anchors, allowMissingColumns=True)
+            encoded = self._encode(anchored, effects, "effect_without_fold", ["fold"])
+            regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE)
+            weights = regression.fit(scratch.table(encoded.select("features", "label")))
+            run_together(
+                warehouse.spark,
+                lambda: weights.write().overwrite().save(self._weights_path(warehouse)),
+                lambda: self._effects_table(warehouse).overwrite(effects.read().dropDuplicates(["feature", "level"])),
+            )
 
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Add the stored model's ``prediction``."""
         weights = GeneralizedLinearRegressionModel.load(self._weights_path(warehouse))
-        return weights.transform(self._encode(rows, self._effects_table(warehouse).read())).drop("features")
+        return weights.transform(self._encode(rows, self._effects_table(warehouse), "effect")).drop("features")
 
     def _measure_effects(self, examples: DataFrame, overall_mean: float) -> DataFrame:
         link = _LINKS[self.family]
@@ -106,16 +109,15 @@ class CategoricalModel:
             )
         )
 
-    def _encode(self, rows: DataFrame, effects: DataFrame, further_keys: Sequence[str] = ()) -> DataFrame:
+    def _encode(self, rows: DataFrame, effects: LabelledTable, effect: str, further_keys: Sequence[str] = ()) -> DataFrame:
         names = [f"{feature}_effect" for feature in self.features]
         for feature, name in zip(self.features, names, strict=True):
-            of_feature = effects.where(F.col("feature") == feature)
-            lookup = of_feature.selectExpr(f"level AS {feature}", *further_keys, f"effect AS {name}")
+            lookup = effects.read_part(feature).selectExpr(f"level AS {feature}", *further_keys, f"{effect} AS {name}")
             rows = rows.join(lookup, [feature, *further_keys], "left")
         return rows.withColumn("features", array_to_vector(F.array(*map(F.zeroifnull, names)))).drop(*names)
 
-    def _effects_table(self, warehouse: Warehouse) -> ParquetTable:
-        return warehouse.table(f"{self.name}_effects", _EFFECTS)
+    def _effects_table(self, warehouse: Warehouse) -> LabelledTable:
+        return LabelledTable(warehouse.spark, warehouse.path(f"{self.name}_effects"), _EFFECTS, "feature")
 
     def _weights_path(self, warehouse: Warehouse) -> str:
         return warehouse.path(f"{self.name}_weights")

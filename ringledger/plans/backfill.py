@@ -1,17 +1,21 @@
-"""Bringing old mart days up to date with records that came too late for the refresh."""
+"""Bringing old mart days up to date with what the refresh does not reach: late records and edited dimensions."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from ringledger.functions.time import timestamp
 from ringledger.mart.days import calls_of_days, report_days
-from ringledger.mart.metrics import build_mart
+from ringledger.mart.edits import Dimensions, edited_dimensions, touched_days
+from ringledger.mart.storage import rebuild_days
 from ringledger.rules import DEFAULT_RULES, Rules
+from ringledger.session import run_together
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.tables import Partition, PartitionedTable
+from ringledger.sources.workspace import Scratch
 
 
 def backfill_mart(
@@ -21,9 +25,26 @@ def backfill_mart(
 
     No other day is read from the source or rewritten in the mart. Returns the rebuilt days.
     """
-    calls = inputs.calls
+    calls = inputs.dated_calls()
     days = report_days(calls.where(F.col("loaded_at") >= timestamp(loaded_since)), rules)
     if days:
-        rows = build_mart(calls_of_days(calls, days, rules), inputs.dictionary, inputs.targets, rules)
-        mart.replace_partitions(rows, days)
+        rebuild_days(mart, days, calls_of_days(calls, days, rules), inputs.dictionary, inputs.targets, rules)
+    return days
+
+
+def backfill_edits(
+    inputs: Inputs, mart: PartitionedTable, built_at: datetime, rules: Rules = DEFAULT_RULES
+) -> set[Partition]:
+    """Rebuild the days, however old, that edits to the dictionary or targets from ``built_at`` on touch.
+
+    No other day is rewritten. Returns the rebuilt days.
+    """
+    calls = inputs.dated_calls()
+    with Scratch(inputs.spark) as scratch:
+        states = (*edited_dimensions(inputs, built_at), *edited_dimensions(inputs))
+        stored = run_together(inputs.spark, *(partial(scratch.table, rows) for rows in states))
+        old, new = Dimensions(*stored[:2]), Dimensions(*stored[2:])
+        days = touched_days(calls, old, new, rules)
+        if days:
+            rebuild_days(mart, days, calls_of_days(calls, days, rules), *new, rules)
     return days

@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame
 
 from ringledger import schemas
 from ringledger.deliveries import current_calls
+from ringledger.operators.joins import sift_by_keys
 from ringledger.sources.tables import PartitionedTable
 from ringledger.sources.warehouse import Warehouse
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import Scratch
 
 
 def current_calls_table(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned("current_calls", schemas.CALLS, "start_time").open()
 
 
+def newer_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """A delivery's calls that are unknown or newer, with the ``stored_start`` and ``stored_load`` they replace.
+
+    Three narrow columns of the stored calls are scanned, and sifted by the delivery's ids before the shuffle.
+    """
+    known = stored.selectExpr("call_id", "start_time AS stored_start", "loaded_at AS stored_load")
+    compared = current_calls(delivery).join(sift_by_keys(known, delivery, "call_id"), "call_id", "left")
+    return compared.where("stored_load IS NULL OR loaded_at > stored_load")
+
+
 def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> PartitionedTable:
     """Insert a delivery's unknown calls and replace those of which it has a later version.
 
-    Deliveries may be merged in any order and any number of times. Three narrow columns of the table
-    are scanned to find the stored versions; only days that gain or lose a row are rewritten.
+    Deliveries may be merged in any order and any number of times. Only days that lose a version
+    are rewritten; a day that merely gains calls gains a file.
     """
-    latest = current_calls(delivery)
     if not table.partitions():
-        return table.append(latest)
-    stored = table.read().selectExpr("call_id", "start_time AS stored_start", "loaded_at AS stored_load")
-    changes = checkpoint(latest.join(stored, "call_id", "left").where("stored_load IS NULL OR loaded_at > stored_load"))
-    superseded = changes.where("stored_load IS NOT NULL").selectExpr("call_id", "stored_start AS start_time")
-    return table.merge(changes, superseded, ["call_id"])
+        return table.append(current_calls(delivery))
+    with Scratch(table.spark) as scratch:
+        changes = scratch.table(newer_versions(delivery, table.read()))
+        if changes.isEmpty():
+            return table
+        superseded = changes.where("stored_load IS NOT NULL").selectExpr("call_id", "stored_start AS start_time")
+        return table.merge(changes, superseded, ["call_id"])

@@ -7,11 +7,9 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringledger import schemas
-from ringledger.functions.time import timestamp
-from ringledger.mart.days import first_raw_time
+from ringledger.mart.days import calls_since, first_raw_time
 from ringledger.mart.metrics import build_mart
 from ringledger.plans import history, publication, staging
 from ringledger.sources.csv_files import read_csv, write_csv
@@ -21,13 +19,17 @@ from ringledger.sources.warehouse import MART_NAME, Warehouse
 
 
 def stage_recent_calls(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = datetime(2022, 1, 30, 18)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = datetime(2022, 1, 30, 18),
+    day_column: str | None = None,
 ) -> DataFrame:
     """Replace the staging table with the trailing days of interaction records, and return it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, day_column=day_column)
     day_count = staging.look_back_days(inputs.tables_info, "call_detail")
     since = None if day_count is None else staging.refresh_cutoff(as_of, day_count)
-    return staging.stage_calls(inputs.calls, Warehouse.at(spark, warehouse_dir), "call_detail", since).read()
+    return staging.stage_calls(inputs.dated_calls(), Warehouse.at(spark, warehouse_dir), "call_detail", since).read()
 
 
 def unified_call_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -52,9 +54,10 @@ def database_publish(
     jdbc: Mapping[str, str] | None = None,
     cutoff: date = date(2022, 1, 24),
     settled_before: date = date(2022, 1, 28),
+    day_column: str | None = None,
 ) -> DataFrame:
     """Publish the mart's days from the cutoff on to a relational database, and return its table."""
-    inputs = Inputs(spark, data_dir)
-    recent = inputs.calls.where(F.col("start_time") >= timestamp(first_raw_time(cutoff)))
+    inputs = Inputs(spark, data_dir, day_column=day_column)
+    recent = calls_since(inputs.dated_calls(), first_raw_time(cutoff))
     window = build_mart(recent, inputs.dictionary, inputs.targets)
     return publication.publish_window(window, Database.connect(spark, jdbc), MART_NAME, settled_before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringledger.deliveries import first_deliveries
 from ringledger.functions.calls import at_least_zero, report_time
 from ringledger.functions.ratios import ratio
-from ringledger.functions.time import day_of, hours, timestamp
+from ringledger.functions.time import day_of, hours, index_of_day, timestamp
 from ringledger.mart.days import calls_of_days, report_days
 from ringledger.mart.metrics import metric_rows
 from ringledger.mart.rollup import ADDITIVE_MEASURES, ROLLUP_KEY, add_rollups, hourly_rollup
@@ -61,7 +61,7 @@ def mart_drift(
     Only days that received such a record are read, and only the hourly groups that did are compared.
     """
     is_late = F.col("loaded_at") >= timestamp(built_at)
-    skipped = {day for day in report_days(calls.where(is_late), rules) if day is None or day < cutoff}
+    skipped = {day for day in report_days(calls.where(is_late), rules) if day is None or day < index_of_day(cutoff)}
     affected = calls_of_days(calls, skipped, rules)
     late = materialise(hourly_rollup(affected.where(is_late), dictionary, targets, rules, ADDITIVE_MEASURES))
     early = hourly_rollup(affected.where(~is_late), dictionary, targets, rules, ADDITIVE_MEASURES)

@@ -58,8 +58,12 @@ def volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_drift(
-    spark: SparkSession, data_dir: str, built_at: datetime = datetime(2022, 1, 26), cutoff: date = date(2022, 1, 24)
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = datetime(2022, 1, 26),
+    cutoff: date = date(2022, 1, 24),
+    day_column: str | None = None,
 ) -> DataFrame:
     """What late records changed on days that the refresh no longer reaches."""
-    inputs = Inputs(spark, data_dir)
-    return lateness.mart_drift(inputs.calls, inputs.dictionary, inputs.targets, built_at, cutoff)
+    inputs = Inputs(spark, data_dir, day_column=day_column)
+    return lateness.mart_drift(inputs.dated_calls(), inputs.dictionary, inputs.targets, built_at, cutoff)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,9 @@ from ringledger.deliveries import current_calls
 from ringledger.functions.calls import is_inbound, is_outbound, report_time
 from ringledger.functions.dispositions import COUNTED, ended_with
 from ringledger.functions.time import SECONDS_PER_HOUR, month_of, seconds_between
-from ringledger.mart.enrichment import attach_targets, customer_contacts
+from ringledger.mart.enrichment import PERIOD_KEY, customer_contacts, join_periods, target_periods
 from ringledger.mart.flags import with_flags
+from ringledger.operators.intervals import flatten
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.sources.workspace import materialise
 
@@ -47,23 +46,30 @@ def correction_profile(calls: DataFrame) -> DataFrame:
 def volume_bridge(
     calls: DataFrame, dictionary: DataFrame, targets: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per tenant and month, each step from the calls that took place to the volume that the mart counts."""
+    """Per tenant and month, each step from the calls that took place to the volume that the mart counts.
+
+    One scan finds the current calls. The other takes each delivery twice: once without a start
+    time, so that it matches no version and counts as delivered, and once as the mart does.
+    """
     is_counted = (is_inbound() | is_outbound()) & ended_with(COUNTED)
-    mapped = customer_contacts(calls, dictionary, rules)
-    targeted = attach_targets(mapped, targets)
+    month = month_of(report_time(rules)).alias("report_month")
+    current = current_calls(calls, is_counted).select("tenant_name", month, F.lit(1).alias("current"))
+
+    twice = calls.select("*", month, F.explode(F.lit([True, False])).alias("as_delivered"))
+    mapped = customer_contacts(twice.withColumn("start_time", F.expr("IF(as_delivered, NULL, start_time)")), dictionary, rules)
+    target_counts = flatten(target_periods(targets), PERIOD_KEY, tick=F.lit(1), targets=F.lit(True))
+    times, is_mapped = F.greatest("targets", F.lit(1)), ~F.col("as_delivered")
     stages = {
-        "current": current_calls(calls, is_counted),
-        "delivered": calls.where(is_counted),
-        "mapped": mapped.where(is_counted),
-        "targeted": targeted.where(is_counted),
-        "listed_chat": with_flags(targeted.where(~is_counted), rules).where("call_all = 1"),
+        "delivered": F.when(is_counted & ~is_mapped, 1),
+        "mapped": F.when(is_counted & is_mapped, 1),
+        "targeted": F.when(is_counted & is_mapped, times),
+        "listed_chat": F.when(~is_counted, times),
     }
-    month = month_of(report_time(rules)).alias("report_month")
-    tagged = (rows.select("tenant_name", month, F.lit(stage).alias("stage")) for stage, rows in stages.items())
+    counted = with_flags(join_periods(mapped, target_counts), rules).where("call_all = 1").withColumns(stages)
     return (
-        reduce(DataFrame.union, tagged)
+        current.unionByName(counted.select("tenant_name", "report_month", *stages), allowMissingColumns=True)
         .groupBy("tenant_name", "report_month")
-        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
+        .agg(*(F.zeroifnull(F.sum(stage)).alias(stage) for stage in ("current", *stages)))
         .selectExpr(
             "tenant_name",
             "report_month",

@@ -96,6 +96,10 @@ CLIENT_TARGETS = columns(
     aht_sec=INT,
 )
 
+_EDIT = columns(edit_id=LONG, changed_at=TIME, action=TEXT)
+DICTIONARY_EDITS = T.StructType([*_EDIT, *SERVICE_DICTIONARY])
+TARGET_EDITS = T.StructType([*_EDIT, *CLIENT_TARGETS])
+
 MART = columns(
     dt_d=TIME,
     dt_n_h=INT,

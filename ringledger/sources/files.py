@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    """The class of paths and the session's Hadoop settings, which take longer to look up than a rename does."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    new_path, settings = _hadoop(spark)
+    location = new_path(path)
+    return location.getFileSystem(settings), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,6 +39,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file directly inside ``folder``."""
+    file_system, location = locate(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is free."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     file_system, location = locate(spark, path)

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringledger import schemas
 
+START_DAY = "start_day"
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """A read-only folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
+    """A read-only folder with one Parquet file or dataset per table, named ``<table>.parquet``.
+
+    If the interaction records are partitioned by the day of their raw start time, name that column
+    in ``day_column``. Jobs on some days then leave the other days' files unopened.
+    """
 
     spark: SparkSession
     folder: str
+    day_column: str | None = field(default=None, kw_only=True)
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Read with a declared schema, or as the files describe themselves if there is none."""
@@ -25,6 +33,13 @@ class Inputs:
         # A partitioned dataset would add its folder columns to the declared ones.
         return self.spark.read.schema(schema).parquet(path).to(schema)
 
+    def dated_calls(self, table: str = "call_detail") -> DataFrame:
+        """Records for the filters of :mod:`ringledger.mart.days`: with their partition, if any, as ``START_DAY``."""
+        if self.day_column is None:
+            return self.read(table, schemas.CALLS)
+        stored = self.spark.read.schema(schemas.CALLS).parquet(f"{self.folder}/{table}.parquet")
+        return stored.select(*schemas.CALLS.names, F.col(self.day_column).cast("date").alias(START_DAY))
+
     @property
     def calls(self) -> DataFrame:
         """One row per delivery of one leg of a call, chat or email."""
@@ -45,6 +60,16 @@ class Inputs:
         """Dated service targets per client, direction and medium."""
         return self.read("client_targets", schemas.CLIENT_TARGETS)
 
+    @property
+    def dictionary_edits(self) -> DataFrame:
+        """The log of edits to the dictionary, which itself is the state before any of them."""
+        return self.read("dictionary_edits", schemas.DICTIONARY_EDITS)
+
+    @property
+    def target_edits(self) -> DataFrame:
+        """The same log for the targets."""
+        return self.read("target_edits", schemas.TARGET_EDITS)
+
     @property
     def job_configs(self) -> DataFrame:
         """What each deployed job reads and writes."""

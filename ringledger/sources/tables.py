@@ -1,38 +1,33 @@
 """Parquet tables with a declared schema.
 
 Parquet cannot be updated in place, and a job that stops while Spark swaps files can leave a
-partition missing. A change that depends on the table's own rows is therefore first written to a
-sibling ``<table>__staged`` folder and published from there; :meth:`ParquetTable.open` finishes a
-publication that was cut short. Each table expects one writer at a time.
+partition missing. Updates therefore go through a :class:`~ringledger.sources.changes.Change`, and
+:meth:`ParquetTable.open` finishes one that was cut short. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringledger.functions.time import filing_day, month_of
+from ringledger.functions.time import day_index, day_text, month_of, parse_day, year_and_month
 from ringledger.operators.joins import join_null_safe
 from ringledger.session import session_settings
 from ringledger.sources import files
+from ringledger.sources.changes import Change, Step
 from ringledger.sources.frames import conform, literal_rows
 
-Partition = date | None
+# The day index of a partition's first day; None for the rows without a time.
+Partition = int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Notes in the staged folder: the first says that it is complete and which partitions it
-# replaces, the second that the table now holds it.
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-
 # Opening one file per partition outweighs a small write's bytes, so keep such writes parallel.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # By default Spark lists each folder in a task of its own.
@@ -41,16 +36,26 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An unpartitioned table in the folder ``path``. Writes match columns by name and cast them."""
+    """A table in the folder ``path``. Writes match columns by name and cast them.
+
+    Subclasses divide it into sub-folders. Their writes ``rebalance`` the rows, which gathers each
+    folder into few files yet splits one that is too large for a task. A writer that has already
+    done so can turn that off.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    rebalance: bool = field(default=True, kw_only=True)
+    _own_files: dict[str, set[str]] = field(default_factory=dict, kw_only=True, repr=False, compare=False)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def open(self, initial: DataFrame | None = None) -> Self:
         """Make the table ready for use, creating it if absent, empty or with ``initial`` rows."""
-        if self._has_unpublished_change():
-            self._publish()
+        self.recover()
         if not files.exists(self.spark, self.path):
             if initial is None:
                 self.append(literal_rows(self.spark, self.schema))
@@ -58,146 +63,202 @@ class ParquetTable:
                 self.rewrite(initial)
         return self
 
+    def recover(self) -> None:
+        """Finish a change whose job was stopped while publishing it."""
+        Change.finish_pending(self.spark, self._root, self.name)
+
     def read(self) -> DataFrame:
-        return self._scan(self.path)
+        return self._scan(self.path).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> Self:
         # Under the usual attempt number 0, the commit would sweep in what a killed append left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
-        self._write(conform(rows, self.schema), "append", **attempt)
+        self._write(rows, self.path, "append", **attempt)
         return self
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table with rows that come from elsewhere."""
-        self._write(conform(rows, self.schema), "overwrite", partitionOverwriteMode="static")
+        self._write(rows, self.path, "overwrite", partitionOverwriteMode="static")
         return self
 
     def rewrite(self, rows: DataFrame) -> Self:
         """Replace the whole table with rows that may be computed from it."""
-        return self._stage_and_publish(rows, [])
+        with self.change() as change:
+            self.stage(change, rows, self._folders(self.path))
+        return self
+
+    def change(self) -> Change:
+        """A new change, which may also take in the tables beside this one."""
+        return Change(self.spark, self._root, self._own_files)
+
+    def stage(self, change: Change, rows: DataFrame, dropped: Iterable[str], displace: bool = False) -> None:
+        """Have ``change`` add ``rows`` and take out the ``dropped`` sub-folders or files.
+
+        With ``displace``, rows also take the place of what their own sub-folders held.
+        """
+        staged, dropped = change.staged(self.name), set(dropped)
+        self._write(rows, staged, "error")
+        kept = set() if displace else set(self._folders(self.path)) - dropped
+        added = []
+        for folder in self._folders(staged):
+            names = files.list_names(self.spark, f"{staged}/{folder}") if folder in kept else [""]
+            added += [f"{folder}/{name}".strip("/") for name in names if not name.startswith("_")]
+        steps = [*((path, True) for path in added), *((path, False) for path in sorted(dropped.difference(added)))]
+        change.steps += [Step(f"{self.name}/{path}".rstrip("/"), is_staged) for path, is_staged in steps]
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path.rstrip('/')}__staged"
+    def _root(self) -> str:
+        return self.path.rpartition("/")[0]
+
+    def _layout(self) -> dict[str, Column]:
+        """The columns that name the sub-folders, outermost first."""
+        return {}
+
+    def _folders(self, top: str) -> list[str]:
+        """The innermost sub-folders of this table or of a staged copy; '' stands for ``top`` itself."""
+        folders = [""]
+        for column in self._layout():
+            listed = ((folder, name) for folder in folders for name in files.list_names(self.spark, f"{top}/{folder}"))
+            folders = sorted(f"{folder}/{name}".lstrip("/") for folder, name in listed if name.startswith(f"{column}="))
+        return folders
 
     def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, self.schema).limit(0)
         with session_settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.options(**options).parquet(self.path, mode)
-
-    def _stage_and_publish(self, rows: DataFrame, replaced_folders: list[str]) -> Self:
-        conform(rows, self.schema).write.parquet(self._staged, "overwrite")
-        files.write_note(self.spark, f"{self._staged}/{_READY}", json.dumps(replaced_folders))
-        self._publish()
-        return self
-
-    def _has_unpublished_change(self) -> bool:
-        ready, published = f"{self._staged}/{_READY}", f"{self._staged}/{_PUBLISHED}"
-        if not files.exists(self.spark, ready) or files.exists(self.spark, published):
-            return False
-        return files.read_note(self.spark, ready) != ""
-
-    def _publish(self) -> None:
-        replaced_folders = json.loads(files.read_note(self.spark, f"{self._staged}/{_READY}"))
-        self._swap_in(self._scan(self._staged), replaced_folders)
-        files.write_note(self.spark, f"{self._staged}/{_PUBLISHED}")
+    def _scan_folders(self, wanted: Iterable[str]) -> DataFrame:
+        """The rows of some sub-folders, without listing the files of the others."""
+        return self._scan(*(f"{self.path}/{folder}" for folder in sorted(set(wanted) & set(self._folders(self.path)))))
 
-    def _swap_in(self, staged: DataFrame, replaced_folders: list[str]) -> None:
-        self.overwrite(staged)
+    def _write(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+        layout = self._layout()
+        rows = conform(rows, self.schema)
+        if layout:
+            rows = rows.withColumns(layout)
+            rows = rows.hint("rebalance", *layout) if self.rebalance else rows
+        with session_settings(rows.sparkSession, _PARALLEL_WRITE if layout else {}):
+            rows.write.options(**options).parquet(path, mode, partitionBy=list(layout))
 
 
 @dataclass(frozen=True)
 class PartitionedTable(ParquetTable):
     """A table with one folder per day or month of ``time_column``, and one for rows without a time.
 
-    Partitions are named by their first day. Lists of them are the only data that leaves the
-    executors, and the calendar bounds their length.
-
-    Writes ``rebalance`` their rows, which gathers a partition into few files yet splits one that is
-    too large for a task. A writer that has already done so can turn that off.
+    Lists of partitions are the only data that leaves the executors, and the calendar bounds their length.
     """
 
     time_column: str
     period: Literal["day", "month"] = "day"
-    rebalance: bool = True
 
     def partitions(self) -> set[Partition]:
         """The partitions on storage."""
-        prefix = f"{self.period}="
-        names = files.list_names(self.spark, self.path)
-        values = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        values = {folder.partition("=")[2] for folder in self._folders(self.path)}
+        return {None if value == _NULL_PARTITION else parse_day(value) for value in values}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        return {row[0] for row in rows.select(day_index(self._layout()[self.period])).distinct().collect()}
+
+    def folder(self, partition: Partition) -> str:
+        return f"{self.period}={_NULL_PARTITION if partition is None else day_text(partition)}"
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or only ``partitions`` without listing the files of the others."""
-        if partitions is None:
-            return self._scan(self.path).drop(self.period)
-        folders = sorted(self._folder(partition) for partition in self.partitions() & set(partitions))
-        if not folders:
-            return literal_rows(self.spark, self.schema).limit(0)
-        return self._scan(*(f"{self.path}/{folder}" for folder in folders))
-
-    def overwrite_partitions(self, rows: DataFrame) -> Self:
-        """Replace the partitions that ``rows`` fall into. The rows must come from elsewhere."""
-        self._write(conform(rows, self.schema), "overwrite", partitionOverwriteMode="dynamic")
-        return self
+        return super().read() if partitions is None else self._scan_folders(map(self.folder, partitions))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> Self:
-        """As :meth:`overwrite_partitions`, also emptying those of ``partitions`` that get no rows.
+        """Replace the partitions that ``rows`` fall into, and remove those of ``partitions`` that get no rows.
 
         The rows may be computed from the table, which stays as it was if that computation fails.
         """
-        return self._stage_and_publish(rows, sorted(self._folder(partition) for partition in partitions))
-
-    def rewrite(self, rows: DataFrame) -> Self:
-        return self.replace_partitions(rows, self.partitions())
+        with self.change() as change:
+            self.stage(change, rows, map(self.folder, partitions), displace=True)
+        return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Self:
         """Store ``rows`` in place of those with the same ``key``, which must determine the partition.
 
         The rows are read more than once, so they should be checkpointed or cached.
         """
-        touched = self.partitions_of(rows)
-        if touched.isdisjoint(self.partitions()):
-            return self.overwrite_partitions(rows)
-        return self._exchange(rows, rows, key, touched)
+        return self.merge(rows, rows, key)
 
     def merge(self, added: DataFrame, removed: DataFrame, key: Sequence[str]) -> Self:
-        """Store ``added`` in place of ``removed``, all or nothing, rewriting only the partitions of the two.
+        """Store ``added`` in place of ``removed``, all or nothing.
 
-        ``removed`` holds the key and the stored time of the rows to take out. Both frames are read
-        more than once, so they should be checkpointed or cached.
+        Only partitions that lose a row are rewritten; the others just gain a file. ``removed`` holds
+        the key and the stored time of the rows to take out, and is read twice.
         """
-        touched = self.partitions_of(added.select(self.time_column).union(removed.select(self.time_column)))
-        return self._exchange(added, removed, key, touched) if touched else self
-
-    def _exchange(self, added: DataFrame, removed: DataFrame, key: Sequence[str], touched: set[Partition]) -> Self:
-        kept = join_null_safe(self.read(touched), removed.select(*key), key, "left_anti")
-        return self.replace_partitions(kept.unionByName(conform(added, self.schema)), touched)
-
-    def _partition(self) -> Column:
-        day = filing_day(self.time_column)
-        return day if self.period == "day" else month_of(day)
-
-    def _folder(self, partition: Partition) -> str:
-        return f"{self.period}={partition or _NULL_PARTITION}"
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.withColumn(self.period, self._partition())
-        if self.rebalance:
-            rows = rows.hint("rebalance", self.period)
-        with session_settings(rows.sparkSession, _PARALLEL_WRITE):
-            rows.write.options(**options).parquet(self.path, mode, partitionBy=self.period)
-
-    def _swap_in(self, staged: DataFrame, replaced_folders: list[str]) -> None:
-        occupied = {self._folder(partition) for partition in self.partitions()}.intersection(replaced_folders)
-        self.overwrite_partitions(staged)
-        if occupied:
-            for folder in occupied - {self._folder(partition) for partition in self.partitions_of(staged)}:
-                literal_rows(self.spark, self.schema).write.parquet(f"{self.path}/{folder}", "overwrite")
+        stored = self.partitions()
+        losing = stored and stored & self.partitions_of(removed)
+        rows = conform(added, self.schema)
+        if losing:
+            rows = rows.unionByName(join_null_safe(self.read(losing), removed.select(*key), key, "left_anti"))
+        with self.change() as change:
+            self.stage(change, rows, map(self.folder, losing))
+        return self
+
+    def _layout(self) -> dict[str, Column]:
+        day = F.col(self.time_column).cast("date")
+        return {self.period: day if self.period == "day" else month_of(day)}
+
+
+@dataclass(frozen=True)
+class LabelledTable(ParquetTable):
+    """A table with one folder per value of the column ``label``, which are plain names."""
+
+    label: str
+
+    def read_part(self, value: str) -> DataFrame:
+        """One label's rows as a table of their own, so that Spark plans with their true size."""
+        return self._scan_folders([f"{self.label}={value}"]).drop(self.label)
+
+    def replace_part(self, value: str, rows: DataFrame) -> Self:
+        """Make ``rows`` all that one label has. Different labels can be written at the same time."""
+        with self.change() as change:
+            self.stage(change, rows.withColumn(self.label, F.lit(value)), [f"{self.label}={value}"])
+        return self
+
+    def _layout(self) -> dict[str, Column]:
+        return {self.label: F.col(self.label)}
+
+
+@dataclass(frozen=True)
+class HashedTable(ParquetTable):
+    """A table that is looked up by the column ``key``, with a fixed number of folders by its hash."""
+
+    key: str
+    buckets: int
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The folders that the keys of ``rows`` fall into."""
+        buckets = rows.select(self._layout()["bucket"]).distinct().collect()
+        return self._scan_folders(f"bucket={row[0]}" for row in buckets)
+
+    def _layout(self) -> dict[str, Column]:
+        return {"bucket": F.pmod(F.xxhash64(self.key), F.lit(self.buckets))}
+
+
+@dataclass(frozen=True)
+class MonthlyArchive(ParquetTable):
+    """A table that only grows, filed by the year and month of ``time_column`` in few large files."""
+
+    time_column: str
+    small_file_bytes: int = 16 << 20
+
+    def stage_addition(self, change: Change, rows: DataFrame) -> None:
+        """Have ``change`` add ``rows``, merged with the small files of their months. No other file is rewritten."""
+        months = rows.select(*self._layout().values()).distinct().collect()
+        gaining = {f"dt_year={year}/dt_month={month}" for year, month in months} & set(self._folders(self.path))
+        small = [
+            f"{folder}/{name}"
+            for folder in gaining
+            for name, size in files.list_sizes(self.spark, f"{self.path}/{folder}").items()
+            if size < self.small_file_bytes and name.endswith(".parquet")
+        ]
+        earlier = self._scan(*(f"{self.path}/{file}" for file in small))
+        self.stage(change, earlier.unionByName(conform(rows, self.schema)), small)
+
+    def _layout(self) -> dict[str, Column]:
+        return year_and_month(self.time_column)

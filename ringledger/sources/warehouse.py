@@ -56,7 +56,7 @@ class Warehouse:
         The table is external, so dropping it leaves its files. Register again to pick up new partitions.
         """
         home = self.path(f"{namespace}__namespace")
-        name = f"{namespace}.{table.path.rpartition('/')[2]}"
+        name = f"{namespace}.{table.name}"
         layout = f"PARTITIONED BY ({table.period} DATE)" if isinstance(table, PartitionedTable) else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{home}}", home=home)
         self.spark.sql(

@@ -1,6 +1,6 @@
 """Streaming aggregations whose changed groups are upserted into a table.
 
-Each batch carries the new totals of the groups that it touched rather than increments, so writing
+Each batch writes the new totals of the groups that it touched rather than increments, so writing
 it twice does no harm.
 """
 
@@ -10,26 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger import schemas
-from ringledger.audit.logs import script_run_log
+from ringledger.audit.logs import SCRIPT, STARTED, events_of, script_run_log
 from ringledger.functions.calls import is_inbound
 from ringledger.functions.dispositions import LOST_WAITING, ended_with
 from ringledger.mart.metrics import metric_rows
 from ringledger.mart.rollup import ADDITIVE_MEASURES, hourly_rollup
+from ringledger.operators.joins import with_keys_of
 from ringledger.rules import DEFAULT_RULES, Rules
-from ringledger.sources.warehouse import Warehouse
-from ringledger.streaming.runtime import StreamJob, cached
+from ringledger.sources.tables import HashedTable
+from ringledger.sources.warehouse import MART_NAME, Warehouse
+from ringledger.sources.workspace import Scratch
+from ringledger.streaming.runtime import StreamJob
+
+LIVE_MART_NAME = f"live_{MART_NAME}"
 
 
 def mart_upkeep(
-    calls: DataFrame, dictionary: DataFrame, targets: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    calls: DataFrame,
+    dictionary: DataFrame,
+    targets: DataFrame,
+    warehouse: Warehouse,
+    rules: Rules = DEFAULT_RULES,
+    name: str = LIVE_MART_NAME,
 ) -> StreamJob:
-    """Keep the warehouse's mart equal to the mart of all records streamed so far.
+    """Keep the table ``name`` equal to the mart of all records streamed so far.
 
-    This is the batch plan unchanged. Its state is one row per hour and service, not per call.
+    This is the batch plan unchanged. Its state is one row per hour and service, not per call. That
+    state knows only the streamed records, so the stream has a mart of its own and refuses one that
+    something else has filled.
     """
-    mart = warehouse.mart()
+    mart = warehouse.mart(name)
     totals = hourly_rollup(calls, dictionary, targets, rules, ADDITIVE_MEASURES)
-    return StreamJob(totals, mart, lambda changed, _: mart.upsert(metric_rows(changed, rules), schemas.MART_KEY))
+
+    def upsert(changed: DataFrame, _: str) -> None:
+        mart.upsert(metric_rows(changed, rules), schemas.MART_KEY)
+
+    return StreamJob(totals, mart, upsert, mirrors_state=True)
 
 
 def queue_alerts(calls: DataFrame, warehouse: Warehouse, least_lost: int = 3, one_in: int = 5) -> StreamJob:
@@ -49,17 +65,27 @@ def queue_alerts(calls: DataFrame, warehouse: Warehouse, least_lost: int = 3, on
         .select("tenant_name", F.col("window.start").alias("window_start"), "records", "lost", "longest_queue")
         .withColumn("alert", (lost >= least_lost) & (lost * one_in > F.col("records")))
     )
-    table = warehouse.partitioned("queue_windows", windows.schema, "window_start", "month")
-    return StreamJob(windows, table, lambda changed, _: table.upsert(changed, ["tenant_name", "window_start"]))
+    table = warehouse.partitioned("queue_windows", windows.schema, "window_start")
+    key = ["tenant_name", "window_start"]
+    return StreamJob(windows, table, lambda changed, _: table.upsert(changed, key), mirrors_state=True)
 
 
-def run_watch(events: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep each job run's current log row in the table ``live_script_log``."""
-    table = warehouse.partitioned("live_script_log", schemas.SCRIPT_LOG, "date_start", "month")
+def run_watch(events: DataFrame, warehouse: Warehouse, buckets: int = 16) -> StreamJob:
+    """Keep each job run's current log row in the table ``live_script_log``.
+
+    Runs grow with the stream, so executors hold no state for them. Their events are appended, without
+    texts, to a table with a fixed number of ``buckets`` by run. A batch folds its own runs again from
+    their buckets, which also tell it the days on which their stored rows can be.
+    """
+    table = warehouse.partitioned("live_script_log", schemas.SCRIPT_LOG, "date_start")
+    of_runs = events_of(events, SCRIPT).where("process_key IS NOT NULL")
+    of_runs = of_runs.select("seq", "process_key", "id_script", "type_log", "event_time", "status")
+    seen = HashedTable(warehouse.spark, warehouse.path("live_script_events"), of_runs.schema, "process_key", buckets)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        # A late start event can move a run to another month, so its stored row has to be found.
-        with cached(table.read().join(changed, "process_key", "left_semi")) as outdated:
-            table.merge(changed, outdated, ["process_key"])
+    def fold(batch: DataFrame, _: str) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            history = scratch.table(with_keys_of(seen.append(batch).read_beside(batch), batch, ["process_key"], scratch))
+            starts = history.where(F.col("status") == STARTED).selectExpr("process_key", "event_time AS date_start")
+            table.merge(script_run_log(history), starts, ["process_key"])
 
-    return StreamJob(script_run_log(events), table, upsert)
+    return StreamJob(of_runs, table, fold, cache_batches=False)

@@ -9,36 +9,45 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.calls import is_outbound
 from ringledger.functions.dispositions import CALLBACK, ended_with
-from ringledger.functions.time import day_of, hours
+from ringledger.functions.time import day_index, hours
 from ringledger.journeys.legs import INTERACTION
+from ringledger.operators.joins import join_in_lanes, with_keys_of
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.schemas import BOOLEAN, LONG, TEXT, TIME, columns
 from ringledger.sources.warehouse import Warehouse
+from ringledger.sources.workspace import Scratch
 from ringledger.streaming.runtime import StreamJob, days_around
 
 _LEGS = columns(global_interaction_id=TEXT, call_id=LONG, start_time=TIME, is_request=BOOLEAN)
 _MATCHES = columns(request_id=LONG, requested_at=TIME, attempt_id=LONG, attempted_at=TIME)
+_REQUESTS_PER_LANE = 256
 
 
 def _as_legs(calls: DataFrame, is_request: bool) -> DataFrame:
     return calls.withColumn("is_request", F.lit(is_request)).select(*_LEGS.names).dropna()
 
 
-def _matches(legs: DataFrame, rules: Rules) -> DataFrame:
-    """Each request with the attempts in time. Joining on the day too keeps a long interaction apart."""
+def new_matches(legs: DataFrame, rules: Rules, scratch: Scratch, lane_rows: int = _REQUESTS_PER_LANE) -> DataFrame:
+    """Each request with the attempts in time, where at least one of the two ``is_new``.
+
+    New requests meet all attempts and old ones only new attempts, so no earlier pair is made again.
+    Joining on the day too keeps a long interaction apart.
+    """
     deadline = F.col("requested_at") + hours(rules.repeat_hours)
     requests = (
         legs.where("is_request")
-        .selectExpr(INTERACTION, "call_id AS request_id", "start_time AS requested_at")
-        .withColumn("day", F.explode(F.sequence(F.unix_date(day_of("requested_at")), F.unix_date(day_of(deadline)))))
+        .selectExpr(INTERACTION, "call_id AS request_id", "start_time AS requested_at", "is_new AS request_is_new")
+        .withColumn("day", F.explode(F.sequence(day_index("requested_at"), day_index(deadline))))
     )
     attempts = (
         legs.where("NOT is_request")
-        .selectExpr(INTERACTION, "call_id AS attempt_id", "start_time AS attempted_at")
-        .withColumn("day", F.unix_date(day_of("attempted_at")))
+        .withColumn("request_is_new", F.expr("explode(IF(is_new, array(TRUE, FALSE), array(TRUE)))"))
+        .selectExpr(INTERACTION, "call_id AS attempt_id", "start_time AS attempted_at", "request_is_new")
+        .withColumn("day", day_index("attempted_at"))
     )
     in_time = (F.col("attempted_at") > F.col("requested_at")) & (F.col("attempted_at") <= deadline)
-    return requests.join(attempts, [INTERACTION, "day"]).where(in_time).select(*_MATCHES.names).distinct()
+    paired = join_in_lanes(requests, attempts, [INTERACTION, "day", "request_is_new"], lane_rows, scratch)
+    return paired.where(in_time).select(*_MATCHES.names).distinct()
 
 
 def callback_match(
@@ -51,17 +60,20 @@ def callback_match(
     ``callback_legs`` instead, of which a batch reads only the days next to its own.
     """
     seen = warehouse.partitioned("callback_legs", _LEGS, "start_time")
-    table = warehouse.partitioned("callback_matches", _MATCHES, "requested_at", "month")
+    table = warehouse.partitioned("callback_matches", _MATCHES, "requested_at")
     reach = math.ceil(rules.repeat_hours / 24)
 
-    def match(batch: DataFrame, _: int) -> None:
-        days = days_around(seen.partitions_of(batch), reach, reach)
-        stored = seen.read(days)
-        unseen = batch.distinct().join(stored, _LEGS.names, "left_anti")
-        related = stored.join(batch.select(INTERACTION).distinct(), INTERACTION, "left_semi")
-        matched_before = table.read({day.replace(day=1) for day in days})
-        table.append(_matches(related.unionByName(unseen), rules).join(matched_before, _MATCHES.names, "left_anti"))
-        seen.append(unseen)
+    def match(batch: DataFrame, _: str) -> None:
+        days = seen.partitions_of(batch)
+        stored = seen.read(days_around(days, reach, reach))
+        with Scratch(batch.sparkSession) as scratch:
+            unseen = scratch.table(batch.distinct().join(stored, _LEGS.names, "left_anti"))
+            related = with_keys_of(stored, unseen, [INTERACTION], scratch)
+            legs = unseen.withColumn("is_new", F.lit(True)).unionByName(related.withColumn("is_new", F.lit(False)))
+            matched_before = table.read(days_around(days, reach, 0))
+            found = new_matches(scratch.table(legs), rules, scratch)
+            table.append(found.join(matched_before, _MATCHES.names, "left_anti"))
+            seen.append(unseen)
 
     legs = _as_legs(requests.where(ended_with(CALLBACK)), True).union(_as_legs(attempts.where(is_outbound()), False))
     return StreamJob(legs, table, match)

@@ -7,13 +7,14 @@ import math
 from pyspark.sql import DataFrame
 
 from ringledger.deliveries import CALL_ORDER
-from ringledger.functions.time import filed_under
+from ringledger.functions.time import falls_on
 from ringledger.legacy.first_contact import ISSUE_KEY, timed_contacts, with_first_contact_flag
-from ringledger.operators.joins import join_null_safe
+from ringledger.operators.joins import with_keys_of
 from ringledger.rules import DEFAULT_RULES, Rules
 from ringledger.schemas import INT, LONG, TEXT, TIME, columns
 from ringledger.sources.warehouse import Warehouse
-from ringledger.streaming.runtime import StreamJob, cached, days_around
+from ringledger.sources.workspace import Scratch
+from ringledger.streaming.runtime import StreamJob, days_around
 
 _CONTACT = (*CALL_ORDER, *ISSUE_KEY)
 _VERDICTS = columns(call_id=LONG, start_time=TIME, flag_fcr=INT, repeat_call_id=LONG, from_phone=TEXT, custom1=TEXT)
@@ -28,14 +29,14 @@ def first_contact_verdicts(legacy_calls: DataFrame, warehouse: Warehouse, rules:
     table = warehouse.partitioned("first_contact_verdicts", _VERDICTS, "start_time")
     reach = math.ceil(rules.repeat_hours / 24)
 
-    def revise(batch: DataFrame, _: int) -> None:
+    def revise(batch: DataFrame, _: str) -> None:
         days = table.partitions_of(batch)
         revised_days = days_around(days, reach, 0)
         stored = table.read(days_around(revised_days, 0, reach))
-        related = join_null_safe(stored, batch.select(*ISSUE_KEY).distinct(), ISSUE_KEY, "left_semi")
-        with cached(related.select(*_CONTACT).union(batch).distinct()) as contacts:
-            judged = with_first_contact_flag(contacts, rules).where(filed_under("start_time", revised_days))
-            with cached(judged) as verdicts:
-                table.upsert(verdicts, ["call_id"])
+        with Scratch(batch.sparkSession) as scratch:
+            related = with_keys_of(stored, batch, ISSUE_KEY, scratch)
+            contacts = scratch.table(related.select(*_CONTACT).union(batch).distinct())
+            judged = with_first_contact_flag(contacts, rules).where(falls_on("start_time", revised_days))
+            table.upsert(scratch.table(judged), ["call_id"])
 
     return StreamJob(timed_contacts(legacy_calls).where("custom1 IS NOT NULL").select(*_CONTACT), table, revise)

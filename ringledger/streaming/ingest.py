@@ -18,7 +18,7 @@ def call_ingest(calls: DataFrame, warehouse: Warehouse) -> StreamJob:
     """
     table = warehouse.partitioned("landed_calls", schemas.CALLS, "loaded_at")
 
-    def append_unseen(batch: DataFrame, _: int) -> None:
+    def append_unseen(batch: DataFrame, _: str) -> None:
         stored = table.read(table.partitions_of(batch))
         table.append(batch.distinct().join(stored, list(DELIVERY_KEY), "left_anti"))
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ringledger.session import session_settings
+from ringledger.sources import files
 from ringledger.sources.tables import PartitionedTable
 from ringledger.sources.workspace import is_single_machine
 
@@ -22,6 +23,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark turns this off for a stream with state, but applying a batch is batch work: it needs skewed
+# joins split and each day's rows gathered into few files.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -46,35 +50,50 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def days_around(days: set[date], before: int, after: int) -> set[date]:
-    """``days`` together with their neighbours."""
-    return {day + timedelta(days=offset) for day in days for offset in range(-before, after + 1)}
+def days_around(days: set[int], before: int, after: int) -> set[int]:
+    """The indexes of ``days`` together with their neighbours."""
+    return {day + offset for day in days for offset in range(-before, after + 1)}
+
+
+class ForeignTableError(RuntimeError):
+    """A stream would overwrite rows that it knows nothing about."""
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``changes`` and the way in which a batch of them is applied to ``table``.
 
-    After a stop Spark hands over the last batch again, with the same number. ``apply`` must leave
-    the table as if it had been given once. It reads the batch several times, so that is cached
-    unless it is a plain scan, which is cheaper to repeat.
+    ``apply`` gets a batch and a name that no other batch of any stream has. After a stop Spark hands
+    over the last batch again, under the same name, and ``apply`` must leave the table as if it had
+    been given once. It reads the batch several times, so that is cached unless it is a plain scan,
+    which is cheaper to repeat.
+
+    A table that ``mirrors_state`` holds totals from Spark's state store. A stream without stored
+    progress starts those from nothing, so it refuses such a table unless that is empty.
     """
 
     changes: DataFrame
     table: PartitionedTable
-    apply: Callable[[DataFrame, int], object]
+    apply: Callable[[DataFrame, str], object]
     cache_batches: bool = True
+    mirrors_state: bool = False
+
+    @property
+    def progress_folder(self) -> str:
+        return f"{self.table.path}__progress"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the stored progress, and run at an interval such as '1 minute' or until caught up."""
         writer = (
             self.changes.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.path}__progress")
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_batch)
         )
         self.table.open()
         spark = self.changes.sparkSession
+        if self.mirrors_state and self.table.partitions() and not files.list_names(spark, f"{self.progress_folder}/offsets"):
+            raise ForeignTableError(f"{self.table.path} holds rows that this stream did not write; give it another table")
         with session_settings(spark, _stream_settings(spark)):
             return writer.start()
 
@@ -84,5 +103,9 @@ class StreamJob:
         return self.table
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) if self.cache_batches else nullcontext(batch) as rows:
-            self.apply(rows, batch_id)
+        stream_id = json.loads(files.read_note(self.table.spark, f"{self.progress_folder}/metadata"))["id"]
+        with (
+            session_settings(batch.sparkSession, _BATCH_SETTINGS),
+            cached(batch) if self.cache_batches else nullcontext(batch) as rows,
+        ):
+            self.apply(rows, f"{stream_id}/{batch_id}")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.functions.calls import operator_id, or_zero
-from ringledger.functions.time import minutes, second_index, timestamp
+from ringledger.functions.time import SECONDS_PER_DAY, hours, minutes, second_index
+from ringledger.operators.joins import with_keys_of
 from ringledger.schemas import LONG, TEXT, TIME, columns
 from ringledger.sources.warehouse import Warehouse
-from ringledger.streaming.runtime import StreamJob, cached
+from ringledger.sources.workspace import Scratch
+from ringledger.streaming.runtime import StreamJob, days_around
 
 _SESSIONS = columns(
-    operator_id=TEXT, first_start=TIME, last_start=TIME, records=LONG, talk_seconds=LONG, last_batch=LONG
+    operator_id=TEXT, first_start=TIME, last_start=TIME, records=LONG, talk_seconds=LONG, last_batch=TEXT, filed_at=TIME
 )
 
 
@@ -32,13 +36,12 @@ def _pieces(calls: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _extend_sessions(stored: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that new pieces belong to, each with the starts of the stored ones that it ``absorbs``."""
+    """The sessions that new pieces belong to, each with where the stored ones are that it ``absorbs``."""
     in_order = Window.partitionBy("operator_id").orderBy("first_start")
     active_until = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_stored = F.col("last_batch").isNotNull()
     return (
-        stored.join(pieces, "operator_id", "left_semi")
-        .unionByName(pieces, allowMissingColumns=True)
+        stored.unionByName(pieces, allowMissingColumns=True)
         .withColumn("opens", F.when(F.col("first_start") <= active_until + minutes(gap_minutes), 0).otherwise(1))
         .withColumn("session", F.sum("opens").over(in_order))
         .groupBy("operator_id", "session")
@@ -47,7 +50,7 @@ def _extend_sessions(stored: DataFrame, pieces: DataFrame, gap_minutes: int) ->
             F.max("last_start").alias("last_start"),
             F.sum("records").alias("records"),
             F.sum("talk_seconds").alias("talk_seconds"),
-            F.collect_list(F.when(is_stored, F.col("first_start"))).alias("absorbs"),
+            F.collect_list(F.when(is_stored, F.struct("first_start", "filed_at"))).alias("absorbs"),
             F.bool_and(is_stored).alias("unchanged"),
         )
         .where("NOT unchanged")
@@ -58,21 +61,27 @@ def operator_sessions(calls: DataFrame, warehouse: Warehouse, gap_minutes: int =
     """Keep the table ``operator_sessions``; a pause of more than ``gap_minutes`` ends a session.
 
     A late call can bridge two stored sessions, which are then merged. The window sees at most two
-    rows per gap's length of any operator. Sessions carry the number of the batch that last changed
+    rows per gap's length of any operator. Sessions carry the name of the batch that last changed
     them, by which a replayed batch is recognised.
+
+    A session is ``filed_at`` its start if it lasts under a day, and with the undated rows if not.
+    So a batch finds all that it can touch in the days around its own and among those few long ones.
     """
-    table = warehouse.partitioned("operator_sessions", _SESSIONS, "first_start")
+    table = warehouse.partitioned("operator_sessions", _SESSIONS, "filed_at")
+    reach = math.ceil(60 * gap_minutes / SECONDS_PER_DAY)
+    filed_at = F.when(F.col("last_start") < F.col("first_start") + hours(24), F.col("first_start"))
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("start_time")).first()[0]
-        if earliest is None:
-            return
-        stored = table.read().where(F.col("last_start") >= timestamp(earliest) - minutes(gap_minutes))
-        if not stored.where(F.col("last_batch") == batch_id).isEmpty():
-            return
-        with cached(_extend_sessions(stored, _pieces(batch, gap_minutes), gap_minutes)) as changed:
-            absorbed = changed.select("operator_id", F.explode("absorbs").alias("first_start"))
-            table.merge(changed.withColumn("last_batch", F.lit(batch_id)), absorbed, ["operator_id", "first_start"])
+    def extend(batch: DataFrame, batch_name: str) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            pieces = scratch.table(_pieces(batch, gap_minutes))
+            days = table.partitions_of(pieces.selectExpr("explode(array(first_start, last_start)) AS filed_at"))
+            stored = table.read({None, *days_around(days, 1 + reach, reach)})
+            if not days or not stored.where(F.col("last_batch") == batch_name).isEmpty():
+                return
+            related = with_keys_of(stored, pieces, ["operator_id"], scratch)
+            changed = scratch.table(_extend_sessions(related, pieces, gap_minutes))
+            added = changed.withColumns({"last_batch": F.lit(batch_name), "filed_at": filed_at})
+            table.merge(added, changed.select("operator_id", F.inline("absorbs")), ["operator_id", "first_start"])
 
     taken = calls.select(operator_id().alias("operator_id"), "start_time", "talk_time")
-    return StreamJob(taken.dropna(subset=["operator_id", "start_time"]), table, extend)
+    return StreamJob(taken.dropna(subset=["operator_id", "start_time"]), table, extend, cache_batches=False)

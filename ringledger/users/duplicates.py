@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.text import fold_case_and_spacing
 from ringledger.operators.joins import join_null_safe
+from ringledger.sources.workspace import materialise
 
 _PERSON = ("person", "age", "sex", "income", "date_added")
 
@@ -18,7 +19,8 @@ def duplicate_users(users: DataFrame) -> DataFrame:
     income and date exactly. The product may differ.
     """
     people = users.withColumn("person", fold_case_and_spacing("name"))
-    repeated = (
+    # As a stored table, so that Spark can split the entries of a person who is very often repeated.
+    repeated = materialise(
         people.groupBy(*_PERSON)
         .agg(F.min("id_user").alias("first_id"), F.count("*").alias("entries"))
         .where("entries > 1")

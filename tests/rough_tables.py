@@ -54,6 +54,8 @@ _DAMAGE = {
     "app_users": (("id_user", "name"), {"income": f"if({_one_in(50, 'nan', 'id_user')}, 'NaN'::DOUBLE, income)"}),
     "service_dictionary": (("tenant_name", "service"), {}),
     "client_targets": (("client", "date_end"), {}),
+    "dictionary_edits": (("edit_id", "changed_at"), {}),
+    "target_edits": (("edit_id", "changed_at"), {}),
     "job_configs": (("script_name",), {}),
 }
 _FLOODED = {"call_detail": "call_id", "call_detail_legacy": "call_id", "run_events": "seq"}

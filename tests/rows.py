@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger import schemas
+from ringledger.functions.time import index_of_day
 from ringledger.sources.frames import literal_rows
 
 NOON = datetime(2024, 1, 10, 12)
@@ -68,6 +69,10 @@ def after(**offset: float) -> datetime:
     return NOON + timedelta(**offset)
 
 
+def day(year: int, month: int, number: int) -> int:
+    return index_of_day(date(year, month, number))
+
+
 def _numbered(defaults: dict, rows: tuple[dict, ...]) -> list[dict]:
     return [{"call_id": n, "global_interaction_id": f"g{n}", **defaults, **row} for n, row in enumerate(rows, 1)]
 
@@ -89,6 +94,20 @@ def targets(spark: SparkSession, *rows: dict) -> DataFrame:
     return literal_rows(spark, schemas.CLIENT_TARGETS, [{**_TARGET, **row} for row in rows or [{}]])
 
 
+def _edits(spark: SparkSession, schema, defaults: dict, rows: tuple[dict, ...]) -> DataFrame:
+    put = {"changed_at": NOON, "action": "put", **defaults}
+    return literal_rows(spark, schema, [{"edit_id": n, **put, **row} for n, row in enumerate(rows, 1)])
+
+
+def dictionary_edits(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Edits at noon that put the usual version, except for what each row says otherwise."""
+    return _edits(spark, schemas.DICTIONARY_EDITS, _VERSION, rows)
+
+
+def target_edits(spark: SparkSession, *rows: dict) -> DataFrame:
+    return _edits(spark, schemas.TARGET_EDITS, _TARGET, rows)
+
+
 def events(spark: SparkSession, *rows: dict) -> DataFrame:
     """Start events of one run, a minute apart, except for what each row says otherwise."""
     start = {"process_key": "run", "id_script": 1, "type_log": "script", "status": 1}

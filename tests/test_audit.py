@@ -80,3 +80,27 @@ def test_signatures_blank_out_names_and_numbers_of_the_first_line(spark):
     events = rows.events(spark, *({"status": 2, "exception_text": text} for text in texts))
     signatures = keyed(health.error_signatures(events), "signature", "failures")
     assert signatures == {"Lock on ? by #": 2, "can?read' #": 1, "": 1, None: 1}
+
+
+def test_each_irregularity_of_a_run_is_named(spark):
+    start, end, old = {"status": 1}, {"status": 3}, {"event_time": after(days=-2)}
+
+    def write(name, status):
+        return {"type_log": "table", "table_name": name, "status": status}
+
+    runs = {
+        "sound": [start, write("a", 1), write("a", 3), write("a", 1), write("a", 2), end],
+        "still running": [start | old, write("a", 1) | {"event_time": after(hours=4, minutes=10)}],
+        "no_start": [end],
+        "several_starts": [start, start, end],
+        "no_end": [start | old],
+        "no_end,write_left_open": [start | old, write("a", 1) | {"event_time": None}],
+        "several_endings": [start, {"status": 2}, end],
+        "ends_before_start": [start, end | old],
+        "repeated_event": [start | old | {"seq": 0}, start | old | {"seq": 0}, end],
+        "write_not_started": [start, write("a", 3), end],
+        "write_left_open,write_ended_again": [start, write("a", 1), write("b", 1), write("b", 2), write("b", 3), end],
+    }
+    events = rows.events(spark, *(event | {"process_key": key} for key, some in runs.items() for event in some))
+    found = keyed(health.irregular_runs(events, as_of=after(hours=5)), "process_key", "findings")
+    assert found == {key: key for key in runs if "_" in key}

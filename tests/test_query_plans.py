@@ -1,18 +1,30 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
-from datetime import date
+from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from ringledger.callers.sketches import shared_callers
 from ringledger.deliveries import current_calls
 from ringledger.legacy.queries import STANDING_SCOPE
 from ringledger.legacy.report import legacy_report
-from ringledger.mart.days import calls_of_days
+from ringledger.mart.days import calls_of_days, calls_since
 from ringledger.mart.metrics import build_mart
 from ringledger.mart.rollup import hourly_rollup
+from ringledger.models.categorical import CategoricalModel, category
+from ringledger.operators.joins import with_keys_of
+from ringledger.plans.corrections import newer_versions
+from ringledger.quality.redelivery import volume_bridge
 from ringledger.session import session_settings
+from ringledger.sources.inputs import Inputs
+from ringledger.sources.workspace import Scratch
+from ringledger.users.duplicates import duplicate_users
+from tests import rows
 from tests.comparison import assert_same_rows
+from tests.rows import after, bag, day
 
 # The JVM interprets a method with more bytecode than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -65,8 +77,65 @@ def test_copies_of_a_call_are_dropped_before_the_shuffle(inputs, explain):
 
 
 def test_day_and_client_filters_reach_the_scan(inputs, explain):
-    one_day = explain(calls_of_days(inputs.calls, {date(2022, 1, 10)}))
+    one_day = explain(calls_of_days(inputs.calls, {day(2022, 1, 10)}))
     assert "GreaterThanOrEqual(start_time,2022-01-09T21:00)" in one_day
     report = explain(legacy_report(inputs.legacy_calls, STANDING_SCOPE))
     assert "LessThan(start_time,2022-01-13T00:00)" in report
     assert "In(tenant_service_name" in report
+
+
+@pytest.fixture
+def low_threshold(spark):
+    """Only a table of a few rows is broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        yield
+
+
+def test_a_source_that_is_partitioned_by_day_is_pruned(spark, tmp_path, explain):
+    times = [after(days=-5), after(hours=-15), after(hours=8), after(hours=9), None]
+    calls = rows.calls(spark, *({"start_time": time} for time in times))
+    folder = tmp_path / "call_detail.parquet"
+    calls.withColumn("dt", F.to_date("start_time")).write.parquet(str(folder), partitionBy="dt")
+    # Damage that is made up for the test: opening this day would fail the scan.
+    Path(folder, "dt=2024-01-05", "broken.parquet").write_text("not Parquet")
+    dated = Inputs(spark, str(tmp_path), day_column="dt").dated_calls()
+
+    recent, chosen = calls_since(dated, datetime(2024, 1, 9, 21)), calls_of_days(dated, {day(2024, 1, 10), None})
+    assert re.search(r"PartitionFilters: \[.*dt#\d+ >= 2024-01-09", explain(recent))
+    assert recent.columns == chosen.columns == calls.columns
+    assert (set(bag(recent, "call_id")), set(bag(chosen, "call_id"))) == ({(2,), (3,), (4,)}, {(2,), (3,), (5,)})
+
+
+@pytest.mark.usefixtures("low_threshold")
+def test_the_bridge_scans_the_records_twice(inputs, explain):
+    assert explain(volume_bridge(inputs.calls, inputs.dictionary, inputs.targets)).count("call_detail.parquet") == 2
+
+
+@pytest.mark.usefixtures("low_threshold")
+def test_stored_keys_are_sifted_before_a_merge_shuffles_them(inputs, explain):
+    plan = explain(newer_versions(inputs.calls.where("call_id < 100"), inputs.calls), "simple")
+    assert re.search(r"Exchange hashpartitioning\(call_id.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+@pytest.mark.usefixtures("low_threshold")
+def test_sketches_meet_in_one_join_of_blocks(inputs, explain):
+    in_blocks = shared_callers(inputs.calls, tenants_per_block=7)
+    [join] = re.findall(r"\w+Join .*", explain(in_blocks, "simple"))
+    assert "block_a" in join
+    assert_same_rows(in_blocks, shared_callers(inputs.calls, tenants_per_block=1000))
+
+
+@pytest.mark.usefixtures("low_threshold")
+def test_a_feature_with_few_levels_is_broadcast_beside_one_with_many(spark, warehouse, explain):
+    model = CategoricalModel("trial", ("few", "many"), "gaussian", smoothing=1)
+    examples = spark.range(3000).select("id", category(F.col("id") % 3).alias("few"), category("id").alias("many"))
+    model.train(examples, F.col("id") % 3, "id", warehouse)
+    joins = re.findall(r"(\w+Join) \[(\w+)#", explain(model.score(examples, warehouse), "simple"))
+    assert sorted(joins) == [("BroadcastHashJoin", "few"), ("SortMergeJoin", "many")]
+
+
+@pytest.mark.usefixtures("low_threshold")
+def test_skewed_rows_are_joined_with_tables_and_not_with_aggregations(spark, inputs, explain):
+    with Scratch(spark) as scratch:
+        for joined in (duplicate_users(inputs.users), with_keys_of(inputs.calls, inputs.calls, ["from_phone"], scratch)):
+            assert "Join" in explain(joined) and "Aggregate" not in explain(joined)

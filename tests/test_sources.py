@@ -1,23 +1,26 @@
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ringledger.functions.time import day_text, parse_day
 from ringledger.schemas import AMOUNT, DOUBLE, INT, LONG, TEXT, TIME, columns
 from ringledger.session import session_settings
-from ringledger.sources import workspace
+from ringledger.sources import changes, files, workspace
 from ringledger.sources.csv_files import infer_csv, read_csv, write_csv
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.jdbc import Database
 from ringledger.sources.tables import ParquetTable, PartitionedTable
-from tests.rows import NOON, after, bag, data_files, keyed, table
+from tests.faults import killed_after
+from tests.rows import NOON, after, bag, data_files, day, keyed, table
 
 NOTES = columns(id=LONG, at=TIME, text=TEXT)
-DAY = NOON.date()
+DAY = day(2024, 1, 10)
 
 # Made up for the test: text that CSV dialects tend to get wrong.
 AWKWARD_TEXT = (
@@ -44,10 +47,6 @@ AWKWARD_TEXT = (
 IN_CLOCK_GAP = datetime(2021, 3, 14, 2, 30, 0, 123456)
 
 
-class Killed(BaseException):
-    pass
-
-
 @pytest.fixture
 def notes(spark, warehouse) -> PartitionedTable:
     stored = warehouse.partitioned("notes", NOTES, "at").open()
@@ -78,15 +77,15 @@ def test_a_registered_table_can_be_queried_by_name(spark, warehouse, notes):
     try:
         notes.append(table(spark, NOTES, (4, after(days=9))))
         assert warehouse.register("reporting", notes) == name == "reporting.notes"
-        assert bag(spark.sql(f"SELECT id FROM {name} WHERE day > DATE'{DAY}'")) == {(2,): 1, (4,): 1}
+        assert bag(spark.sql(f"SELECT id FROM {name} WHERE day > DATE'{NOON.date()}'")) == {(2,): 1, (4,): 1}
     finally:
         spark.sql("DROP DATABASE reporting CASCADE")
     assert notes.read().count() == 4
 
 
 def test_partitions_can_be_read_on_their_own(notes):
-    assert notes.partitions() == {DAY, date(2024, 1, 11), None}
-    assert set(keyed(notes.read({DAY, None, date(2030, 1, 1)}), "id", "text")) == {1, 3}
+    assert notes.partitions() == {DAY, DAY + 1, None}
+    assert set(keyed(notes.read({DAY, None, day(2030, 1, 1)}), "id", "text")) == {1, 3}
     assert notes.read(set()).collect() == []
 
 
@@ -110,17 +109,46 @@ def test_a_failing_computation_leaves_the_table_alone(notes):
     assert data_files(notes.open().path) == before
 
 
-@pytest.mark.parametrize("kind", [ParquetTable, PartitionedTable])
-def test_a_change_killed_while_files_are_swapped_is_finished_on_opening(spark, warehouse, monkeypatch, kind):
+def test_a_change_writes_its_rows_once_and_adds_to_partitions_that_lose_none(spark, notes, monkeypatch):
+    written, write = [], ParquetTable._write
+
+    def noting(self, rows, path, *arguments, **options):
+        write(self, rows, path, *arguments, **options)
+        written.extend(file.relative_to(path) for file in data_files(path))
+
+    monkeypatch.setattr(ParquetTable, "_write", noting)
+    before, only_gaining = data_files(notes.path), data_files(f"{notes.path}/day=2024-01-11")
+    notes.merge(table(spark, NOTES, (1, after(days=1), "moved"), (4, NOON, "d")), table(spark, NOTES, (1, NOON)), ["id"])
+
+    assert keyed(notes.read(), "id", "text") == {1: "moved", 2: "b", 3: "c", 4: "d"}
+    assert sorted(written) == sorted(file.relative_to(notes.path) for file in data_files(notes.path) - before)
+    assert only_gaining <= data_files(notes.path)
+
+
+def test_a_job_removes_only_the_versions_that_it_published_itself(spark, warehouse, notes):
+    earlier = {file.name for file in data_files(f"{notes.path}/day=2024-01-10")}
+    later_job = warehouse.partitioned("notes", NOTES, "at").open()
+    for text in "xyz":
+        later_job.upsert(table(spark, NOTES, (1, NOON, text)), ["id"])
+    assert {file.name for file in data_files(f"{warehouse.root}/{changes.REPLACED}")} == earlier
+    assert not list(Path(warehouse.root, changes.STAGED).iterdir())
+
+
+def test_days_of_any_year_are_printed_as_spark_prints_them(spark):
+    days = [-800_000, -719_529, -719_528, -719_163, -719_162, -1, 0, 59, 11_016, 2_932_896, 2_932_897, 40_000_000]
+    printed = spark.sql(f"SELECT string(date_from_unix_date(col)) FROM explode(array{tuple(days)})").collect()
+    assert [day_text(index) for index in days] == [row[0] for row in printed]
+    assert [parse_day(row[0]) for row in printed] == days
+
+
+@pytest.mark.parametrize(
+    ("kind", "renames"), [(ParquetTable, 1), (ParquetTable, 2), *((PartitionedTable, count) for count in range(1, 6))]
+)
+def test_a_change_killed_while_files_are_swapped_is_finished_on_opening(spark, warehouse, monkeypatch, kind, renames):
     stored = warehouse.table("notes", NOTES) if kind is ParquetTable else warehouse.partitioned("notes", NOTES, "at")
     stored.append(table(spark, NOTES, (1, NOON, "a"), (2, after(days=1), "b")))
 
-    def lose_everything(self, *_):
-        self.overwrite(table(spark, NOTES))
-        raise Killed
-
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(kind, "_swap_in", lose_everything)
+    with killed_after(monkeypatch, files, "rename", renames):
         stored.rewrite(stored.read().withColumn("text", F.upper("text")))
     assert keyed(stored.open().read(), "id", "text") == {1: "A", 2: "B"}
 

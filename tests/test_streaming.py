@@ -8,11 +8,16 @@ import pytest
 
 from ringledger.audit.health import overdue_runs
 from ringledger.mart.metrics import build_mart
+from ringledger.mart.storage import load_mart
+from ringledger.rules import DEFAULT_RULES
+from ringledger.schemas import BOOLEAN, LONG, TEXT, TIME, columns
+from ringledger.sources import workspace
+from ringledger.sources.tables import ParquetTable
 from ringledger.streaming import aggregates, callbacks, first_contact, ingest, sessions
-from ringledger.streaming.runtime import StreamJob, read_landing
+from ringledger.streaming.runtime import ForeignTableError, StreamJob, read_landing
 from tests import rows
 from tests.comparison import assert_same_rows
-from tests.rows import NOON, OUTBOUND, after, bag, keyed
+from tests.rows import NOON, OUTBOUND, after, bag, data_files, keyed, table
 
 
 def _apply_and_fail(job: StreamJob) -> None:
@@ -99,7 +104,7 @@ def test_a_late_call_joins_two_sessions_across_midnight(spark, feed):
         rows.calls(spark, taken(-30), taken(30), taken(60.5), taken(0, callee_login_id="op.2")),
         rows.calls(spark, taken(0, talk_time=None), taken(0, callee_login_id=None)),
     )
-    assert bag(stored.drop("last_batch")) == Counter(
+    assert bag(stored.drop("last_batch", "filed_at")) == Counter(
         [
             ("op.1", datetime(2024, 1, 10, 23, 30), datetime(2024, 1, 11, 0, 30), 3, 120),
             ("op.1", datetime(2024, 1, 11, 1, 0, 30), datetime(2024, 1, 11, 1, 0, 30), 1, 60),
@@ -144,3 +149,67 @@ def test_run_log_follows_events_that_come_out_of_order(spark, feed):
     starts = keyed(log, "process_key", "date_start")
     assert starts == {"slow": NOON, "open": after(days=-40), "young": after(minutes=10)}
     assert keyed(overdue_runs(log, after(minutes=60)), "process_key", "verdict") == {"slow": "slow", "open": "open"}
+
+
+def _catch_up(define, part, warehouse, landing="landing"):
+    part.write.parquet(warehouse.path(landing), "append")
+    return define(read_landing(warehouse.spark, warehouse.path(landing), part.schema), warehouse).catch_up()
+
+
+def test_the_stream_neither_uses_nor_accepts_a_loaded_mart(spark, warehouse):
+    dimensions = (rows.dictionary(spark), rows.targets(spark))
+    loaded = load_mart(warehouse.mart(), rows.calls(spark, *[{}] * 5), *dimensions)
+    before = data_files(loaded.path)
+
+    def onto_the_loaded_mart(calls, _):
+        assert aggregates.mart_upkeep(calls, *dimensions, warehouse).table.path != loaded.path
+        return aggregates.mart_upkeep(calls, *dimensions, warehouse, name=loaded.name)
+
+    with pytest.raises(ForeignTableError, match="did not write"):
+        _catch_up(onto_the_loaded_mart, rows.calls(spark, {}), warehouse)
+    assert data_files(loaded.path) == before
+
+
+def test_a_new_progress_folder_loses_no_batch_and_a_long_session_is_found(spark, warehouse, monkeypatch):
+    for_days = rows.calls(spark, *({"start_time": after(minutes=30 * n)} for n in range(300)))
+    _catch_up(sessions.operator_sessions, for_days, warehouse)
+    monkeypatch.setattr(StreamJob, "progress_folder", warehouse.path("new_progress"))
+    one_more = rows.calls(spark, {"start_time": after(minutes=30 * 300)})
+    stored = _catch_up(sessions.operator_sessions, one_more, warehouse, "new_landing")
+    assert bag(stored.read(), "first_start", "last_start", "records") == {(NOON, after(minutes=30 * 300), 301): 1}
+
+
+@pytest.mark.parametrize("define", [sessions.operator_sessions, aggregates.queue_alerts, aggregates.run_watch])
+def test_a_small_batch_with_an_ancient_row_reads_and_rewrites_no_unrelated_day(spark, warehouse, monkeypatch, define):
+    def part(*times):
+        if define is aggregates.run_watch:
+            return rows.events(spark, *({"event_time": time, "process_key": str(time)} for time in times))
+        return rows.calls(spark, *({"start_time": time} for time in times))
+
+    stored = _catch_up(define, part(NOON, after(days=5), after(days=10)), warehouse)
+    unrelated = data_files(stored.path) - data_files(f"{stored.path}/day=2024-01-15")
+    scanned, scan = set(), ParquetTable._scan
+    monkeypatch.setattr(ParquetTable, "_scan", lambda self, *paths: scanned.update(paths) or scan(self, *paths))
+    _catch_up(define, part(datetime(1970, 1, 1, 12), after(days=5)), warehouse)
+
+    assert {path for path in scanned if path.startswith(stored.path)} == {f"{stored.path}/day=2024-01-15"}
+    assert len({file.parent for file in unrelated}) == 2 and unrelated <= data_files(stored.path)
+
+
+def test_batches_leave_no_working_files_behind(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
+    call, landing = rows.calls(spark, {}), warehouse.path("landing")
+    for _ in range(3):
+        call.write.parquet(landing, "append")
+    stored = sessions.operator_sessions(read_landing(spark, landing, call.schema, files_per_batch=1), warehouse).catch_up()
+
+    assert bag(stored.read(), "records") == {(3,): 1}
+    assert data_files(tmp_path) == data_files(stored.path) | data_files(landing)
+
+
+def test_legs_that_have_met_before_are_not_paired_again(spark):
+    schema = columns(global_interaction_id=TEXT, call_id=LONG, start_time=TIME, is_request=BOOLEAN, is_new=BOOLEAN)
+    legs = table(spark, schema, *(("same", n, after(minutes=n), n < 3, n % 2 == 0) for n in (1, 2, 3, 4)))
+    with workspace.Scratch(spark) as scratch:
+        matches = bag(callbacks.new_matches(legs, DEFAULT_RULES, scratch), "request_id", "attempt_id")
+    assert matches == Counter([(1, 4), (2, 3), (2, 4)])

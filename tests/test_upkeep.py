@@ -8,21 +8,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger import schemas
+from ringledger.audit.logs import DELIVERED as DELIVERED_EVENTS
 from ringledger.audit.logs import FAILED, FINISHED, STARTED, StoredLogs
+from ringledger.audit.recorder import RunRecorder
 from ringledger.audit.registry import stored_links, stored_scripts
+from ringledger.mart import edits
 from ringledger.mart.metrics import Metric, build_mart
 from ringledger.mart.storage import load_mart
 from ringledger.plans import staging
-from ringledger.plans.backfill import backfill_mart
+from ringledger.plans.archive import CallStore
+from ringledger.plans.backfill import backfill_edits, backfill_mart
 from ringledger.plans.corrections import current_calls_table, merge_delivery
-from ringledger.plans.publication import PublicationError, publish_window
+from ringledger.plans.database_mart import DatabaseStore
+from ringledger.plans.named_tables import NamedTables
+from ringledger.plans.publication import PublicationError, publish_window, read_published, replace_window
 from ringledger.plans.refresh import clear_window, refresh_mart
+from ringledger.sources import files
+from ringledger.sources.changes import Change
 from ringledger.sources.inputs import Inputs
 from ringledger.sources.jdbc import Database
-from ringledger.sources.tables import PartitionedTable
 from tests import rows
 from tests.comparison import assert_same_rows
-from tests.rows import after, bag, data_files, keyed, table
+from tests.faults import killed_after
+from tests.rows import NOON, OUTBOUND, after, bag, data_files, day, keyed, table
 
 AS_OF = datetime(2024, 1, 30, 18)
 CUTOFF = date(2024, 1, 24)
@@ -38,10 +46,6 @@ UNDATED = {"start_time": None}
 REFRESHED = {(23, 23): 1, (24, 0): 2, (1, 15): 1, (None, None): 1}
 
 
-class Killed(BaseException):
-    pass
-
-
 @dataclass(frozen=True)
 class HandMadeInputs(Inputs):
     tables: dict = field(default_factory=dict)
@@ -69,7 +73,11 @@ def source(spark, warehouse) -> HandMadeInputs:
 
 def _arrivals(warehouse):
     """Calls in the stored mart by day of month and hour."""
-    arrived = warehouse.mart().read().where(F.col("metric_order") == int(Metric.ARRIVED)).collect()
+    return _arrivals_in(warehouse.mart().read())
+
+
+def _arrivals_in(mart):
+    arrived = mart.where(F.col("metric_order") == int(Metric.ARRIVED)).collect()
     assert len(arrived) == len({(row.dt_d, row.dt_n_h) for row in arrived})
     return {(row.dt_d and row.dt_d.day, row.dt_n_h): row.chisl for row in arrived}
 
@@ -129,14 +137,7 @@ def test_a_failed_refresh_is_logged_and_changes_nothing(source, warehouse):
 
 def test_a_refresh_killed_in_mid_write_is_repaired_by_the_next(source, warehouse, monkeypatch):
     settled = data_files(f"{warehouse.mart().path}/day=2024-01-23")
-    write = PartitionedTable.overwrite_partitions
-
-    def write_one_day_and_die(self, window):
-        write(self, window.where("day(dt_d) = 24"))
-        raise Killed
-
-    with monkeypatch.context() as patch, pytest.raises(Killed):
-        patch.setattr(PartitionedTable, "overwrite_partitions", write_one_day_and_die)
+    with killed_after(monkeypatch, Change, "apply", counts=lambda _, step: "day=" in step.path):
         refresh_mart(source, warehouse, as_of=AS_OF)
     assert _arrivals(warehouse) != REFRESHED
     assert _last_runs(source, warehouse) == {"job_call_detail": LAST_RUN}
@@ -147,6 +148,49 @@ def test_a_refresh_killed_in_mid_write_is_repaired_by_the_next(source, warehouse
     assert bag(StoredLogs(warehouse).script_log.read(), "id_status_process") == {(STARTED,): 1, (FINISHED,): 1}
 
 
+def test_a_run_killed_at_any_step_shows_in_the_logs_and_advances_nothing(spark, source, warehouse, monkeypatch):
+    logs = StoredLogs(warehouse).open()
+    logs.script_log.store(DELIVERED_EVENTS, table(spark, schemas.SCRIPT_LOG, ("earlier", 4, LAST_RUN, LAST_RUN, FAILED)))
+    expected = Counter([("job_call_detail", FAILED, 0, True)])
+    # The statuses of the run, the staging and the mart's write after each of the six entries.
+    for entries, statuses in enumerate([(1,), (1, 1), (1, 3), (1, 3, 1), (1, 3, 3), (3, 3, 3)], 1):
+        of_other_runs = data_files(logs.script_log.table.path) | data_files(logs.table_log.table.path)
+        with killed_after(monkeypatch, RunRecorder, "_record", entries):
+            refresh_mart(source, warehouse, as_of=AS_OF)
+
+        steps = zip(("job_call_detail", "temp_call_detail", "mart_call_detail"), statuses, strict=False)
+        expected.update((name, status, 0, True if status == FINISHED else None) for name, status in steps)
+        assert _trail(source, warehouse) == expected
+        assert of_other_runs <= data_files(warehouse.root)
+    assert _last_runs(source, warehouse) == {"job_call_detail": LAST_RUN}
+
+
+def test_a_database_mart_keeps_its_older_days_and_outlasts_a_failed_write(spark, source, warehouse, monkeypatch):
+    database = Database.private(spark)
+    for name in ("call_detail", "service_dictionary", "client_targets"):
+        database.replace(name, source.tables.pop(name))
+    database.replace("mart_call_detail", warehouse.mart().read())
+
+    replace_table, store = Database.replace, DatabaseStore(database)
+    with monkeypatch.context() as patch, pytest.raises(PublicationError):
+        patch.setattr(Database, "replace", lambda self, name, sent: replace_table(self, name, sent.union(sent)))
+        refresh_mart(source, warehouse, as_of=AS_OF, store=store)
+    assert_same_rows(read_published(database, "mart_call_detail"), warehouse.mart().read())
+
+    refresh_mart(source, warehouse, as_of=AS_OF, store=store)
+    assert _arrivals_in(read_published(database, "mart_call_detail")) == REFRESHED
+    assert warehouse.table("temp_call_detail", schemas.CALLS).read().count() == 3
+    assert refresh_mart(source, warehouse, as_of=AS_OF, store=store) is None
+
+
+def test_replacing_a_window_creates_the_table_and_a_failed_transaction_is_undone(spark, source, warehouse):
+    database, mart = Database.private(spark), warehouse.mart().read()
+    replace_window(mart, database, "mart", CUTOFF)
+    with pytest.raises(Exception, match="does not exist"):
+        database.transact("DELETE FROM mart", "DELETE FROM missing")
+    assert _arrivals_in(read_published(database, "mart")) == {(24, 0): 1, (26, 15): 1}
+
+
 def test_clearing_the_window_spares_earlier_and_undated_rows(source, warehouse):
     clear_window(warehouse.mart(), CUTOFF)
     assert _arrivals(warehouse) == {(23, 23): 1, (None, None): 1}
@@ -158,7 +202,7 @@ def test_backfill_rewrites_only_the_days_of_new_records(spark, source, warehouse
     source.tables["call_detail"] = rows.calls(spark, *known, BEFORE_CUTOFF | new, UNDATED | new)
     untouched = data_files(f"{warehouse.mart().path}/day=2024-01-24")
 
-    assert backfill_mart(source, warehouse.mart(), new["loaded_at"]) == {date(2024, 1, 23), None}
+    assert backfill_mart(source, warehouse.mart(), new["loaded_at"]) == {day(2024, 1, 23), None}
     assert_same_rows(warehouse.mart().read(), build_mart(source.calls, source.dictionary, source.targets))
     assert untouched <= data_files(warehouse.mart().path)
 
@@ -170,6 +214,101 @@ def test_placeholder_times_at_both_ends_of_the_calendar_do_not_stop_a_backfill(s
     assert bag(warehouse.mart().read(days).selectExpr("year(dt_d)")) == {(1,): 19, (10_000,): 19}
 
 
+def test_a_backfill_of_one_ancient_day_leaves_another_alone(spark, source, warehouse):
+    old = {"start_time": datetime(1899, 12, 30), "loaded_at": NOON}
+    mart = load_mart(warehouse.mart(), rows.calls(spark, old), source.dictionary, source.targets)
+    source.tables["call_detail"] = rows.calls(spark, old, {"start_time": datetime(1753, 1, 1)})
+    untouched = data_files(mart.path)
+
+    days = backfill_mart(source, mart, LAST_RUN)
+    assert days == {day(1753, 1, 1)} and bag(mart.read(days).selectExpr("year(dt_d)")) == {(1753,): 19}
+    assert untouched <= data_files(mart.path)
+
+
+def test_the_last_proper_edit_of_a_key_replaces_all_its_rows(spark):
+    versions = rows.dictionary(spark, {}, {}, {"service_name": None}, {"service_name": "0"})
+    log = rows.dictionary_edits(
+        spark,
+        {"service": "Later", "changed_at": after(days=1), "client": None},
+        {"service": "Outranked"},
+        {"service": "Tied"},
+        {"service": "Draft", "action": "PUT", "changed_at": after(days=2)},
+        {"service_name": None, "action": "delete"},
+    )
+    key = ("tenant_name", "service_name", "date_start")
+    for before, sales in ((after(days=1), ("Acme", "Tied")), (None, (None, "Later"))):
+        edited = edits.apply_edits(versions, log.union(log), key, before)
+        assert keyed(edited, "service_name", "client", "service") == {"sales": sales, "0": ("Acme", "Sales")}
+
+
+def test_edits_rebuild_just_the_days_whose_contacts_they_change(spark, source, warehouse):
+    def only_on(days):
+        return {"date_start": after(days=days), "date_end": after(days=days)}
+
+    calls = [{"start_time": after(days=days)} for days in range(6)]
+    calls += [{"start_time": after(days=6), **OUTBOUND}, {"start_time": after(days=7), "caller_phone_type": "INTERNAL"}]
+    source.tables.update(
+        call_detail=rows.calls(spark, *calls),
+        dictionary_edits=rows.dictionary_edits(
+            spark,
+            {"covenant": "only a detail"},
+            only_on(1),
+            only_on(2),
+            only_on(2) | {"action": "delete"},
+            only_on(3) | {"changed_at": after(days=-1)},
+            only_on(7),
+        ),
+        target_edits=rows.target_edits(spark, only_on(4) | {"sl_sec": 5}, only_on(6), {"date_end": datetime(2024, 12, 31, 9)}),
+    )
+    mart = load_mart(warehouse.mart(), source.calls, *edits.edited_dimensions(source, NOON))
+    before = data_files(mart.path)
+
+    assert backfill_edits(source, mart, NOON) == {day(2024, 1, 11), day(2024, 1, 14)}
+    assert {file.parent.name for file in before - data_files(mart.path)} == {"day=2024-01-11", "day=2024-01-14"}
+    assert_same_rows(mart.read(), build_mart(source.calls, *edits.edited_dimensions(source)))
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3, 4])
+def test_archiving_that_is_stopped_anywhere_loses_and_doubles_nothing(spark, warehouse, monkeypatch, renames):
+    november, december = {"start_time": datetime(2023, 11, 5)}, {"start_time": datetime(2023, 12, 31, 23, 59, 59)}
+    first, late = rows.calls(spark, december, november, {}, UNDATED), rows.calls(spark, december)
+    store = CallStore(warehouse)
+    store.live.append(first)
+    store.archive_before(date(2024, 1, 20))
+    untouched = data_files(f"{store.archive.path}/dt_year=2023/dt_month=11")
+
+    store.live.append(late)
+    with killed_after(monkeypatch, files, "rename", renames):
+        store.archive_before(date(2024, 1, 1))
+    store = CallStore(warehouse)
+    store.archive_before(date(2024, 1, 1))
+
+    assert bag(store.read().drop("store", "dt_year", "dt_month")) == bag(first.union(late))
+    assert bag(store.read(), "store", "dt_year", "dt_month") == {
+        ("archive", "2023", "11"): 1,
+        ("archive", "2023", "12"): 2,
+        ("live", "2024", "01"): 1,
+        ("live", None, None): 1,
+    }
+    assert len(untouched) == 1 and len(data_files(store.archive.path) - untouched) == 1
+
+
+def test_named_tables_show_appended_rows_and_keep_them_when_set_up_again(spark, source, warehouse):
+    try:
+        tables = NamedTables(warehouse, "named")
+        tables.append("products", table(spark, schemas.PRODUCTS, (1, ""), (1, None)))
+        tables.append("mart_call_detail", table(spark, schemas.MART, (datetime(2030, 1, 1),)))
+        described = NamedTables(warehouse, "named").describe().collect()
+    finally:
+        spark.sql("DROP DATABASE named CASCADE")
+    figures = {row[:2]: row[2:] for row in described}
+    assert len(figures) == len(schemas.MART) + len(schemas.USERS) + len(schemas.PRODUCTS)
+    assert figures["products", "name_product"] == ("string", 2, 1)
+    assert figures["users", "id_user"] == ("bigint", 0, 0)
+    assert figures["mart_call_detail", "dt_d"] == ("timestamp_ntz", 4 * 19 + 1, 19)
+    assert figures["mart_call_detail", "chisl"][0] == "decimal(38,6)"
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0)])
 def test_deliveries_merge_in_any_order(spark, warehouse, order):
     moved = {"call_id": 1, "loaded_at": after(days=3), "start_time": after(days=1), "custom1": None}
