@@ -29,14 +29,15 @@ def _join_parts(parts: DataFrame, *keys: str) -> DataFrame:
         F.max("tail").alias("tail"),
         F.expr("array_join(sort_array(collect_list(struct(head, route))).route, '>') AS route"),
         F.expr("array_distinct(flatten(collect_set(logins))) AS logins"),
-        *(F.sum(total).alias(total) for total in ("legs", "transfers", "wait_seconds", "talk_seconds")),
+        *(F.sum(total).alias(total) for total in ("legs", "transfers", "operators", "wait_seconds", "talk_seconds")),
     )
 
 
 def interaction_journeys(calls: DataFrame) -> DataFrame:
     """Each inbound interaction as the customer experienced it, with the services it passed through.
 
-    An interaction too large for one task is assembled slice by slice first.
+    An interaction too large for one task is assembled slice by slice first, and its operators are
+    counted by a distinct count of their own instead of being listed.
     """
     window, parts = ordered_legs(
         calls,
@@ -45,6 +46,7 @@ def interaction_journeys(calls: DataFrame) -> DataFrame:
         F.struct(*CALL_ORDER, "disposition").alias("tail"),
         service_key().alias("route"),
         F.array("callee_login_id").alias("logins"),
+        F.lit(0).alias("operators"),
         F.lit(1).alias("legs"),
         ended_with(codes.PASSED_ON).cast("int").alias("transfers"),
         total_seconds(or_zero("queue_time"), or_zero("pending_time")).alias("wait_seconds"),
@@ -52,7 +54,9 @@ def interaction_journeys(calls: DataFrame) -> DataFrame:
     )
     parts, sliced = window.split(parts)
     if sliced is not None:
-        parts = parts.unionByName(_join_parts(sliced, INTERACTION, SLICE), allowMissingColumns=True)
+        slices = _join_parts(sliced, INTERACTION, SLICE).drop("logins")
+        counted = sliced.groupBy(INTERACTION).agg(F.expr("count(DISTINCT logins[0]) AS operators"))
+        parts = parts.unionByName(slices, allowMissingColumns=True).unionByName(counted, allowMissingColumns=True)
     # Nearly every interaction is down to a row or two, so combining before the shuffle saves nothing.
     return _join_parts(parts.repartition(INTERACTION), INTERACTION).selectExpr(
         INTERACTION,
@@ -62,7 +66,7 @@ def interaction_journeys(calls: DataFrame) -> DataFrame:
         "transfers",
         "route",
         "tail.disposition AS last_disposition",
-        "bigint(size(array_compact(logins))) AS operators",
+        "operators + size(array_compact(logins)) AS operators",
         "wait_seconds",
         "talk_seconds",
     )
