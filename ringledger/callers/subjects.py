@@ -82,7 +82,8 @@ def _with_terms(spellings: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("counts"))
     )
     wording = F.coalesce(F.sha2(F.to_json("counts"), 256), "digest").alias("wording")
-    return identified.join(counted, "digest", "left").select("subject", "records", wording, F.col("counts.term").alias("terms"))
+    terms = F.col("counts.term").alias("terms")
+    return identified.join(counted, "digest", "left").select("subject", "records", wording, terms)
 
 
 def _contained(inner: DataFrame, outer: DataFrame, scratch: Scratch) -> DataFrame:
@@ -151,4 +152,5 @@ def group_subjects(subjects: DataFrame, topic_records: int = 10) -> DataFrame:
         joined = _joined_topics(wordings.where(~is_topic), wordings.where(is_topic), scratch)
         grouped = spellings.join(wordings.select("wording", "label").join(joined, "wording", "left"), "wording")
         relation = "coalesce(relation, IF(subject = label, 'canonical', 'variant')) AS relation"
-        return materialise(grouped.selectExpr("subject", "records", "coalesce(topic, label) AS subject_group", relation))
+        group = "coalesce(topic, label) AS subject_group"
+        return materialise(grouped.selectExpr("subject", "records", group, relation))

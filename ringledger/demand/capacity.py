@@ -93,7 +93,8 @@ def staffing_gaps(
     weekday, hour = F.weekday(day_of("hour_start")) + 1, F.hour("hour_start")
     tenant = Window.partitionBy("tenant_name")
     usual_handle = F.try_divide(F.sum(F.expr("mean_handle * answered")).over(tenant), F.sum("answered").over(tenant))
-    hours = _hourly_traffic(calls, target_seconds, rules).withColumn("mean_handle", F.coalesce("mean_handle", usual_handle))
+    hours = _hourly_traffic(calls, target_seconds, rules)
+    hours = hours.withColumn("mean_handle", F.coalesce("mean_handle", usual_handle))
     return (
         _with_need(hours, target_level, target_seconds)
         .fillna(1, "operators")

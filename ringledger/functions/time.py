@@ -164,5 +164,6 @@ def calendar_parts(time: Column | str) -> dict[str, Column]:
 def year_and_month(time: Column | str) -> dict[str, Column]:
     """The year as four digits and the month as two, which sort as text."""
     parts = calendar_parts(time)
-    year = F.when(parts["dt_year"].rlike(r"\A[0-9]{1,3}\z"), F.lpad(parts["dt_year"], 4, "0")).otherwise(parts["dt_year"])
-    return {"dt_year": year, "dt_month": parts["dt_month"]}
+    year = parts["dt_year"]
+    padded = F.when(year.rlike(r"\A[0-9]{1,3}\z"), F.lpad(year, 4, "0")).otherwise(year)
+    return {"dt_year": padded, "dt_month": parts["dt_month"]}

@@ -62,10 +62,10 @@ def change_drivers(mart: DataFrame) -> DataFrame:
         .agg(*(F.zeroifnull(F.sum(name)).cast("double").alias(name) for name in ("chisl", "znam")))
     )
     sums = ("part", "base", "old_part", "old_base")
-    both_roles = f"stack(2, week, chisl, znam, 0d, 0d, week + 7, 0d, 0d, chisl, znam) AS (week_start, {', '.join(sums)})"
+    both_roles = F.expr("stack(2, week, chisl, znam, 0d, 0d, week + 7, 0d, 0d, chisl, znam)").alias("week_start", *sums)
     client = Window.partitionBy(*unit)
     return (
-        weekly.selectExpr(*REPORT_NAMES, "metric_order", both_roles)
+        weekly.select(*REPORT_NAMES, "metric_order", both_roles)
         .groupBy(*unit, "tenant", "service")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .withColumns({"total": F.sum("base").over(client), "old_total": F.sum("old_base").over(client)})

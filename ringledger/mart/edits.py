@@ -85,6 +85,7 @@ def touched_days(calls: DataFrame, old: Dimensions, new: Dimensions, rules: Rule
 
         def matched(state: Dimensions) -> DataFrame:
             contacts = enrichment.match_contacts(suspects, state.dictionary, rules)
-            return enrichment.attach_targets(contacts, state.targets).select(*_MATCHED_ON, *REPORT_NAMES, *TARGET_VALUES)
+            targeted = enrichment.attach_targets(contacts, state.targets)
+            return targeted.select(*_MATCHED_ON, *REPORT_NAMES, *TARGET_VALUES)
 
         return report_days(_differing(matched(old), matched(new)), rules)

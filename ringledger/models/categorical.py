@@ -9,7 +9,7 @@ one with a handful of levels is broadcast however many the others have.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -74,7 +74,7 @@ class CategoricalModel:
             effects = LabelledTable(warehouse.spark, scratch.new_path(), _MEASURED_EFFECTS, "feature")
             effects.append(self._measure_effects(examples, overall_mean))
             anchored = examples.unionByName(anchors, allowMissingColumns=True)
-            encoded = self._encode(anchored, effects, "effect_without_fold", ["fold"])
+            encoded = self._encode(anchored, effects, "effect_without_fold", "fold")
             regression = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE)
             weights = regression.fit(scratch.table(encoded.select("features", "label")))
             run_together(
@@ -109,7 +109,7 @@ class CategoricalModel:
             )
         )
 
-    def _encode(self, rows: DataFrame, effects: LabelledTable, effect: str, further_keys: Sequence[str] = ()) -> DataFrame:
+    def _encode(self, rows: DataFrame, effects: LabelledTable, effect: str, *further_keys: str) -> DataFrame:
         names = [f"{feature}_effect" for feature in self.features]
         for feature, name in zip(self.features, names, strict=True):
             lookup = effects.read_part(feature).selectExpr(f"level AS {feature}", *further_keys, f"{effect} AS {name}")

@@ -50,8 +50,8 @@ def solve_by_sweeps(constants: DataFrame, weights: DataFrame, guess: float = 1,
                 F.expr("sum(weight * residual) AS residual"),
             )
 
-        first = gathered(constants.select("node", F.lit(0.0).alias("value"), (F.col("value") * guess).alias("residual")))
-        stored = state = first.withColumn("residual", F.expr("constant + residual - value"))
+        guessed = constants.select("node", F.lit(0.0).alias("value"), (F.col("value") * guess).alias("residual"))
+        stored = state = gathered(guessed).withColumn("residual", F.expr("constant + residual - value"))
         while True:
             for _ in range(_SWEEPS_PER_PASS):
                 state = gathered(state)

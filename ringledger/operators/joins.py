@@ -37,12 +37,15 @@ def sift_by_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     Each key sets a bit in a filter of bounded size, which is broadcast. Put it before an exact join.
     """
-    word, bit = f"pmod(xxhash64(`{key}`), {_FILTER_WORDS})", f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))"
+    word = f"pmod(xxhash64(`{key}`), {_FILTER_WORDS})"
+    bit = f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))"
     words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bit} & _bits) <> 0"), "left_semi")
 
 
-def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows: int, scratch: Scratch) -> DataFrame:
+def join_in_lanes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lane_rows: int, scratch: Scratch
+) -> DataFrame:
     """An inner join whose output can be far larger than its input, which Spark's handling of skew does not see.
 
     A key with many ``left`` rows is dealt into lanes of about ``lane_rows``. Each lane gets all of

@@ -33,9 +33,10 @@ class CallStore:
         if not days:
             return
         loaded = self.live.read(days)
+        staying = loaded.where(~is_closed | F.col("start_time").isNull())
         with self.live.change() as change:
             self.archive.stage_addition(change, loaded.where(is_closed))
-            self.live.stage(change, loaded.where(~is_closed | F.col("start_time").isNull()), map(self.live.folder, days))
+            self.live.stage(change, staying, map(self.live.folder, days))
 
     def read(self) -> DataFrame:
         """Every record, with the ``store`` that holds it and the year and month of its start."""

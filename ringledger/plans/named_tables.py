@@ -17,9 +17,9 @@ class NamedTables:
 
     def __init__(self, warehouse: Warehouse, namespace: str) -> None:
         self._warehouse, self._namespace = warehouse, namespace
-        tables = (warehouse.mart(), warehouse.table("users", schemas.USERS), warehouse.table("products", schemas.PRODUCTS))
-        self._tables = {table.name: table.open() for table in tables}
-        for table in tables:
+        users, products = warehouse.table("users", schemas.USERS), warehouse.table("products", schemas.PRODUCTS)
+        self._tables = {table.name: table.open() for table in (warehouse.mart(), users, products)}
+        for table in self._tables.values():
             warehouse.register(namespace, table)
 
     def append(self, name: str, rows: DataFrame) -> None:

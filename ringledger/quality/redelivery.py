@@ -56,7 +56,8 @@ def volume_bridge(
     current = current_calls(calls, is_counted).select("tenant_name", month, F.lit(1).alias("current"))
 
     twice = calls.select("*", month, F.explode(F.lit([True, False])).alias("as_delivered"))
-    mapped = customer_contacts(twice.withColumn("start_time", F.expr("IF(as_delivered, NULL, start_time)")), dictionary, rules)
+    twice = twice.withColumn("start_time", F.expr("IF(as_delivered, NULL, start_time)"))
+    mapped = customer_contacts(twice, dictionary, rules)
     target_counts = flatten(target_periods(targets), PERIOD_KEY, tick=F.lit(1), targets=F.lit(True))
     times, is_mapped = F.greatest("targets", F.lit(1)), ~F.col("as_delivered")
     stages = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +35,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
+    try:
+        entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    except Py4JJavaError:
+        # Another job may have removed its own working folder just now.
+        if file_system.exists(location):
+            raise
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return [entry.getPath().getName() for entry in entries]
 
 
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:

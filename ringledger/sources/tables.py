@@ -55,7 +55,7 @@ class ParquetTable:
 
     def open(self, initial: DataFrame | None = None) -> Self:
         """Make the table ready for use, creating it if absent, empty or with ``initial`` rows."""
-        self.recover()
+        Change.finish_pending(self.spark, self._root, self.name)
         if not files.exists(self.spark, self.path):
             if initial is None:
                 self.append(literal_rows(self.spark, self.schema))
@@ -63,10 +63,6 @@ class ParquetTable:
                 self.rewrite(initial)
         return self
 
-    def recover(self) -> None:
-        """Finish a change whose job was stopped while publishing it."""
-        Change.finish_pending(self.spark, self._root, self.name)
-
     def read(self) -> DataFrame:
         return self._scan(self.path).select(*self.schema.names)
 
@@ -215,9 +211,8 @@ class LabelledTable(ParquetTable):
         return self._scan_folders([f"{self.label}={value}"]).drop(self.label)
 
     def replace_part(self, value: str, rows: DataFrame) -> Self:
-        """Make ``rows`` all that one label has. Different labels can be written at the same time."""
-        with self.change() as change:
-            self.stage(change, rows.withColumn(self.label, F.lit(value)), [f"{self.label}={value}"])
+        """Store some ``rows`` in place of all that one label has. Different labels can be written at once."""
+        self._write(rows.withColumn(self.label, F.lit(value)), self.path, "overwrite", partitionOverwriteMode="dynamic")
         return self
 
     def _layout(self) -> dict[str, Column]:

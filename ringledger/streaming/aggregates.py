@@ -83,8 +83,9 @@ def run_watch(events: DataFrame, warehouse: Warehouse, buckets: int = 16) -> Str
     seen = HashedTable(warehouse.spark, warehouse.path("live_script_events"), of_runs.schema, "process_key", buckets)
 
     def fold(batch: DataFrame, _: str) -> None:
+        seen.append(batch)
         with Scratch(batch.sparkSession) as scratch:
-            history = scratch.table(with_keys_of(seen.append(batch).read_beside(batch), batch, ["process_key"], scratch))
+            history = scratch.table(with_keys_of(seen.read_beside(batch), batch, ["process_key"], scratch))
             starts = history.where(F.col("status") == STARTED).selectExpr("process_key", "event_time AS date_start")
             table.merge(script_run_log(history), starts, ["process_key"])
 

@@ -92,8 +92,9 @@ class StreamJob:
         )
         self.table.open()
         spark = self.changes.sparkSession
-        if self.mirrors_state and self.table.partitions() and not files.list_names(spark, f"{self.progress_folder}/offsets"):
-            raise ForeignTableError(f"{self.table.path} holds rows that this stream did not write; give it another table")
+        has_progress = files.list_names(spark, f"{self.progress_folder}/offsets")
+        if self.mirrors_state and self.table.partitions() and not has_progress:
+            raise ForeignTableError(f"{self.table.path} holds rows that this stream did not write; use another table")
         with session_settings(spark, _stream_settings(spark)):
             return writer.start()
 

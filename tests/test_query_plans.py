@@ -137,5 +137,6 @@ def test_a_feature_with_few_levels_is_broadcast_beside_one_with_many(spark, ware
 @pytest.mark.usefixtures("low_threshold")
 def test_skewed_rows_are_joined_with_tables_and_not_with_aggregations(spark, inputs, explain):
     with Scratch(spark) as scratch:
-        for joined in (duplicate_users(inputs.users), with_keys_of(inputs.calls, inputs.calls, ["from_phone"], scratch)):
+        of_known_callers = with_keys_of(inputs.calls, inputs.calls, ["from_phone"], scratch)
+        for joined in (duplicate_users(inputs.users), of_known_callers):
             assert "Join" in explain(joined) and "Aggregate" not in explain(joined)

@@ -118,7 +118,8 @@ def test_a_change_writes_its_rows_once_and_adds_to_partitions_that_lose_none(spa
 
     monkeypatch.setattr(ParquetTable, "_write", noting)
     before, only_gaining = data_files(notes.path), data_files(f"{notes.path}/day=2024-01-11")
-    notes.merge(table(spark, NOTES, (1, after(days=1), "moved"), (4, NOON, "d")), table(spark, NOTES, (1, NOON)), ["id"])
+    added = table(spark, NOTES, (1, after(days=1), "moved"), (4, NOON, "d"))
+    notes.merge(added, table(spark, NOTES, (1, NOON)), ["id"])
 
     assert keyed(notes.read(), "id", "text") == {1: "moved", 2: "b", 3: "c", 4: "d"}
     assert sorted(written) == sorted(file.relative_to(notes.path) for file in data_files(notes.path) - before)

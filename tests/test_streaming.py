@@ -201,7 +201,8 @@ def test_batches_leave_no_working_files_behind(spark, warehouse, tmp_path, monke
     call, landing = rows.calls(spark, {}), warehouse.path("landing")
     for _ in range(3):
         call.write.parquet(landing, "append")
-    stored = sessions.operator_sessions(read_landing(spark, landing, call.schema, files_per_batch=1), warehouse).catch_up()
+    one_by_one = read_landing(spark, landing, call.schema, files_per_batch=1)
+    stored = sessions.operator_sessions(one_by_one, warehouse).catch_up()
 
     assert bag(stored.read(), "records") == {(3,): 1}
     assert data_files(tmp_path) == data_files(stored.path) | data_files(landing)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringledger import schemas
-from ringledger.audit.logs import DELIVERED as DELIVERED_EVENTS
 from ringledger.audit.logs import FAILED, FINISHED, STARTED, StoredLogs
 from ringledger.audit.recorder import RunRecorder
 from ringledger.audit.registry import stored_links, stored_scripts
@@ -150,7 +149,7 @@ def test_a_refresh_killed_in_mid_write_is_repaired_by_the_next(source, warehouse
 
 def test_a_run_killed_at_any_step_shows_in_the_logs_and_advances_nothing(spark, source, warehouse, monkeypatch):
     logs = StoredLogs(warehouse).open()
-    logs.script_log.store(DELIVERED_EVENTS, table(spark, schemas.SCRIPT_LOG, ("earlier", 4, LAST_RUN, LAST_RUN, FAILED)))
+    logs.script_log.store("earlier", table(spark, schemas.SCRIPT_LOG, ("earlier", 4, LAST_RUN, LAST_RUN, FAILED)))
     expected = Counter([("job_call_detail", FAILED, 0, True)])
     # The statuses of the run, the staging and the mart's write after each of the six entries.
     for entries, statuses in enumerate([(1,), (1, 1), (1, 3), (1, 3, 1), (1, 3, 3), (3, 3, 3)], 1):
@@ -258,7 +257,9 @@ def test_edits_rebuild_just_the_days_whose_contacts_they_change(spark, source, w
             only_on(3) | {"changed_at": after(days=-1)},
             only_on(7),
         ),
-        target_edits=rows.target_edits(spark, only_on(4) | {"sl_sec": 5}, only_on(6), {"date_end": datetime(2024, 12, 31, 9)}),
+        target_edits=rows.target_edits(
+            spark, only_on(4) | {"sl_sec": 5}, only_on(6), {"date_end": datetime(2024, 12, 31, 9)}
+        ),
     )
     mart = load_mart(warehouse.mart(), source.calls, *edits.edited_dimensions(source, NOON))
     before = data_files(mart.path)

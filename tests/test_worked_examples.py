@@ -26,7 +26,7 @@ SAME = {"global_interaction_id": "same"}
 def _lost_call_rates(spark, *values):
     """Mart rows from tuples of the week after the usual one, service, lost calls and eligible calls."""
     fixed = {"client": "Acme", "call_type": "in", "metric_order": int(Metric.LCR)}
-    listed = [{"dt_d": after(weeks=week), "service": name, "chisl": lost, "znam": of} for week, name, lost, of in values]
+    listed = [{"dt_d": after(weeks=n), "service": name, "chisl": lost, "znam": of} for n, name, lost, of in values]
     return literal_rows(spark, schemas.MART, [fixed | row for row in listed])
 
 
@@ -47,7 +47,8 @@ def test_correction_profile(spark):
         return {"call_id": call_id, "loaded_at": after(hours=hours), **SAME, **values}
 
     undone = [delivery(1, 0), delivery(1, 1, acw_time=9), delivery(1, 2, custom1=None)]
-    calls = rows.calls(spark, *undone, delivery(2, 0), delivery(2, 6, custom1="Other", hold_time=1), *[delivery(3, 0)] * 2)
+    corrected = [delivery(2, 0), delivery(2, 6, custom1="Other", hold_time=1)]
+    calls = rows.calls(spark, *undone, *corrected, *[delivery(3, 0)] * 2)
     assert bag(redelivery.correction_profile(calls)) == Counter([("custom1", 2, 4.0, 6.0), ("hold_time", 1, 6.0, 6.0)])
 
 
@@ -85,7 +86,7 @@ def test_transfer_flows(spark):
     passed_on = {"disposition": "TRANSFERRED"}
     lost_there = {"service_name": "support", "disposition": "ABANDONED_QUEUE", "start_time": after(minutes=1)}
     flows = transfers.transfer_flows(rows.calls(spark, SAME | lost_there, SAME | passed_on, passed_on, {}))
-    assert bag(flows) == Counter([("t0", "sales", True, "t0", "support", 1, 1), ("t0", "sales", False, None, None, 1, 0)])
+    assert bag(flows) == {("t0", "sales", True, "t0", "support", 1, 1): 1, ("t0", "sales", False, None, None, 1, 0): 1}
 
 
 def test_wait_percentiles(spark):
@@ -123,7 +124,8 @@ def test_late_arrival_profile(spark):
 
 def test_dictionary_coverage(spark):
     dictionary = rows.dictionary(spark, {}, {"date_end": NOON}, {"date_end": NOON}, {"service_name": "0"})
-    calls = rows.calls(spark, {}, {"start_time": after(seconds=1)}, {"start_time": after(days=-99)}, {"service_name": None})
+    starts = ({"start_time": time} for time in (NOON, after(seconds=1), after(days=-99)))
+    calls = rows.calls(spark, *starts, {"service_name": None})
     assert bag(coverage.dictionary_coverage(calls, dictionary)) == {("t0", "sales", 3, 1, 1, 2): 1}
 
 
