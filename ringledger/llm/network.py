@@ -28,8 +28,11 @@ class Network:
     parameters: list[np.ndarray]
     temperature: float = 1.0
 
+    def standardised(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.centre) / self.scale
+
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return self._forward((features - self.centre) / self.scale)[1]
+        return self._forward(self.standardised(features))[1]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(features) / self.temperature)
@@ -61,8 +64,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """
     ones, zeros = labels.sum(), (1 - labels).sum()
     targets = labels * (ones + 1) / (ones + 2) + (1 - labels) / (zeros + 2)
-    scaled = logits / _TEMPERATURES[:, None]
-    return float(_TEMPERATURES[np.argmin((np.logaddexp(0, scaled) - targets * scaled).sum(axis=1))])
+    return float(min(_TEMPERATURES, key=lambda by: np.sum(np.logaddexp(0, logits / by) - targets * logits / by)))
 
 
 def fit_network(
@@ -82,20 +84,24 @@ def fit_network(
     if len(np.unique(labels)) < 2:
         return network
 
-    calibrates = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
-    taught, answers = features[~calibrates].astype(np.float64), labels[~calibrates]
-    network.centre, network.scale = taught.mean(axis=0), (taught.std(axis=0) + 1e-3) / emphasis
-    inputs = (taught - network.centre) / network.scale
+    calibrating = np.arange(_CALIBRATION_EVERY - 1, len(labels), _CALIBRATION_EVERY)
+    taught = np.delete(np.arange(len(labels)), calibrating)
+    for column in range(width):
+        values = features[taught, column].astype(np.float64)
+        network.centre[column], network.scale[column] = values.mean(), values.std() + 1e-3
+    network.scale /= emphasis
     means, squares = ([np.zeros_like(values) for values in network.parameters] for _ in range(2))
     for step in range(1, steps + 1):
-        rows = random.integers(len(answers), size=_BATCH_ROWS)
-        noisy = inputs[rows] + random.normal(0, _INPUT_NOISE, (_BATCH_ROWS, width))
+        rows = random.choice(taught, _BATCH_ROWS)
+        noisy = network.standardised(features[rows]) + random.normal(0, _INPUT_NOISE, (_BATCH_ROWS, width))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-        gradients = network.gradients(noisy, answers[rows])
+        gradients = network.gradients(noisy, labels[rows])
         for values, gradient, mean, square in zip(network.parameters, gradients, means, squares):
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SCALE_MOMENTUM) * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
-    if len(np.unique(labels[calibrates])) > 1:
-        network.temperature = fit_temperature(network.logits(features[calibrates]), labels[calibrates])
+    if len(np.unique(labels[calibrating])) > 1:
+        batches = np.array_split(calibrating, 1 + len(calibrating) // _BATCH_ROWS)
+        logits = np.concatenate([network.logits(features[rows]) for rows in batches])
+        network.temperature = fit_temperature(logits, labels[calibrating])
     return network

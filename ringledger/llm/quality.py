@@ -21,6 +21,10 @@ from ringledger.llm.tasks import Batches
 MAX_TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
 
+_EXAMPLES = "draw long, label double, features binary"
+# Training adds far more noise to the features than half precision does.
+_FEATURE_TYPE = np.dtype("<f2")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -56,7 +60,7 @@ def train_quality_model(
     the model does not depend on partitioning. Pass only the labels that may be learnt from.
 
     A label that is not 0 or 1, or has a null or unknown ``doc_id``, is ignored. Several labels of
-    one document count as their mean, and it applies to each row with that id. Without labels of
+    one document count as their mean, and one row with that id is learnt from. Without labels of
     both kinds all texts with a word get the same score, a half if there are none. Other columns are ignored.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, seed))
@@ -66,18 +70,25 @@ def train_quality_model(
     marks = marks.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(max_training_rows)
 
     taught = docs.select("doc_id", tasks.valid_text("text")).join(lookup_table(marks), "doc_id")
-    taught = taught.select(F.xxhash64("draw", "text").alias("draw"), "label", "text")
-    pooled = tasks.map_batches(taught, partial(_pool_texts, vectors), "draw long, label double, features array<float>")
-    sample = pooled.orderBy("draw").limit(max_training_rows).toArrow()
-    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(POOLED_EMPHASIS))
-    network = fit_network(features, sample["label"].to_numpy(), hidden_units, steps, seed, POOLED_EMPHASIS)
-    return QualityModel(vectors, network)
+    pooled = tasks.map_batches(taught.drop("doc_id"), partial(_pool_texts, vectors), _EXAMPLES)
+    features, answers = _gather(pooled.groupBy("draw", "label").agg(F.min("features")), max_training_rows)
+    return QualityModel(vectors, fit_network(features, answers, hidden_units, steps, seed, POOLED_EMPHASIS))
 
 
 def _pool_texts(vectors: Broadcast, batches: Batches) -> Batches:
     for piece in tasks.pieces(batches, "text"):
-        features = pa.array(list(pool(vectors.value, piece["text"])), pa.list_(pa.float32()))
-        yield piece.drop_columns("text").append_column("features", features)
+        features = pool(vectors.value, piece["text"]).astype(_FEATURE_TYPE)
+        yield piece.select(["draw", "label"]).append_column("features", pa.array(map(np.ndarray.tobytes, features)))
+
+
+def _gather(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features and labels in order of their draw."""
+    features, labels, draws = np.empty((most, len(POOLED_EMPHASIS)), _FEATURE_TYPE), np.empty(most), []
+    for row, (draw, label, pooled) in enumerate(tasks.fetch(examples)):
+        features[row], labels[row] = np.frombuffer(pooled, _FEATURE_TYPE), label
+        draws.append(draw)
+    order = np.argsort(draws)
+    return features[order], labels[order]
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -71,7 +71,7 @@ def _add_stripes(batches: Batches) -> Batches:
     sums: dict[int, np.ndarray] = {}
     for row in tasks.rows_of(tasks.pieces(batches, "sums")):
         sums[row["stripe"]] = sums.get(row["stripe"], 0) + np.frombuffer(row["sums"], "<i8")
-    yield from _as_stripes(sums)
+    yield from _as_stripes({stripe: total.astype("<f4") for stripe, total in sums.items()})
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -87,11 +87,13 @@ def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     schema = "stripe long, sums binary"
     partial_sums = tasks.map_batches(docs.select(tasks.valid_text("text")), partial(_sum_contexts, seed), schema)
     totals = tasks.map_batches(partial_sums.repartition("stripe"), _add_stripes, schema)
-    contexts = np.zeros((ROWS, DIMENSIONS))
-    for row in totals.toArrow().to_pylist():
-        contexts.reshape(_STRIPES, -1)[row["stripe"]] = np.frombuffer(row["sums"], "<i8")
-    common = _unit(contexts.sum(axis=0))
-    return _unit(contexts - np.outer(contexts @ common, common)).astype(np.float32)
+    contexts = np.zeros((_STRIPES, ROWS // _STRIPES, DIMENSIONS), np.float32)
+    for stripe, sums in tasks.fetch(totals):
+        contexts[stripe].flat = np.frombuffer(sums, "<f4")
+    common = _unit(contexts.sum(axis=(0, 1), dtype=np.float64))
+    for stripe in contexts:
+        stripe[:] = _unit(stripe - np.outer(stripe @ common, common))
+    return contexts.reshape(ROWS, DIMENSIONS)
 
 
 def pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:

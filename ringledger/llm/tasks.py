@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.sources import files
@@ -28,6 +28,8 @@ T = TypeVar("T")
 PIECE_BYTES = 1 << 20
 
 _BUNDLE_ROWS = 4096
+_FETCHED_PARTS = 16
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-tasks.zip"
 _shipping = threading.Lock()
@@ -52,11 +54,23 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function that needs this library.
+
+    A batch of texts is held several times over between the JVM and Python, so a session that has
+    not chosen their size gets smaller ones than Spark's default.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * PIECE_BYTES)
     return rows.mapInArrow(function, schema)
 
 
+def fetch(rows: DataFrame) -> Iterator[Row]:
+    """The rows of a result of bounded size, a small part at a time, so that no whole copy is held on the way."""
+    return rows.repartition(_FETCHED_PARTS).toLocalIterator()
+
+
 def columns_of(rows: DataFrame, *names: str) -> str:
     """The named columns with their types, as part of a schema."""
     return rows.select(*names).schema.toNullable().toDDL()

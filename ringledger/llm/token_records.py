@@ -28,7 +28,7 @@ from ringledger.llm import tasks
 from ringledger.llm.framing import CorruptRecordError, frame, read_frame
 from ringledger.llm.prefix_sums import with_total_before
 from ringledger.llm.tasks import Batches
-from ringledger.llm.tokenization import ENCODING_BYTES, Vocabulary
+from ringledger.llm.tokenization import ENCODING_BYTES, Encoder, Vocabulary
 from ringledger.sources import files
 
 INDEX_ENTRY = struct.Struct("<qqq")
@@ -57,10 +57,9 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: Vocabulary, en
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token records")
     run = f"shards-{uuid.uuid4().hex}"
-    id_type = np.dtype("<u2" if max(vocabulary.largest_id, end_id) < 1 << 16 else "<u4")
 
     def write_shard(batches: Batches) -> Batches:
-        payloads = _payloads(batches, vocabulary, id_type, end_id)
+        payloads = _payloads(batches, vocabulary.encoder(), end_id)
         first = next(payloads, None)
         if first is None:
             return
@@ -76,8 +75,9 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: Vocabulary, en
     return TokenRecords(spark, folder)
 
 
-def _payloads(batches: Batches, vocabulary: Vocabulary, id_type: np.dtype, end_id: int) -> Iterator[tuple[bytes, int]]:
-    encoder, end = vocabulary.encoder(), np.array([end_id], id_type).tobytes()
+def _payloads(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[tuple[bytes, int]]:
+    id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4")
+    end = np.array([end_id], id_type).tobytes()
     for piece in tasks.pieces(batches, "text", ENCODING_BYTES):
         ids, offsets = encoder.encode(piece["text"])
         ids, offsets = ids.astype(id_type), offsets.tolist()

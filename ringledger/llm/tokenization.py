@@ -40,6 +40,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.largest_id = max(tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
@@ -183,7 +184,6 @@ class Vocabulary:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError(f"pass a tokenizer file, or set TOKENIZER_DIR to the folder with {DEFAULT_VOCABULARY}")
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         self._definition = spark.sparkContext.broadcast(definition)
         self._specials_as_text = specials_as_text
 
