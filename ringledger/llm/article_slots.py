@@ -47,7 +47,9 @@ def article_blocks(page: Term) -> list[int]:
 
 def _is_template(term: Term, least_pages: float) -> bool:
     learnt = term.learnt
-    return bool(learnt) and len(learnt.values) == 1 and len(learnt.articles) >= WITNESSES and learnt.pages >= least_pages
+    if learnt is None or learnt.pages < least_pages:
+        return False
+    return len(learnt.values) == 1 and len(learnt.articles) >= WITNESSES
 
 
 def _usual_chars(slot: Term) -> float:
@@ -65,12 +67,12 @@ def _has_headline(term: Term) -> bool:
 
 def _frames_article(term: Term, page_chars: float) -> bool:
     """Whether a box that is marked as furniture is really a frame around the whole page, as some forms are."""
-    return term.label.tag in BOXES and any(
-        inner.label.role == Role.MAIN
-        or (inner.label.tag == "article" and _has_headline(inner))
-        or (inner.label.tag == "h1" and _chars(term) >= _FRAME_SHARE * page_chars)
-        for inner in term.walk()
-    )
+    if term.label.tag not in BOXES:
+        return False
+    if any(inner.label.role == Role.MAIN for inner in term.walk()):
+        return True
+    articles = (inner for inner in term.walk() if inner.label.tag == "article")
+    return _has_headline(term) and (any(map(_has_headline, articles)) or _chars(term) >= _FRAME_SHARE * page_chars)
 
 
 def _remove_furniture(term: Term, page_chars: float) -> None:

@@ -95,7 +95,8 @@ class ContainmentIndex:
         self._items = texts = _Texts(items, rule.shingle_words)
         sizes = np.array([len(set(texts.shingles(item))) for item in range(len(items))], np.int64)
         windows = np.array([max(_SMALLEST_WINDOW, 1 << (size - 1).bit_length()) for size in sizes.tolist()])
-        members = {int(window): np.flatnonzero((windows == window) & (sizes > 0)) for window in np.unique(windows[sizes > 0])}
+        windows[sizes == 0] = 0
+        members = {window: np.flatnonzero(windows == window) for window in np.unique(windows).tolist() if window}
         needed = {window: self._functions_needed(sizes[some].min(), window) for window, some in members.items()}
         random = np.random.default_rng(rule.seed)
         self._factors = random.integers(1 << 32, size=max(needed.values(), default=0), dtype=np.uint32) | 1

@@ -42,7 +42,8 @@ def find_leaks(
     last_block = items.agg(F.max("block")).first()[0] or 0
 
     texts = docs.select("doc_id", text_hash(), tasks.valid_text("text"))
-    schema = f"{tasks.columns_of(texts, 'doc_id', 'text_hash')}, {tasks.columns_of(items, 'item_id')}, containment double"
+    identity = tasks.columns_of(texts, "doc_id", "text_hash")
+    schema = f"{identity}, {tasks.columns_of(items, 'item_id')}, containment double"
     folder = new_run_folder(spark, "leaks")
     for number in range(last_block + 1):
         block = items.where(F.col("block") == number).select("item_id", "text").toArrow()

@@ -56,7 +56,7 @@ def embedding_groups(
         nodes = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
         found = scratch.table(_compare_in_leaves(nodes, threshold, settings or ForestSettings(), tile_size))
         edges = found.selectExpr("node AS src", "root AS dst").distinct()
-        grouped = with_group_minimum(nodes.drop("vector"), edges, "first_id", "least_id")
+        grouped = with_group_minimum(nodes.drop("vector"), edges, "first_id", "least_id", scratch)
         grouped = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         verdicts = grouped.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "least_id")
         verdicts = materialise(verdicts.where("n_links > 0"))

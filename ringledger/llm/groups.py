@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.operators.graphs import connected_components
-from ringledger.sources.workspace import materialise
+from ringledger.sources.workspace import Scratch
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -26,9 +26,9 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = above
 
 
-def with_group_minimum(nodes: DataFrame, edges: DataFrame, value: str, name: str) -> DataFrame:
+def with_group_minimum(nodes: DataFrame, edges: DataFrame, value: str, name: str, scratch: Scratch) -> DataFrame:
     """Add ``name`` to a stored table of distinct ``node``: the least ``value`` that it reaches by ``edges``."""
     components = connected_components(edges)
-    least = materialise(nodes.join(components, "node").groupBy("component").agg(F.min(value).alias(name)))
-    linked = materialise(components.join(least, "component").select("node", name))
+    least = scratch.table(nodes.join(components, "node").groupBy("component").agg(F.min(value).alias(name)))
+    linked = scratch.table(components.join(least, "component").select("node", name))
     return nodes.join(linked, "node", "left").withColumn(name, F.coalesce(name, value))

@@ -51,8 +51,13 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?""",
-    re.DOTALL,
+    r"""
+      <!-- (?: -?> | .*? (?: --!?> | \Z ) )                          # a comment
+    | <[!?] [^>]* >?                                                # a declaration
+    | < (/?) ([a-zA-Z][^\s/>]*)                                     # a tag's name,
+      ( (?: [^>=]++ | =\s*+"[^"]*" | =\s*+'[^']*' | = )*+ ) >?      # and its attributes, which may quote a '>'
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

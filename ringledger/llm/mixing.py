@@ -78,9 +78,8 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     words_per_weight = 0.0
     while True:
         exhausted = F.col("weight") * words_per_weight > limit
-        total, given, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(exhausted, limit).otherwise(0)), F.sum(F.when(~exhausted, F.col("weight")))
-        ).first()
+        amounts = (F.col("source_size"), F.when(exhausted, limit).otherwise(0), F.when(~exhausted, F.col("weight")))
+        total, given, open_weight = sources.agg(*map(F.sum, amounts)).first()
         level = (total * recipe.share - given) / open_weight if open_weight else 0.0
         if level <= words_per_weight:
             return sources.withColumn("target", F.least(limit, F.col("weight") * words_per_weight)).drop("weight")
@@ -89,7 +88,7 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.select("doc_id", "source", _sort_key(recipe), word_count(F.col("text")).alias("size"))
-    placed = materialise(with_total_before(sized, ["source"], ["key"], "size", "before"))
+    placed = with_total_before(sized, ["source"], ["key"], "size", "before")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
     budgets = source_targets(sources, recipe).withColumn("budget", F.round("target").cast("long"))
     budgets = budgets.withColumn("epochs", F.expr("budget DIV greatest(source_size, 1)"))

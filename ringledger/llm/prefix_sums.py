@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringledger.operators.joins import join_null_safe
@@ -19,19 +19,19 @@ def with_total_before(
     Rows are sorted into ranges of equal size, whatever their groups. Each range adds up its own
     rows, and starts from the totals of the ranges before it, so a task sees at most one row per
     range of any group. Null is a group like any other. Rows that tie are put in some fixed order,
-    and are spread over ranges too.
+    and are spread over ranges too. The result is a stored table.
     """
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+
     with Scratch(rows.sparkSession) as scratch:
         numbered = scratch.table(rows.withColumn("_row", F.monotonically_increasing_id()))
         ranged = numbered.repartitionByRange(*groups, *order, "_row")
-        ranged = materialise(ranged.withColumn("_range", F.spark_partition_id()))
-
-    def before(window: Window) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
+        ranged = scratch.advance(numbered, ranged.withColumn("_range", F.spark_partition_id()))
 
-    totals = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias(value))
-    across = Window.partitionBy(*groups).orderBy("_range")
-    starts = totals.select(*groups, "_range", before(across).alias("_start"))
-    within = Window.partitionBy(*groups, "_range").orderBy(*order, "_row")
-    placed = join_null_safe(ranged.withColumn(name, before(within)), starts, [*groups, "_range"])
-    return placed.withColumn(name, F.col(name) + F.col("_start")).drop("_row", "_range", "_start")
+        totals = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias(value))
+        starts = totals.select(*groups, "_range", before(Window.partitionBy(*groups).orderBy("_range")).alias("_start"))
+        within = Window.partitionBy(*groups, "_range").orderBy(*order, "_row")
+        placed = join_null_safe(ranged.withColumn(name, before(within)), starts, [*groups, "_range"])
+        return materialise(placed.withColumn(name, F.col(name) + F.col("_start")).drop("_row", "_range", "_start"))

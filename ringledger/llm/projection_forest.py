@@ -74,7 +74,8 @@ class Forest:
             tree = np.array([self.trees])
             self._bands = np.concatenate([self._bands, np.full((1, *self._bands.shape[1:]), np.nan)])
             self._fit_node(projected, np.arange(len(spread)), tree, 1)
-            ours, theirs = (leaf * len(met) + row for row, leaf in (self._descend(side, tree) for side in (projected, partners)))
+            visits = (self._descend(side, tree) for side in (projected, partners))
+            ours, theirs = (leaf * len(met) + row for row, leaf in visits)
             met[np.intersect1d(ours, theirs) % len(met)] = True
         self.trial_recall = float(met.mean())
 

@@ -15,7 +15,7 @@ from ringledger.llm.groups import with_group_minimum
 from ringledger.llm.hamming_trie import BITS, MAX_NODE_KEYS, spanning_links
 from ringledger.llm.lookups import join_decisions, text_hash
 from ringledger.llm.tasks import Batches
-from ringledger.sources.workspace import materialise
+from ringledger.sources.workspace import Scratch, materialise
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -58,9 +58,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_node_ke
 
     # Copies share a fingerprint, so however many there are, they enter the trie once.
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    nodes = materialise(prints.groupBy("node").agg(F.min(identity).alias("first")))
-    links = spanning_links(nodes.select("node"), max_distance, max_node_keys)
-    keepers = materialise(with_group_minimum(nodes, links, "first", "keeper").select("node", "keeper"))
+    with Scratch(docs.sparkSession) as scratch:
+        nodes = scratch.table(prints.groupBy("node").agg(F.min(identity).alias("first")))
+        links = spanning_links(nodes.select("node"), max_distance, max_node_keys)
+        keepers = materialise(with_group_minimum(nodes, links, "first", "keeper", scratch).select("node", "keeper"))
     return prints.join(keepers, "node")
 
 

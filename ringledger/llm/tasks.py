@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import os
 import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import quote
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.sources import files
-from ringledger.sources.workspace import new_run_folder
+from ringledger.sources.workspace import is_single_machine, new_run_folder
 
 Batches = Iterator[pa.RecordBatch]
 T = TypeVar("T")
@@ -38,9 +40,14 @@ _shipping = threading.Lock()
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application.
 
-    A library that was itself loaded from an archive came with ``--py-files`` and is there already.
+    Workers on the session's own machine are just pointed at it. A library that was itself loaded
+    from an archive came with ``--py-files`` and is there already.
     """
     context = spark.sparkContext
+    if is_single_machine(spark):
+        folders = [str(_LIBRARY.parent), *context.environment.get("PYTHONPATH", "").split(os.pathsep)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+        return
     with _shipping:
         if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
             return
@@ -135,10 +142,17 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owners, np.arange(len(owners)) + (starts - (np.cumsum(lengths) - lengths))[owners]
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
+@lru_cache(maxsize=64)
+def _folder(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    parent, _, name = path.rpartition("/")
+    file_system, location = _folder(parent)
+    return file_system, f"{location}/{name}"
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for random access from inside a task. ``path`` must carry its scheme."""
     file_system, location = _locate(path)

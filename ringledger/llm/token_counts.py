@@ -43,8 +43,11 @@ def _section(name: Column, skip: Column, text: Column) -> Column:
 
 def paragraphs(text: Column) -> Column:
     """The lines of ``text`` as sections, each with the line feed that ends it: a ``lead``, then ``body``."""
-    lines = F.split(text, r"(?<=\n)(?!\z)")
-    return F.transform(lines, lambda line, place: _section(F.when(place == 0, "lead").otherwise("body"), F.lit(0), line))
+
+    def section(line: Column, place: Column) -> Column:
+        return _section(F.when(place == 0, "lead").otherwise("body"), F.lit(0), line)
+
+    return F.transform(F.split(text, r"(?<=\n)(?!\z)"), section)
 
 
 def count_field_tokens(

@@ -79,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", d
     rules = rules.select("verdict", host.alias("host"), path.alias("path"))
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").rlike(r"\A[^/]+\z")).distinct()
     scope, written = _reversed_host(F.col("host")), F.concat("host", "path")
-    ranked = F.struct(F.length(written).alias("size"), F.length("host").alias("depth"), "verdict", written.alias("rule"))
+    lengths = (F.length(written).alias("rule_length"), F.length("host").alias("host_length"))
+    ranked = F.struct(*lengths, "verdict", written.alias("rule"))
 
     with Scratch(pages.sparkSession) as scratch:
         url = tasks.valid_text("url")

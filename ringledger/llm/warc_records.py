@@ -54,7 +54,8 @@ def base32(digest: bytes) -> str:
 
 def render(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """A record with its length and block digest, as a gzip member of its own if wanted. Null fields are left out."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{base32(hashlib.sha1(block).digest())}", "Content-Length": len(block)}
+    digest = base32(hashlib.sha1(block).digest())
+    fields = {**fields, "WARC-Block-Digest": f"sha1:{digest}", "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     record = b"".join(("\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE))
     return zlib.compress(record, wbits=_GZIP_WINDOW) if compress else record

@@ -12,7 +12,10 @@ Page after page, what remains constant is the host's template. The result is its
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import math
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from xxhash import xxh32_intdigest, xxh64_intdigest
@@ -138,7 +141,8 @@ def _folded(terms: list[Term]) -> list[Term]:
                 folded.append(terms[start])
                 start += 1
                 continue
-            first, *others = (terms[at] if length == 1 else _group(terms[at : at + length]) for at in range(start, end, length))
+            runs = (terms[at : at + length] for at in range(start, end, length))
+            first, *others = (_group(run) if length > 1 else run[0] for run in runs)
             for other in others:
                 absorb(first, other, same_page=True)
             first.repeated = True
@@ -166,14 +170,17 @@ def _aligned(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None
     At a mismatch, each side's term is looked for further on in the other. The shorter way there is
     taken, and the terms passed over are left without a partner.
     """
+    if _labels(ours) == _labels(theirs):
+        yield from zip(ours, theirs)
+        return
     ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
-    our_labels, their_labels = _labels(ours), _labels(theirs)
+    in_ours, in_theirs = _distances(ours), _distances(theirs)
     here = there = 0
     while here < len(ours) and there < len(theirs):
-        if our_labels[here] == their_labels[there]:
+        if ours[here].label == theirs[there].label:
             yield ours[here], theirs[there]
             here, there = here + 1, there + 1
-        elif _distance(our_labels, here, their_labels[there]) <= _distance(their_labels, there, our_labels[here]):
+        elif in_ours(here, theirs[there].label) <= in_theirs(there, ours[here].label):
             yield ours[here], None
             here += 1
         else:
@@ -183,11 +190,18 @@ def _aligned(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None
     yield from ((None, term) for term in theirs[there:])
 
 
-def _distance(labels: list[Start], start: int, wanted: Start) -> float:
-    try:
-        return labels.index(wanted, start) - start
-    except ValueError:
-        return float("inf")
+def _distances(terms: list[Term]) -> Callable[[int, Start], float]:
+    """A function that tells how far it is from a position to the next term with some label."""
+    positions = defaultdict(list)
+    for position, term in enumerate(terms):
+        positions[term.label].append(position)
+
+    def distance(start: int, label: Start) -> float:
+        found = positions.get(label, ())
+        following = bisect_left(found, start)
+        return found[following] - start if following < len(found) else math.inf
+
+    return distance
 
 
 def absorb(wrapper: Term, other: Term, same_page: bool = False) -> None:

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ringledger.llm import queries
@@ -53,7 +54,7 @@ def test_search_matches_comparing_every_text_with_every_item(threshold):
 
 
 def test_delivered_leaks_are_flagged_and_clean_documents_are_not(spark, data_dir):
-    docs, items = (queries.read_table(spark, data_dir, name).toArrow().to_pydict() for name in ("documents", "benchmark"))
+    docs, items = (pq.read_table(f"{data_dir}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
     leaks = Counter(docs["doc_id"][text] for text, _, _ in _brute_force(docs["text"], items["text"]))
     flagged = bag(queries.benchmark_leaks(spark, data_dir), "doc_id", "contaminated", "n_items")
     assert leaks and flagged == Counter((n, n in leaks, leaks[n]) for n in docs["doc_id"])

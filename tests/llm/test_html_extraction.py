@@ -46,7 +46,8 @@ def _page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its article. Some articles are far shorter than what surrounds them."""
     lines = [_line(seed * 10 + n, 3 if seed == 0 else 40) for n in range(1 + seed % 5)]
     title, body = _line(seed + 500, 4), "".join(f"<p>{line}</p>" for line in lines)
-    return LAYOUTS[layout].format(menu=MENU, title=title, body=body, noise=_line(seed + 900, 25)), "\n".join([title, *lines])
+    page = LAYOUTS[layout].format(menu=MENU, title=title, body=body, noise=_line(seed + 900, 25))
+    return page, "\n".join([title, *lines])
 
 
 def _wrapper(*pages: str) -> Term:
@@ -120,7 +121,8 @@ def test_no_alignment_loses_or_reorders_the_words_of_an_article(first, second):
 def test_hosts_and_odd_rows(spark):
     cases = [(f"http://{layout}.test/{seed}", *_page(layout, seed)) for layout in LAYOUTS for seed in range(8)]
     lines = [f"line {n}" for n in range(20_000)]
-    cases += [(None, None, ""), ("", "", ""), *[("no host", "<p>📞", "📞")] * 2, ("a://b", "<p>".join(lines), "\n".join(lines))]
+    cases += [(None, None, ""), ("", "", ""), *[("no host", "<p>📞", "📞")] * 2]
+    cases += [("a://long", "<p>".join(lines), "\n".join(lines))]
     pages = with_clashing_columns(frame(spark, PAGES, [(None, url, page) for url, page, _ in cases]))
 
     assert bag(extract_main_text(pages)) == Counter((None, url, text, len(text)) for url, _, text in cases)
@@ -141,4 +143,5 @@ def test_delivered_pages_give_exactly_their_article(spark, data_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
 
     pages = keyed(queries.read_table(spark, data_dir, "pages"), "page_id", "html")
-    assert keyed(queries.page_texts(spark, data_dir), "page_id", "text") == {n: article(page) for n, page in pages.items()}
+    texts = keyed(queries.page_texts(spark, data_dir), "page_id", "text")
+    assert texts == {n: article(page) for n, page in pages.items()}

@@ -27,7 +27,8 @@ def _words(text: str | None) -> int:
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_split_a_large_group_and_its_ties(spark):
     rows = [*(("large", n // 50, 1) for n in range(200)), (None, 2, 7), (None, 1, 5), ("small", 0, 3)]
-    totals = with_total_before(frame(spark, "name string, key long, size long", rows), ["name"], ["key"], "size", "before")
+    sized = frame(spark, "name string, key long, size long", rows)
+    totals = with_total_before(sized, ["name"], ["key"], "size", "before")
     assert bag(totals, "name", "key", "before") == Counter(
         [*(("large", n // 50, n) for n in range(200)), (None, 1, 0), (None, 2, 5), ("small", 0, 0)]
     )
@@ -39,7 +40,9 @@ def test_the_excess_of_exhausted_sources_is_shared_until_none_is_above(spark):
         {"Z": 30, "a": 970 * 2 / 8, "b": 970 / 8, None: 970 * 5 / 8}
     )
     named = Recipe({"Z": 50, "a": 10, None: 10}, share=0.9)
-    assert keyed(source_targets(sources, named), "source", "target") == pytest.approx({"Z": 30, "a": 270, "b": 0, None: 600})
+    assert keyed(source_targets(sources, named), "source", "target") == pytest.approx(
+        {"Z": 30, "a": 270, "b": 0, None: 600}
+    )
     too_much = Recipe({"a": 1}, share=5, max_epochs=2)
     assert keyed(source_targets(sources, too_much), "source", "target") == {"Z": 0, "a": 180, "b": 0, None: 0}
 

@@ -9,16 +9,18 @@ from ringledger.sources.workspace import materialise
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, frame, plain_ids, with_clashing_columns
 from tests.rows import bag
 
+TABLES = ("documents", "labels", "benchmark")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
-    documents, labels, benchmark = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels", "benchmark"))
+    documents, labels, benchmark = (queries.read_table(spark, data_dir, name) for name in TABLES)
     items = [row.text for row in benchmark.collect()]
     labelled = documents.join(labels, "doc_id").where("n_chars > 1000").orderBy("doc_id").collect()
     sound = list({row.text[-300:-200]: row.text for row in labelled if row.quality == 1}.values())
     sound = [text for text in sound if not any(item[:40] in text for item in items)][:12]
     junk = next(row.text for row in labelled if row.quality == 0 and "!!" in row.text)
     clean = [(n, text, ("a", "b", None)[n % 3]) for n, text in enumerate(sound[:-1])]
-    planted = [(100, junk, "a"), (101, sound[0].replace(" ", "  "), "b"), clean[1], (102, f"{sound[-1]} {items[0]}", "a")]
+    planted = [(100, junk), (101, sound[0].replace(" ", "  ")), clean[1], (102, f"{sound[-1]} {items[0]}")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, clean + planted))
 
     kept = []
@@ -29,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     originals = [n for n, _, _ in clean]
     assert ids[:3] == [sorted([*originals, 1, 101, 102]), [*originals, 102], originals]
     assert set(ids[3]) <= set(originals) and max(Counter(ids[3]).values()) in (2, 3)
-    assert bag(kept[4], "doc_id", "n_tokens") == Counter((row.doc_id, len(plain_ids(row.text)) + 1) for row in kept[3].collect())
+    encoded = Counter((row.doc_id, len(plain_ids(row.text)) + 1) for row in kept[3].collect())
+    assert bag(kept[4], "doc_id", "n_tokens") == encoded
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
@@ -39,7 +42,7 @@ def test_every_stage_takes_an_empty_table(spark, tiny_dir, stage):
 
 def test_a_whole_run_over_odd_rows_leaves_readable_records(spark, tiny_dir, tmp_path):
     odd = frame(spark, DOCUMENTS, [(None, text) for text in ODD_TEXTS * 2])
-    for name in ("documents", "labels", "benchmark"):
+    for name in TABLES:
         rows = queries.read_table(spark, tiny_dir, name)
         rows = rows.unionByName(odd, allowMissingColumns=True) if name == "documents" else rows
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))

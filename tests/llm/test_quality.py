@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ def _shouted(seed: int) -> str:
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector(spark, monkeypatch):
-    texts = [f"{who} {verb} the {thing}" for who in ("we", "they") for verb in ("buy", "sell") for thing in ("car", "house")]
+    texts = list(map(" ".join, product(("we", "they"), ("buy", "sell"), ("the car", "the house"))))
     docs = frame(spark, DOCUMENTS, enumerate(texts))
     vectors = word_vectors(docs)
     buy, sell, car = pool(vectors, pa.array(["buy", "sell", "car"]))[:, :DIMENSIONS]
@@ -68,8 +69,9 @@ def test_held_out_documents_are_judged_well_and_their_labels_teach_nothing(spark
 def test_odd_rows_and_labels(spark):
     good, bad = [(n, prose(n, 60)) for n in range(60)], [(100 + n, _shouted(n)) for n in range(60)]
     marks = [*((n, 1) for n, _ in good), *((n, 0) for n, _ in bad), (0, 0), (1, None), (2, 7), (None, 0), (999, 1)]
-    corpus = with_clashing_columns(frame(spark, DOCUMENTS, [*good, *bad, *good[:3], *((None, text) for text in ODD_TEXTS)]))
-    model = train_quality_model(corpus, with_clashing_columns(frame(spark, LABELS, marks)), max_training_rows=80, steps=300)
+    corpus = frame(spark, DOCUMENTS, [*good, *bad, *good[:3], *((None, text) for text in ODD_TEXTS)])
+    tables = map(with_clashing_columns, (corpus, frame(spark, LABELS, marks)))
+    model = train_quality_model(*tables, max_training_rows=80, steps=300)
 
     scores = [row[0] for row in frame(spark, DOCUMENTS, enumerate(ODD_TEXTS)).select(model.score()).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[:3] == [0, 0, 0]

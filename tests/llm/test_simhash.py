@@ -40,7 +40,8 @@ def test_the_walk_finds_each_close_pair_once(budget, monkeypatch):
     keys = _clustered_keys(400)
     root = np.array([[0], [len(keys)], [0], [len(keys)]])
     found = [pair for sides in hamming_trie.walk(np.array(keys, np.uint64), root, 64, budget) for pair in zip(*sides)]
-    assert sorted(found) == [(a, b) for a, b in combinations(range(len(keys)), 2) if (keys[a] ^ keys[b]).bit_count() <= budget]
+    pairs = combinations(range(len(keys)), 2)
+    assert sorted(found) == [(a, b) for a, b in pairs if (keys[a] ^ keys[b]).bit_count() <= budget]
 
 
 @pytest.mark.parametrize("max_node_keys", [10_000, 100], ids=["whole", "split"])
@@ -62,7 +63,8 @@ def test_groups_match_comparing_all_fingerprints(spark):
     texts = [*ODD_TEXTS, *(prose(n, 40) for n in range(20)), *(f"{original} {prose(n, n)}" for n in range(40))]
     rows = [*enumerate(texts), *[(100, original.upper())] * 2, (None, "one"), (None, "nameless and alone")]
     prints = [_plain_fingerprint(text) for _, text in rows]
-    groups = components((a, b) for a in range(len(rows)) for b in range(a + 1) if (prints[a] ^ prints[b]).bit_count() <= 3)
+    pairs = ((a, b) for a in range(len(rows)) for b in range(a + 1))
+    groups = components((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3)
     expected = Counter(
         (rows[n][0], f"{prints[n]:016x}", min((rows[m][0] for m in group if rows[m][0] is not None), default=None))
         for group in groups
@@ -73,7 +75,8 @@ def test_groups_match_comparing_all_fingerprints(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b c"), *[(1, "A  b c")] * 3, (None, "a b c"), (2, "same id"), *[(None, "no id")] * 2, (4, None), (5, " ")]
+    rows = [(2, "a b c"), *[(1, "A  b c")] * 3, (None, "a b c"), (2, "same id"), *[(None, "no id")] * 2]
+    rows += [(4, None), (5, " ")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.token_counts import CrossingRule, count_field_tokens, count_section_tokens, paragraphs
 from ringledger.llm.tokenization import Vocabulary
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, frame, plain_ids, plain_tokenizer, prose, tokenizer_path, with_clashing_columns
+from tests.llm.samples import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    frame,
+    plain_ids,
+    plain_tokenizer,
+    prose,
+    tokenizer_path,
+    with_clashing_columns,
+)
 
 SECTIONED = "doc_id long, text string, parts array<struct<name: string, skip: long, length: long>>"
 
@@ -54,7 +63,8 @@ def test_paragraphs_account_for_every_token_of_odd_rows(spark, vocabulary):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     counted = count_section_tokens(docs, paragraphs(F.col("text")), vocabulary).collect()
 
-    assert [(row.doc_id, row.n_tokens, row.n_unassigned) for row in counted] == [(n, len(plain_ids(t)), 0) for n, t in rows]
+    assert [(row.doc_id, row.n_tokens) for row in counted] == [(n, len(plain_ids(text))) for n, text in rows]
+    assert not any(row.n_unassigned for row in counted)
     assert [tuple(section) for section in counted[-1].sections] == [
         ("lead", 0, 5, 2),
         ("body", 5, 10, 2),
@@ -72,5 +82,6 @@ def test_a_token_across_two_fields_counts_once(spark, vocabulary):
 def test_null_sections_and_an_empty_table(spark, vocabulary):
     rows = [(1, "two words", None), (2, "two words", [None, (None, -4, None), ("all", None, 2**62)])]
     counted = count_section_tokens(frame(spark, SECTIONED, rows), F.col("parts"), vocabulary).collect()
-    assert [(row.n_unassigned, [part.n_tokens for part in row.sections]) for row in counted] == [(2, []), (0, [0, 0, 2])]
+    found = [(row.n_unassigned, [part.n_tokens for part in row.sections]) for row in counted]
+    assert found == [(2, []), (0, [0, 0, 2])]
     assert count_section_tokens(frame(spark, SECTIONED), F.col("parts"), vocabulary).collect() == []

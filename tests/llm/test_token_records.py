@@ -33,7 +33,7 @@ def test_a_frame_has_the_documented_layout():
 def test_every_flipped_bit_and_every_cut_is_noticed():
     # The damage is made up for the test.
     sound = frame(b"payload")
-    flipped = [bytes(byte ^ (at == bit // 8) << bit % 8 for at, byte in enumerate(sound)) for bit in range(8 * len(sound))]
+    flipped = [(int.from_bytes(sound) ^ 1 << bit).to_bytes(len(sound)) for bit in range(8 * len(sound))]
     assert read_frame(io.BytesIO(sound)) == b"payload"
     for damaged in (*flipped, *(sound[:end] for end in range(len(sound)))):
         with pytest.raises(CorruptRecordError):
@@ -63,7 +63,8 @@ def test_only_listed_shards_are_read_and_damage_fails_the_read(spark, vocabulary
     write_token_records(docs, str(tmp_path), vocabulary, end_id=70_000)
     [shard] = Path(tmp_path).rglob("*.records")
     shard.with_stem("left-by-a-lost-executor").write_bytes(shard.read_bytes()[:9])
-    assert [row.ids for row in TokenRecords(spark, str(tmp_path)).read().collect()] == [[*plain_ids("some text"), 70_000]]
+    [record] = TokenRecords(spark, str(tmp_path)).read().collect()
+    assert record.ids == [*plain_ids("some text"), 70_000]
 
     with pytest.raises(FileExistsError):
         write_token_records(docs, str(tmp_path), vocabulary)

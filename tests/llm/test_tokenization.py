@@ -11,14 +11,14 @@ from ringledger.llm.tokenization import ByteLevelEncoder, Encoder, Vocabulary, b
 from tests.llm.samples import ODD_TEXTS, plain_ids, plain_tokenizer, prose, tokenizer_path
 
 DEFINITION = Path(tokenizer_path()).read_text(encoding="utf-8")
-FRAGMENTS = (" ", "  ", "\n", "\r", "\t", "\u00a0", "\u2028", "\x1c", "'s", "'", ".", "!", "é", "я", "×", "7", "a", "<|endoftext|>")
+FRAGMENTS = (*" \n\r\t\u00a0\u2028\x1c'.!éя×7a", "  ", "'s", "<|endoftext|>")
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=4)
 
 
 def _assert_like_the_library(encoder: Encoder, texts) -> None:
     texts, plain = pa.array(texts, pa.string()), Encoder(plain_tokenizer())
-    for found, expected in zip((*encoder.encode(texts), *encoder.spans(texts)), (*plain.encode(texts), *plain.spans(texts))):
-        assert np.array_equal(found, expected)
+    assert all(map(np.array_equal, encoder.encode(texts), plain.encode(texts)))
+    assert all(map(np.array_equal, encoder.spans(texts), plain.spans(texts)))
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

@@ -50,7 +50,8 @@ def test_nested_rules_across_ranges_match_trying_every_rule(spark):
 
 
 def test_odd_rules_and_dropping_pages(spark):
-    rules = [Rule(BLOCK, "Spam.test", None), Rule(ALLOW, "spam.test"), Rule(BLOCK, None), Rule(BLOCK, ""), Rule(None, "test")]
+    rules = [Rule(BLOCK, "Spam.test", None), Rule(ALLOW, "spam.test")]
+    rules += [Rule(BLOCK, None), Rule(BLOCK, ""), Rule(None, "test")]
     pages = with_clashing_columns(frame(spark, PAGES, [(1, "http://spam.test"), (2, "http://ham.test/"), (3, None)]))
     kept = drop_blocked(pages, rule_table(spark, rules))
     assert kept.columns == pages.columns and bag(kept, "page_id") == {(2,): 1, (3,): 1}
@@ -58,4 +59,5 @@ def test_odd_rules_and_dropping_pages(spark):
 
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, PAGES), rule_table(spark, URL_RULES)).collect() == []
-    assert bag(judge_urls(frame(spark, PAGES, [(1, "a://b/c")]), rule_table(spark, []))) == {(1, "b", "/c", None, ALLOW): 1}
+    without_rules = judge_urls(frame(spark, PAGES, [(1, "a://b/c")]), rule_table(spark, []))
+    assert bag(without_rules) == {(1, "b", "/c", None, ALLOW): 1}

@@ -66,14 +66,16 @@ def test_records_that_share_a_gzip_member_are_all_read():
 def test_odd_pages_come_back_exactly(spark, tmp_path, compress):
     texts = (*ODD_TEXTS, "WARC/1.1\r\n\r\n", prose(1, 300_000))
     rows = [(n, f"http://a.test/{n}", text) for n, text in enumerate(texts)]
-    rows += [(20, None, "copy"), (None, "http://b.test/", "copy"), *[(22, "http://c.test/\r\nWARC-Type: x", "copy")] * 2]
+    rows += [(20, None, "copy"), (None, "http://b.test/", "copy")]
+    rows += [(22, "http://c.test/\r\nWARC-Type: x", "copy")] * 2
     archives = warc.write_archives(with_clashing_columns(frame(spark, PAGES, rows)), str(tmp_path), compress=compress)
     records, gaps = warc.salvage_archives(archives, str(tmp_path / "contents"))
 
     def expected(page_id, _, html):
         payload, original = (html or "").encode(), {0: 1, 20: 22, None: 22}.get(page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return page_id, len(payload), digest, *(("revisit", original, None) if original else ("response", None, payload))
+        record = ("revisit", original, None) if original else ("response", None, payload)
+        return page_id, len(payload), digest, *record
 
     found = bag(records, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert found == Counter(expected(*row) for row in rows) and gaps.isEmpty()
@@ -95,7 +97,8 @@ def test_gaps_in_delivered_archives_are_logged(spark, tmp_path):
     (tmp_path / "sound.warc").write_bytes(_record(4, False))
     records, gaps = warc.salvage_archives(warc.list_archives(spark, str(tmp_path)), str(tmp_path / "contents"))
     assert bag(records, "record_id") == Counter([("1",), ("3",), ("4",)])
-    assert bag(gaps, "path", "offset", "length") == {(f"file:{tmp_path}/damaged.warc.gz", len(first), len(second) - 9): 1}
+    [gap] = gaps.collect()
+    assert (gap.path, gap.offset, gap.length) == (f"file:{tmp_path}/damaged.warc.gz", len(first), len(second) - 9)
 
 
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
