@@ -7,6 +7,8 @@ each turns an empty table into an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.llm import queries
@@ -16,13 +18,14 @@ from ringledger.llm.quality import drop_low_quality
 from ringledger.llm.simhash import drop_near_duplicates
 from ringledger.llm.token_records import write_token_records
 from ringledger.llm.tokenization import Vocabulary
+from ringledger.session import build_session
 from ringledger.sources.workspace import Scratch, materialise, new_run_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, taught by the labelled documents in ``sf_dir``, rejects.
 
-    Only the text decides, so repeated rows fare alike. A null text is judged as an empty one.
+    Only the text decides, so repeated rows fare alike. Null and blank texts go.
     """
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
@@ -79,3 +82,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for _, stage in preparing:
             docs = scratch.advance(docs, stage(spark, docs, sf_dir))
         return materialise(finish(spark, docs, sf_dir, output_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token records")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    arguments = parser.parse_args()
+    records = run(build_session(arguments.master), arguments.data, arguments.output)
+    count, tokens = records.selectExpr("count(*)", "zeroifnull(sum(n_tokens))").first()
+    print(f"wrote {count} records with {tokens} tokens to {arguments.output}")
+
+
+if __name__ == "__main__":
+    main()
