@@ -9,7 +9,7 @@ from ringledger.functions.calls import is_inbound
 from ringledger.functions.text import phone_number
 from ringledger.operators.graphs import connected_components
 from ringledger.session import run_together
-from ringledger.sources.workspace import materialise
+from ringledger.sources.workspace import Scratch, materialise
 
 # What the switch writes when a caller withholds their number.
 WITHHELD = ("", "anonymous")
@@ -31,14 +31,8 @@ def number_spellings(calls: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> DataFrame:
-    """Each personal address with its group: all addresses linked to it by shared interactions.
-
-    An address with more than ``shared_line_interactions`` is a switchboard or gateway and belongs
-    to nobody. The addresses of an interaction are linked to its first one instead of to each other,
-    which connects the same groups with one edge per address.
-    """
-    sightings = materialise(
+def _groups(calls: DataFrame, shared_line_interactions: int, scratch: Scratch) -> DataFrame:
+    sightings = scratch.table(
         calls.where(is_inbound() & ~F.col("from_phone").isin(*WITHHELD))
         .selectExpr("from_phone AS address", "global_interaction_id AS interaction")
         .distinct()
@@ -56,14 +50,25 @@ def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> Dat
         .where("mixed AND interaction IS NOT NULL")
     )
     personal, mixed = run_together(
-        calls.sparkSession, lambda: materialise(quiet_addresses), lambda: materialise(mixed_interactions)
+        calls.sparkSession, lambda: scratch.table(quiet_addresses), lambda: scratch.table(mixed_interactions)
     )
-    links = materialise(sightings.join(mixed, "interaction", "left_semi").join(personal, "address", "left_semi"))
-    hubs = materialise(links.groupBy("interaction").agg(F.min("address").alias("dst")))
+    links = scratch.table(sightings.join(mixed, "interaction", "left_semi").join(personal, "address", "left_semi"))
+    hubs = scratch.table(links.groupBy("interaction").agg(F.min("address").alias("dst")))
     members = connected_components(links.join(hubs, "interaction").selectExpr("address AS src", "dst"))
 
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = members.join(materialise(groups), "component").withColumnRenamed("node", "address")
+    grouped = members.join(scratch.table(groups), "component").withColumnRenamed("node", "address")
     return personal.join(grouped, "address", "left").selectExpr(
         "address", "coalesce(group_id, address) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
+
+
+def identity_groups(calls: DataFrame, shared_line_interactions: int = 50) -> DataFrame:
+    """Each personal address with its group: all addresses linked to it by shared interactions.
+
+    An address with more than ``shared_line_interactions`` is a switchboard or gateway and belongs
+    to nobody. The addresses of an interaction are linked to its first one instead of to each other,
+    which connects the same groups with one edge per address.
+    """
+    with Scratch(calls.sparkSession) as scratch:
+        return materialise(_groups(calls, shared_line_interactions, scratch))

@@ -15,7 +15,7 @@ from ringledger.operators.ranking import first_per_group
 from ringledger.session import run_together
 from ringledger.sources.tables import ParquetTable
 from ringledger.sources.warehouse import Warehouse
-from ringledger.sources.workspace import checkpoint
+from ringledger.sources.workspace import Scratch, checkpoint
 
 _COLUMNS = tuple(schemas.USERS.names)
 _REQUIRED = ("id_user", "name")
@@ -71,13 +71,14 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_user_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[ParquetTable, ParquetTable]:
     """Divide the lines between the typed table ``delivered_users`` and ``quarantined_user_lines``."""
-    parsed = checkpoint(parse_user_lines(lines))
-    refused = parsed.where("verdict <> 'ok'").select("line_id", "file_name", "line", "verdict")
-    accepted, quarantined = run_together(
-        lines.sparkSession,
-        lambda: warehouse.save("delivered_users", parsed.where("verdict = 'ok'").select("line_id", *_COLUMNS)),
-        lambda: warehouse.save("quarantined_user_lines", refused),
-    )
+    with Scratch(lines.sparkSession) as scratch:
+        parsed = scratch.table(parse_user_lines(lines))
+        refused = parsed.where("verdict <> 'ok'").select("line_id", "file_name", "line", "verdict")
+        accepted, quarantined = run_together(
+            lines.sparkSession,
+            lambda: warehouse.save("delivered_users", parsed.where("verdict = 'ok'").select("line_id", *_COLUMNS)),
+            lambda: warehouse.save("quarantined_user_lines", refused),
+        )
     return accepted, quarantined
 
 

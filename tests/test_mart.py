@@ -1,6 +1,6 @@
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -12,7 +12,7 @@ from ringledger.mart.metrics import Metric, build_mart, sorted_report
 from ringledger.mart.storage import load_mart
 from ringledger.rules import DEFAULT_RULES
 from tests import rows
-from tests.rows import NOON, OUTBOUND, after, bag, keyed
+from tests.rows import NOON, OUTBOUND, after, bag, day, keyed
 
 
 def _hour_of_calls(spark):
@@ -135,8 +135,8 @@ def test_loading_the_mart_again_replaces_it(spark, warehouse):
 def test_records_are_selected_by_report_day(spark):
     starts = (after(hours=-15, seconds=-1), after(hours=-15), after(hours=9), after(hours=33), after(days=3), None)
     calls = rows.calls(spark, *({"start_time": start} for start in starts))
-    days = {date(2024, 1, 10), date(2024, 1, 11), date(2024, 1, 13), None}
+    days = {day(2024, 1, 10), day(2024, 1, 11), day(2024, 1, 13), None}
 
     assert set(keyed(calls_of_days(calls, days), "call_id", "start_time")) == {2, 3, 5, 6}
-    assert report_days(calls) == days | {date(2024, 1, 9), date(2024, 1, 12)}
+    assert report_days(calls) == days | {day(2024, 1, 9), day(2024, 1, 12)}
     assert calls_of_days(calls, set()).isEmpty()
