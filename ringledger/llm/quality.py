@@ -16,7 +16,9 @@ from ringledger.llm import tasks
 from ringledger.llm.lookups import lookup_table
 from ringledger.llm.network import Network, fit_network
 from ringledger.llm.random_indexing import POOLED_EMPHASIS, pool, word_vectors
+from ringledger.llm.sampling import least_hashed
 from ringledger.llm.tasks import Batches
+from ringledger.sources.workspace import Scratch
 
 MAX_TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
@@ -61,15 +63,18 @@ def train_quality_model(
 
     A label that is not 0 or 1, or has a null or unknown ``doc_id``, is ignored. Several labels of
     one document count as their mean, and one row with that id is learnt from. Without labels of
-    both kinds all texts with a word get the same score, a half if there are none. Other columns are ignored.
+    both kinds all texts with a word get the same score, a half if there are none. Other columns
+    are ignored.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, seed))
     quality = F.col("quality").try_cast("double")
     marks = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
-    marks = marks.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    marks = marks.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(max_training_rows)
+    with Scratch(docs.sparkSession) as scratch:
+        marks = scratch.table(marks.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
+        drawn = marks.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+        sample = lookup_table(least_hashed(drawn, F.col("draw"), max_training_rows))
 
-    taught = docs.select("doc_id", tasks.valid_text("text")).join(lookup_table(marks), "doc_id")
+    taught = docs.select("doc_id", tasks.valid_text("text")).join(sample, "doc_id")
     pooled = tasks.map_batches(taught.drop("doc_id"), partial(_pool_texts, vectors), _EXAMPLES)
     features, answers = _gather(pooled.groupBy("draw", "label").agg(F.min("features")), max_training_rows)
     return QualityModel(vectors, fit_network(features, answers, hidden_units, steps, seed, POOLED_EMPHASIS))
