@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from ringledger import catalog, schemas
 from ringledger.legacy.report import ReportScope
+from ringledger.mart.edits import EditedInputs
 from ringledger.plans.archive import CallStore
 from ringledger.plans.backfill import backfill_edits, backfill_mart
 from ringledger.plans.corrections import current_calls_table, merge_delivery
@@ -113,7 +114,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
 
 
 def _inputs(arguments: Arguments) -> Inputs:
-    return Inputs(_session(arguments), arguments.data, day_column=getattr(arguments, "day_column", None))
+    kind = EditedInputs if arguments.apply_edits else Inputs
+    return kind(_session(arguments), arguments.data, day_column=arguments.day_column)
 
 
 def _list(_: Arguments) -> None:
@@ -194,12 +196,14 @@ def _stream(arguments: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringledger", description="Contact-centre analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    parser.set_defaults(day_column=None, apply_edits=False)
     commands = parser.add_subparsers(dest="command", required=True)
     shared = {
         "--data": {"required": True, "help": "folder of input tables"},
         "--warehouse": {"required": True, "help": "folder of stored tables"},
         "--mart": {"default": MART_NAME},
         "--day-column": {"help": "the records' partition column, if they are partitioned by their raw start day"},
+        "--apply-edits": {"action": "store_true", "help": "use the dictionary and targets as their edits leave them"},
     }
 
     def command(handler: Callable[[Arguments], None], *options: str) -> argparse.ArgumentParser:
@@ -218,14 +222,14 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--parquet", metavar="NEW_FOLDER")
     output.add_argument("--csv", metavar="NEW_FOLDER")
 
-    refresh = command(_refresh, "--data", "--warehouse", "--mart", "--day-column")
+    refresh = command(_refresh, "--data", "--warehouse", "--mart", "--day-column", "--apply-edits")
     refresh.add_argument("--as-of", type=utc_time, help="the time to count back from; now by default")
     refresh.add_argument("--script", default="job_call_detail")
     refresh.add_argument("--table", default="call_detail")
     refresh.add_argument("--owner", help="recorded if the script has to be registered")
     refresh.add_argument("--jdbc", type=json_file, help="JSON file of options, if records and mart are in a database")
 
-    backfill = command(_backfill, "--data", "--warehouse", "--mart", "--day-column")
+    backfill = command(_backfill, "--data", "--warehouse", "--mart", "--day-column", "--apply-edits")
     cause = backfill.add_mutually_exclusive_group(required=True)
     cause.add_argument("--loaded-since", type=utc_time)
     cause.add_argument("--edited-since", type=utc_time)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger import schemas
 from ringledger.functions.calls import report_time, service_key
 from ringledger.functions.time import day_of, timestamp
 from ringledger.mart import enrichment
@@ -47,12 +48,26 @@ def apply_edits(rows: DataFrame, edits: DataFrame, key: Sequence[str], before: d
 
 def edited_dimensions(inputs: Inputs, before: datetime | None = None) -> Dimensions:
     """The dictionary and targets as they are now, or as they were just ``before`` a time."""
+    dictionary = inputs.read("service_dictionary", schemas.SERVICE_DICTIONARY)
+    targets = inputs.read("client_targets", schemas.CLIENT_TARGETS)
     return Dimensions(
-        apply_edits(inputs.dictionary, inputs.dictionary_edits, _VERSION_NAME, before),
-        apply_edits(inputs.targets, inputs.target_edits, _TARGET_NAME, before),
+        apply_edits(dictionary, inputs.dictionary_edits, _VERSION_NAME, before),
+        apply_edits(targets, inputs.target_edits, _TARGET_NAME, before),
     )
 
 
+class EditedInputs(Inputs):
+    """Inputs with all edits applied. Once edits have been backfilled, a refresh needs these, or it would undo them."""
+
+    @property
+    def dictionary(self) -> DataFrame:
+        return edited_dimensions(self).dictionary
+
+    @property
+    def targets(self) -> DataFrame:
+        return edited_dimensions(self).targets
+
+
 def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that the two hold a different number of times."""
     signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))

@@ -3,9 +3,14 @@ import json
 import pytest
 
 from ringledger import catalog, cli, schemas
+from ringledger.mart.edits import edited_dimensions
+from ringledger.mart.metrics import build_mart
+from ringledger.plans.archive import CallStore
 from ringledger.sources.csv_files import infer_csv
+from ringledger.sources.inputs import Inputs
 from tests import rows
-from tests.rows import NOON, bag
+from tests.comparison import assert_same_rows
+from tests.rows import NOON, after, bag
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -52,3 +57,23 @@ def test_landed_records_can_be_merged_into_current_calls(spark, warehouse):
     cli.main(["stream", "ingest", "--landing", landing, "--warehouse", warehouse.root])
     cli.main(["merge", warehouse.path("landed_calls"), "--warehouse", warehouse.root])
     assert bag(warehouse.table("current_calls", schemas.CALLS).read(), "call_id") == {(1,): 1, (2,): 1}
+
+
+def test_closed_months_can_be_archived(spark, warehouse):
+    store = CallStore(warehouse)
+    store.live.append(rows.calls(spark, {}, {"start_time": after(days=-10)}))
+    cli.main(["archive", "--warehouse", warehouse.root, "--first-live-month", "2024-01"])
+    assert bag(store.read(), "store", "call_id") == {("live", 1): 1, ("archive", 2): 1}
+
+
+def test_a_refresh_can_apply_the_edits_and_its_mart_be_queried_by_name(spark, tiny_dir, warehouse):
+    folders = ["--data", tiny_dir, "--warehouse", warehouse.root]
+    cli.main(["refresh", *folders, "--as-of", "2022-01-30T18:00", "--apply-edits"])
+    cli.main(["register", "--warehouse", warehouse.root, "--namespace", "from_the_shell"])
+
+    inputs = Inputs(spark, tiny_dir)
+    expected = build_mart(inputs.calls, *edited_dimensions(inputs)).where("date(dt_d) >= DATE'2022-01-24'")
+    try:
+        assert_same_rows(spark.table("from_the_shell.mart_call_detail").drop("day"), expected)
+    finally:
+        spark.sql("DROP DATABASE from_the_shell CASCADE")
