@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -15,6 +16,7 @@ from ringledger.llm import tasks
 from ringledger.llm.groups import unite, with_group_minimum
 from ringledger.llm.lookups import lookup_table
 from ringledger.llm.projection_forest import Forest, ForestSettings, unit_rows
+from ringledger.llm.sampling import least_hashed
 from ringledger.llm.tasks import Batches
 from ringledger.sources.workspace import Scratch, materialise
 
@@ -23,6 +25,7 @@ TILE_SIZE = 2048
 _LEAF = ["width", "leaf"]
 _FOUND = "node long, links long, root long"
 _ROWS_PER_STEP = 512
+_ROUNDING = 1e-12
 
 
 def embedding_groups(
@@ -35,9 +38,10 @@ def embedding_groups(
     its own). Cosines are exact, in double precision, so no link is false; ``settings`` says how few
     may be missed.
 
-    Equal vectors are routed once. A leaf with more than ``tile_size`` vectors is compared in full,
-    in tiles that go to different tasks. Pairs never leave a task: it reports counts and one edge
-    per vector, and a pair is counted only in the first leaf that holds both.
+    Pairs never leave a task: it reports counts and one edge per vector, and a pair is counted only
+    in the first leaf that holds both. Equal vectors are routed once. Where a leaf has more than
+    ``tile_size`` vectors, a crowd of very close ones is counted without comparing its pairs, and
+    all else is compared in full, in tiles that go to different tasks.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Vectors of different lengths never link. Repeated rows link with each other. A row with a null
@@ -54,7 +58,8 @@ def embedding_groups(
         summary = (F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*summary)
         nodes = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
-        found = scratch.table(_compare_in_leaves(nodes, threshold, settings or ForestSettings(), tile_size))
+        nodes = nodes.withColumn("width", F.size("vector"))
+        found = scratch.table(_find_links(nodes, threshold, settings or ForestSettings(), tile_size, scratch))
         edges = found.selectExpr("node AS src", "root AS dst").distinct()
         grouped = with_group_minimum(nodes.drop("vector"), edges, "first_id", "least_id", scratch)
         grouped = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -81,41 +86,103 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
 
 
-def _compare_in_leaves(nodes: DataFrame, threshold: float, settings: ForestSettings, tile_size: int) -> DataFrame:
-    """Per tile, each linked ``node`` with the number of its new ``links`` and the ``root`` of its group there."""
-    spark = nodes.sparkSession
-    nodes = nodes.withColumn("width", F.size("vector"))
+def _of_one_width(batches: Batches) -> Batches:
+    for batch in batches:
+        for width in pc.unique(batch["width"]):
+            alike = batch.filter(pc.equal(batch["width"], width))
+            yield from (alike[first : first + _ROWS_PER_STEP] for first in range(0, len(alike), _ROWS_PER_STEP))
+
+
+def _grow_forest(nodes: DataFrame, threshold: float, settings: ForestSettings) -> Forest | None:
+    """A forest fitted on a sample of the vectors of the commonest length, if there are any."""
     usual = nodes.groupBy("width").count().orderBy(F.desc("count"), "width").first()
     if usual is None:
-        return spark.createDataFrame([], _FOUND)
-    # Taking the least hashes makes the sample independent of partitioning; the filter spares tasks the sort.
-    share = F.pmod(F.xxhash64("digest"), F.lit(1 << 52)) / (1 << 52)
-    sample = nodes.where((F.col("width") == usual.width) & (share < 2 * settings.sample_size / usual["count"]))
-    sample = sample.orderBy(share).limit(settings.sample_size).select("vector").toArrow()["vector"]
-    forest = spark.sparkContext.broadcast(Forest(_matrix(sample), usual["count"], threshold, settings))
-
-    carried = nodes.select("node", "copies", "width", "vector")
-    routed = tasks.map_batches(carried, partial(_route, forest), f"{tasks.columns_of(carried, '*')}, leaves array<long>")
+        return None
+    sample = least_hashed(nodes.where(F.col("width") == usual.width), F.xxhash64("digest"), settings.sample_size)
+    return Forest(_matrix(sample.select("vector").toArrow()["vector"]), usual["count"], threshold, settings)
+
+
+def _route(forest: Broadcast, batches: Batches) -> Batches:
+    for some in _of_one_width(batches):
+        row, leaf = forest.value.leaves(_matrix(some["vector"]))
+        offsets = np.searchsorted(row, np.arange(len(some) + 1)).astype(np.int32)
+        yield some.append_column("leaves", pa.ListArray.from_arrays(offsets, leaf))
+
+
+def _in_leaves(nodes: DataFrame, forest: Broadcast) -> DataFrame:
+    """Each vector once per ``leaf`` that it reaches, with its ``earlier`` leaves."""
+    routed = tasks.map_batches(nodes, partial(_route, forest), f"{tasks.columns_of(nodes, '*')}, leaves array<long>")
     placed = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
-    placed = placed.withColumn("earlier", F.slice("leaves", 1, F.col("place"))).drop("leaves", "place")
+    return placed.withColumn("earlier", F.slice("leaves", 1, F.col("place"))).drop("leaves", "place")
 
-    sizes = placed.groupBy(*_LEAF).agg(F.ceil(F.count("*") / tile_size).alias("blocks"))
-    placed = placed.join(lookup_table(sizes.where("blocks > 1")), _LEAF, "left").fillna({"blocks": 1})
-    tiled = placed.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-    tiled = tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiled.drop("blocks", "other").groupBy(*_LEAF, "low", "high")
-    return tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), _FOUND)
 
+def _find_links(
+    nodes: DataFrame, threshold: float, settings: ForestSettings, tile_size: int, scratch: Scratch
+) -> DataFrame:
+    """Per tile or crowd, each linked ``node`` with the number of its new ``links`` and the ``root`` of its group."""
+    spark = nodes.sparkSession
+    if (grown := _grow_forest(nodes, threshold, settings)) is None:
+        return spark.createDataFrame([], _FOUND)
+    forest = spark.sparkContext.broadcast(grown)
+    pivot = F.min_by("node", F.xxhash64("digest")).alias("pivot")
+    sizes = _in_leaves(nodes, forest).groupBy(*_LEAF).agg(F.count("*").alias("size"), pivot)
+    large = scratch.table(sizes.where(F.col("size") > tile_size))
 
-def _route(forest: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        for width in pc.unique(batch["width"]):
-            alike = batch.filter(pc.equal(batch["width"], width))
-            for first in range(0, len(alike), _ROWS_PER_STEP):
-                some = alike[first : first + _ROWS_PER_STEP]
-                row, leaf = forest.value.leaves(_matrix(some["vector"]))
-                offsets = np.searchsorted(row, np.arange(len(some) + 1)).astype(np.int32)
-                yield some.append_column("leaves", pa.ListArray.from_arrays(offsets, leaf))
+    nodes = nodes.select("node", "copies", "width", "vector")
+    if large.isEmpty():
+        whole = ("CAST(NULL AS LONG) AS crowd", "0 AS block", "0 AS low", "0 AS high")
+        return _compare(_in_leaves(nodes, forest).selectExpr("*", *whole), threshold)
+
+    crowds = scratch.table(_crowds(nodes, forest, large, threshold))
+    totals = scratch.table(crowds.groupBy("crowd").agg(F.sum("copies").alias("total")))
+    within_crowds = crowds.join(totals, "crowd").selectExpr("node", "total - copies AS links", "crowd AS root")
+    placed = _in_leaves(scratch.table(nodes.join(crowds.drop("copies"), "node", "left")), forest)
+    return within_crowds.union(_compare(_in_tiles(placed, large, tile_size), threshold))
+
+
+def _crowds(nodes: DataFrame, forest: Broadcast, large: DataFrame, threshold: float) -> DataFrame:
+    """The ``crowd`` of each vector that lies within half the threshold's angle of the pivot of one of its leaves.
+
+    Any two vectors of a crowd are then within the whole angle of each other. A pivot is drawn at
+    random from a large leaf, so it most likely belongs to the near copies that made the leaf large.
+    """
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING
+
+    def close_to_pivot(batches: Batches) -> Batches:
+        for some in _of_one_width(batches):
+            cosines = (_matrix(some["vector"]) * _matrix(some["centre"])).sum(axis=1)
+            yield some.select(["node", "copies", "pivot"]).filter(pa.array(cosines >= least_cosine))
+
+    pivots = lookup_table(large.join(nodes.selectExpr("node AS pivot", "vector AS centre"), "pivot"))
+    offered = _in_leaves(nodes, forest).drop("earlier").join(pivots, _LEAF)
+    close = tasks.map_batches(offered, close_to_pivot, "node long, copies long, pivot long")
+    return close.groupBy("node", "copies").agg(F.min("pivot").alias("crowd"))
+
+
+def _in_tiles(placed: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each large leaf into blocks, and send each to its tile (``low``, ``high``) with every block to compare.
+
+    The leaf's greatest crowd gets the last blocks, which need no tiles among themselves.
+    """
+    present = placed.join(large, _LEAF).groupBy(*_LEAF, "size", "crowd").agg(F.count("crowd").alias("members"))
+    greatest = present.groupBy(*_LEAF, "size").agg(F.expr("max(struct(members, crowd)) AS greatest"))
+    layouts = greatest.selectExpr(
+        *_LEAF,
+        "greatest.crowd AS main_crowd",
+        f"ceil(greatest.members / {tile_size}) AS crowd_blocks",
+        f"ceil((size - greatest.members) / {tile_size}) AS blocks",
+    )
+    laid_out = placed.join(lookup_table(layouts), _LEAF, "left").fillna({"crowd_blocks": 0, "blocks": 1})
+    tiled = laid_out.where("blocks > 0").selectExpr(
+        *placed.columns,
+        "IF(crowd = main_crowd, blocks + pmod(xxhash64(node), crowd_blocks), pmod(xxhash64(node), blocks)) AS block",
+        "explode(sequence(0, blocks - 1 + IF(crowd = main_crowd, 0, crowd_blocks))) AS other",
+    )
+    return tiled.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def _compare(tiled: DataFrame, threshold: float) -> DataFrame:
+    return tiled.groupBy(*_LEAF, "low", "high").applyInArrow(lambda tile: _compare_tile(tile, threshold), _FOUND)
 
 
 class _EarlierLeaves:
@@ -142,10 +209,11 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     ours, theirs = (np.flatnonzero(pc.equal(tile["block"], tile[side]).to_numpy()) for side in ("low", "high"))
     is_diagonal = tile["low"][0] == tile["high"][0]
     earlier, others = _EarlierLeaves(tile["earlier"]), unit[theirs].T
+    crowds = pc.coalesce(tile["crowd"], pa.array(-1 - np.arange(len(tile)))).to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for first in range(0, len(ours), _ROWS_PER_STEP):
         some = ours[first : first + _ROWS_PER_STEP]
-        close = unit[some] @ others >= threshold
+        close = (unit[some] @ others >= threshold) & (crowds[some, None] != crowds[theirs])
         left, right = np.nonzero(np.triu(close, first + 1) if is_diagonal else close)
         left, right = some[left], theirs[right]
         is_new = ~earlier.have_met(left, right)

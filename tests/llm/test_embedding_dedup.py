@@ -46,8 +46,19 @@ def test_links_and_groups_match_comparing_all_pairs(spark):
     assert bag(embedding_groups(vectors, settings=ForestSettings(leaf_size=32), tile_size=100)) == expected
 
 
+def test_a_crowd_that_is_too_loose_to_be_counted_in_bulk_is_compared_in_tiles(spark):
+    random = np.random.default_rng(3)
+    centre = np.repeat(unit_rows(random.normal(size=(1, 16))), 150, axis=0)
+    unit = np.concatenate([_at_cosine(centre, cosine, random) for cosine in (0.999, 0.96)])
+    linked = ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    # Nearly everything spills to both sides, so that no pair is missed.
+    settings = ForestSettings(spill=0.99)
+    found = embedding_groups(frame(spark, EMBEDDINGS, enumerate(unit.tolist())), settings=settings, tile_size=60)
+    assert min(linked) < len(unit) - 1 and bag(found, "vec_id", "n_links") == Counter(enumerate(linked))
+
+
 def test_odd_vectors(spark):
-    unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [float("inf"), 1.0]]
+    unusable = [None, [], *[[0.0, -0.0]] * 2, *([1.0, value] for value in (None, np.nan, np.inf, -np.inf))]
     rows = [
         *enumerate(unusable),
         (10, [1e300, 1e299]),
