@@ -21,15 +21,21 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """Standardised inputs, one layer of rectified units and one output, whose logit is divided by ``temperature``."""
+    """Standardised inputs, one layer of rectified units and one output, whose logit is divided by ``temperature``.
 
+    Inputs are held between the ``lowest`` and ``highest`` seen in training. Beyond them rectified
+    units extrapolate without limit, and one unusual feature, such as a great length, would decide alone.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     centre: np.ndarray
     scale: np.ndarray
     parameters: list[np.ndarray]
     temperature: float = 1.0
 
     def standardised(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.centre) / self.scale
+        return (np.clip(features, self.lowest, self.highest) - self.centre) / self.scale
 
     def logits(self, features: np.ndarray) -> np.ndarray:
         return self._forward(self.standardised(features))[1]
@@ -80,7 +86,8 @@ def fit_network(
     random, width = np.random.default_rng(seed), features.shape[1]
     prior = np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)])
     first = random.normal(0, width**-0.5, (width, hidden_units))
-    network = Network(np.zeros(width), np.ones(width), [first, np.zeros(hidden_units), np.zeros(hidden_units), prior])
+    parameters = [first, np.zeros(hidden_units), np.zeros(hidden_units), prior]
+    network = Network(*np.zeros((3, width)), np.ones(width), parameters)
     if len(np.unique(labels)) < 2:
         return network
 
@@ -88,6 +95,7 @@ def fit_network(
     taught = np.delete(np.arange(len(labels)), calibrating)
     for column in range(width):
         values = features[taught, column].astype(np.float64)
+        network.lowest[column], network.highest[column] = values.min(), values.max()
         network.centre[column], network.scale[column] = values.mean(), values.std() + 1e-3
     network.scale /= emphasis
     means, squares = ([np.zeros_like(values) for values in network.parameters] for _ in range(2))
