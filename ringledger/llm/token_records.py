@@ -45,8 +45,9 @@ Record = tuple[int | None, int, np.ndarray]
 def write_token_records(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int = 0) -> TokenRecords:
     """Encode the whole ``text`` of every row, append ``end_id``, and store the ids in order of ``doc_id``.
 
-    Each shard is a range of ids that one task encodes and writes as a stream. ``folder`` must not
-    hold a manifest yet; it has one only once every shard is complete.
+    Each shard is a range of ids that one task encodes and writes as a stream. A row that is repeated
+    very often fills several. ``folder`` must not hold a manifest yet; it has one only once every
+    shard is complete.
 
     A null or empty text gives the end id alone. Rows with a null ``doc_id`` come last. Every row is
     written, repeated ones too; those that share a ``doc_id`` are ordered by a hash of their text. An
@@ -70,7 +71,9 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: Vocabulary, en
 
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("long"), tasks.valid_text("text"))
-    shards = tasks.map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write_shard, _SHARDS)
+    # Ranges can cut through equal rows by the partition that they came from, which a retried task keeps.
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    shards = tasks.map_batches(ranged.drop("origin").sortWithinPartitions(*order), write_shard, _SHARDS)
     with_total_before(shards, [], ["shard"], "n_tokens", "start").write.parquet(f"{folder}/manifest")
     return TokenRecords(spark, folder)
 

@@ -58,6 +58,15 @@ def test_odd_rows_come_back_exactly_in_either_order(spark, vocabulary, tmp_path)
     assert shuffled == records.read_shuffled(seed=1).collect() != records.read_shuffled(seed=2).collect()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_repeats_of_one_row_are_spread_over_shards(spark, vocabulary, tmp_path):
+    docs = spark.range(0, 800, numPartitions=8).selectExpr("7L AS doc_id", "'repeated row' AS text")
+    records = write_token_records(docs, str(tmp_path), vocabulary)
+    size = len(plain_ids("repeated row")) + 1
+    assert max(shard.n_records for shard in records.manifest.collect()) <= 300
+    assert sorted(row.start for row in records.read().collect()) == list(range(0, 800 * size, size))
+
+
 def test_only_listed_shards_are_read_and_damage_fails_the_read(spark, vocabulary, tmp_path):
     docs = samples.frame(spark, DOCUMENTS, [(1, "some text")])
     write_token_records(docs, str(tmp_path), vocabulary, end_id=70_000)
