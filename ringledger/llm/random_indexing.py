@@ -27,6 +27,7 @@ DIMENSIONS = 64
 _REACH = 2
 _SIGNS = (1, 1, -1, -1)
 _STRIPES = 512
+_STRIPE_VALUES = ROWS * DIMENSIONS // _STRIPES
 _WORDS_PER_STEP = 2048
 _BLANK, _LETTER, _MARK = range(3)
 _BYTE_KINDS = np.array(
@@ -54,6 +55,15 @@ def _as_stripes(sums: dict[int, np.ndarray]) -> Batches:
         yield pa.record_batch({"stripe": list(sums), "sums": [some.tobytes() for some in sums.values()]})
 
 
+def _narrowed(sums: np.ndarray) -> np.ndarray:
+    """The same integers in as few bytes as hold them all. Most words are rare, so most of a task's sums are small."""
+    return sums.astype(np.min_scalar_type(-np.abs(sums).max() - 1).newbyteorder("<"))
+
+
+def _widened(stripe: bytes) -> np.ndarray:
+    return np.frombuffer(stripe, f"<i{len(stripe) // _STRIPE_VALUES}").astype(np.int64)
+
+
 def _sum_contexts(seed: int, batches: Batches) -> Batches:
     sums, places = np.zeros(ROWS * DIMENSIONS, "<i8"), _index_places(seed)
     for piece in tasks.pieces(batches, "text"):
@@ -64,13 +74,14 @@ def _sum_contexts(seed: int, batches: Batches) -> Batches:
         for word, neighbour, side in ((right * DIMENSIONS, left, places[0]), (left * DIMENSIONS, right, places[1])):
             for sign, place in zip(_SIGNS, side):
                 np.add.at(sums, word + place[neighbour], sign)
-    yield from _as_stripes({stripe: some for stripe, some in enumerate(sums.reshape(_STRIPES, -1)) if some.any()})
+    stripes = enumerate(sums.reshape(_STRIPES, _STRIPE_VALUES))
+    yield from _as_stripes({stripe: _narrowed(some) for stripe, some in stripes if some.any()})
 
 
 def _add_stripes(batches: Batches) -> Batches:
     sums: dict[int, np.ndarray] = {}
     for row in tasks.rows_of(tasks.pieces(batches, "sums")):
-        sums[row["stripe"]] = sums.get(row["stripe"], 0) + np.frombuffer(row["sums"], "<i8")
+        sums[row["stripe"]] = sums.get(row["stripe"], 0) + _widened(row["sums"])
     yield from _as_stripes({stripe: total.astype("<f4") for stripe, total in sums.items()})
 
 

@@ -34,6 +34,13 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark, monkeypatch):
     assert pool(vectors, pa.array([None, " ".join(texts)]))[1:] == pytest.approx(whole, abs=1e-5)
 
 
+@pytest.mark.parametrize(("largest", "width"), [(1, 1), (127, 1), (128, 2), (2**15, 4), (2**31 - 1, 4), (2**31, 8)])
+def test_context_sums_travel_in_few_bytes_and_arrive_unchanged(largest, width):
+    sums = np.resize(np.array([largest, 0, -largest], np.int64), random_indexing._STRIPE_VALUES)
+    sent = random_indexing._narrowed(sums).tobytes()
+    assert len(sent) == width * len(sums) and np.array_equal(random_indexing._widened(sent), sums)
+
+
 def test_the_network_learns_what_no_line_separates():
     features = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (features.prod(axis=1) > 0).astype(float)
