@@ -119,23 +119,44 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     words go along with their neighbours in the sort order.
 
     All that the plan tells a row is on which side of its source's cut it lies, so the texts meet
-    only a table of sources.
+    only a table of sources, in one more scan. Only a cut among equal rows takes another, to put
+    those rows in an order.
     """
-    at_cut = (F.col("before") < F.col("rest")) & (F.col("size") > 0)
-    last_taken = F.max(F.when(at_cut, F.struct("key", (F.col("rest") - F.col("before")).alias("words"))))
-    cuts = lookup_table(_plan(docs, recipe).groupBy("source", "epochs").agg(last_taken.alias("cut")))
+    cuts = lookup_table(_cuts(_plan(docs, recipe)))
     keyed = join_null_safe(docs.select(F.struct("*").alias("row"), "source", _sort_key(recipe)), cuts, ["source"])
+    at_cut = F.col("key") == F.col("cut.key")
 
-    copies = F.col("epochs") + F.when(F.col("key") < F.col("cut.key"), 1).otherwise(0)
-    whole = keyed.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
+    in_last_epoch = (F.col("key") < F.col("cut.key")) | (at_cut & ~F.col("is_tied"))
+    copies = (F.col("epochs") + F.when(in_last_epoch, 1).otherwise(0)).cast("int")
+    repeated = keyed.select("*", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("epoch", "unused"))
+    is_short = at_cut & (F.col("epoch") == F.col("epochs")) & (F.col("cut.words") < F.col("cut.size"))
+    mixed = _unwrapped(repeated, is_short, F.col("cut.words"))
+    if cuts.where("is_tied").isEmpty():
+        return mixed
 
-    text = F.col("row.text")
-    tied = keyed.where(F.col("key") == F.col("cut.key")).withColumn("size", word_count(text))
+    tied = keyed.where(at_cut & F.col("is_tied")).withColumn("size", word_count(F.col("row.text")))
     tied = with_total_before(tied, ["source"], ["key"], "size", "before")
     tied = tied.withColumn("taken", _taken_of(F.col("cut.words"))).where("taken > 0")
-    head = F.array_join(F.slice(F.split(text, _WORD_END), 1, F.col("taken").cast("int")), "")
+    return mixed.union(_unwrapped(tied, F.col("taken") < F.col("size"), F.col("taken")))
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Where each source's last epoch ends, and whether several rows share that place (``is_tied``).
+
+    The ``cut`` holds their ``key``, the ``words`` wanted from them together and the ``size`` of the first.
+    """
+    words = (F.col("rest") - F.col("before")).alias("words")
+    last_taken = F.max(F.when((words > 0) & (F.col("size") > 0), F.struct("key", words, "size")))
+    first_left = F.min(F.when(words <= 0, F.col("key")))
+    ends = plan.groupBy("source", "epochs").agg(last_taken.alias("cut"), first_left.alias("next_key"))
+    return ends.selectExpr("source", "epochs", "cut", "(cut.words > cut.size OR next_key = cut.key) IS TRUE AS is_tied")
+
+
+def _unwrapped(wrapped: DataFrame, is_short: Column, words: Column) -> DataFrame:
+    """The columns of each ``row``. Where it ``is_short``, its text ends after so many ``words``."""
+    columns = wrapped.schema["row"].dataType
+    head = F.array_join(F.slice(F.split("row.text", _WORD_END), 1, words.cast("int")), "")
     shortened = F.col("row").withField("text", head)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(head).cast(docs.schema["n_chars"].dataType))
-    last = tied.select(F.when(F.col("taken") < F.col("size"), shortened).otherwise(F.col("row")).alias("row"))
-    return whole.union(last.select("row.*"))
+    if "n_chars" in columns.names:
+        shortened = shortened.withField("n_chars", F.length(head).cast(columns["n_chars"].dataType))
+    return wrapped.select(F.when(is_short, shortened).otherwise(F.col("row")).alias("row")).select("row.*")

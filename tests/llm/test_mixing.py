@@ -78,6 +78,19 @@ def test_a_cut_among_equal_rows_takes_just_enough_of_them(spark):
     assert bag(mix_documents(docs, Recipe([1], share=0.35)), "text") == {(" a b\nc d ",): 3, (" a b",): 1}
 
 
+@pytest.mark.parametrize(("share", "text"), [(0.05, " a b"), (0.1, " a b\nc d ")])
+def test_a_cut_in_or_after_the_first_of_equal_rows_takes_no_other(spark, share, text):
+    docs = frame(spark, DOCUMENTS, [(1, " a b\nc d ", "only")] * 10)
+    assert bag(mix_documents(docs, Recipe([1], share=share)), "text") == {(text,): 1}
+
+
+def test_distinct_rows_are_mixed_in_one_scan_and_cut_in_the_last_epoch_only(spark, tmp_path):
+    frame(spark, DOCUMENTS, [(n, "a b c d", "only") for n in range(10)]).write.parquet(str(tmp_path / "docs"))
+    mix = mix_documents(spark.read.parquet(str(tmp_path / "docs")), Recipe([1], share=2.35))
+    assert "Union" not in mix._jdf.queryExecution().executedPlan().toString()
+    assert bag(mix, "text") == {("a b c d",): 23, ("a b",): 1}
+
+
 def test_an_empty_table_and_a_senseless_recipe(spark):
     assert plan_mix(frame(spark, DOCUMENTS), RECIPE).collect() == []
     with pytest.raises(ValueError, match="negative"):
