@@ -5,14 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,6 +21,9 @@ from ringledger.llm.lookups import lookup_table
 from ringledger.llm.tasks import Batches
 from ringledger.llm.warc_records import MAX_RECORD_BYTES, Record, base32
 from ringledger.sources import files
+from ringledger.sources.workspace import Scratch
+
+SPLIT_BYTES = 128 << 20
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -31,6 +34,7 @@ _SPANS = pa.schema(
         "offset": pa.int64(),
         "length": pa.int64(),
         "problem": pa.string(),
+        "overruns": pa.bool_(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "date": pa.string(),
@@ -140,38 +144,83 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salvage_archives(
-    archives: DataFrame, folder: str, with_payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    archives: DataFrame,
+    folder: str,
+    with_payloads: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> Salvage:
-    """Read the archive at each ``path`` once, one per task, and store what was found in the new ``folder``.
+    """Read the archive at each ``path``. The result rests on tables that are stored in the new ``folder``.
 
     A record must pass the checks of its gzip member, version line, header, length and digests.
     Damage costs only the records that it touches: each run of bad bytes is logged in ``gaps`` with
     its ``path``, ``offset``, ``length`` and ``problem``. So is a record beyond ``max_record_bytes``,
     which keeps a false length from exhausting memory.
 
+    A task reads about ``split_bytes`` of an archive, and the result is that of reading it from end
+    to end. Where a split began inside a payload that itself holds records, the one before it
+    overruns. The split is then moved behind that payload, and that archive is read again.
+
     ``payload_digest`` is the bare base-32 SHA-1 and ``payload_bytes`` the size of the full payload;
     for a revisit both are as it states them. Fields that a record lacks are null. A null path is
     skipped and a repeated one is read once.
     """
-    paths = archives.select("path").dropna().distinct()
-    read = partial(_read_archives, with_payloads, max_record_bytes)
-    spans = tasks.map_batches(paths.repartition(max(paths.count(), 1)), read, from_arrow_schema(_SPANS).toDDL())
-    spans = spans.withColumn("quarantined", F.col("problem").isNotNull())
-    spans.write.parquet(folder)
-    stored = archives.sparkSession.read.schema(spans.schema).parquet(folder)
+    if split_bytes < 1:
+        raise ValueError("a split must hold at least one byte")
+    spark = archives.sparkSession
+    paths = archives.select("path").dropna().repartition(spark.sparkContext.defaultParallelism, "path").distinct()
+    split = partial(_split_archives, split_bytes, max_record_bytes)
+    read = partial(_read_splits, with_payloads, max_record_bytes)
+    settled: list[DataFrame] = []
+    with Scratch(spark) as scratch:
+        starts = scratch.table(tasks.map_batches(paths, split, "path string, start long"))
+        while True:
+            spans = _stored_spans(starts, read, f"{folder}/reading-{len(settled)}")
+            overruns = spans.where("overruns")
+            if overruns.isEmpty():
+                break
+            doubtful = lookup_table(overruns.select("path").distinct())
+            settled.append(spans.join(doubtful, "path", "anti"))
+            starts = scratch.advance(starts, _moved_behind(starts.join(doubtful, "path", "semi"), overruns))
+    stored = reduce(DataFrame.unionByName, settled, spans)
     return Salvage(
-        records=stored.where("NOT quarantined").drop("problem", "quarantined"),
+        records=stored.where("NOT quarantined").drop("problem", "overruns", "quarantined"),
         gaps=stored.where("quarantined").select("path", "offset", "length", "problem"),
     )
 
 
-def _read_archives(with_payloads: bool, max_record_bytes: int, batches: Batches) -> Batches:
+def _split_archives(split_bytes: int, max_record_bytes: int, batches: Batches) -> Batches:
+    for archive in tasks.rows_of(batches):
+        with tasks.open_file(archive["path"]) as file:
+            starts = list(warc_records.split_starts(file, split_bytes, max_record_bytes))
+        yield pa.record_batch({"path": pa.repeat(archive["path"], len(starts)), "start": starts})
+
+
+def _stored_spans(starts: DataFrame, read: Callable[[Batches], Batches], folder: str) -> DataFrame:
+    """Read from each ``start`` to the next of its archive, with as many tasks as splits."""
+    splits = starts.withColumn("stop", F.lead("start").over(Window.partitionBy("path").orderBy("start")))
+    spans = tasks.map_batches(splits.repartition(max(starts.count(), 1)), read, from_arrow_schema(_SPANS).toDDL())
+    spans = spans.withColumn("quarantined", F.col("problem").isNotNull())
+    spans.write.parquet(folder)
+    return starts.sparkSession.read.schema(spans.schema).parquet(folder)
+
+
+def _moved_behind(starts: DataFrame, overruns: DataFrame) -> DataFrame:
+    """The starts of the splits, with those that lie inside an overrunning span moved to its end."""
+    marks = starts.withColumn("reach", F.col("start")).union(overruns.selectExpr("path", "offset", "offset + length"))
+    furthest = F.max("reach").over(Window.partitionBy("path").orderBy("start", "reach"))
+    return marks.select("path", furthest.alias("start")).distinct()
+
+
+def _read_splits(with_payloads: bool, max_record_bytes: int, batches: Batches) -> Batches:
     def spans() -> Iterator[dict]:
-        for archive in tasks.rows_of(batches):
-            with tasks.open_file(archive["path"]) as file:
-                for offset, length, record, problem in warc_records.salvage(file, max_record_bytes):
+        for split in tasks.rows_of(batches):
+            path = split.pop("path")
+            with tasks.open_file(path) as file:
+                for offset, length, record, problem in warc_records.salvage(file, max_record_bytes, **split):
                     found = _describe(record, with_payloads) if record else {"problem": problem}
-                    yield {**archive, "offset": offset, "length": length, **found}
+                    overruns = split["stop"] is not None and offset + length > split["stop"]
+                    yield {"path": path, "offset": offset, "length": length, "overruns": overruns, **found}
 
     for rows in tasks.bundles(spans(), lambda row: len(row.get("payload") or b"")):
         yield pa.RecordBatch.from_pylist(rows, _SPANS)

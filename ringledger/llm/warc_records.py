@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -75,32 +75,35 @@ class _Bytes:
             self._start, self._buffer = offset, self._file.read_at(wanted, offset)
         return self._buffer[offset - self._start : end - self._start]
 
-    def find(self, pattern: re.Pattern[bytes], offset: int) -> int:
-        """Where a short pattern next matches; the size of the file if nowhere."""
-        for start in range(offset, self.size, _STEP_BYTES):
+    def find(self, pattern: re.Pattern[bytes], offset: int, stop: int | None = None) -> int:
+        """Where a short pattern next matches; the size of the file if nowhere. The search gives up beyond ``stop``."""
+        for start in range(offset, self.size if stop is None else stop, _STEP_BYTES):
             if found := pattern.search(self.read(start, _STEP_BYTES + _START_BYTES)):
                 return start + found.start()
         return self.size
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES, inflate: bool = True) -> Iterator[Span]:
+def salvage(
+    file: pa.NativeFile,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    inflate: bool = True,
+    start: int = 0,
+    stop: int | None = None,
+) -> Iterator[Span]:
     """Account for every byte of a plain or compressed archive, as a sound record or as a gap.
 
     After a failed check, the search goes on from the next byte for a gzip member or version line
     that passes all checks. It does not trust a damaged record's length, which could skip sound
     ones. All that lies between is one gap, named for the first failure. Records that share a gzip
     member all have the span of that member.
+
+    Reading begins at ``start`` and ends with the span that reaches ``stop``, which is not cut.
     """
     source = _Bytes(file)
-    offset, gap = 0, None
-    while offset < source.size:
+    offset, gap = start, None
+    while offset < source.size and (stop is None or offset < stop):
         try:
-            if inflate and source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                content, end = _read_member(source, offset, max_record_bytes)
-                inner = salvage(pa.BufferReader(content), max_record_bytes, inflate=False)
-            else:
-                record, end = _read_record(source, offset, max_record_bytes)
-                inner = [Span(0, 0, record)]
+            inner, end = _read_member_or_record(source, offset, max_record_bytes, inflate)
         except _DamageError as damage:
             gap = gap or Span(offset, 0, problem=str(damage))
             offset = source.find(_POSSIBLE_START, offset + 1)
@@ -110,7 +113,33 @@ def salvage(file: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES, infla
         yield from (span._replace(offset=offset, length=end - offset) for span in inner)
         offset, gap = end, None
     if gap:
-        yield gap._replace(length=source.size - gap.offset)
+        yield gap._replace(length=offset - gap.offset)
+
+
+def split_starts(file: pa.NativeFile, split_bytes: int, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[int]:
+    """Byte 0, and the first member or record that passes all checks in each further stretch of ``split_bytes``.
+
+    Only a reader that comes from the start before can tell that one of them is merely part of a payload.
+    """
+    source = _Bytes(file)
+    yield 0
+    for cut in range(split_bytes, source.size, split_bytes):
+        offset, stop = cut - 1, min(cut + split_bytes, source.size)
+        while (offset := source.find(_POSSIBLE_START, offset + 1, stop)) < stop:
+            try:
+                _read_member_or_record(source, offset, max_record_bytes, inflate=True)
+            except _DamageError:
+                continue
+            yield offset
+            break
+
+
+def _read_member_or_record(source: _Bytes, offset: int, limit: int, inflate: bool) -> tuple[Iterable[Span], int]:
+    if inflate and source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+        content, end = _read_member(source, offset, limit)
+        return salvage(pa.BufferReader(content), limit, inflate=False), end
+    record, end = _read_record(source, offset, limit)
+    return [Span(0, 0, record)], end
 
 
 def _read_member(source: _Bytes, offset: int, limit: int) -> tuple[bytearray, int]:

@@ -4,13 +4,14 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ringledger.llm import warc
-from ringledger.llm.warc_records import render, salvage
+from ringledger.llm.warc_records import render, salvage, split_starts
 from tests.llm.samples import ODD_TEXTS, PAGES, frame, prose, with_clashing_columns
 from tests.rows import bag
 
@@ -101,6 +102,34 @@ def test_gaps_in_delivered_archives_are_logged(spark, tmp_path):
     assert (gap.path, gap.offset, gap.length) == (f"file:{tmp_path}/damaged.warc.gz", len(first), len(second) - 9)
 
 
+@BOTH_FORMS
+@pytest.mark.parametrize("split_bytes", [1, 97, 700, 20_000])
+def test_splits_of_a_damaged_archive_add_up_to_the_whole(compress, split_bytes):
+    records = [_record(number, compress) for number in range(12)]
+    content = b"".join((b"junk", *records[:4], records[4][:-9], *records[5:9], bytes(30_000), *records[9:], b"WARC/"))
+    file = pa.BufferReader(content)
+    bounds = list(pairwise([*split_starts(file, split_bytes), None]))
+    assert len(bounds) > 1
+    assert [span for start, stop in bounds for span in salvage(file, start=start, stop=stop)] == list(salvage(file))
+
+
+def test_a_split_that_begins_inside_a_payload_invents_no_record(spark, tmp_path):
+    inner = b"".join(_record(100 + number, number % 2 == 0) for number in range(8))
+    contents = {
+        "nested.warc": b"".join((_record(1, False, inner), b"junk", _record(2, True), _record(3, False, inner))),
+        "flat.warc.gz": b"".join(_record(number, True) for number in range(10, 16)),
+        "empty.warc": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    archives = frame(spark, "path string", [(None,), *((f"file:{tmp_path}/{name}",) for name in [*contents] * 2)])
+    records, gaps = warc.salvage_archives(archives, str(tmp_path / "contents"), split_bytes=600)
+
+    assert sorted(int(row.record_id) for row in records.collect()) == [1, 2, 3, *range(10, 16)]
+    assert bag(gaps, "offset", "length") == Counter([(len(_record(1, False, inner)), len(b"junk"))])
+    assert records.where("path LIKE '%flat%'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
     archives = warc.write_archives(frame(spark, PAGES), str(tmp_path))
     assert all(rows.isEmpty() for rows in (archives, *warc.salvage_archives(archives, str(tmp_path / "contents"))))
