@@ -103,10 +103,15 @@ def slices(values: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PIECE_BYTES) -> Batches:
-    """The same rows in batches with about ``max_bytes`` in ``column``, so that work on one needs little memory."""
+    """The same rows in batches with about ``max_bytes`` in ``column``, so that work on one needs little memory.
+
+    What that work has freed goes back to the system. Arrow would keep it, and a Python worker
+    outlives its task, so every later stage would pay for the hungriest one.
+    """
     for batch in batches:
         for rows in slices(batch[column], max_bytes):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from ringledger.llm.tasks import utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2048
