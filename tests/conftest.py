@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Hundreds of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
