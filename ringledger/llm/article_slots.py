@@ -49,7 +49,7 @@ def _is_template(term: Term, least_pages: float) -> bool:
     learnt = term.learnt
     if learnt is None or learnt.pages < least_pages:
         return False
-    return len(learnt.values) == 1 and len(learnt.articles) >= WITNESSES
+    return learnt.values == term.values and len(learnt.articles) >= WITNESSES
 
 
 def _usual_chars(slot: Term) -> float:

@@ -15,46 +15,62 @@ from ringledger.llm import tasks
 from ringledger.llm.article_slots import article_blocks
 from ringledger.llm.html_tokens import tokenise
 from ringledger.llm.lookups import lookup_table
+from ringledger.llm.slot_statistics import ANY_SHAPE, pooled_wrappers
 from ringledger.llm.tasks import Batches
 from ringledger.llm.url_rules import url_host
-from ringledger.llm.wrappers import Term, absorb, expression_of, match
+from ringledger.llm.wrappers import Term, absorb, expression_of, growth, match
+from ringledger.sources.workspace import Scratch, materialise
 
 MAX_WRAPPER_TERMS = 2000
 
-_PARTIAL = "host string, shape long, wrapper string"
+_PARTIAL = "host string, shape long, wrapper string, overflows boolean"
 _LANES = 256
 _TERMS_HELD = 100_000
 _WRAPPERS_HELD = 128
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_WRAPPER_TERMS) -> DataFrame:
-    """Each ``host`` with the ``wrapper`` that its pages' ``html`` aligns to, as JSON.
+    """Each ``host`` with the wrappers that its pages' ``html`` aligns to: a ``shape``, and its ``wrapper`` as JSON.
 
     Tasks first merge the pages of one shape. A host's shapes are then aligned in a fixed order, in
     lanes that go to different tasks, and last the lanes with each other. So a large host is never
-    in one task, and the result does not depend on partitioning.
+    in one task, and the result does not depend on partitioning. This gives the host's general
+    wrapper, which is listed under ``ANY_SHAPE``.
 
-    A wrapper takes in no shape that could grow it beyond ``max_terms``. Pages of such a shape are
-    still extracted whole: what the wrapper lacks is inferred from the page itself.
+    A wrapper travels with every page, so it does not grow beyond ``max_terms``. A host that needs
+    more gets a further wrapper for each of its shapes. Either way, the statistics in a wrapper are
+    those of all the host's pages.
     """
 
     def align_lanes(batches: Batches) -> Batches:
-        def lanes() -> Iterator[tuple[str, int, Term]]:
+        def lanes() -> Iterator[tuple[str, int, Term, bool]]:
             for (host, lane), rows in groupby(tasks.rows_of(batches), itemgetter("host", "lane")):
-                yield host, lane, _align_shapes(rows, max_terms)
+                yield host, lane, *_align_shapes(rows, max_terms)
 
         yield from _as_batches(lanes())
 
-    hosted = pages.select(url_host(tasks.valid_text("url")).alias("host"), tasks.valid_text("html"))
-    wrappers = tasks.map_batches(hosted, lambda batches: _as_batches(_merge_alike(batches)), _PARTIAL)
-    for lanes in (_LANES, 1):
-        dealt = wrappers.withColumn("lane", F.col("shape") % lanes).repartition("host", "lane")
-        wrappers = tasks.map_batches(dealt.sortWithinPartitions("host", "lane", "shape"), align_lanes, _PARTIAL)
-    return wrappers.drop("shape")
-
+    def merge_alike(batches: Batches) -> Batches:
+        yield from _as_batches((*shape, False) for shape in _merge_alike(batches))
 
-def _as_batches(wrappers: Iterable[tuple[str, int, Term]]) -> Batches:
-    rows = ({"host": host, "shape": shape, "wrapper": wrapper.to_json()} for host, shape, wrapper in wrappers)
+    hosted = pages.select(url_host(tasks.valid_text("url")).alias("host"), tasks.valid_text("html"))
+    with Scratch(pages.sparkSession) as scratch:
+        general = shapes = scratch.table(tasks.map_batches(hosted, merge_alike, _PARTIAL))
+        for lanes in (_LANES, 1):
+            dealt = general.withColumn("lane", F.col("shape") % lanes).repartition("host", "lane")
+            general = tasks.map_batches(dealt.sortWithinPartitions("host", "lane", "shape"), align_lanes, _PARTIAL)
+        general = materialise(general.withColumn("shape", F.lit(ANY_SHAPE).cast("long")))
+        whole, overflowing = (general.where(F.col("overflows") == flag).drop("overflows") for flag in (False, True))
+        if overflowing.isEmpty():
+            return whole
+        shapes = shapes.where(F.col("shape") != expression_of([]).shape()).drop("overflows")
+        return materialise(whole.unionByName(pooled_wrappers(shapes, overflowing, scratch)))
+
+
+def _as_batches(wrappers: Iterable[tuple[str, int, Term, bool]]) -> Batches:
+    rows = (
+        {"host": host, "shape": shape, "wrapper": wrapper.to_json(), "overflows": overflows}
+        for host, shape, wrapper, overflows in wrappers
+    )
     yield from map(pa.RecordBatch.from_pylist, tasks.bundles(rows, lambda row: len(row["wrapper"])))
 
 
@@ -72,19 +88,47 @@ def _merge_alike(batches: Batches) -> Iterator[tuple[str, int, Term]]:
     yield from ((*key, wrapper) for key, wrapper in held.items())
 
 
-def _align_shapes(rows: Iterable[dict], max_terms: int) -> Term:
-    wrapper = None
+def _align_shapes(rows: Iterable[dict], max_terms: int) -> tuple[Term, bool]:
+    """The wrapper of the shapes that fit, and whether the host needs further ones."""
+    wrapper, overflows = None, False
     for _, alike in groupby(rows, itemgetter("shape")):
-        shape = Term.from_json(next(alike)["wrapper"])
+        first = next(alike)
+        shape = Term.from_json(first["wrapper"])
+        overflows |= first["overflows"]
         for row in alike:
             absorb(shape, Term.from_json(row["wrapper"]))
-        if not shape.children or shape.size() + (wrapper.size() if wrapper else 0) > max_terms:
+        if not shape.children:
             continue
-        if wrapper:
-            absorb(wrapper, shape)
-        else:
+        if not wrapper:
             wrapper = shape
-    return wrapper or expression_of([])
+        elif (added := growth(wrapper, shape)) and wrapper.size() + added > max_terms:
+            overflows = True
+        else:
+            absorb(wrapper, shape)
+    wrapper = wrapper or expression_of([])
+    return wrapper, overflows or wrapper.size() > max_terms
+
+
+def _add_shapes(batches: Batches) -> Batches:
+    for piece in tasks.pieces(batches, "html"):
+        pages = zip(piece["html"].to_pylist(), piece["by_shape"].to_pylist())
+        shapes = [expression_of(tokenise(html)).shape() if by_shape else ANY_SHAPE for html, by_shape in pages]
+        yield piece.drop_columns("by_shape").append_column("shape", pa.array(shapes, pa.int64()))
+
+
+def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page with the ``wrapper`` of its shape if there is one, and else with its host's general one."""
+    if "shape" not in wrappers.columns:
+        wrappers = wrappers.withColumn("shape", F.lit(ANY_SHAPE))
+    general = lookup_table(wrappers.where(F.col("shape") == ANY_SHAPE).select("host", "wrapper"))
+    further = wrappers.where(F.col("shape") != ANY_SHAPE).select("host", "shape", F.col("wrapper").alias("own"))
+    if further.isEmpty():
+        return hosted.join(general, "host", "left")
+    hosts = lookup_table(further.select("host", F.lit(True).alias("by_shape")).distinct())
+    marked = hosted.join(hosts, "host", "left").select(*hosted.columns, "by_shape")
+    shaped = tasks.map_batches(marked, _add_shapes, f"{tasks.columns_of(hosted, *hosted.columns)}, shape long")
+    joined = shaped.join(lookup_table(further), ["host", "shape"], "left").join(general, "host", "left")
+    return joined.select(*hosted.columns, F.coalesce("own", "wrapper").alias("wrapper"))
 
 
 def main_text(html: str | None, wrapper: Term | None) -> str:
@@ -120,7 +164,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     url = tasks.valid_text("url")
     hosted = pages.select("page_id", url, url_host(url).alias("host"), tasks.valid_text("html"))
-    known = lookup_table(infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper"))
+    wrapped = _with_wrappers(hosted, infer_wrappers(pages) if wrappers is None else wrappers)
     schema = f"{tasks.columns_of(hosted, 'page_id', 'url')}, text string"
-    texts = tasks.map_batches(hosted.join(known, "host", "left").drop("host"), extract, schema)
+    texts = tasks.map_batches(wrapped.drop("host"), extract, schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))

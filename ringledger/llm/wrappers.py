@@ -228,6 +228,12 @@ def absorb(wrapper: Term, other: Term, same_page: bool = False) -> None:
     wrapper.children = children
 
 
+def growth(wrapper: Term, other: Term) -> int:
+    """How many terms ``wrapper`` would take over if it absorbed ``other``."""
+    pairs = _aligned(wrapper.children, other.children)
+    return sum(growth(ours, theirs) if ours else theirs.size() for ours, theirs in pairs if theirs)
+
+
 def match(page: Term, wrapper: Term) -> None:
     """Point each term of a page at the term of the wrapper that it fills. The wrapper is left as it is."""
     page.learnt = wrapper

@@ -137,6 +137,55 @@ def test_a_full_wrapper_costs_no_page_its_text(spark):
     assert keyed(texts, "page_id", "text") == {n: text for n, (_, text) in enumerate(cases)}
 
 
+def _one_host(spark, pages):
+    return frame(spark, PAGES, [(n, "http://a.test/", page) for n, page in enumerate(pages)])
+
+
+def _texts(pages, wrappers=None) -> list[str]:
+    return [text for _, text in sorted(keyed(extract_main_text(pages, wrappers), "page_id", "text").items())]
+
+
+def _irregular(seed: int, boxes: int) -> tuple[str, str]:
+    """A page with an unmarked notice, and with a footer of a shape that no other page has."""
+    page, article = _page("meaningless names", seed)
+    return page + "<footer>" + "".join(f"<div class=s{seed}x{n // 99}x{n % 99}>x</div>" for n in range(boxes)), article
+
+
+def test_a_text_that_differs_from_the_learnt_constant_is_kept():
+    wrapper = _wrapper(*(_page("meaningless names", seed)[0] for seed in range(6)))
+    page, article = _page("meaningless names", 7)
+    page = page.replace("This site keeps a record of visits.", "A subheading")
+    assert main_text(page, wrapper) == article.replace("\n", "\nA subheading\n", 1)
+
+
+def test_pages_larger_than_a_wrapper_still_teach_their_template(spark):
+    pages, articles = zip(*(_irregular(seed, 1100) for seed in range(8)))
+    wrappers = infer_wrappers(_one_host(spark, pages[:6]))
+    assert _texts(_one_host(spark, pages), wrappers) == list(articles)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_page_of_an_overflowing_host_counts_once_in_each_wrapper(spark):
+    htmls, articles = zip(*(_irregular(seed, 5) for seed in range(20)), (None, ""))
+    pages = _one_host(spark, htmls * 2)
+    wrappers = infer_wrappers(pages.repartition(5), max_terms=50)
+
+    assert _texts(pages, wrappers) == list(articles * 2)
+    terms = (term for row in wrappers.collect() for term in Term.from_json(row.wrapper).walk())
+    assert {term.pages for term in terms if term.label.name == "k4"} == {40}
+    assert bag(wrappers) == bag(infer_wrappers(pages.coalesce(1), max_terms=50))
+
+
+def test_a_template_that_the_general_wrapper_lacks_is_learnt_too(spark):
+    cases = [(f"http://{layout}.test/", *_page(layout, seed)) for layout in LAYOUTS for seed in range(6)]
+    for host in range(12):
+        cases += [(f"http://{host}.test/", *_irregular(seed, 1)) for seed in range(4)]
+        cases += [(f"http://{host}.test/", f"<p class=odd{host}>alone", "alone")]
+    cases += [("http://small.test/", "<p>fits", "fits")]
+    pages = frame(spark, PAGES, [(n, url, page) for n, (url, page, _) in enumerate(cases)])
+    assert _texts(pages, infer_wrappers(pages, max_terms=5)) == [text for *_, text in cases]
+
+
 def test_delivered_pages_give_exactly_their_article(spark, data_dir):
     def article(page):
         blocks = re.split(r"</?(?:h1|p|br)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
