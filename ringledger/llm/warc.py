@@ -155,8 +155,8 @@ def salvage_archives(
     A record must pass the checks of its gzip member, version line, header, length and digests.
     Damage costs only the records that it touches: each run of bad bytes is logged in ``gaps`` with
     its ``path``, ``offset``, ``length`` and ``problem``. So is a record beyond ``max_record_bytes``,
-    which keeps a false length from exhausting memory. Records that share a gzip member count as one
-    for both purposes.
+    which keeps a false length from exhausting memory. That limit holds for each record, so a gzip
+    member may be of any size. A member that is corrupt or cut short costs all the records in it.
 
     A task reads about ``split_bytes`` of an archive, and the result is that of reading it from end
     to end. Where a split began inside a payload that itself holds records, the one before it

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,6 +27,10 @@ _FIELD_LINE = re.compile(r"[\w!#$%&'*+.^`|~-]+:[^\r\n]*", re.ASCII)
 _MANDATORY_FIELDS = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
+_HELD_MEMBER_BYTES = 1 << 23
+_SPREAD_MARKS = 256
+_RECENT_MARKS = 64
+_RECENT_MARK_BYTES = 1 << 18
 
 
 class Record(NamedTuple):
@@ -64,7 +70,7 @@ def render(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
 class _Bytes:
     """A file read through one buffer, so that stepping back after a failed check is cheap."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: pa.NativeFile | _LargeMember) -> None:
         self.size = file.size()
         self._file, self._start, self._buffer = file, 0, b""
 
@@ -83,8 +89,41 @@ class _Bytes:
         return self.size
 
 
+class _LargeMember:
+    """The content of a sound gzip member as a file, inflated as it is read and never held whole.
+
+    Inflating cannot step back, so it resumes from a mark: a position in the content, the offset in
+    the archive, and the inflater's state there. A fixed number of marks is spread over the content,
+    and a few more follow the reader closely.
+    """
+
+    def __init__(self, source: _Bytes, offset: int, size: int) -> None:
+        self._source, self._size = source, size
+        self._spread = [(0, offset, zlib.decompressobj(_GZIP_WINDOW))]
+        self._recent = deque(maxlen=_RECENT_MARKS)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, start: int) -> bytes:
+        earlier = (mark for mark in (*self._spread, *self._recent) if mark[0] <= start)
+        marked, resume_at, state = max(earlier, key=itemgetter(0))
+        position, inflater, parts = marked, state.copy(), []
+        for piece, offset in _inflate(self._source, resume_at, inflater):
+            parts.append(piece[max(start - position, 0) : start + count - position])
+            position += len(piece)
+            if position >= start + count:
+                break
+            if position - marked >= _RECENT_MARK_BYTES:
+                marked = position
+                self._recent.append((position, offset, inflater.copy()))
+                if position - self._spread[-1][0] > self._size // _SPREAD_MARKS:
+                    self._spread.append(self._recent[-1])
+        return b"".join(parts)
+
+
 def salvage(
-    file: pa.NativeFile,
+    file: pa.NativeFile | _LargeMember,
     max_record_bytes: int = MAX_RECORD_BYTES,
     inflate: bool = True,
     start: int = 0,
@@ -95,7 +134,7 @@ def salvage(
     After a failed check, the search goes on from the next byte for a gzip member or version line
     that passes all checks. It does not trust a damaged record's length, which could skip sound
     ones. All that lies between is one gap, named for the first failure. Records that share a gzip
-    member all have the span of that member.
+    member all have the span of that member. ``max_record_bytes`` limits each record, not the member.
 
     Reading begins at ``start`` and ends with the span that reaches ``stop``, which is not cut.
     """
@@ -136,28 +175,36 @@ def split_starts(file: pa.NativeFile, split_bytes: int, max_record_bytes: int =
 
 def _read_member_or_record(source: _Bytes, offset: int, limit: int, inflate: bool) -> tuple[Iterable[Span], int]:
     if inflate and source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-        content, end = _read_member(source, offset, limit)
-        return salvage(pa.BufferReader(content), limit, inflate=False), end
+        content, end = _read_member(source, offset)
+        return salvage(content, limit, inflate=False), end
     record, end = _read_record(source, offset, limit)
     return [Span(0, 0, record)], end
 
 
-def _read_member(source: _Bytes, offset: int, limit: int) -> tuple[bytearray, int]:
-    inflater, content = zlib.decompressobj(_GZIP_WINDOW), bytearray()
+def _read_member(source: _Bytes, offset: int) -> tuple[pa.NativeFile | _LargeMember, int]:
+    """A gzip member's content and end. Its checksum comes last, so it is inflated once before any record is trusted."""
+    content, size, end = bytearray(), 0, offset
+    for piece, end in _inflate(source, offset, zlib.decompressobj(_GZIP_WINDOW)):
+        size += len(piece)
+        if size <= _HELD_MEMBER_BYTES:
+            content += piece
+    if not size:
+        raise _DamageError("gzip member empty")
+    return pa.BufferReader(content) if size == len(content) else _LargeMember(source, offset, size), end
+
+
+def _inflate(source: _Bytes, offset: int, inflater: zlib._Decompress) -> Iterator[tuple[bytes, int]]:
+    """The rest of a gzip member in pieces, each with the offset that reading has reached in the archive."""
     while not inflater.eof:
         chunk = source.read(offset, _STEP_BYTES)
         if not chunk:
             raise _DamageError("gzip member cut short")
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise _DamageError("gzip member corrupt") from error
-        if len(content) > limit:
-            raise _DamageError("record too large")
-        offset += len(chunk)
-    if not content:
-        raise _DamageError("gzip member empty")
-    return content, offset - len(inflater.unused_data)
+        offset += len(chunk) - len(inflater.unused_data)
+        yield piece, offset
 
 
 def _read_record(source: _Bytes, offset: int, limit: int) -> tuple[Record, int]:

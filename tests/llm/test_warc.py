@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -62,6 +64,34 @@ def test_records_that_share_a_gzip_member_are_all_read():
     assert [span.problem or span.record.fields["warc-record-id"] for span in spans] == ["1", "no version line", "2"]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_gzip_member(spark, tmp_path):
+    members = (_record(number, False, bytes(9000) if number == 7 else None) for number in range(20))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(members)))
+    archives = warc.list_archives(spark, str(tmp_path))
+    records, gaps = warc.salvage_archives(archives, str(tmp_path / "contents"), max_record_bytes=1000, split_bytes=300)
+    assert bag(records, "record_id") == Counter((str(number),) for number in range(20) if number != 7)
+    assert bag(gaps, "problem") == Counter([("record too large",)])
+
+
+def test_a_large_gzip_member_reads_like_its_content_without_being_held():
+    def found(content):
+        spans = salvage(pa.BufferReader(content), max_record_bytes=4 << 20)
+        return [span.problem or hashlib.sha1(span.record.payload).digest() for span in spans]
+
+    records = [_record(n, False, random.Random(n).randbytes(2 << 20 if n == 9 else 100_000)) for n in range(480)]
+    records[5] = records[5].replace(b"Length: 100000", b"Length: 40000000")
+    records[300] = records[300][:-999]
+    plain, after = b"".join(records), _record(480, True)
+    packed = gzip.compress(plain, 1) + after
+    tracemalloc.start()
+    try:
+        read, peak = found(packed), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert read == found(plain + after) and len(read) == 481
+    assert peak < len(plain) / 3
+
+
 @BOTH_FORMS
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_pages_come_back_exactly(spark, tmp_path, compress):
